@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName, as_column
 
+_NOT_ALPHANUMERIC = r"[^\p{L}\p{Nd}]+"
+
 
 def blank_to_null(text: ColumnOrName) -> Column:
     """The trimmed text, or null if nothing is left."""
@@ -29,16 +31,27 @@ def match_key(name: ColumnOrName) -> Column:
     return lower_case(F.trim(name))
 
 
-def loose_key(name: ColumnOrName) -> Column:
-    """A name's letters and digits in lower case, without accents, punctuation or spacing."""
+def decomposed(text: ColumnOrName) -> Column:
+    """Text in Unicode's compatibility decomposition (NFKD), where an accent is a mark of its own."""
 
     @F.arrow_udf("string")
     def decompose(texts: pa.Array) -> pa.Array:
         return pc.utf8_normalize(texts, "NFKD")
 
-    # Spark has no Unicode normalisation. ASCII needs none, so only other names travel to Python.
-    beyond_ascii = F.when(F.octet_length(name) > F.length(name), as_column(name))
-    return F.regexp_replace(lower_case(F.coalesce(decompose(beyond_ascii), name)), r"[^\p{L}\p{Nd}]+", "")
+    # Spark has no Unicode normalisation. ASCII needs none, so only other texts travel to Python.
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), as_column(text))
+    return F.coalesce(decompose(beyond_ascii), text)
+
+
+def loose_key(name: ColumnOrName) -> Column:
+    """A name's letters and digits in lower case, without accents, punctuation or spacing."""
+    return F.regexp_replace(lower_case(decomposed(name)), _NOT_ALPHANUMERIC, "")
+
+
+def loose_words(name: ColumnOrName) -> Column:
+    """As `loose_key`, but with one space between words."""
+    unaccented = F.regexp_replace(lower_case(decomposed(name)), r"[\p{M}'’]+", "")
+    return F.trim(F.regexp_replace(unaccented, _NOT_ALPHANUMERIC, " "))
 
 
 def digits(text: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 
+from playledger.analytics.market import totals_by
 from playledger.concurrency import side_by_side
 from playledger.plans.build import BuildReport, build
 from playledger.sources import exports
@@ -19,6 +20,13 @@ class SalesLoad:
     rejected_lines: int
 
 
+@dataclass(frozen=True)
+class SalesInService:
+    export: str | None
+    rows: int
+    units: float
+
+
 def load_sales(warehouse: Warehouse, export_folder: str) -> SalesLoad:
     """Replace `raw_sales` with an export, and `rejected_sales_lines` with what could not be loaded.
 
@@ -54,3 +62,11 @@ def refresh_sales(warehouse: Warehouse, export_folder: str, lookup_file: str) ->
         [lambda: load_sales(warehouse, export_folder), lambda: load_platforms(warehouse, lookup_file)],
     )
     return load, build(warehouse, ["sales_fact"], notes=warehouse.notes("raw_sales"))
+
+
+def sales_in_service(warehouse: Warehouse) -> SalesInService | None:
+    """The sales fact that readers get, which after a failed check is not that of the latest export."""
+    if not warehouse.exists("sales_fact"):
+        return None
+    rows, units = totals_by(warehouse.read("sales_fact")).first()
+    return SalesInService(warehouse.notes("sales_fact").get("export"), rows, units)

@@ -142,6 +142,14 @@ def build_model(
     return warehouse.replace(model.name, rows, notes)
 
 
+def served(warehouse: Warehouse, name: str) -> DataFrame:
+    """What readers get of a model: its rows, or just its columns while it has never been built."""
+    if warehouse.exists(name) or name not in MODELS:
+        return warehouse.read(name)
+    model = MODELS[name]
+    return model.plan(*(served(warehouse, table).limit(0) for table in model.reads))
+
+
 def run_checks(warehouse: Warehouse, models: Iterable[Model]) -> CheckReport:
     """Run the declared checks of some models, and log those that fail."""
     report = CheckReport(count_failures(warehouse.read, [check for model in models for check in model.checks]))

@@ -23,11 +23,11 @@ ARCHIVE_FILE_KEY = ("snapshot_no", "file_id")
 
 
 def lines_of_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of the files in a folder, named by `file`. A large file is read by many tasks."""
+    """The data lines of all files below a folder, named by `file`. A large file is read by many tasks."""
     # Spark has no line numbers, but it reads each block of a file in order. Once that order is written
     # down, a line's number follows from its place in its block and the sizes of the blocks before.
     lines = materialize(
-        spark.read.text(folder).select(
+        spark.read.text(folder, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
