@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from playledger.functions.keys import surrogate_key
 from playledger.functions.numbers import finite, percent
-from playledger.operators.ranking import top_n
+from playledger.functions.text import blank_to_null
+from playledger.operators.ranking import top_n, top_per_group
+from playledger.operators.rows import conform, opaque
 from playledger.sources.pages import MAX_PAGES, PAGE_SIZE
 
+PRIOR_VOTES = 50
+
 
 def top_rated(games: DataFrame, page_size: int = PAGE_SIZE, pages: int = MAX_PAGES) -> DataFrame:
     """The best-rated raw games, paged as a full crawl would list them."""
@@ -17,6 +21,21 @@ def top_rated(games: DataFrame, page_size: int = PAGE_SIZE, pages: int = MAX_PAG
     return best.select("id", "place", page_no.alias("page_no"), "name", "rating")
 
 
+def best_rated_per_year(catalog: DataFrame, count: int = 10, prior_votes: int = PRIOR_VOTES) -> DataFrame:
+    """The players' favourites of each release year.
+
+    A plain mean favours games with a handful of votes. So each game is given `prior_votes` more, all at the
+    rating of the average game.
+    """
+    rating, votes = F.col("user_rating"), F.col("ratings_count").cast("double")
+    rated = catalog.where(rating.isNotNull() & (votes > 0))
+    usual = rated.agg(F.avg(rating)).scalar()
+    weighted = rated.select("release_year", "game_id", "game_name", "user_rating", "ratings_count").withColumn(
+        "weighted_rating", (rating * votes + usual * prior_votes) / (votes + prior_votes)
+    )
+    return top_per_group(weighted, ["release_year"], [F.desc("weighted_rating"), "game_id"], count)
+
+
 def list_values(children: DataFrame, value: str) -> DataFrame:
     """Each game's distinct non-null values in a child table."""
     return children.select("id", value).dropna().distinct()
@@ -39,15 +58,42 @@ def ratings_by_genre_and_platform(catalog: DataFrame, genres: DataFrame, platfor
     )
 
 
+def _crosswalk(in_sales: DataFrame, in_catalog: DataFrame) -> DataFrame:
+    """How many of the games with each sales label have each catalogue label, and what share of them that is.
+
+    Each side has two columns: its label and `catalog_game_id`.
+    """
+    sales_label, catalog_label = in_sales.columns[0], in_catalog.columns[0]
+    games = opaque(in_sales.dropna().distinct())
+    return (
+        games.join(in_catalog.dropna().distinct(), "catalog_game_id")
+        .groupBy(sales_label, catalog_label)
+        .agg(F.count("*").alias("game_count"))
+        .join(games.groupBy(sales_label).agg(F.count("*").alias("all_games")), sales_label)
+        .select(sales_label, catalog_label, "game_count", percent("game_count", "all_games").alias("share_pct"))
+    )
+
+
 def genre_crosswalk(matched: DataFrame, genres: DataFrame) -> DataFrame:
     """How many of each sales genre's matched games the catalogue files under each of its own genres."""
-    games = matched.select(F.col("genre_name").alias("sales_genre"), "catalog_game_id").dropna().distinct()
-    filed = list_values(genres, "genre").select(
-        surrogate_key("id").alias("catalog_game_id"), F.col("genre").alias("catalog_genre")
+    return _crosswalk(
+        conform(matched, {"sales_genre": "genre_name", "catalog_game_id": "catalog_game_id"}),
+        conform(genres, {"catalog_genre": "genre", "catalog_game_id": surrogate_key("id")}),
     )
-    shared = games.join(filed, "catalog_game_id").groupBy("sales_genre", "catalog_genre")
-    return (
-        shared.agg(F.count("*").alias("game_count"))
-        .join(games.groupBy("sales_genre").agg(F.count("*").alias("all_games")), "sales_genre")
-        .select("sales_genre", "catalog_genre", "game_count", percent("game_count", "all_games").alias("share_pct"))
+
+
+def platform_crosswalk(matched: DataFrame, platforms: DataFrame) -> DataFrame:
+    """How many of each platform's matched games the catalogue lists for each of its platform families."""
+    return _crosswalk(
+        matched.select("platform_code", "catalog_game_id"),
+        conform(platforms, {"catalog_platform": "platform", "catalog_game_id": surrogate_key("id")}),
+    )
+
+
+def age_rating_crosswalk(matched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How many of the matched games of each age class in the exports have each of the catalogue's classes."""
+    rating = blank_to_null("esrb_rating")
+    return _crosswalk(
+        conform(matched, {"sales_rating": rating, "catalog_game_id": "catalog_game_id"}),
+        conform(catalog, {"catalog_rating": rating, "catalog_game_id": "game_id"}),
     )

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName
-from playledger.functions.numbers import hundredths, percent, row_total, sum_decimals, sum_hundredths
+from playledger.functions.numbers import hundredths, percent, row_total, sum_amounts, sum_hundredths
 from playledger.operators.ordering import OrderedRows, with_rank
 from playledger.operators.ranking import top_n, top_per_group
+from playledger.operators.rows import opaque
 from playledger.operators.totals import with_share
 from playledger.plans.sales import REGIONS
 
@@ -37,7 +38,7 @@ def _best_selling_first() -> list[ColumnOrName]:
 
 
 def _region_units() -> list[Column]:
-    return [sum_decimals(column).alias(region) for region, column in REGIONS.items()]
+    return [sum_amounts(column).alias(region) for region, column in REGIONS.items()]
 
 
 def totals_by(sales: DataFrame, *groups: ColumnOrName) -> DataFrame:
@@ -127,7 +128,7 @@ def platform_lifecycle(sales: DataFrame) -> DataFrame:
         (F.col("release_year").cast("bigint") - F.min("release_year").over(so_far)).alias("age_years"),
         "sales_rows",
         "units",
-        sum_decimals("units", over=so_far).alias("cumulative_units"),
+        sum_amounts("units", over=so_far).alias("cumulative_units"),
         (F.row_number().over(platform.orderBy(F.desc("units"), "release_year")) == 1).alias("is_peak"),
     )
 
@@ -160,7 +161,8 @@ def cube(sales: DataFrame) -> DataFrame:
     The bits of `rolled_up` tell which of the three a row sums over: 4, 2 and 1 in that order.
     """
     measures = [*REGIONS.values(), "global_sales"]
-    sums = [sum_decimals(measure).alias(measure) for measure in measures]
+    sums = [sum_amounts(measure).alias(measure) for measure in measures]
+    sales = opaque(sales.select("game_name", *CUBE_DIMENSIONS, *measures))
     cells = sales.groupBy(*CUBE_DIMENSIONS).agg(_row_count(), *sums)
     totals = _in_every_rollup(cells).groupBy("group").agg(F.sum("sales_rows").alias("sales_rows"), *sums)
     # With a game's rows in one task, its eight groups are made distinct there. `DataFrame.cube` would

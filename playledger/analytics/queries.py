@@ -2,80 +2,95 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.analytics import catalog, estimates, market, scores
+from playledger.analytics import catalog, competition, estimates, market, scores
 from playledger.operators.statistics import pearson, spearman
 from playledger.plans.dataset import Dataset
 
 
 def sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total units sold worldwide."""
-    return market.grand_total(Dataset(spark, data_dir).sales)
+    return market.grand_total(Dataset(spark, data_dir).unit_sales)
 
 
 def top_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling games."""
-    return market.top_games(Dataset(spark, data_dir).sales)
+    return market.top_games(Dataset(spark, data_dir).unit_sales)
 
 
 def top_games_per_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best sellers of each genre and release year."""
-    return market.top_games_per_genre_year(Dataset(spark, data_dir).sales)
+    return market.top_games_per_genre_year(Dataset(spark, data_dir).unit_sales)
 
 
 def sales_genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's units and share of the market."""
-    return market.share_by(Dataset(spark, data_dir).sales, "genre_name")
+    return market.share_by(Dataset(spark, data_dir).unit_sales, "genre_name")
 
 
 def sales_genre_group_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the niche genres against all others."""
-    return market.niche_share(Dataset(spark, data_dir).sales)
+    return market.niche_share(Dataset(spark, data_dir).unit_sales)
 
 
 def sales_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per console manufacturer."""
-    return market.by_manufacturer(Dataset(spark, data_dir).sales)
+    return market.by_manufacturer(Dataset(spark, data_dir).unit_sales)
 
 
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and share of the four regions."""
-    return market.by_region(Dataset(spark, data_dir).sales)
+    return market.by_region(Dataset(spark, data_dir).unit_sales)
 
 
 def sales_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games, units and rank of every publisher."""
-    return market.by_publisher(Dataset(spark, data_dir).sales)
+    return market.by_publisher(Dataset(spark, data_dir).unit_sales)
 
 
 def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share of each release year and of the year before."""
-    return market.genre_trends(Dataset(spark, data_dir).sales)
+    return market.genre_trends(Dataset(spark, data_dir).unit_sales)
 
 
 def platform_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each platform's share and rank per release year."""
-    return market.platform_dominance(Dataset(spark, data_dir).sales)
+    return market.platform_dominance(Dataset(spark, data_dir).unit_sales)
 
 
 def platform_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each platform's rise and decline."""
-    return market.platform_lifecycle(Dataset(spark, data_dir).sales)
+    return market.platform_lifecycle(Dataset(spark, data_dir).unit_sales)
 
 
 def regional_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share of each region, against its share worldwide."""
-    return market.regional_preferences(Dataset(spark, data_dir).sales)
+    return market.regional_preferences(Dataset(spark, data_dir).unit_sales)
 
 
 def sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All games ranked, with the cumulative share that shows how few hits carry the market."""
-    return market.concentration(Dataset(spark, data_dir).sales)
+    return market.concentration(Dataset(spark, data_dir).unit_sales)
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the totals behind every dashboard filter on year, genre and manufacturer."""
     data = Dataset(spark, data_dir)
-    return data.stored("sales_cube", market.cube(data.sales))
+    return data.stored("sales_cube", market.cube(data.unit_sales))
+
+
+def publisher_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading publisher of each genre and year, and how concentrated that market is."""
+    return competition.publisher_concentration(Dataset(spark, data_dir).unit_sales)
+
+
+def publisher_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's new publishers still release games in later years."""
+    return competition.publisher_cohorts(Dataset(spark, data_dir).unit_sales)
+
+
+def platform_exclusivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each platform's sales comes from games that no other platform has."""
+    return competition.platform_exclusivity(Dataset(spark, data_dir).unit_sales)
 
 
 def score_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +125,11 @@ def top_rated_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.top_rated(Dataset(spark, data_dir).table("raw_games"))
 
 
+def best_rated_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated games of each year, with ratings from few votes discounted."""
+    return catalog.best_rated_per_year(Dataset(spark, data_dir).catalog)
+
+
 def catalog_genre_platform_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and playtime per catalogue genre and platform family."""
     data = Dataset(spark, data_dir)
@@ -123,14 +143,26 @@ def genre_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.genre_crosswalk(data.matched_sales, data.table("raw_game_genres"))
 
 
+def platform_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the platform codes of the exports map to the catalogue's platform families."""
+    data = Dataset(spark, data_dir)
+    return catalog.platform_crosswalk(data.matched_sales, data.table("raw_game_platforms"))
+
+
+def age_rating_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the age classes of the exports map to those of the catalogue."""
+    data = Dataset(spark, data_dir)
+    return catalog.age_rating_crosswalk(data.matched_sales, data.catalog)
+
+
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated games and publishers per manufacturer and year."""
-    return estimates.distinct_titles(Dataset(spark, data_dir).sales)
+    return estimates.distinct_titles(Dataset(spark, data_dir).unit_sales)
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of units sold per genre."""
-    return estimates.sales_quantiles(Dataset(spark, data_dir).sales)
+    return estimates.sales_quantiles(Dataset(spark, data_dir).unit_sales)
 
 
 def approx_heavy_publishers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.rows import opaque
 from playledger.operators.statistics import fit_planes, with_median
 from playledger.plans.enriched import CATALOG_SCORES, covered_sales, with_match_name
 from playledger.reports import report_frame
@@ -29,7 +30,8 @@ def score_histogram(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         values = numbers.unpivot(beside, list(scores), "score_name", "x").where(F.isnotnull("x"))
         return values.groupBy("score_name", "x", beside).agg(F.count("*").alias(weight))
 
-    sold = sales.withColumnRenamed("global_sales", "y").where(F.isnotnull("y"))
+    sold = sales.select("game_name", "release_year", *SALES_SCORES, F.col("global_sales").alias("y"))
+    sold = opaque(sold.where(F.isnotnull("y")))
     totals = with_match_name(covered_sales(sold)).groupBy("match_name", "y").agg(F.count("*").alias("sales_rows"))
     across_sources = (
         counted(with_match_name(catalog), "match_name", CATALOG_SCORES, "games")
@@ -50,8 +52,8 @@ def correlations(sales: DataFrame, catalog: DataFrame, method: Callable[[DataFra
 def sales_by_score_band(matched: DataFrame) -> DataFrame:
     """Typical sales and million sellers for each ten points of press score; 100 counts with the 90s."""
     score, sold, weight = F.col("metacritic_score"), F.col("global_sales"), F.col("weight")
-    band = F.when(score >= 90, 90).otherwise(score - score % 10).cast("int")
-    histogram = matched.where(sold.isNotNull()).groupBy(band.alias("score_band"), sold).agg(F.count("*").alias("weight"))
+    band = F.when(score >= 90, 90).otherwise(score - score % 10).cast("int").alias("score_band")
+    histogram = matched.where(sold.isNotNull()).groupBy(band, sold).agg(F.count("*").alias("weight"))
     return (
         with_median(histogram, "score_band", "global_sales", "median_units")
         .groupBy("score_band")

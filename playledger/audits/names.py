@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.numbers import percent, sum_hundredths
+from playledger.analytics.market import totals_by
+from playledger.functions.numbers import hundredths, percent, sum_hundredths
+from playledger.operators.joins import lookup
 from playledger.plans.enriched import covered_sales, with_match_name
 
 
@@ -15,8 +17,7 @@ def coverage(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per release year, the sales rows and units that find one or several catalogue games."""
     partners = F.col("catalog_games")
     return (
-        with_match_name(sales)
-        .join(_games_per_name(catalog), "match_name", "left")
+        lookup(with_match_name(sales), _games_per_name(catalog), "match_name")
         .groupBy("release_year")
         .agg(
             F.count("*").alias("sales_rows"),
@@ -32,13 +33,11 @@ def coverage(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 def fanout(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """The names that several catalogue games share, and the rows and units that the join adds for them."""
     repeats = F.col("catalog_games") - 1
-    return (
-        with_match_name(covered_sales(sales))
-        .join(_games_per_name(catalog).where(repeats > 0), "match_name")
-        .groupBy("match_name", "catalog_games")
-        .agg(
-            F.count("*").alias("sales_rows"),
-            (F.count("*") * repeats).alias("surplus_rows"),
-            sum_hundredths(F.col("global_sales") * repeats).alias("surplus_units"),
-        )
+    names = totals_by(with_match_name(covered_sales(sales)), "match_name")
+    return names.join(_games_per_name(catalog).where(repeats > 0), "match_name").select(
+        "match_name",
+        "catalog_games",
+        "sales_rows",
+        (F.col("sales_rows") * repeats).alias("surplus_rows"),
+        (hundredths("units").cast("double") * repeats / 100).alias("surplus_units"),
     )

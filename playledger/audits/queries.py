@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.audits import catalog, exports, marks, names, sales
+from playledger.audits import catalog, deliveries, exports, marks, names, sales
 from playledger.operators import checks
 from playledger.operators.rows import union_all
 from playledger.plans.build import build_unchecked
@@ -40,7 +40,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows of unknown games, and platform codes that the lookup lacks."""
     data = Dataset(spark, data_dir)
     found = checks.violations(
-        lambda name: data.sales_stage if name == "sales_stage" else data.table(name), INPUT_RELATIONSHIPS
+        lambda name: data.sales_keys if name == "sales_stage" else data.table(name), INPUT_RELATIONSHIPS
     )
     return found.select("table_name", "column_name", "bad_value", F.col("row_count").alias("orphan_rows"))
 
@@ -62,7 +62,18 @@ def sales_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games whose platforms got different keys."""
-    return sales.split_game_ids(Dataset(spark, data_dir).sales_stage)
+    return sales.split_game_ids(Dataset(spark, data_dir).sales_keys)
+
+
+def sales_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games whose platforms disagree on genre, publisher, developer or age class."""
+    return sales.attribute_conflicts(Dataset(spark, data_dir).unit_sales)
+
+
+def unmapped_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The platform codes to add to the lookup, with their sales and the known code that each may mean."""
+    data = Dataset(spark, data_dir)
+    return sales.unmapped_platforms(data.unit_sales, data.table("platform_mapping"))
 
 
 def csv_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +88,11 @@ def sales_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.snapshot_diff(Dataset(spark, data_dir).table("sales_csv"))
 
 
+def sales_export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the distribution of each column shifts from one export to the next."""
+    return exports.value_drift(Dataset(spark, data_dir).table("sales_csv"))
+
+
 def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the games that staging drops, and list every issue of every game."""
     data = Dataset(spark, data_dir)
@@ -91,6 +107,16 @@ def api_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.crawl_summary(data.table("api_pages"), data.table("raw_games"))
 
 
+def api_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue service's timeouts and errors per day, and the pages that retrying recovered."""
+    return deliveries.request_health(Dataset(spark, data_dir).table("api_pages"))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the edits in each load took to arrive."""
+    return deliveries.feed_lateness(Dataset(spark, data_dir).table("game_feed"))
+
+
 def feed_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each load are repeated, rejected, superseded, inserted, changed or unchanged."""
     data = Dataset(spark, data_dir)
@@ -118,10 +144,10 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year's sales finds a catalogue game by name."""
     data = Dataset(spark, data_dir)
-    return names.coverage(data.sales, data.catalog)
+    return names.coverage(data.unit_sales, data.catalog)
 
 
 def name_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the name join counts too often."""
     data = Dataset(spark, data_dir)
-    return names.fanout(data.sales, data.catalog)
+    return names.fanout(data.unit_sales, data.catalog)

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.numbers import exact, finite, hundredths, rounded_total, sum_decimals
-from playledger.functions.text import is_blank
+from playledger.analytics.market import totals_by
+from playledger.functions.numbers import exact, finite, hundredths, rounded_total, sum_amounts
+from playledger.functions.text import is_blank, loose_key
+from playledger.operators.joins import lookup
 from playledger.operators.ranking import top_per_group
 from playledger.operators.rows import first_that_fits
+from playledger.plans.games import ATTRIBUTES
 from playledger.plans.sales import GRAIN, best_selling_rows, named_rows, worldwide_units
 
 # Rounding four regions to two decimals explains a gap of up to two hundredths.
@@ -32,7 +35,7 @@ def staging_outcomes(raw: DataFrame) -> DataFrame:
         groups.select(F.inline(outcomes))
         .where(rows > 0)
         .groupBy("outcome")
-        .agg(F.sum(rows).alias("row_count"), sum_decimals(units).alias("source_units"))
+        .agg(F.sum(rows).alias("row_count"), sum_amounts(units).alias("source_units"))
     )
 
 
@@ -77,3 +80,35 @@ def split_game_ids(stage: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("game_id")).alias("game_ids"), F.count("*").alias("platform_count")
     )
     return games.where(F.size("game_ids") > 1)
+
+
+def attribute_conflicts(sales: DataFrame) -> DataFrame:
+    """Each game and attribute on which its platforms disagree, with the value that most of them give."""
+    values = sales.unpivot("game_name", list(ATTRIBUTES), "attribute", "value").where(F.col("value") != "")
+    return (
+        values.groupBy("game_name", "attribute", "value")
+        .count()
+        .groupBy("game_name", "attribute")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min_by("value", F.struct(-F.col("count"), "value")).alias("usual_value"),
+            (F.sum("count") - F.max("count")).alias("dissenting_rows"),
+        )
+        .where(F.col("value_count") > 1)
+    )
+
+
+def unmapped_platforms(sales: DataFrame, platform_mapping: DataFrame) -> DataFrame:
+    """The platform codes that the lookup lacks, with the sales that they keep from any manufacturer.
+
+    `suggested_code` is the lookup's code, if just one, that differs only in case, punctuation, spacing or
+    leading zeros.
+    """
+    plain_code = F.regexp_replace(loose_key("platform_code"), "^0+", "")
+    suggestions = (
+        platform_mapping.withColumn("plain_code", plain_code)
+        .groupBy("plain_code")
+        .agg(F.when(F.count("*") == 1, F.min("platform_code")).alias("suggested_code"))
+    )
+    unmapped = totals_by(sales, "platform_code").join(platform_mapping, "platform_code", "left_anti")
+    return lookup(unmapped.withColumn("plain_code", plain_code), suggestions, "plain_code").drop("plain_code")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playledger.jobs import catalog, sales
 from playledger.jobs.dashboard import refresh_dashboard
 from playledger.jobs.refresh import refresh_all
-from playledger.plans.build import BuildReport, ChecksFailed, build, check_warehouse
+from playledger.plans.build import BuildReport, ChecksFailed, build, check_warehouse, open_for_sql
 from playledger.plans.models import MODELS
 from playledger.session import get_session
 from playledger.sources import crawler
@@ -50,6 +50,7 @@ _PATH_OPTIONS = {
     "feed": "Parquet files of nested catalogue records",
     "landing": "folder in which Parquet files land",
     "data": "folder of the input tables",
+    "output": "new folder for the result; by default its first rows are shown",
 }
 
 
@@ -76,6 +77,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
 
 
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows)
+
+
 def _conclude(report: BuildReport) -> None:
     _show(report.to_frame(get_session()))
     report.checks.raise_if_failed()
@@ -141,6 +149,20 @@ def _dashboard(args: argparse.Namespace) -> None:
     _show(refresh_dashboard(_warehouse(args)).orderBy("panel", F.desc("units")))
 
 
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the stored tables and the staging views."""
+    open_for_sql(_warehouse(args))
+    _deliver(get_session().sql(args.statement), args)
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders that no current table uses, for a retention policy to dispose of."""
+    warehouse = _warehouse(args)
+    for table in warehouse.tables():
+        for folder in warehouse.superseded_folders(table):
+            print(folder)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Keep a table current from the files that land in a folder."""
     job, table = STREAMS[args.job]
@@ -149,11 +171,7 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run one query on a folder of input tables."""
-    rows = named_queries()[args.name](get_session(), args.data)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+    _deliver(named_queries()[args.name](get_session(), args.data), args)
 
 
 def _list_queries(_: argparse.Namespace) -> None:
@@ -190,12 +208,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--full-refresh", action="store_true", help="rebuild the ratings fact from scratch")
     command("check", _check, "warehouse").add_argument("--marts-only", action="store_true")
     command("dashboard", _dashboard, "warehouse")
+    options = command("sql", _sql, "warehouse")
+    options.add_argument("statement")
+    options.add_argument("--output", help=_PATH_OPTIONS["output"])
+    command("superseded", _superseded, "warehouse")
     options = command("stream", _stream, "warehouse", "landing")
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--every", help="time between batches, such as '1 minute'; by default catch up and end")
     options = command("query", _query, "data")
     options.add_argument("name", choices=sorted(named_queries()), metavar="name")
-    options.add_argument("--output", help="new folder for the result; by default its first rows are shown")
+    options.add_argument("--output", help=_PATH_OPTIONS["output"])
     command("queries", _list_queries)
     return parser
 

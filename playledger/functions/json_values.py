@@ -33,10 +33,14 @@ def kind(value: ColumnOrName) -> Column:
 
 def scalar_at(value: ColumnOrName, path: str, data_type: str) -> Column:
     """The string, bigint, double or boolean at a path, if it is written as one."""
-    found = value_at(value, path)
-    type_name = F.schema_of_variant(found)
-    fits = type_name.rlike("^(BIGINT|DECIMAL|DOUBLE)") if data_type == "double" else type_name == data_type.upper()
-    return F.when(fits, found.try_cast(data_type))
+    if data_type == "string":
+        # Anything casts to a string, but only a string casts to bytes.
+        return F.try_variant_get(value, f"$.{path}", "binary").cast("string")
+    type_name = F.schema_of_variant(value_at(value, path))
+    fits = type_name == data_type.upper()
+    if data_type == "double":
+        fits = F.substring_index(type_name, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return F.when(fits, F.try_variant_get(value, f"$.{path}", data_type))
 
 
 def array_at(value: ColumnOrName, path: str) -> Column:
@@ -44,6 +48,11 @@ def array_at(value: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "array<variant>")
 
 
+def array_size_at(value: ColumnOrName, path: str) -> Column:
+    """The size of `array_at`. Reading the elements as booleans spares copying them."""
+    return F.array_size(F.try_variant_get(value, f"$.{path}", "array<boolean>"))
+
+
 def members(value: ColumnOrName) -> Column:
     """The members of an object as a map of variants; null if the value is no object."""
     return F.try_variant_get(value, "$", "map<string,variant>")

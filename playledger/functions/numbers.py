@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from playledger.functions import ColumnOrName, as_column
 
 PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+# Doubles much beyond this no longer tell hundredths apart.
+MAX_EXACT_AMOUNT = 1e13
 
 
 def finite(number: ColumnOrName) -> Column:
@@ -19,7 +21,9 @@ def finite(number: ColumnOrName) -> Column:
 
 def to_int(number: ColumnOrName) -> Column:
     """A number rounded half away from zero, or null beyond the range of int. A cast would truncate."""
-    return F.round(number).try_cast("int")
+    number = as_column(number)
+    # Spark rounds by way of decimals, which whole numbers can be spared.
+    return F.when(F.rint(number) == number, number).otherwise(F.round(number)).try_cast("int")
 
 
 def to_double_or_null(text: ColumnOrName) -> Column:
@@ -65,15 +69,18 @@ def sum_hundredths(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(hundredths(amount)), F.lit(0)) / 100
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """An amount as a decimal with twelve places; null if it is too large for one."""
-    return as_column(amount).try_cast("decimal(28,12)")
+def sum_amounts(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of any amounts, nulls counting 0. Only what lies beyond two decimals adds inexactly."""
+    amount = as_column(amount)
+    whole = F.when(F.abs(amount) < MAX_EXACT_AMOUNT, hundredths(amount)).otherwise(0)
+    sums = [F.sum(whole), F.sum(amount - whole / 100)]
+    wholes, remainders = sums if over is None else (total.over(over) for total in sums)
+    return F.coalesce(wholes / 100 + remainders, F.lit(0.0))
 
 
-def sum_decimals(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
-    """Aggregate: the exact sum of amounts with up to twelve decimals, nulls counting 0."""
-    total = F.sum(exact(amount))
-    return F.coalesce((total if over is None else total.over(over)).cast("double"), F.lit(0.0))
+def exact(amount: ColumnOrName) -> Column:
+    """An amount as a decimal with twelve places, for exact differences; null if it is too large for one."""
+    return as_column(amount).try_cast("decimal(28,12)")
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.numbers import row_total, sum_decimals
+from playledger.functions.numbers import row_total, sum_amounts
 from playledger.plans.sales import REGIONS
 from playledger.scratch import materialize, materialize_observed
 
@@ -32,7 +32,7 @@ class Cluster:
 
 def regional_shares(sales: DataFrame) -> DataFrame:
     """Each region's part in the sales of each game that sold anything."""
-    sums = (sum_decimals(F.greatest(column, F.lit(0.0))).alias(region) for region, column in REGIONS.items())
+    sums = (sum_amounts(F.greatest(column, F.lit(0.0))).alias(region) for region, column in REGIONS.items())
     total = row_total(*REGIONS)
     shares = ((F.col(region) / total).alias(share) for region, share in zip(REGIONS, SHARES, strict=True))
     return sales.groupBy("game_name").agg(*sums).where(total > 0).select("game_name", *shares)

@@ -1,41 +1,46 @@
 """Expected sales, and estimates for the press scores and age classes that the exports lack.
 
-Attributes are hashed into a fixed number of features, so a model's size does not grow with the number of
-publishers or developers, and a null or unseen value simply adds nothing to a prediction.
+Attributes are hashed into a fixed number of features, so a model's size does not grow with the data, and a
+null or unseen value simply adds nothing to a prediction. Regressions are fitted from one pass of moments.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import null_outside
 from playledger.functions.text import blank_to_null
+from playledger.functions.titles import series_key
 from playledger.learning.holdout import Predictions, accuracy, evaluated, is_held_out, root_mean_squared_error
-from playledger.operators.joins import salted_join
+from playledger.operators.joins import lookup
+from playledger.operators.ranking import most_common
 from playledger.plans.enriched import LAST_SALES_YEAR, best_known_games, with_match_name
 from playledger.plans.sales import GRAIN
 from playledger.scratch import materialize, materialize_observed
 
-FEATURE_COUNT = 2**16
+ATTRIBUTE_FEATURES = 2**10
 # An attribute's effect is shrunk as if this many further rows had shown none.
 SHRINKAGE_ROWS = 20
-MAX_ITERATIONS = 30
+CLASSIFIER_ITERATIONS = 10
 # Real schemes have under ten age classes. Any beyond the most common ones are stray text.
 MAX_AGE_CLASSES = 16
 
+_EXAMPLE = (*GRAIN, "held_out", "label", "features")
 
-def _with_features(rows: DataFrame, attributes: Sequence[str], measures: Mapping[str, Column], count: int) -> DataFrame:
+
+def _with_features(rows: DataFrame, attributes: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """Add `features`: each attribute as a category, and each measure with whether it is known."""
-    inputs = {f"_{name}": measure.cast("double") for name, measure in measures.items()}
-    inputs |= {f"_has_{name}": measure.isNotNull().cast("double") for name, measure in measures.items()}
+    inputs = {f"_{name}": F.ifnull(measure, F.lit(0.0)) for name, measure in measures.items()}
+    inputs |= {f"_has_{name}": measure.isNotNull() for name, measure in measures.items()}
     hasher = FeatureHasher(
-        inputCols=[*attributes, *inputs], categoricalCols=list(attributes), outputCol="features", numFeatures=count
+        inputCols=attributes, categoricalCols=attributes, outputCol="_hashed", numFeatures=ATTRIBUTE_FEATURES
     )
-    return hasher.transform(rows.withColumns(inputs))
+    assembler = VectorAssembler(inputCols=[*inputs, "_hashed"], outputCol="features")
+    return assembler.transform(hasher.transform(rows.withColumns(inputs)))
 
 
 def _reception() -> dict[str, Column]:
@@ -55,12 +60,19 @@ def _regressed(rows: DataFrame, examples: int, default: float) -> DataFrame:
     """Add the `prediction` of a ridge regression on the rows that have a `label`."""
     if not examples:
         return rows.withColumn("prediction", F.lit(default))
-    regression = LinearRegression(
-        regParam=SHRINKAGE_ROWS / examples, standardization=False, solver="l-bfgs", maxIter=MAX_ITERATIONS
-    )
+    regression = LinearRegression(regParam=SHRINKAGE_ROWS / examples, standardization=False, solver="normal")
     return regression.fit(rows.where(F.isnotnull("label"))).transform(rows)
 
 
+def _corrected_by(predicted: DataFrame, attribute: str) -> DataFrame:
+    """Add to each `prediction` the shrunk mean error of its value of an attribute that has too many to hash."""
+    predicted = materialize(predicted)
+    error = F.col("label") - F.col("prediction")
+    effects = predicted.groupBy(attribute).agg((F.sum(error) / (F.count(error) + SHRINKAGE_ROWS)).alias("effect"))
+    corrected = lookup(predicted, effects, attribute)
+    return corrected.withColumn("prediction", F.col("prediction") + F.ifnull("effect", F.lit(0.0)))
+
+
 def _labelled(sales: DataFrame, target: Column) -> DataFrame:
     """Add `held_out`, and the target as the `label` of the other rows."""
     return sales.withColumns({"held_out": is_held_out(), "label": F.when(~is_held_out(), target)})
@@ -71,17 +83,17 @@ def predict_sales(sales: DataFrame) -> Predictions:
 
     The baseline is a straight line through the press score.
     """
-    attributes = ["platform_code", "genre_id", "publisher_id", "release_year", "esrb_rating"]
     sold = sales.where(F.col("global_sales") > 0).withColumn("log_units", F.ln("global_sales"))
+    attributes = ["platform_code", "genre_id", "release_year", "esrb_rating"]
+    featured = _with_features(sold, attributes, {"press": _press("critic_score"), **_reception()})
     rows, known = materialize_observed(
-        _labelled(sold, F.col("log_units")),
+        _labelled(featured, F.col("log_units")).select(*_EXAMPLE, "log_units", "critic_score", "publisher_id"),
         examples=F.count("label"),
         mean=F.coalesce(F.avg("label"), F.lit(0.0)),
         intercept=F.regr_intercept("label", "critic_score"),
         slope=F.regr_slope("label", "critic_score"),
     )
-    measures = {"press": _press("critic_score"), **_reception()}
-    predicted = _regressed(_with_features(rows, attributes, measures, FEATURE_COUNT), known["examples"], known["mean"])
+    predicted = _corrected_by(_regressed(rows, known["examples"], known["mean"]).drop("features"), "publisher_id")
     line = F.lit(known["intercept"]) + F.lit(known["slope"]) * F.col("critic_score")
     result = predicted.select(
         *GRAIN,
@@ -100,17 +112,20 @@ def estimate_critic_scores(sales: DataFrame, catalog: DataFrame) -> Predictions:
     """
     games = best_known_games(catalog).withColumn("is_covered", F.lit(True))
     matchable = with_match_name(sales).withColumn("is_covered", F.col("release_year") <= LAST_SALES_YEAR)
+    own = {"units": F.ln("global_sales") + 1, "user_rating": null_outside("user_rating", 0, 5) - 3.5, **_reception()}
+    # Without the catalogue's press score, everything else has to carry more weight.
+    alone = {f"{name}_alone": F.when(F.isnull("metacritic_score"), measure) for name, measure in own.items()}
+    featured = _with_features(
+        lookup(matchable, games, "match_name", "is_covered"),
+        ["platform_code", "genre_id", "release_year"],
+        {"catalog_press": _press("metacritic_score"), **own, **alone},
+    )
     rows, known = materialize_observed(
-        _labelled(matchable.join(games, ["match_name", "is_covered"], "left"), F.col("critic_score")),
+        _labelled(featured, F.col("critic_score")).select(*_EXAMPLE, "critic_score", "metacritic_score"),
         examples=F.count("label"),
         mean=F.coalesce(F.avg("label"), F.lit(50.0)),
     )
-    own = {"units": F.ln("global_sales") + 1, "user_rating": null_outside("user_rating", 0, 5) - 3.5, **_reception()}
-    # Without the catalogue's press score, everything else has to carry more weight.
-    alone = {f"{name}_alone": F.when(F.isnull("metacritic_score"), measure) for name, measure in own.items()}
-    measures = {"catalog_press": _press("metacritic_score"), **own, **alone}
-    featured = _with_features(rows, ["platform_code", "genre_id", "release_year"], measures, FEATURE_COUNT)
-    result = _regressed(featured, known["examples"], known["mean"]).select(
+    result = _regressed(rows, known["examples"], known["mean"]).select(
         *GRAIN,
         "held_out",
         "critic_score",
@@ -121,29 +136,30 @@ def estimate_critic_scores(sales: DataFrame, catalog: DataFrame) -> Predictions:
 
 
 def predict_age_ratings(sales: DataFrame) -> Predictions:
-    """An age class for every row, from its genre, platform and year.
+    """An age class for every row: that of its series, or where none is rated, from its genre, platform and year.
 
     The baseline is the most common class of the row's genre.
     """
     attributes = ["genre_id", "platform_code", "release_year"]
     rated = sales.select("game_id", "game_name", *attributes, blank_to_null("esrb_rating").alias("known_rating"))
-    rows = materialize(_labelled(rated, F.col("known_rating")))
+    rows = materialize(_labelled(rated, F.col("known_rating")).withColumn("series", series_key("game_name")))
     examples = rows.where(F.isnotnull("label"))
     counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_AGE_CLASSES).collect()
     classes = F.lit([label for label, _ in counts]).cast("array<string>")
     if len(counts) > 1:
-        featured = _with_features(rows, attributes, {}, FEATURE_COUNT // MAX_AGE_CLASSES)
+        featured = _with_features(rows, attributes, {})
         numbered = featured.withColumn("class_no", F.array_position(classes, F.col("label")) - 1)
-        classifier = LogisticRegression(labelCol="class_no", regParam=0.01, maxIter=MAX_ITERATIONS // 3)
+        classifier = LogisticRegression(labelCol="class_no", regParam=0.01, maxIter=CLASSIFIER_ITERATIONS)
         predicted = classifier.fit(numbered.where(F.col("class_no") >= 0)).transform(featured)
     else:
         predicted = rows.withColumn("prediction", F.lit(0))
-    usual = examples.groupBy("genre_id").agg(F.mode("label", deterministic=True).alias("usual"))
-    result = salted_join(predicted, materialize(usual), ["genre_id"], spread_by="game_name", how="left").select(
+    for group in ("series", "genre_id"):
+        predicted = lookup(predicted, most_common(examples, [group], "label", f"usual_in_{group}"), group)
+    result = predicted.select(
         *GRAIN,
         "held_out",
         "known_rating",
-        F.get(classes, F.col("prediction").cast("int")).alias("predicted_rating"),
-        F.coalesce("usual", F.get(classes, 0)).alias("baseline"),
+        F.coalesce("usual_in_series", F.get(classes, F.col("prediction").cast("int"))).alias("predicted_rating"),
+        F.coalesce("usual_in_genre_id", F.get(classes, 0)).alias("baseline"),
     )
     return evaluated(result, accuracy, "known_rating", "predicted_rating")

@@ -8,7 +8,7 @@ from playledger.plans.dataset import Dataset
 
 def adjusted_sales_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor by which each genre, platform and publisher multiplies sales, all else being equal."""
-    return effects.sales_effects(Dataset(spark, data_dir).sales)
+    return effects.sales_effects(Dataset(spark, data_dir).unit_sales)
 
 
 def sales_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +29,5 @@ def age_rating_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games in four clusters by how their sales divide among the regions."""
-    games, _ = clusters.taste_clusters(Dataset(spark, data_dir).sales)
+    games, _ = clusters.taste_clusters(Dataset(spark, data_dir).unit_sales)
     return games

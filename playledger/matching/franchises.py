@@ -1,62 +1,17 @@
 """Franchises: a game with its sequels, editions and spin-offs, recognised by their titles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.analytics.market import units
-from playledger.functions import ColumnOrName
-from playledger.functions.numbers import sum_hundredths
-from playledger.functions.text import loose_words, match_key
-from playledger.operators.joins import salted_join
+from playledger.functions.numbers import percent, sum_hundredths
+from playledger.functions.titles import instalment, series_key, series_name
+from playledger.operators.joins import lookup
 from playledger.operators.ordering import with_rank
 from playledger.scratch import materialize
 
-# Words that mark another edition of a game when they end its title.
-EDITION_WORDS = (
-    "anniversary",
-    "bundle",
-    "collection",
-    "complete",
-    "definitive",
-    "deluxe",
-    "edition",
-    "gold",
-    "goty",
-    "hd",
-    "plus",
-    "redux",
-    "remake",
-    "remastered",
-    "special",
-    "ultimate",
-)
 MIN_PARENT_WORDS = 2
 
-_EDITION = "|".join(EDITION_WORDS)
-_SEQUEL_NUMBER = r"\d+|(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3})"
-_GAP = r"[^\p{L}\p{M}\p{N}]"
-
-
-def _without_endings(title: ColumnOrName, ending: str) -> Column:
-    """A title without its article and without any run of such endings. Its first word always stays."""
-    bare = F.regexp_replace(title, r"(?i)^\h*(?:the\h+)?", "")
-    return F.regexp_replace(bare, rf"(?i)(?:\h++(?:{ending})(?!\p{{L}}|\p{{N}}))++{_GAP}*+$|\h+$", "")
-
-
-def base_edition(title: ColumnOrName) -> Column:
-    """The title of a game's plain edition: 'The Sky Yard 2 HD' gives 'Sky Yard 2'."""
-    return _without_endings(title, _EDITION)
-
-
-def series_name(title: ColumnOrName) -> Column:
-    """A title without subtitle, edition and sequel number: 'Sky Yard II: Night Plus' gives 'Sky Yard'."""
-    main_title = F.regexp_replace(title, r"(?s)(?<=\S)(?::|\h[-–—]\h).*", "")
-    return _without_endings(main_title, f"{_EDITION}|{_SEQUEL_NUMBER}")
-
-
-def _series_key(title: str) -> Column:
-    return F.coalesce(F.nullif(loose_words(series_name(title)), F.lit("")), match_key(title))
-
 
 def _spin_off_parents(titles: DataFrame) -> DataFrame:
     """Each `series` whose name extends that of another by the same publisher, with the shortest such."""
@@ -67,8 +22,8 @@ def _spin_off_parents(titles: DataFrame) -> DataFrame:
         .where(F.col("length") >= MIN_PARENT_WORDS)
         .select("series", "publisher_id", F.array_join(F.slice("words", 1, F.col("length")), " ").alias("parent"))
     )
-    parents = published.withColumnRenamed("series", "parent")
-    return beginnings.join(parents, ["parent", "publisher_id"]).groupBy("series").agg(F.min("parent").alias("parent"))
+    found = lookup(beginnings, published.withColumnRenamed("series", "parent"), "parent", "publisher_id", how="inner")
+    return found.groupBy("series").agg(F.min("parent").alias("parent"))
 
 
 def franchise_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -76,19 +31,18 @@ def franchise_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     titles = sales.groupBy("game_name", "publisher_id").agg(
         units(), F.min("release_year").alias("first_year"), F.max("release_year").alias("last_year")
     )
-    titles = materialize(titles.withColumn("series", _series_key("game_name")))
+    titles = materialize(titles.withColumn("series", series_key("game_name")))
     parents = materialize(_spin_off_parents(titles))
 
-    def by_franchise(rows: DataFrame, spread_by: str) -> DataFrame:
-        joined = salted_join(rows, parents, ["series"], spread_by, "left")
-        return joined.withColumn("franchise_key", F.coalesce("parent", "series"))
+    def by_franchise(rows: DataFrame) -> DataFrame:
+        return lookup(rows, parents, "series").withColumn("franchise_key", F.coalesce("parent", "series"))
 
     totals = [
         sum_hundredths("units").alias("units"),
         F.min("first_year").alias("first_year"),
         F.max("last_year").alias("last_year"),
     ]
-    games = by_franchise(titles, "game_name").groupBy("franchise_key", "series", "game_name").agg(*totals)
+    games = by_franchise(titles).groupBy("franchise_key", "series", "game_name").agg(*totals)
     selling_order = F.struct(-F.col("units"), "game_name")
     sold = games.groupBy("franchise_key").agg(
         series_name(F.min_by("game_name", F.struct("series", selling_order))).alias("franchise_name"),
@@ -97,9 +51,35 @@ def franchise_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         *totals,
     )
     known = (
-        by_franchise(catalog.withColumn("series", _series_key("game_name")), "game_id")
+        by_franchise(catalog.withColumn("series", series_key("game_name")))
         .groupBy("franchise_key")
         .agg(F.count("*").alias("catalog_games"), F.avg("metacritic_score").alias("mean_press_score"))
     )
     franchises = sold.join(known, "franchise_key", "left").fillna({"catalog_games": 0})
     return with_rank(franchises, "units", spread_by="franchise_key")
+
+
+def sequel_sales(sales: DataFrame) -> DataFrame:
+    """Per number in a series, how sequels sell against the instalment directly before them, where both sold.
+
+    `typical_ratio` is the geometric mean of their units over their predecessors'. Editions count with their game.
+    """
+    titles = sales.groupBy("game_name").agg(units())
+    instalments = materialize(
+        titles.select(series_key("game_name").alias("series"), instalment("game_name").alias("instalment"), "units")
+        .groupBy("series", "instalment")
+        .agg(sum_hundredths("units").alias("units"))
+        .where(F.col("units") > 0)
+    )
+    predecessors = instalments.select("series", F.col("instalment") + 1, "units").toDF("series", "instalment", "before")
+    ratio = F.col("units") / F.col("before")
+    return (
+        instalments.join(predecessors, ["series", "instalment"])
+        .groupBy("instalment")
+        .agg(
+            F.count("*").alias("sequel_count"),
+            sum_hundredths("units").alias("units"),
+            percent(F.count_if(ratio > 1), F.count("*")).alias("outsold_pct"),
+            F.exp(F.avg(F.ln(ratio))).alias("typical_ratio"),
+        )
+    )

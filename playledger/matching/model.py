@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions.nested import or_empty
 from playledger.functions.text import digits, loose_key, match_key
+from playledger.functions.titles import base_edition
 from playledger.learning.holdout import is_held_out
-from playledger.matching.franchises import base_edition
 from playledger.matching.titles import MAX_TYPOS
 from playledger.operators.edit_distance import edit_distance_join
 from playledger.operators.joins import salted_join

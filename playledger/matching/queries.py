@@ -34,13 +34,18 @@ def title_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publisher_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelt and recased publishers united under one name."""
-    return groups.publisher_aliases(Dataset(spark, data_dir).sales)
+    return groups.publisher_aliases(Dataset(spark, data_dir).unit_sales)
 
 
 def franchise_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Franchises ranked by the units of their sequels, editions and spin-offs together."""
     data = Dataset(spark, data_dir)
-    return franchises.franchise_sales(data.sales, data.catalog)
+    return franchises.franchise_sales(data.unit_sales, data.catalog)
+
+
+def sequel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether second, third and later instalments outsell the one before."""
+    return franchises.sequel_sales(Dataset(spark, data_dir).unit_sales)
 
 
 def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

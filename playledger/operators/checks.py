@@ -56,7 +56,7 @@ def violations(read: TableReader, checks: Sequence[Check]) -> DataFrame:
     tables = dict.fromkeys(name for check in checks for name in (check.table, check.parent_table) if name)
     counted = (
         union_all(_checked_values(read(table), table, checks) for table in tables)
-        .groupBy("check_no", "bad_value")
+        .groupBy("check_no", "value")
         .agg(F.count("*").alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
     )
 
@@ -70,23 +70,28 @@ def violations(read: TableReader, checks: Sequence[Check]) -> DataFrame:
         described_by([check.table for check in checks]).alias("table_name"),
         described_by([check.column for check in checks]).alias("column_name"),
         kind.alias("check_name"),
-        "bad_value",
+        F.when(kind != NOT_NULL, F.col("value")).alias("bad_value"),
         "row_count",
     )
 
 
 def _checked_values(rows: DataFrame, table: str, checks: Sequence[Check]) -> DataFrame:
-    def entry(check_no: int, column: str, in_parent: bool) -> Column:
-        value = rows[column].cast("string")
-        matters = F.isnull(value) if checks[check_no].kind == NOT_NULL else F.isnotnull(value)
-        return F.struct(F.lit(check_no), value, F.lit(in_parent), matters).cast(
-            "struct<check_no int, bad_value string, in_parent boolean, matters boolean>"
-        )
-
-    numbered = list(enumerate(checks))
-    entries = [entry(no, check.column, False) for no, check in numbered if check.table == table]
-    entries += [entry(no, check.parent_column, True) for no, check in numbered if check.parent_table == table]
-    return rows.select(F.inline(F.array(*entries))).where("matters").drop("matters")
+    """Each `value` of a table that a check looks at, as text. For a check on nulls, each null is an empty text."""
+    entries = []
+    for check_no, check in enumerate(checks):
+        if check.table == table:
+            value = rows[check.column]
+            entries.append((check_no, False, F.when(value.isNull(), "") if check.kind == NOT_NULL else value))
+        if check.parent_table == table:
+            entries.append((check_no, True, rows[check.parent_column]))
+    check_nos, in_parent, values = map(list, zip(*entries, strict=True))
+    numbered = rows.select(*(value.cast("string").alias(str(entry)) for entry, value in enumerate(values)))
+    entry = F.col("entry").cast("int")
+    return (
+        numbered.unpivot([], None, "entry", "value")
+        .where(F.isnotnull("value"))
+        .select(F.lit(check_nos)[entry].alias("check_no"), F.lit(in_parent)[entry].alias("in_parent"), "value")
+    )
 
 
 def count_failures(read: TableReader, checks: Sequence[Check]) -> dict[Check, int]:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.blocking import candidate_pairs
+from playledger.operators.blocking import both_sides, candidate_pairs, each_side
 
 # The length of a rest that one more split is expected to settle. Longer ones may need several.
 SETTLED_LENGTH = 32
@@ -23,20 +23,20 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int, same:
     Each side has a column `text` of distinct values. `same` is an expression of `text` on which the two
     must also agree.
     """
-
-    def unsplit(texts: DataFrame) -> DataFrame:
-        bucket = F.xxhash64(F.lit(0) if same is None else same)
-        return texts.select("text").withColumns(
-            {"bucket": bucket, "rest": F.col("text"), "left_length": F.lit(None).cast("int")}
-        )
-
+    unsplit = both_sides(left.select("text"), right.select("text")).withColumns(
+        {
+            "bucket": F.xxhash64(F.lit(0) if same is None else same),
+            "rest": F.col("text"),
+            "left_length": F.lit(None).cast("int"),
+        }
+    )
     split = partial(_split_by_segments, max_edits)
-    pairs = candidate_pairs(*split(unsplit(left), unsplit(right)), split)
+    pairs = candidate_pairs(split(unsplit), split)
     measured = pairs.withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
     return measured.where(F.col("distance") >= 0).distinct()
 
 
-def _split_by_segments(max_edits: int, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_by_segments(max_edits: int, members: DataFrame) -> DataFrame:
     segments = range(max_edits + 1)
     # Some untouched segment has no more edits before it than segments, and likewise after it.
     displaced = [
@@ -46,7 +46,8 @@ def _split_by_segments(max_edits: int, left: DataFrame, right: DataFrame) -> tup
         for after in range(segment - max_edits, max_edits - segment + 1)
     ]
     in_place = [(segment, 0, 0) for segment in segments]
-    return _by_segment(left, in_place, len(segments)), _by_segment(right, displaced, len(segments))
+    left, right = each_side(members)
+    return both_sides(_by_segment(left, in_place, len(segments)), _by_segment(right, displaced, len(segments)))
 
 
 def _by_segment(members: DataFrame, placements: list[tuple[int, int, int]], segment_count: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.text import match_key
+from playledger.operators.rows import opaque
 from playledger.session import shuffle_partitions
 
 HOT_KEY_ROWS = 50_000
@@ -56,9 +57,13 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """Add the columns of a lookup that is unique by `on`. Rows without an entry stay, with nulls."""
-    return rows.join(table, on, "left")
+def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> DataFrame:
+    """Add the columns of a table that is unique by `on`. Rows without an entry get nulls, or go if `how` is inner.
+
+    Adaptive execution splits a hot key of `rows`, but only if both sides come straight from a shuffle. So a
+    table that was just grouped by `on` is made to forget its partitioning.
+    """
+    return rows.join(opaque(table), list(on), how)
 
 
 def attach_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: str) -> DataFrame:

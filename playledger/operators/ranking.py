@@ -25,6 +25,12 @@ def best_row(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrNa
     return top_per_group(rows, keys, order_by, 1, "_place").drop("_place")
 
 
+def most_common(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Each group's most frequent non-null value, the smallest on ties. `mode` would gather them all in one task."""
+    counts = rows.where(F.isnotnull(column)).groupBy(*keys, F.col(column).alias(name)).count()
+    return best_row(counts, keys, [F.desc("count"), name]).drop("count")
+
+
 def top_n(rows: DataFrame, order_by: Sequence[ColumnOrName], count: int, place: str = "place") -> DataFrame:
     """The first `count` rows of the table, numbered from 1. Only those rows are sorted in one task."""
     first = rows.orderBy(*order_by).limit(count)

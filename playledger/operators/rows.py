@@ -47,6 +47,15 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline_outer(F.array(values)))
 
 
+def opaque(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a barrier to column pruning, filter pushdown and knowledge of their partitioning.
+
+    A plan that reads rows in two places has each pruned to its own needs. Their shuffles then differ and
+    both are run. Behind this barrier they stay equal, and one serves both.
+    """
+    return rows.select(F.inline_outer(F.array(F.struct("*"))))
+
+
 def first_that_fits(labels: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The first label whose condition holds."""
     return reduce(lambda case, label: case.when(labels[label], label), labels, F).otherwise(otherwise)

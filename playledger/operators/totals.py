@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 
-from playledger.functions.numbers import percent, sum_decimals
+from playledger.functions.numbers import percent, sum_amounts
+from playledger.operators.rows import opaque
 
 
 def with_share(totals: DataFrame, measure: str, within: Sequence[str] = (), share: str = "share_pct") -> DataFrame:
@@ -13,7 +14,8 @@ def with_share(totals: DataFrame, measure: str, within: Sequence[str] = (), shar
     The input is meant to be aggregated already, with one row per thing that has a share.
     """
     if within:
-        whole = sum_decimals(measure, over=Window.partitionBy(*within))
+        whole = sum_amounts(measure, over=Window.partitionBy(*within))
     else:
-        whole = totals.agg(sum_decimals(measure)).scalar()
+        totals = opaque(totals)
+        whole = totals.agg(sum_amounts(measure)).scalar()
     return totals.withColumn(share, percent(measure, whole))

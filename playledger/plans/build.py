@@ -14,7 +14,7 @@ from playledger.operators.checks import Check, count_failures
 from playledger.operators.merge import above_mark
 from playledger.plans.models import MODELS, Model, Storage, build_waves
 from playledger.reports import report_frame
-from playledger.scratch import cached
+from playledger.scratch import cached, materialize
 from playledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ def build(
         written = build_model(warehouse, model, full_refresh, notes)
         if model.storage is Storage.VIEW:
             # Its checks and each dependent model read a view, which should not be staged every time.
-            caches.enter_context(cached(warehouse.read(model.name)))
+            return caches.enter_context(cached(warehouse.read(model.name)))
         return warehouse.read(model.name).count() if written is None else written
 
     with ExitStack() as caches:
@@ -136,7 +136,7 @@ def build_model(
         warehouse.publish_view(model.name, rows)
         return None
     if model.storage is Storage.INCREMENTAL and warehouse.exists(model.name) and not full_refresh:
-        changed = above_mark(rows, warehouse.read(model.name), model.mark)
+        changed = materialize(above_mark(rows, warehouse.read(model.name), model.mark))
         warehouse.merge(model.name, changed, model.keys, notes=notes)
         return None
     return warehouse.replace(model.name, rows, notes)
@@ -150,6 +150,20 @@ def served(warehouse: Warehouse, name: str) -> DataFrame:
     return model.plan(*(served(warehouse, table).limit(0) for table in model.reads))
 
 
+def publish_stages(warehouse: Warehouse) -> None:
+    """Publish each staging view whose raw table is there. Views do not outlast the session that built them."""
+    for model in MODELS.values():
+        if model.storage is Storage.VIEW and all(map(warehouse.exists, model.reads)):
+            build_model(warehouse, model)
+
+
+def open_for_sql(warehouse: Warehouse) -> None:
+    """Let Spark SQL in this session name the staging views, and every table as it is now."""
+    publish_stages(warehouse)
+    for table in warehouse.tables():
+        warehouse.read(table).createOrReplaceTempView(table)
+
+
 def run_checks(warehouse: Warehouse, models: Iterable[Model]) -> CheckReport:
     """Run the declared checks of some models, and log those that fail."""
     report = CheckReport(count_failures(warehouse.read, [check for model in models for check in model.checks]))
@@ -160,8 +174,6 @@ def run_checks(warehouse: Warehouse, models: Iterable[Model]) -> CheckReport:
 
 def check_warehouse(warehouse: Warehouse, marts_only: bool = False) -> CheckReport:
     """Check the models that a warehouse holds, without building anything. No failure stops another check."""
+    publish_stages(warehouse)
     models = [model for model in MODELS.values() if model.is_mart or not marts_only]
-    for model in models:
-        if model.storage is Storage.VIEW and all(map(warehouse.exists, model.reads)):
-            build_model(warehouse, model)
     return run_checks(warehouse, [model for model in models if warehouse.exists(model.name)])

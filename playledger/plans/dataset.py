@@ -37,13 +37,21 @@ class Dataset:
         return warehouse.read(name)
 
     @cached_property
-    def sales_stage(self) -> DataFrame:
-        return sales.stage_sales(self.table("raw_sales"))
+    def sales_keys(self) -> DataFrame:
+        """The keys, names and platforms of the staged sales."""
+        stage = sales.stage_sales(sales.up_to_column(self.table("raw_sales"), "platform"))
+        return stage.select("game_platform_id", "game_id", "game_name", "platform")
 
     @cached_property
     def sales(self) -> DataFrame:
         """The sales fact with genre and publisher names."""
-        return sales.labelled_sales(self.sales_stage, self.table("platform_mapping"))
+        return sales.labelled_sales(sales.stage_sales(self.table("raw_sales")), self.table("platform_mapping"))
+
+    @cached_property
+    def unit_sales(self) -> DataFrame:
+        """As `sales`, without the review columns, which are then never read."""
+        stage = sales.stage_sales(sales.up_to_column(self.table("raw_sales"), "global_sales"))
+        return sales.labelled_sales(stage, self.table("platform_mapping")).drop(*sales.REVIEW_COLUMNS)
 
     @cached_property
     def catalog(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.text import match_key
-from playledger.operators.joins import match_on_name
+from playledger.operators.joins import lookup, match_on_name
 from playledger.operators.ranking import best_row
 from playledger.operators.rows import up_to
 from playledger.plans.sales import REGIONS
@@ -56,12 +56,17 @@ def enriched_fact(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return matched_pairs(sales, catalog).drop("catalog_game_id")
 
 
-def best_known_games(catalog: DataFrame) -> DataFrame:
-    """The scores and `catalog_game_id` of the most rated game of each `match_name`."""
+def best_known_games(catalog: DataFrame, **more: str) -> DataFrame:
+    """The scores and `catalog_game_id` of the most rated game of each `match_name`.
+
+    `more` adds further columns of the catalogue under new names.
+    """
     best = best_row(with_match_name(catalog), ["match_name"], [F.desc_nulls_last("ratings_count"), "game_id"])
-    return best.select("match_name", *CATALOG_SCORES, F.col("game_id").alias("catalog_game_id"))
+    renamed = (F.col(column).alias(name) for name, column in {"catalog_game_id": "game_id", **more}.items())
+    return best.select("match_name", *CATALOG_SCORES, *renamed)
 
 
 def with_best_match(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each covered sales row that has a namesake, once, with the scores of the most rated namesake."""
-    return with_match_name(covered_sales(sales)).join(best_known_games(catalog), "match_name").drop("match_name")
+    matched = lookup(with_match_name(covered_sales(sales)), best_known_games(catalog), "match_name", how="inner")
+    return matched.drop("match_name")

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.plans import games
 from playledger.plans.build import build, build_unchecked, check_warehouse, run_checks
 from playledger.plans.catalog import games_with_invalid_dates
 from playledger.plans.dataset import Dataset
@@ -69,6 +70,12 @@ def enriched_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).matched_sales.select(*ENRICHED_COLUMNS, "catalog_game_id")
 
 
+def game_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one record per game, merged from all its sales rows and its catalogue entry."""
+    data = Dataset(spark, data_dir)
+    return data.stored("game_master", games.game_master(data.unit_sales, data.catalog))
+
+
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check all nine models in an empty warehouse, and report on each."""
     return build(Dataset(spark, data_dir).new_warehouse(*ALL_INPUTS)).to_frame(spark)

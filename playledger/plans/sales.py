@@ -15,6 +15,7 @@ from playledger.sources.tables import SALES_COLUMNS
 
 REGIONS = {"na": "na_sales", "eu": "eu_sales", "jp": "jp_sales", "other": "other_sales"}
 GRAIN = ("game_name", "platform_code")
+REVIEW_COLUMNS = ("critic_score", "critic_count", "user_score", "user_count")
 
 
 def named_rows(raw: DataFrame) -> DataFrame:
@@ -30,7 +31,20 @@ def best_selling_rows(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Ties go to the smallest values, so the choice does not depend on the order of the input.
     """
     preference = [F.desc_nulls_last("global_sales"), *map(F.asc_nulls_last, SALES_COLUMNS)]
-    return best_row(named_rows(raw), [*within, *GRAIN], preference)
+    keys = [*within, *GRAIN]
+    # Spark sorts by the first eight bytes before it looks at whole rows. Names share theirs; hashes do not.
+    return best_row(named_rows(raw), [F.xxhash64(*keys), *keys], preference)
+
+
+def up_to_column(raw: DataFrame, last: str) -> DataFrame:
+    """Raw sales with the columns after `last` made null, for a question that needs none of them.
+
+    Ties are broken in column order, so later columns cannot change which values win in earlier ones.
+    Catalyst cannot know that, and would scan and shuffle all sixteen.
+    """
+    names = list(SALES_COLUMNS)
+    unneeded = [name for name in names[names.index(last) + 1 :] if name != "global_sales"]
+    return raw.withColumns({name: F.lit(None).cast(SALES_COLUMNS[name]) for name in unneeded})
 
 
 def stage_sales(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -56,10 +56,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost partitions are recomputed."""
-    rows.persist()
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Compute rows, keep them on the executors for the length of a block, and give their number.
+
+    Spark then knows their true size, and recomputes any that are lost. Unlike `materialize` this leaves no
+    files behind, which suits the batches of a stream.
+    """
     try:
-        yield rows
+        yield rows.persist().count()
     finally:
         rows.unpersist()

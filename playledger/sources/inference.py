@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger.functions import json_values
 from playledger.functions.csv_fields import is_integer, null_if_token, to_number
 from playledger.operators.rows import first_that_fits
-from playledger.sources.exports import fits_header, with_fields
+from playledger.sources import exports
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
@@ -36,13 +36,17 @@ def json_field_types(records: DataFrame) -> DataFrame:
     )
 
 
-def csv_column_types(lines: DataFrame) -> DataFrame:
-    """One row per snapshot and column of archived data lines: its type, and whether it is new."""
-    cells = with_fields(lines).where(fits_header()).select("snapshot_no", F.inline(F.arrays_zip("header", "fields")))
+def csv_column_types(archive: DataFrame) -> DataFrame:
+    """One row per archived export and column that a header names: its type, and whether it is new."""
+    lines = exports.with_fields(exports.lines_of_archive(archive)).where(exports.fits_header())
+    filled = lines.select("snapshot_no", "line_no", F.inline(F.arrays_zip("header", "fields")))
+    headers = exports.file_headers(archive, exports.ARCHIVE_FILE_KEY)
+    named = headers.select("snapshot_no", F.explode("header").alias("header"))
+    cells = filled.unionByName(named, allowMissingColumns=True)
     value = null_if_token(F.col("fields"))
     counts = cells.groupBy("snapshot_no", F.col("header").alias("column_name")).agg(
         F.count(value).alias("value_count"),
-        F.count_if(value.isNull()).alias("null_count"),
+        (F.count("line_no") - F.count(value)).alias("null_count"),
         (F.count(value) - F.count(to_number(value))).alias("text_count"),
         F.bool_and(is_integer(value)).alias("all_integers"),
     )

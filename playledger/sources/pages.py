@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import json_values
-from playledger.functions.json_values import array_at, scalar_at, value_at
+from playledger.functions.json_values import array_at, array_size_at, scalar_at, value_at
 from playledger.functions.nested import or_empty
 from playledger.operators.ranking import best_row
 from playledger.operators.rows import computed_once, first_that_fits
@@ -64,7 +64,7 @@ def _page_outcomes(pages: DataFrame, max_pages: int) -> DataFrame:
 
     status = F.col("http_status")
     is_object = F.isnotnull("page") & F.col("body").rlike(r"\A\s*\{")
-    record_count = F.array_size(array_at("page", "results"))
+    record_count = array_size_at("page", "results")
     outcome = first_that_fits(
         {
             "missing": F.isnull("fetch_id"),

@@ -57,4 +57,4 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each export, with the types that their values imply."""
-    return inference.csv_column_types(exports.lines_of_archive(read_table(spark, data_dir, "sales_csv")))
+    return inference.csv_column_types(read_table(spark, data_dir, "sales_csv"))

@@ -2,7 +2,7 @@
 
 A write goes to a new folder, and a small version file then points readers to it. So a reader never
 sees a half-written table, a stopped job leaves the table as it was, and a job can read the table that
-it is replacing. Nothing is overwritten or deleted. Each table has one writer at a time.
+it is replacing. Nothing is overwritten or deleted. If two jobs write a table at once, the slower fails.
 
     <location>/<table>/versions/00000007.json
     <location>/<table>/rows-<id>/*.parquet
@@ -11,7 +11,7 @@ it is replacing. Nothing is overwritten or deleted. Each table has one writer at
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from playledger.files import FileSystem
 from playledger.operators.merge import upsert
 from playledger.scratch import write_observed
 
-REWRITE_BELOW_BYTES = 256 << 20
+REWRITE_BELOW_BYTES = 8 << 20
 MAX_CHANGED_SHARE = 0.2
 _IS_ROW = "_is_row"
 
@@ -30,6 +30,7 @@ _IS_ROW = "_is_row"
 class Version:
     """One state of a table: the rows in `base`, less those whose `keys` occur in `changes`, plus those."""
 
+    number: int
     schema: str
     base: str
     changes: str | None = None
@@ -46,9 +47,14 @@ class Warehouse:
         self.location = self._files.qualified(location)
         self._rewrite_below_bytes = rewrite_below_bytes
         self._views: dict[str, DataFrame] = {}
+        self._numbers_seen: dict[str, int] = {}
+
+    def tables(self) -> list[str]:
+        """The names of the stored tables."""
+        return [name for name in self._files.names_in(self.location) if self._latest_number(name)]
 
     def exists(self, name: str) -> bool:
-        return name in self._views or self._current(name) is not None
+        return name in self._views or self._latest_number(name) > 0
 
     def notes(self, table: str) -> Mapping[str, object]:
         """What the last writer of a table noted, such as the load that it applied."""
@@ -71,14 +77,12 @@ class Warehouse:
 
     def attach(self, table: str, path: str, schema: str) -> None:
         """Make existing Parquet files a table without copying them. They are only ever read."""
-        self.publish(table, Version(schema, FileSystem(self.spark, path).qualified(path)))
+        files = FileSystem(self.spark, path).qualified(path)
+        self.publish(table, Version(self._latest_number(table) + 1, schema, files))
 
     def replace(self, table: str, rows: DataFrame, notes: Mapping[str, object] | None = None) -> int:
         """Make these rows the whole table, and return their number."""
-        folder = self._new_folder(table)
-        count = write_observed(rows, folder)["rows"]
-        self.publish(table, Version(_schema(rows), folder, notes=notes or {}))
-        return count
+        return self._write_whole(table, self._latest_number(table) + 1, rows, notes)
 
     def merge(
         self,
@@ -94,9 +98,12 @@ class Warehouse:
         they were written are written again, until those have grown to a fifth of it.
         """
         current = self._current(table)
-        merged = rows if current is None else upsert(self._rows(current), rows, keys, replacing)
-        if current is None or self._is_due_for_rewrite(current, keys):
-            self.replace(table, merged, notes)
+        if current is None:
+            self._write_whole(table, 1, rows, notes)
+            return
+        merged = upsert(self._rows(current), rows, keys, replacing)
+        if self._is_due_for_rewrite(current, keys):
+            self._write_whole(table, current.number + 1, merged, notes)
             return
         changes = rows.withColumn(_IS_ROW, F.lit(True))
         if replacing is not None:
@@ -105,12 +112,11 @@ class Warehouse:
             changes = upsert(self._changes(current), changes, keys)
         folder = self._new_folder(table)
         changes.write.parquet(folder)
-        self.publish(table, replace(current, schema=_schema(merged), changes=folder, keys=keys, notes=notes or {}))
+        self.publish(table, Version(current.number + 1, _schema(merged), current.base, folder, keys, notes or {}))
 
     def publish(self, table: str, version: Version) -> None:
         """Make a version the current one. This is the only step that readers can notice."""
-        number = max(self._version_numbers(table), default=0) + 1
-        self._files.create_text(self._version_file(table, number), json.dumps(asdict(version)))
+        self._files.create_text(self._version_file(table, version.number), json.dumps(asdict(version)))
 
     def superseded_folders(self, table: str) -> list[str]:
         """The folders that the current version does not use, for a retention policy to dispose of."""
@@ -119,6 +125,12 @@ class Warehouse:
         folders = [f"{root}/{name}" for name in self._files.names_in(root) if name.startswith("rows-")]
         return [folder for folder in folders if folder not in (current.base, current.changes)]
 
+    def _write_whole(self, table: str, number: int, rows: DataFrame, notes: Mapping[str, object] | None) -> int:
+        folder = self._new_folder(table)
+        count = write_observed(rows, folder)["rows"]
+        self.publish(table, Version(number, _schema(rows), folder, notes=notes or {}))
+        return count
+
     def _rows(self, version: Version, wanted: DataFrame | None = None) -> DataFrame:
         def picked(rows: DataFrame) -> DataFrame:
             return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
@@ -143,10 +155,8 @@ class Warehouse:
         return list(version.keys) != list(keys) or self._files.size(version.changes) > MAX_CHANGED_SHARE * base_bytes
 
     def _current(self, table: str) -> Version | None:
-        numbers = self._version_numbers(table)
-        if not numbers:
-            return None
-        return Version(**json.loads(self._files.read_text(self._version_file(table, max(numbers)))))
+        number = self._latest_number(table)
+        return Version(**json.loads(self._files.read_text(self._version_file(table, number)))) if number else None
 
     def _required(self, table: str) -> Version:
         current = self._current(table)
@@ -154,9 +164,16 @@ class Warehouse:
             raise LookupError(f"{self.location} has no table {table}")
         return current
 
-    def _version_numbers(self, table: str) -> list[int]:
-        names = self._files.names_in(f"{self.location}/{table}/versions")
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def _latest_number(self, table: str) -> int:
+        """The number of the current version, or 0. A stream adds one per batch, so they are listed only once."""
+        number = self._numbers_seen.get(table)
+        if number is None:
+            names = self._files.names_in(f"{self.location}/{table}/versions")
+            number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while self._files.exists(self._version_file(table, number + 1)):
+            number += 1
+        self._numbers_seen[table] = number
+        return number
 
     def _version_file(self, table: str, number: int) -> str:
         return f"{self.location}/{table}/versions/{number:08}.json"

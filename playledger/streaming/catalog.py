@@ -40,7 +40,8 @@ def merge_raw_games(records: DataFrame, warehouse: Warehouse, every: str | None
 
     def apply(batch: DataFrame, _: int) -> None:
         winners = winning_records(batch).drop("landed_at")
-        with cached(_news(warehouse, "raw_games", winners, "id", record_version())) as games:
+        games = _news(warehouse, "raw_games", winners, "id", record_version())
+        with cached(games):
             merge_games(warehouse, games)
 
     return [apply_batches(records, warehouse, "raw_games", apply, every)]
@@ -53,7 +54,8 @@ def upsert_catalog_fact(records: DataFrame, warehouse: Warehouse, every: str | N
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(_fact_news(warehouse, batch)) as games:
+        games = _fact_news(warehouse, batch)
+        with cached(games):
             warehouse.merge("catalog_fact", games, ["game_id"])
 
     return [apply_batches(records, warehouse, "catalog_fact", apply, every)]
@@ -69,7 +71,8 @@ def maintain_enriched_fact(records: DataFrame, warehouse: Warehouse, every: str
         warehouse.replace("enriched_fact", matched_pairs(warehouse.read("sales_fact"), warehouse.read("catalog_fact")))
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(_fact_news(warehouse, batch)) as games:
+        games = _fact_news(warehouse, batch)
+        with cached(games):
             pairs = matched_pairs(warehouse.read("sales_fact"), games)
             changed = games.select(F.col("game_id").alias("catalog_game_id"))
             warehouse.merge("enriched_fact", pairs, ["catalog_game_id"], replacing=changed)

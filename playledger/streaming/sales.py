@@ -8,7 +8,7 @@ from playledger.functions.numbers import sum_hundredths
 from playledger.functions.text import blank_to_null
 from playledger.operators.joins import lookup
 from playledger.operators.rows import union_all
-from playledger.plans.sales import GRAIN, best_selling_rows, worldwide_units
+from playledger.plans.sales import GRAIN, best_selling_rows, named_rows, up_to_column, worldwide_units
 from playledger.reports import report_frame
 from playledger.scratch import cached
 from playledger.sources.warehouse import Warehouse
@@ -28,26 +28,24 @@ def maintain_sales_totals(raw_sales: DataFrame, warehouse: Warehouse, every: str
         warehouse.replace("sales_totals", report_frame(warehouse.spark, [], _TOTALS_SCHEMA))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        arrived = lookup(best_selling_rows(batch), warehouse.read("raw_platforms"), "platform_code").withColumns(
+        arrived = lookup(named_rows(batch), warehouse.read("raw_platforms"), "platform_code").withColumns(
             {"genre_name": blank_to_null("genre"), "units": worldwide_units()}
         )
-        with (
-            cached(arrived),
-            cached(_counted_so_far(warehouse, arrived)) as before,
-            cached(best_selling_rows(before.unionByName(arrived))) as after,
-        ):
+        before = _counted_so_far(warehouse, arrived)
+        after = best_selling_rows(before.unionByName(arrived))
+        with cached(before), cached(after):
             # A stop between the two writes replays the batch. The note keeps it from being added twice.
             if warehouse.notes("sales_totals").get("batch_no") != batch_no:
                 totals = adjusted_totals(warehouse.read("sales_totals"), before, after)
                 warehouse.replace("sales_totals", totals, {"batch_no": batch_no})
             warehouse.merge("counted_sales", after, GRAIN)
 
-    return [apply_batches(raw_sales, warehouse, "sales_totals", apply, every)]
+    return [apply_batches(up_to_column(raw_sales, "global_sales"), warehouse, "sales_totals", apply, every)]
 
 
 def _counted_so_far(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     if warehouse.exists("counted_sales"):
-        return warehouse.read_matching("counted_sales", arrived.select(*GRAIN))
+        return warehouse.read_matching("counted_sales", arrived.select(*GRAIN).distinct())
     return arrived.limit(0)
 
 

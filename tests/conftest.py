@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -30,16 +30,26 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture
-def at_scale(spark) -> Iterator[None]:
-    """Plan as for large tables: broadcast nothing, and keep small partitions apart."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
+def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change settings of the session for one test."""
+    changed = set()
+
+    def change(values: dict[str, str]) -> None:
+        changed.update(values)
+        for key, value in values.items():
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def at_scale(settings) -> None:
+    """Plan as for large tables: broadcast nothing, and keep small partitions apart."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -92,6 +92,7 @@ _FILES = [
     ['name,"platform', csv_line()],
     [None, HEADER, csv_line()],
     [HEADER],
+    [HEADER + ",unfilled"],
 ]
 
 _WRONG_TYPES = {"id": "7", "name": 7, "slug": {}, "rating": "4.5", "metacritic": 80.0, "playtime": 2**63, "tba": 1}

@@ -58,6 +58,14 @@ def test_a_shared_beginning_does_not_pair_every_text_with_every_other(spark, com
     assert compared_pairs[0].count() < len(lefts) * len(rights) / 50
 
 
+@pytest.mark.parametrize("counts", [(2, 600), (600, 2), (300, 300)])
+def test_buckets_of_many_tiles_lose_no_pair(spark, at_scale, monkeypatch, counts):
+    monkeypatch.setattr(blocking, "TILE_SIDE", 50)
+    lefts, rights = ({f"a{chr(0x4E00 + number)}" for number in range(count)} for count in counts)
+    found = edit_distance.edit_distance_join(texts(spark, lefts), texts(spark, rights), 1)
+    assert found.count() == len(lefts) * len(rights)
+
+
 def assert_nearly_all_similar_pairs(spark, lefts: set[str], rights: set[str]) -> None:
     expected = brute_force.similar_pairs(lefts, rights, 0.7)
     found = rows_of(similarity.similarity_join(texts(spark, lefts), texts(spark, rights), 0.7))

@@ -85,7 +85,8 @@ def test_landed_crawls_are_not_fetched_again_and_hold_no_key(spark, tmp_path):
 
     assert rows_of(again) == landed
     assert "made-up" not in str(landed)
-    assert rows_of(crawl_outcomes(again).select("run_id", "stop_page", "outcome")) == [(1, 2, "last"), (2, 2, "missing")]
+    stops = crawl_outcomes(again).select("run_id", "stop_page", "outcome")
+    assert rows_of(stops) == [(1, 2, "last"), (2, 2, "missing")]
 
 
 def test_the_last_attempt_at_a_page_counts_and_the_cap_ends_a_crawl(spark):
@@ -93,4 +94,8 @@ def test_the_last_attempt_at_a_page_counts_and_the_cap_ends_a_crawl(spark):
     spoilt = [*answers(2, LAST), answers(2, None, status=None)[0] | {"fetch_id": 2_999}]
     endless = answers(3, *[MORE] * 250, "never read")
     outcomes = crawl_outcomes(frame(spark, "api_pages", retried + spoilt + endless)).drop("fetch_ids")
-    assert rows_of(outcomes) == [(1, 1, "last", True, 1, 1), (2, 1, "http_error", False, 0, 0), (3, 250, "cap", True, 250, 250)]
+    assert rows_of(outcomes) == [
+        (1, 1, "last", True, 1, 1),
+        (2, 1, "http_error", False, 0, 0),
+        (3, 250, "cap", True, 250, 250),
+    ]

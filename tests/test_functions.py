@@ -12,8 +12,9 @@ from playledger.functions.csv_fields import split_fields
 from playledger.functions.dates import hour_start, to_date, to_utc
 from playledger.functions.keys import NULL_TEXT, surrogate_key
 from playledger.functions.nested import pluck
-from playledger.functions.numbers import finite, null_outside, rounded_total, to_double_or_null, to_int
+from playledger.functions.numbers import finite, null_outside, rounded_total, sum_amounts, to_double_or_null, to_int
 from playledger.functions.text import blank_to_null, loose_key, loose_words, match_key, trigrams
+from playledger.functions.titles import instalment, series_name
 from playledger.reports import report_frame
 
 
@@ -63,6 +64,28 @@ def test_totals_round_as_decimals(check):
     check(rounded_total, "double", [(1.005, 1.01), (-1.005, -1.01), (2.675, 2.68), (0.1 + 0.2, 0.3), (None, None)])
 
 
+@pytest.mark.parametrize(
+    ("amounts", "total"),
+    [([0.1, 0.2, -0.3], 0.0), ([0.01] * 1_000, 10.0), ([None], 0.0), ([1e300, 1.0], 1e300), ([0.004, 0.004], 0.008)],
+)
+def test_amounts_with_two_decimals_add_exactly_and_others_still_count(spark, amounts, total):
+    assert report_frame(spark, zip(amounts), "amount double").agg(sum_amounts("amount")).first()[0] == total
+
+
+def test_titles_come_apart_into_series_and_number(check):
+    titles = {
+        "Sky Yard": ("Sky Yard", 1),
+        "The Sky Yard 12 HD": ("Sky Yard", 12),
+        "SKY YARD III: Night 7": ("SKY YARD", 3),
+        "Sky Yard 2\t": ("Sky Yard", 2),
+        "Sky Yard 2006": ("Sky Yard", 1),
+        "Sky Vivid": ("Sky Vivid", 1),
+        "42": ("42", 1),
+    }
+    check(series_name, "string", [(title, series) for title, (series, _) in titles.items()])
+    check(instalment, "string", [(title, number) for title, (_, number) in titles.items()])
+
+
 def test_dates_must_exist(check):
     cases = [("2024-02-29", date(2024, 2, 29)), ("2023-02-29", None), ("2024-2-1", None), ("0000-01-01", None)]
     check(to_date, "string", cases)
@@ -87,12 +110,14 @@ def test_surrogate_keys_hash_text_and_name_nulls(check):
         return hashlib.md5(text.encode()).hexdigest()
 
     check(surrogate_key, "bigint", [(3498, md5("3498"))])
-    check(lambda value: surrogate_key(value, value), "string", [("é", md5("é-é")), (None, md5(f"{NULL_TEXT}-{NULL_TEXT}"))])
+    twice = [("é", md5("é-é")), (None, md5(f"{NULL_TEXT}-{NULL_TEXT}"))]
+    check(lambda value: surrogate_key(value, value), "string", twice)
 
 
 def test_pluck_keeps_order_repeats_and_gaps(check):
     elements = [{"name": "b"}, None, {"name": None}, {"name": "b"}]
-    check(lambda value: pluck(value, "name"), "array<struct<name string>>", [(elements, ["b", None, None, "b"]), (None, [])])
+    cases = [(elements, ["b", None, None, "b"]), (None, [])]
+    check(lambda value: pluck(value, "name"), "array<struct<name string>>", cases)
 
 
 def test_json_values_keep_their_types(check):
@@ -103,6 +128,12 @@ def test_json_values_keep_their_types(check):
     check(integer, "string", cases)
 
 
+def test_only_json_strings_are_text(check):
+    values = [('"\\u00e9"', "é"), ('""', ""), ("5", None), ("1.5", None), ("true", None), ("[]", None), ("{}", None)]
+    cases = [(f'{{"n": {written}}}', text) for written, text in values]
+    check(lambda text: json_values.scalar_at(json_values.parse(text), "n", "string"), "string", cases)
+
+
 def test_csv_fields_survive_a_write_and_read(check):
     chance = random.Random(1)
     cases = []

@@ -56,14 +56,11 @@ def test_each_file_is_read_by_its_own_header(warehouse, export):
     assert rows_of(warehouse.read("raw_sales")) == [tuple(row[name] for name in SALES_COLUMNS) for row in expected]
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, warehouse, export):
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(settings, warehouse, export):
     line_numbers = range(2, 1_000)
     folder = export(*(f"broken {number}" if number % 97 == 0 else csv_line() for number in line_numbers))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    try:
-        load = sales.load_sales(warehouse, folder)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    load = sales.load_sales(warehouse, folder)
     broken = [(number, "shape", f"broken {number}") for number in line_numbers if number % 97 == 0]
     assert_same_rows(rows_of(warehouse.read("rejected_sales_lines").drop("file")), broken)
     assert load.rows == len(line_numbers) - len(broken)
@@ -154,3 +151,8 @@ def test_the_command_line_refreshes_checks_and_reports(spark, warehouse, export,
     capsys.readouterr()
     assert cli.main(["dashboard", *where]) == 0
     assert "Pico" in capsys.readouterr().out
+    statement = "SELECT platform_name FROM sales_stage JOIN dim_platform ON platform = platform_code"
+    assert cli.main(["sql", *where, statement]) == 0
+    assert "Pico One" in capsys.readouterr().out
+    assert cli.main(["superseded", *where]) == 0
+    assert capsys.readouterr().out.split() == warehouse.superseded_folders("dim_genre") != []

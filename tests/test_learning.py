@@ -40,7 +40,7 @@ def test_models_beat_their_baselines_without_seeing_held_out_values(sales, fitte
     fit, spoilt_value = fitters[target]
     result = fit(sales)
     if target == "esrb_rating":
-        assert result.model >= result.baseline - 0.02
+        assert result.model > result.baseline
     else:
         assert result.model <= 0.95 * result.baseline
 
@@ -75,8 +75,10 @@ def test_effects_are_the_ridge_minimum(sales):
 
 def test_effects_are_the_same_when_too_many_for_a_dense_matrix(spark):
     values = [(f"g{at % 2}", f"p{at % 3}", f"c{at % 4 // 3}", 0.1 + at % 7) for at in range(60)]
-    rows = report_frame(spark, values, "genre_name string, platform_code string, publisher_name string, global_sales double")
-    assert lifts(effects.sales_effects(rows, max_dense_levels=0)) == pytest.approx(ridge_lifts(rows.toPandas()), rel=1e-8)
+    schema = "genre_name string, platform_code string, publisher_name string, global_sales double"
+    rows = report_frame(spark, values, schema)
+    found = effects.sales_effects(rows, max_dense_levels=0)
+    assert lifts(found) == pytest.approx(ridge_lifts(rows.toPandas()), rel=1e-8)
 
 
 def test_clusters_are_settled_and_tighter_than_the_strongest_region(sales):
@@ -96,7 +98,9 @@ def test_clusters_are_settled_and_tighter_than_the_strongest_region(sales):
 
 @pytest.mark.parametrize("tastes", [0, 2, 5])
 def test_no_cluster_stays_empty_while_tastes_differ(spark, tastes):
-    values = [(f"{taste}/{size}", 9.0 * size, 1.0 * taste * size, None, -1.0) for taste in range(tastes) for size in (1, 2)]
+    values = [
+        (f"{taste}/{size}", 9.0 * size, 1.0 * taste * size, None, -1.0) for taste in range(tastes) for size in (1, 2)
+    ]
     schema = "game_name string, " + ", ".join(f"{column} double" for column in REGIONS.values())
     games, _ = clusters.taste_clusters(report_frame(spark, values, schema))
     assigned = {(row.eu_share, row.cluster_no) for row in games.collect()}

@@ -23,7 +23,7 @@ def catalog_of(spark, rows):
 
 def unmatched_and_known(spark, data_dir) -> tuple[set[str], set[str]]:
     data = Dataset(spark, data_dir)
-    sold, known = ({row.game_name.lower() for row in rows.collect()} for rows in (data.sales_stage, data.catalog))
+    sold, known = ({row.game_name.lower() for row in rows.collect()} for rows in (data.sales_keys, data.catalog))
     return sold - known, known
 
 
@@ -59,19 +59,30 @@ def test_publisher_aliases_equal_brute_force(spark, odd_dir):
 
 
 def test_franchises_gather_sequels_editions_and_spin_offs(spark):
-    family = ["Sky Yard", "Sky Yard 2", "SKY-YARD III: Night", "The Sky Yard HD", "Sky Yárd - Origins", "Sky Yard Racing 2"]
+    family = ["Sky Yard", "Sky Yard 2", "SKY-YARD III: Night", "The Sky Yard HD"]
+    family += ["Sky Yárd - Origins", "Sky Yard Racing 2"]
     others = ["Sky", "Gold", "1942", "Sky Vivid", "?!"]
-    sold = [sale(name) for name in family + others] + [sale("Sky Yard 2", "0640"), sale("Sky Yard Sale", publisher="Other")]
+    sold = [sale(name) for name in family + others]
+    sold += [sale("Sky Yard 2", "0640"), sale("Sky Yard Sale", publisher="Other")]
     known = [game(1, "Sky Yard Plus", metacritic=70), game(2, "Sky Yard Racing!"), game(3, "Unsold")]
 
-    found = {row.franchise_name: row for row in franchises.franchise_sales(sales_of(spark, sold), catalog_of(spark, known)).collect()}
+    ranked = franchises.franchise_sales(sales_of(spark, sold), catalog_of(spark, known))
 
+    found = {row.franchise_name: row for row in ranked.collect()}
     assert found.keys() == {"Sky Yard", "Sky Yard Sale", *others}
     top = found["Sky Yard"]
     assert (top.place, top.units, top.title_count, top.best_seller) == (1, 12.6, 6, "Sky Yard 2")
     assert (top.catalog_games, top.mean_press_score, found["Gold"].place) == (2, 75.0, 2)
 
 
+def test_sequels_are_compared_with_the_instalment_directly_before(spark):
+    units = {"Sky": 1.0, "Sky HD": 1.0, "Sky II: Night": 16.0, "Sky 4": 9.0, "Dive": 4.0, "Dive 2": 2.0, "DIVE 3": 2.0}
+    units |= {"Flop": 0.0, "Flop 2": 1.0, "Unknown": None, "Unknown 2": 1.0}
+    sold = [sale(name, na_sales=na, eu_sales=0.0, jp_sales=0.0, other_sales=0.0) for name, na in units.items()]
+    found = franchises.sequel_sales(sales_of(spark, [*sold, sale(None)]))
+    assert_same_rows(rows_of(found), [(2, 2, 18.0, 50.0, 2.0), (3, 1, 2.0, 0.0, 1.0)])
+
+
 def test_the_model_tells_remakes_apart_and_rejects_lookalikes(spark):
     chance = random.Random(5)
     sold, known, meant = [], [], {}

@@ -3,12 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.analytics import queries as analytics
+from playledger.functions.keys import surrogate_key
 from playledger.plans.dataset import Dataset
+from playledger.plans.enriched import with_best_match
+from playledger.plans.sales import REVIEW_COLUMNS
 from playledger.sources import exports
 from playledger.sources import queries as sources
 
+READ_SALES_TWICE = [
+    analytics.sales_genre_share,
+    analytics.score_sales_correlation,
+    analytics.genre_crosswalk,
+    analytics.platform_exclusivity,
+]
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -47,8 +58,34 @@ def test_export_lines_are_split_once_and_stay_where_they_are(data, plan_of):
     assert plan.count("regexp_extract_all") == 1
 
 
-@pytest.mark.parametrize(
-    "query", [sources.api_records, analytics.sales_genre_share, analytics.score_sales_correlation, analytics.genre_crosswalk]
-)
+def test_questions_about_units_do_not_read_the_reviews(data, plan_of):
+    (read,) = re.findall(r"ReadSchema: struct<name:.*", plan_of(data.unit_sales))
+    assert "na_sales" in read
+    assert not any(column in read for column in REVIEW_COLUMNS)
+
+
+@pytest.mark.parametrize("query", [sources.api_records, *READ_SALES_TWICE])
 def test_plans_use_neither_python_nor_cross_joins(spark, small_dir, at_scale, plan_of, query):
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast", " ".join(steps(plan_of(query(spark, small_dir)))))
+    found = " ".join(steps(plan_of(query(spark, small_dir))))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast", found)
+
+
+@pytest.mark.parametrize("query", READ_SALES_TWICE)
+def test_sales_that_are_needed_twice_are_staged_once(spark, small_dir, settings, plan_of, query):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert plan_of(query(spark, small_dir)).count("raw_sales.parquet") == 1
+
+
+def test_a_name_with_a_third_of_the_sales_rows_is_joined_by_many_tasks(spark, data, at_scale, settings, plan_of):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    name = F.when(F.col("id") % 3 == 0, "Untitled").otherwise(F.col("id").cast("string"))
+    columns = {"game_name": name, "platform_code": surrogate_key("id"), "release_year": F.lit(2000)}
+    matched = with_best_match(spark.range(30_000, numPartitions=8).withColumns(columns), data.catalog)
+    matched.collect()
+    assert "skew=true" in plan_of(matched)

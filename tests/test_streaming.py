@@ -82,7 +82,8 @@ def test_enriched_pairs_follow_renames(data, deliver):
     warehouse = data.new_warehouse("raw_sales", "platform_mapping", "raw_games")
     build_unchecked(warehouse)
     deliver("game_feed", catalog.maintain_enriched_fact, warehouse, stop_before="catalog_fact")
-    assert_same(warehouse.read("enriched_fact").select(*ENRICHED_COLUMNS), enriched_fact(data.sales, latest_games(data)))
+    expected = enriched_fact(data.sales, latest_games(data))
+    assert_same(warehouse.read("enriched_fact").select(*ENRICHED_COLUMNS), expected)
 
 
 def test_better_sales_rows_take_back_earlier_ones(data, deliver):

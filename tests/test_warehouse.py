@@ -32,6 +32,19 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, warehouse):
     assert warehouse.read("t").count() == 3
 
 
+def test_the_slower_of_two_writers_fails_rather_than_undo_the_other(spark, warehouse):
+    class Overtaken(Warehouse):
+        def publish(self, table, version):
+            warehouse.merge(table, spark.range(5), ["id"])
+            super().publish(table, version)
+
+    warehouse.replace("t", spark.range(3))
+    slower = Overtaken(spark, warehouse.location)
+    with pytest.raises(FileExistsError):
+        slower.merge("t", spark.range(9), ["id"])
+    assert (slower.tables(), slower.read("t").count()) == (["t"], 5)
+
+
 def test_an_unknown_table_is_an_error(warehouse):
     assert not warehouse.exists("t")
     with pytest.raises(LookupError):
@@ -90,7 +103,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
