@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.analytics import catalog, competition, estimates, market, scores
 from playledger.operators.statistics import pearson, spearman
 from playledger.plans.dataset import Dataset
+from playledger.plans.enriched import with_best_match
 
 
 def sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,8 @@ def score_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the two sources agree on the scores of the same games."""
-    return scores.source_agreement(Dataset(spark, data_dir).matched_sales)
+    data = Dataset(spark, data_dir)
+    return scores.source_agreement(with_best_match(data.sales, data.catalog))
 
 
 def score_sales_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows of unknown games, and platform codes that the lookup lacks."""
     data = Dataset(spark, data_dir)
     found = checks.violations(
-        lambda name: data.sales_keys if name == "sales_stage" else data.table(name), INPUT_RELATIONSHIPS
+        lambda name: data.staged_up_to("platform") if name == "sales_stage" else data.table(name), INPUT_RELATIONSHIPS
     )
     return found.select("table_name", "column_name", "bad_value", F.col("row_count").alias("orphan_rows"))
 
@@ -62,7 +62,7 @@ def sales_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games whose platforms got different keys."""
-    return sales.split_game_ids(Dataset(spark, data_dir).sales_keys)
+    return sales.split_game_ids(Dataset(spark, data_dir).staged_up_to("platform"))
 
 
 def sales_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from playledger.operators.joins import lookup
 from playledger.operators.ranking import top_per_group
 from playledger.operators.rows import first_that_fits
 from playledger.plans.games import ATTRIBUTES
-from playledger.plans.sales import GRAIN, best_selling_rows, named_rows, worldwide_units
+from playledger.plans.sales import GRAIN, best_selling_rows, named_rows, up_to_column, worldwide_units
 
 # Rounding four regions to two decimals explains a gap of up to two hundredths.
 ROUNDING_GAP = 2
@@ -64,7 +64,7 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
 
 def total_mismatches(raw: DataFrame) -> DataFrame:
     """The staged rows whose source total is not the sum of their regions."""
-    totals = best_selling_rows(raw).select(
+    totals = best_selling_rows(up_to_column(raw, "global_sales")).select(
         "game_name",
         F.col("platform_code").alias("platform"),
         rounded_total("global_sales").alias("source_units"),

@@ -45,6 +45,7 @@ STREAMS = {
 _PATH_OPTIONS = {
     "warehouse": "location of the warehouse",
     "export": "folder with the CSV files of one sales export",
+    "exports": "folder with one subfolder per export, each name ending in the export's number",
     "lookup": "CSV file of platform codes, names and manufacturers",
     "pages": "folder of crawled pages",
     "feed": "Parquet files of nested catalogue records",
@@ -93,7 +94,13 @@ def _crawl(args: argparse.Namespace) -> None:
     """Crawl the catalogue service once, with the access key from CATALOG_API_KEY."""
     run_id = args.run_id or time.time_ns() // 1_000
     run = get_session().range(1).select(F.lit(run_id).cast("bigint").alias("run_id"))
-    crawler.crawl(run, crawler.Service(args.url, os.environ[KEY_VARIABLE]), args.pages)
+    service = crawler.Service(args.url, os.environ[KEY_VARIABLE])
+    crawler.crawl(crawler.page_ranges(run, service), service, args.pages, parallel_requests=args.parallel_requests)
+
+
+def _load_platforms(args: argparse.Namespace) -> None:
+    """Replace the platform lookup, without building models."""
+    print(f"{sales.load_platforms(_warehouse(args), args.lookup)} platforms")
 
 
 def _load_sales(args: argparse.Namespace) -> None:
@@ -109,8 +116,8 @@ def _load_catalog(args: argparse.Namespace) -> None:
 def _load_feed(args: argparse.Namespace) -> None:
     """Apply the outstanding loads of a record feed to the raw catalogue and the ratings fact."""
     warehouse = _warehouse(args)
-    catalog.apply_loads(warehouse, warehouse.spark.read.schema(schema_of("game_feed")).parquet(args.feed))
-    _show(catalog.catalog_status(warehouse))
+    catalog.apply_and_log_loads(warehouse, warehouse.spark.read.schema(schema_of("game_feed")).parquet(args.feed))
+    _show(warehouse.read("catalog_loads").orderBy(F.desc("load_no")))
 
 
 def _refresh_sales(args: argparse.Namespace) -> None:
@@ -120,6 +127,11 @@ def _refresh_sales(args: argparse.Namespace) -> None:
     _conclude(report)
 
 
+def _refresh_exports(args: argparse.Namespace) -> None:
+    """Refresh the sales from each outstanding export in turn."""
+    _conclude(sales.apply_exports(_warehouse(args), args.exports, args.lookup))
+
+
 def _refresh_catalog(args: argparse.Namespace) -> None:
     """Load crawled pages, then update and check the ratings fact."""
     load, report = catalog.refresh_catalog(_warehouse(args), _pages(args))
@@ -194,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     options = command("crawl", _crawl, "pages")
     options.add_argument("--url", required=True, help="address of the service's listing of games")
     options.add_argument("--run-id", type=int, help="greater than that of any earlier crawl; by default the time")
+    options.add_argument("--parallel-requests", type=int, help="the most requests to have under way at once")
+    command("load-platforms", _load_platforms, "warehouse", "lookup")
     command("load-sales", _load_sales, "warehouse", "export")
     options = command("load-catalog", _load_catalog, "warehouse", "pages")
     options.add_argument(
@@ -201,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("load-feed", _load_feed, "warehouse", "feed")
     command("refresh-sales", _refresh_sales, "warehouse", "export", "lookup")
+    command("refresh-exports", _refresh_exports, "warehouse", "exports", "lookup")
     command("refresh-catalog", _refresh_catalog, "warehouse", "pages")
     command("refresh", _refresh, "warehouse", "export", "lookup", "pages")
     options = command("build", _build, "warehouse")

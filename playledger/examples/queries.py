@@ -175,7 +175,8 @@ def dedupe_best_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """A keyed dimension of developers."""
-    return rows.dimension(Dataset(spark, data_dir).unit_sales, "developer", "developer_name", key="developer_id")
+    stage = Dataset(spark, data_dir).staged_up_to("developer")
+    return rows.dimension(stage, "developer", "developer_name", key="developer_id")
 
 
 def join_seed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

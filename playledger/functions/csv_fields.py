@@ -4,11 +4,13 @@ Spark's CSV reader applies one column order to all files, knows one null token a
 quoting silently. These expressions let a loader go by each file's header and say why a line is bad.
 """
 
+from math import inf
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName, as_column
-from playledger.functions.numbers import PLAIN_NUMBER, finite
+from playledger.functions.numbers import finite
 
 # The ways in which exports write a missing value.
 NULL_TOKENS = ("", "N/A", "n/a", "#N/A", "NA", "NaN", "nan", "NULL", "null", "None")
@@ -16,7 +18,8 @@ NULL_TOKENS = ("", "N/A", "n/a", "#N/A", "NA", "NaN", "nan", "NULL", "null", "No
 # Possessive quantifiers keep matching linear and free of recursion, however long a line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_NUMBER = rf"\A *+{PLAIN_NUMBER}(?:[eE][+-]?\d++)? *+\z"
+# A cast to double also takes words, hexadecimals and type suffixes. Each of those has one of these characters.
+_NOT_IN_A_NUMBER = r"[^0-9eE+. -]"
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -40,7 +43,14 @@ def null_if_token(field: Column) -> Column:
 
 def to_number(field: Column) -> Column:
     """A field as a finite decimal number, outer spaces and exponents allowed; null if it is none."""
-    return F.when(field.rlike(_NUMBER), finite(field.try_cast("double")))
+    return F.when(~field.rlike(_NOT_IN_A_NUMBER), finite(field.try_cast("double")))
+
+
+def are_numbers(fields: ColumnOrName, as_doubles: ColumnOrName) -> Column:
+    """Whether each of an array's fields is null or passes `to_number`, given the array as cast to doubles."""
+    all_were_cast = F.size(F.array_compact(as_doubles)) == F.size(F.array_compact(fields))
+    has_infinity = F.size(F.array_intersect(as_doubles, F.lit([-inf, inf]))) > 0
+    return all_were_cast & ~has_infinity & ~F.array_join(fields, "").rlike(_NOT_IN_A_NUMBER)
 
 
 def is_integer(field: Column) -> Column:

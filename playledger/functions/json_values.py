@@ -4,10 +4,13 @@ A value of the wrong JSON type reads as null and spoils nothing else. Plain cast
 "85" into a score and 4.7 into an id.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName
+from playledger.functions.nested import field
 
 
 def parse(text: ColumnOrName) -> Column:
@@ -53,6 +56,13 @@ def array_size_at(value: ColumnOrName, path: str) -> Column:
     return F.array_size(F.try_variant_get(value, f"$.{path}", "array<boolean>"))
 
 
+def strings_in(value: ColumnOrName, array_path: str, path: str) -> Column:
+    """The string at a path in each element of an array, null where there is none; null if there is no array."""
+    element_type = reduce(lambda inner, name: f"struct<{name} {inner}>", reversed(path.split(".")), "binary")
+    elements = F.try_variant_get(value, f"$.{array_path}", f"array<{element_type}>")
+    return field(elements, path).cast("array<string>")
+
+
 def members(value: ColumnOrName) -> Column:
     """The members of an object as a map of variants; null if the value is no object."""
     return F.try_variant_get(value, "$", "map<string,variant>")

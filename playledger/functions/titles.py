@@ -27,8 +27,9 @@ EDITION_WORDS = (
 )
 
 _EDITION = "|".join(EDITION_WORDS)
-_SEQUEL_NUMBER = r"\d+|(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3})"
-_ROMAN_NUMERALS = ["i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix", "x"]
+_ROMAN_ONES = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+_ROMAN_NUMERALS = ["x" * (number // 10) + _ROMAN_ONES[number % 10] for number in range(1, 40)]
+_SEQUEL_NUMBER = rf"\d+|(?=[ivx])x{{0,3}}(?:{'|'.join(_ROMAN_ONES)})"
 _GAP = r"[^\p{L}\p{M}\p{N}]"
 
 
@@ -53,12 +54,29 @@ def series_name(title: ColumnOrName) -> Column:
 
 
 def series_key(title: ColumnOrName) -> Column:
-    """The form in which series are compared. A title without letters or digits stands for itself."""
-    return F.coalesce(F.nullif(loose_words(series_name(title)), F.lit("")), match_key(title))
+    """The form in which series are compared: 'The Sky-Yard II HD' gives 'sky yard'."""
+    return _or_whole_title(loose_words(series_name(title)), title)
+
+
+def title_key(title: ColumnOrName) -> Column:
+    """The form in which the titles of one game are compared: 'The Sky-Yard II HD' gives 'skyyard2'."""
+    words = F.split(loose_words(base_edition(title)), " ")
+    return _or_whole_title(F.array_join(F.transform(words, _in_digits), ""), title)
+
+
+def _or_whole_title(key: Column, title: ColumnOrName) -> Column:
+    """A title without letters or digits has an empty key, and stands for itself."""
+    return F.coalesce(F.nullif(key, F.lit("")), match_key(title))
+
+
+def _in_digits(word: Column) -> Column:
+    """A lower-case Roman numeral in digits, and any other word as it is."""
+    number = F.array_position(F.lit(_ROMAN_NUMERALS), word)
+    return F.when(number > 0, number.cast("string")).otherwise(word)
 
 
 def instalment(title: ColumnOrName) -> Column:
-    """A title's number in its series, up to 99 or X, and else 1: 'Sky Yard II: Night Plus' gives 2."""
+    """A title's number in its series, up to 99, and else 1: 'Sky Yard II: Night Plus' gives 2."""
     ending = rf"(?i)\h([1-9]\d?|[ivx]+){_GAP}*+$"
     number = lower_case(F.regexp_extract(base_edition(_main_title(title)), ending, 1))
-    return F.greatest(number.try_cast("int"), F.array_position(F.lit(_ROMAN_NUMERALS), number).cast("int"), F.lit(1))
+    return F.ifnull(_in_digits(number).try_cast("int"), F.lit(1))

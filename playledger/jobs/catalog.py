@@ -1,11 +1,12 @@
 """The catalogue job: from crawled pages or a record feed to merged raw tables and the ratings fact."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.concurrency import side_by_side
@@ -13,6 +14,7 @@ from playledger.functions.dates import to_utc
 from playledger.operators.ranking import best_row
 from playledger.operators.rows import child_table, with_children
 from playledger.plans.build import BuildReport, build, build_unchecked
+from playledger.reports import report_frame
 from playledger.scratch import materialize, materialize_observed
 from playledger.sources.feed import winning_records
 from playledger.sources.pages import crawl_outcomes, decode_records, json_records
@@ -21,6 +23,10 @@ from playledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_LOADS_SCHEMA = (
+    "load_no int, game_rows bigint, genre_rows bigint, platform_rows bigint, fact_rows bigint, mark timestamp_ntz"
+)
+
 
 @dataclass(frozen=True)
 class ChildTable:
@@ -143,35 +149,44 @@ def update_fact(warehouse: Warehouse, notes: Mapping[str, object] | None = None)
     build_unchecked(warehouse, ["catalog_fact"], notes)
 
 
-def apply_loads(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    children: Sequence[ChildTable] = CHILD_TABLES,
-    after_load: Callable[[int], None] = lambda load_no: None,
-) -> None:
+def apply_loads(warehouse: Warehouse, feed: DataFrame, children: Sequence[ChildTable] = CHILD_TABLES) -> None:
     """Take the feed's outstanding loads in order: merge each into the raw tables, then update the fact.
 
     Both tables note the load that they hold in the same step that changes their rows. A job that was
     stopped anywhere therefore resumes from the warehouse alone.
     """
+    if warehouse.exists("raw_games") and not warehouse.exists("catalog_fact"):
+        update_fact(warehouse)
+    for load_no in _outstanding_loads(warehouse, feed, "catalog_fact"):
+        notes = {"load_no": load_no}
+        if _last_load(warehouse, "raw_games") < load_no:
+            load_feed(warehouse, feed.where(F.col("load_no") == load_no), children, notes)
+        update_fact(warehouse, notes)
 
-    def holds(table: str, load_no: int) -> bool:
-        return warehouse.notes(table).get("load_no", float("-inf")) >= load_no
 
-    if not warehouse.exists("catalog_fact"):
-        update_fact(warehouse)
-    for (load_no,) in sorted(feed.select("load_no").distinct().collect()):
-        if not holds("raw_games", load_no):
-            load_feed(warehouse, feed.where(F.col("load_no") == load_no), children, {"load_no": load_no})
-        if not holds("catalog_fact", load_no):
-            update_fact(warehouse, {"load_no": load_no})
-            after_load(load_no)
+def apply_and_log_loads(warehouse: Warehouse, feed: DataFrame) -> None:
+    """As `apply_loads`, and keep the `catalog_status` after each load in the table `catalog_loads`."""
+    if not warehouse.exists("catalog_loads"):
+        warehouse.replace("catalog_loads", report_frame(warehouse.spark, [], _LOADS_SCHEMA))
+    for load_no in _outstanding_loads(warehouse, feed, "catalog_loads"):
+        apply_loads(warehouse, feed.where(F.col("load_no") == load_no))
+        status = catalog_status(warehouse).withColumn("load_no", F.lit(load_no))
+        warehouse.merge("catalog_loads", status, ["load_no"], notes={"load_no": load_no})
+
+
+def _last_load(warehouse: Warehouse, table: str) -> float:
+    return warehouse.notes(table).get("load_no", -math.inf)
+
+
+def _outstanding_loads(warehouse: Warehouse, feed: DataFrame, table: str) -> list[int]:
+    later = feed.where(F.col("load_no") > _last_load(warehouse, table))
+    return sorted(load_no for (load_no,) in later.select("load_no").distinct().collect())
 
 
 def catalog_status(warehouse: Warehouse) -> DataFrame:
     """One row with the sizes of the catalogue's tables as they are now, and the fact's mark."""
 
-    def rows_of(table: str):
+    def rows_of(table: str) -> Column:
         return warehouse.read(table).agg(F.count("*")).scalar()
 
     fact = warehouse.read("catalog_fact").agg(F.count("*").alias("fact_rows"), F.max("updated_at").alias("mark"))

@@ -1,17 +1,27 @@
 """The sales job: from a folder of CSV files to the checked sales star."""
 
 import logging
+import math
+import re
 from dataclasses import dataclass
 
 from playledger.analytics.market import totals_by
 from playledger.concurrency import side_by_side
+from playledger.files import FileSystem
+from playledger.operators.checks import unique
 from playledger.plans.build import BuildReport, build
+from playledger.reports import report_frame
 from playledger.sources import exports
 from playledger.sources.lookup import read_platform_lookup
 from playledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_RUNS_SCHEMA = (
+    "snapshot_no int, raw_rows bigint, staged_rows bigint, repeated_keys bigint, "
+    "served_snapshot int, fact_rows bigint, fact_units double"
+)
+
 
 @dataclass(frozen=True)
 class SalesLoad:
@@ -70,3 +80,31 @@ def sales_in_service(warehouse: Warehouse) -> SalesInService | None:
         return None
     rows, units = totals_by(warehouse.read("sales_fact")).first()
     return SalesInService(warehouse.notes("sales_fact").get("export"), rows, units)
+
+
+def apply_exports(warehouse: Warehouse, exports_folder: str, lookup_file: str) -> BuildReport:
+    """Run the sales job for each outstanding export, oldest first, and return the report of the last.
+
+    Each export is a subfolder whose name ends in its number. The table `sales_runs` gains a row as the last
+    step of a run, so a job that was stopped resumes with the export that it did not finish.
+    """
+    spark = warehouse.spark
+    if not warehouse.exists("sales_runs"):
+        warehouse.replace("sales_runs", report_frame(spark, [], _RUNS_SCHEMA))
+    done = warehouse.notes("sales_runs").get("snapshot_no", -math.inf)
+    names = {_export_number(name): name for name in FileSystem(spark, exports_folder).names_in(exports_folder)}
+    report = BuildReport({})
+    for number in sorted(number for number in names if number is not None and number > done):
+        load, report = refresh_sales(warehouse, f"{exports_folder}/{names[number]}", lookup_file)
+        stage, fact = report.models["sales_stage"], sales_in_service(warehouse)
+        repeated_keys = stage.checks.failures[unique("sales_stage", "game_platform_id")]
+        served = (_export_number(fact.export), fact.rows, fact.units) if fact else (None, None, None)
+        run = report_frame(spark, [(number, load.rows, stage.row_count, repeated_keys, *served)], _RUNS_SCHEMA)
+        warehouse.merge("sales_runs", run, ["snapshot_no"], notes={"snapshot_no": number})
+    return report
+
+
+def _export_number(folder: str | None) -> int | None:
+    """The number that ends a name such as `export-7` or `snapshot_no=7`."""
+    digits = re.search(r"(?:(?<==)-)?[0-9]+$", folder or "")
+    return int(digits[0]) if digits else None

@@ -24,7 +24,7 @@ def critic_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_rating_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted age class for every sales row."""
-    return predictions.predict_age_ratings(Dataset(spark, data_dir).sales).rows
+    return predictions.predict_age_ratings(Dataset(spark, data_dir).unit_sales).rows
 
 
 def regional_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.nested import or_empty
-from playledger.functions.text import digits, loose_key, match_key
-from playledger.functions.titles import base_edition
+from playledger.functions.text import digits, match_key
+from playledger.functions.titles import title_key
 from playledger.learning.holdout import is_held_out
 from playledger.matching.titles import MAX_TYPOS
 from playledger.operators.edit_distance import edit_distance_join
@@ -62,13 +62,10 @@ def match_titles(sales: DataFrame, catalog: DataFrame, genres: DataFrame, platfo
     return TitleMatches(_likeliest(scored, _prior_odds(scored)), accuracy)
 
 
-def _title_key() -> Column:
-    return F.coalesce(F.nullif(loose_key(base_edition("game_name")), F.lit("")), match_key("game_name")).alias("text")
-
-
 def _described_sales(sales: DataFrame) -> DataFrame:
     sale = F.struct("release_year", "critic_score", "user_score", "manufacturer", "genre_name", "esrb_rating")
-    return materialize(sales.select(*GRAIN, _title_key(), is_held_out().alias("held_out"), sale.alias("sale")))
+    text = title_key("game_name").alias("text")
+    return materialize(sales.select(*GRAIN, text, is_held_out().alias("held_out"), sale.alias("sale")))
 
 
 def _described_games(catalog: DataFrame, genres: DataFrame, platforms: DataFrame) -> DataFrame:
@@ -76,11 +73,14 @@ def _described_games(catalog: DataFrame, genres: DataFrame, platforms: DataFrame
     listed = with_children(listed, platforms, "id", "platform", "platforms")
     attributes = ["release_year", "metacritic_score", "user_rating", "esrb_rating", "genres", "platforms"]
     game = F.struct("game_id", F.col("game_name").alias("title"), *attributes)
-    return materialize(listed.select(_title_key(), game.alias("game")))
+    return materialize(listed.select(title_key("game_name").alias("text"), game.alias("game")))
 
 
 def _candidates(rows: DataFrame, games: DataFrame) -> DataFrame:
-    """Each sales row with the games of the same title key, or failing any, of a key a few typos away."""
+    """Each sales row with the games of the same title key, or failing any, of a key a few typos away.
+
+    A typo never changes a digit, which keeps sequels apart.
+    """
     known = materialize(games.select("text").distinct())
     unknown = materialize(rows.select("text").distinct().join(known, "text", "left_anti"))
     respellings = edit_distance_join(unknown, known, MAX_TYPOS, same=digits("text")).toDF("text", "meant", "typos")

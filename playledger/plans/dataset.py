@@ -36,11 +36,9 @@ class Dataset:
         warehouse.replace(name, rows)
         return warehouse.read(name)
 
-    @cached_property
-    def sales_keys(self) -> DataFrame:
-        """The keys, names and platforms of the staged sales."""
-        stage = sales.stage_sales(sales.up_to_column(self.table("raw_sales"), "platform"))
-        return stage.select("game_platform_id", "game_id", "game_name", "platform")
+    def staged_up_to(self, last: str) -> DataFrame:
+        """The staged sales, with null for whatever comes from raw columns after `last`, which are never read."""
+        return sales.stage_sales(sales.up_to_column(self.table("raw_sales"), last))
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -49,8 +47,8 @@ class Dataset:
 
     @cached_property
     def unit_sales(self) -> DataFrame:
-        """As `sales`, without the review columns, which are then never read."""
-        stage = sales.stage_sales(sales.up_to_column(self.table("raw_sales"), "global_sales"))
+        """As `sales`, without the review columns."""
+        stage = self.staged_up_to("global_sales")
         return sales.labelled_sales(stage, self.table("platform_mapping")).drop(*sales.REVIEW_COLUMNS)
 
     @cached_property
@@ -60,5 +58,5 @@ class Dataset:
 
     @cached_property
     def matched_sales(self) -> DataFrame:
-        """The rows of `sales` that have a namesake in the catalogue, with the scores of the best one."""
-        return enriched.with_best_match(self.sales, self.catalog)
+        """The rows of `unit_sales` that have a namesake in the catalogue, with the scores of the best one."""
+        return enriched.with_best_match(self.unit_sales, self.catalog)

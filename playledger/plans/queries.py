@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.plans import games
+from playledger.plans import games, sales
 from playledger.plans.build import build, build_unchecked, check_warehouse, run_checks
 from playledger.plans.catalog import games_with_invalid_dates
 from playledger.plans.dataset import Dataset
@@ -40,12 +40,14 @@ def catalog_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the genre dimension."""
-    return _built(spark, data_dir, "dim_genre", "raw_sales").read("dim_genre")
+    data = Dataset(spark, data_dir)
+    return data.stored("dim_genre", sales.dim_genre(data.staged_up_to("genre")))
 
 
 def dim_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the publisher dimension."""
-    return _built(spark, data_dir, "dim_publisher", "raw_sales").read("dim_publisher")
+    data = Dataset(spark, data_dir)
+    return data.stored("dim_publisher", sales.dim_publisher(data.staged_up_to("publisher")))
 
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:

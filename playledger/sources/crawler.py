@@ -1,8 +1,8 @@
 """Crawling the paged catalogue service from the executors.
 
-Whether a page is worth asking for depends on the page before, so a crawl is one task's work, of at
-most `max_pages` requests. Crawls run in parallel. Answers are landed as they came, errors included, and
-judged afterwards by `pages.crawl_outcomes`.
+A crawl is cut into ranges of pages, which are fetched side by side. Each range ends at its first page
+that leads to no other, so those past the end of the listing usually cost one request each. Answers are
+landed as they came, errors included, and judged afterwards by `pages.crawl_outcomes`.
 """
 
 import http.client
@@ -15,23 +15,29 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playledger.files import FileSystem
 from playledger.session import shuffle_partitions
-from playledger.sources.pages import MAX_PAGES, PAGE_SIZE
+from playledger.sources.pages import MAX_PAGES, PAGE_SIZE, latest_answers
 from playledger.sources.tables import schema_of
 
 # Tasks carry this module's code with them, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PAGES_PER_RANGE = 50
 RETRY_PAUSES_SECONDS = (1, 4)
 
+_RANGE = ["run_id", "first_page"]
+_LANDED_SCHEMA = f"{schema_of('api_pages')}, leads_on boolean"
+
 
 @dataclass(frozen=True)
 class Request:
@@ -95,23 +101,25 @@ def _get(request: Request) -> Answer:
     return Answer(time.time_ns(), status, body)
 
 
-def live(run: pa.Table) -> Fetcher:
+def live(page_range: pa.Table) -> Fetcher:
     """The fetcher that asks the real service."""
     return fetch_over_http
 
 
-def replay(run: pa.Table) -> Fetcher:
-    """A fetcher that answers from a crawl's recorded rows, as given by `pages.latest_answers`."""
-    answers = {row["page_no"]: Answer(row["fetch_id"], row["http_status"], row["body"]) for row in run.to_pylist()}
+def replay(page_range: pa.Table) -> Fetcher:
+    """A fetcher that answers from the rows of one of the `recorded_ranges`."""
+    rows = page_range.to_pylist()
+    answers = {row["page_no"]: Answer(row["fetch_id"], row["http_status"], row["body"]) for row in rows}
     return lambda request: answers.get(request.params["page"])
 
 
-def walk_pages(service: Service, fetch: Fetcher) -> Iterator[tuple[int, Answer | None]]:
-    """Ask for pages 1, 2, 3 and on, until one does not lead to another."""
-    for page_no in range(1, service.max_pages + 1):
+def walk_pages(service: Service, fetch: Fetcher, first_page: int = 1) -> Iterator[tuple[int, Answer | None, bool]]:
+    """Ask for page after page until one leads to no other. Yields each number, answer and whether it leads on."""
+    for page_no in range(first_page, service.max_pages + 1):
         answer = fetch(service.request(page_no))
-        yield page_no, answer
-        if not _leads_on(answer):
+        leads_on = page_no < service.max_pages and _leads_on(answer)
+        yield page_no, answer, leads_on
+        if not leads_on:
             return
 
 
@@ -128,37 +136,58 @@ def _leads_on(answer: Answer | None) -> bool:
     return False
 
 
-def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """Every request that was made. One that went unanswered has a null `fetch_id`."""
-    return spark.read.schema(schema_of("api_pages")).parquet(landing)
+def page_ranges(runs: DataFrame, service: Service) -> DataFrame:
+    """The `first_page` of each range of each `run_id`."""
+    first_pages = F.lit(list(range(1, service.max_pages + 1, PAGES_PER_RANGE)))
+    return runs.select("run_id").distinct().withColumn("first_page", F.explode(first_pages))
+
+
+def recorded_ranges(pages: DataFrame, service: Service) -> DataFrame:
+    """The `page_ranges` of past crawls with the last answer to each of their pages, for `replay`."""
+    page_no = F.col("page_no")
+    answers = latest_answers(pages, service.max_pages)
+    placed = answers.withColumn("first_page", page_no - (page_no - 1) % PAGES_PER_RANGE)
+    return page_ranges(pages, service).join(placed.hint("merge"), _RANGE, "left")
 
 
 def crawl(
-    runs: DataFrame,
+    ranges: DataFrame,
     service: Service,
     landing: str,
     connect: Callable[[pa.Table], Fetcher] = live,
-    parallel_crawls: int | None = None,
+    parallel_requests: int | None = None,
 ) -> DataFrame:
-    """Crawl once for each `run_id` that the landing folder lacks, and return all that it then holds.
+    """Fetch the ranges of each crawl that the landing folder lacks, and return all that it then holds.
 
-    `connect` turns the rows of a run into its fetcher. `parallel_crawls` limits the load on the service.
+    `connect` turns the rows of a range into its fetcher. `parallel_requests` limits the load on the service.
     """
-    spark = runs.sparkSession
-    schema = StructType.fromDDL(schema_of("api_pages"))
+    spark = ranges.sparkSession
+    schema = StructType.fromDDL(_LANDED_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
-    def crawl_once(run: pa.Table) -> pa.Table:
+    def fetch_range(page_range: pa.Table) -> pa.Table:
+        run_id, first_page = (page_range[name][0].as_py() for name in _RANGE)
         rows = []
-        for page_no, answer in walk_pages(service, connect(run)):
-            row = {"run_id": run["run_id"][0].as_py(), "page_no": page_no, "fetched_at": datetime.now(UTC)}
+        for page_no, answer, leads_on in islice(walk_pages(service, connect(page_range), first_page), PAGES_PER_RANGE):
+            row = {"run_id": run_id, "page_no": page_no, "fetched_at": datetime.now(UTC), "leads_on": leads_on}
             if answer:
                 row |= {**vars(answer), "body": service.without_key(answer.body)}
             rows.append(row)
         return pa.Table.from_pylist(rows, arrow_schema)
 
     if FileSystem(spark, landing).exists(landing):
-        runs = runs.join(read_landed(spark, landing), "run_id", "left_anti")
-    by_run = runs.repartition(parallel_crawls or shuffle_partitions(spark), "run_id").groupBy("run_id")
-    by_run.applyInArrow(crawl_once, schema).write.mode("append").parquet(landing)
+        ranges = ranges.join(read_landed(spark, landing), "run_id", "left_anti")
+    by_range = ranges.repartition(parallel_requests or shuffle_partitions(spark), *_RANGE).groupBy(*_RANGE)
+    by_range.applyInArrow(fetch_range, schema).write.mode("append").parquet(landing)
     return read_landed(spark, landing)
+
+
+def read_landed(spark: SparkSession, landing: str) -> DataFrame:
+    """Every request that was made. One that went unanswered has a null `fetch_id`."""
+    return spark.read.schema(_LANDED_SCHEMA).parquet(landing)
+
+
+def up_to_stop(landed: DataFrame) -> DataFrame:
+    """The landed requests that a crawl going page by page would have made too."""
+    stops = landed.where(~F.col("leads_on")).groupBy("run_id").agg(F.min("page_no").alias("stop_page"))
+    return landed.join(stops, "run_id").where(F.col("page_no") <= F.col("stop_page")).select(landed.columns)

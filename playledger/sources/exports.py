@@ -6,13 +6,11 @@ names each exactly once).
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.csv_fields import null_if_token, split_fields, to_number
+from playledger.functions.csv_fields import are_numbers, null_if_token, split_fields
 from playledger.functions.text import lower_case
 from playledger.operators.joins import salted_join
 from playledger.operators.rows import computed_once, first_that_fits
@@ -21,6 +19,9 @@ from playledger.sources.tables import SALES_COLUMNS
 
 ARCHIVE_FILE_KEY = ("snapshot_no", "file_id")
 
+_NUMBER_COLUMNS = [name for name, data_type in SALES_COLUMNS.items() if data_type == "double"]
+_TEXT_COLUMNS = [name for name in SALES_COLUMNS if name not in _NUMBER_COLUMNS]
+
 
 def lines_of_files(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of all files below a folder, named by `file`. A large file is read by many tasks."""
@@ -83,14 +84,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reasons are 'header' (its file lacks or repeats a column), 'shape' (broken quoting or a wrong
     number of fields) and 'number' (text in a numeric column).
     """
-    fields, positions = F.col("fields"), F.col("positions")
-    texts = {name: null_if_token(F.get(fields, positions[index])) for index, name in enumerate(SALES_COLUMNS)}
-    numbers = {name: to_number(text) for name, text in texts.items() if SALES_COLUMNS[name] == "double"}
-    has_bad_number = reduce(or_, (F.isnull(name) & texts[name].isNotNull() for name in numbers))
-    reason = first_that_fits({"header": positions.isNull(), "shape": ~fits_header(), "number": has_bad_number})
-    words = {name: text for name, text in texts.items() if name not in numbers}
-    typed = computed_once(with_fields(lines), **numbers).withColumns({**words, "reason": reason})
-    return typed.drop("header", "positions", "fields")
+
+    def texts(names: Sequence[str]) -> Column:
+        positions = F.array(*(F.col("positions")[list(SALES_COLUMNS).index(name)] for name in names))
+        return F.transform(positions, lambda position: null_if_token(F.get("fields", position)))
+
+    # Written out per column, this would generate a method too long for the JVM to compile.
+    split = computed_once(with_fields(lines), words=texts(_TEXT_COLUMNS), figures=texts(_NUMBER_COLUMNS))
+    typed = computed_once(split, numbers=F.col("figures").try_cast("array<double>"))
+    reasons = {"header": F.isnull("positions"), "shape": ~fits_header(), "number": ~are_numbers("figures", "numbers")}
+    return typed.select(
+        *lines.drop("header", "positions").columns,
+        *(F.col("words")[index].alias(name) for index, name in enumerate(_TEXT_COLUMNS)),
+        *(F.col("numbers")[index].alias(name) for index, name in enumerate(_NUMBER_COLUMNS)),
+        first_that_fits(reasons).alias("reason"),
+    )
 
 
 def accepted_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import json_values
-from playledger.functions.json_values import array_at, array_size_at, scalar_at, value_at
+from playledger.functions.json_values import array_at, array_size_at, scalar_at, strings_in, value_at
 from playledger.functions.nested import or_empty
 from playledger.operators.ranking import best_row
 from playledger.operators.rows import computed_once, first_that_fits
@@ -95,9 +95,6 @@ def decode_records(records: DataFrame, extra_fields: Mapping[str, str] | None =
     Unknown fields are dropped, unless `extra_fields` gives their names and types.
     """
 
-    def names(array: str, path: str) -> Column:
-        return or_empty(F.transform(array_at("record", array), lambda element: scalar_at(element, path, "string")))
-
     def scalars(fields: Mapping[str, str]) -> list[Column]:
         return [scalar_at("record", name, data_type).alias(name) for name, data_type in fields.items()]
 
@@ -105,7 +102,7 @@ def decode_records(records: DataFrame, extra_fields: Mapping[str, str] | None =
         *records.drop("record").columns,
         *scalars(RECORD_FIELDS),
         scalar_at("record", "esrb_rating.name", "string").alias("esrb_rating"),
-        names("genres", "name").alias("genres"),
-        names("parent_platforms", "platform.name").alias("platforms"),
+        or_empty(strings_in("record", "genres", "name")).alias("genres"),
+        or_empty(strings_in("record", "parent_platforms", "platform.name")).alias("platforms"),
         *scalars(extra_fields or {}),
     )

@@ -12,11 +12,11 @@ from playledger.sources.warehouse import Warehouse
 
 
 def api_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every recorded crawl through the crawler, and fingerprint each page that it landed."""
-    recorded = pages.latest_answers(read_table(spark, data_dir, "api_pages"))
+    """Replay every recorded crawl through the crawler, and fingerprint its pages up to where it stops."""
     service = crawler.Service("https://catalog.example/games", key=secrets.token_hex())
+    recorded = crawler.recorded_ranges(read_table(spark, data_dir, "api_pages"), service)
     landed = crawler.crawl(recorded, service, new_folder(spark, "landing"), connect=crawler.replay)
-    return landed.select(
+    return crawler.up_to_stop(landed).select(
         "run_id",
         "page_no",
         "fetch_id",

@@ -57,7 +57,7 @@ class Warehouse:
         return name in self._views or self._latest_number(name) > 0
 
     def notes(self, table: str) -> Mapping[str, object]:
-        """What the last writer of a table noted, such as the load that it applied."""
+        """What a table's writers have noted since it was last replaced, such as the latest load applied."""
         current = self._current(table)
         return current.notes if current else {}
 
@@ -101,6 +101,7 @@ class Warehouse:
         if current is None:
             self._write_whole(table, 1, rows, notes)
             return
+        notes = {**current.notes, **(notes or {})}
         merged = upsert(self._rows(current), rows, keys, replacing)
         if self._is_due_for_rewrite(current, keys):
             self._write_whole(table, current.number + 1, merged, notes)
@@ -112,7 +113,7 @@ class Warehouse:
             changes = upsert(self._changes(current), changes, keys)
         folder = self._new_folder(table)
         changes.write.parquet(folder)
-        self.publish(table, Version(current.number + 1, _schema(merged), current.base, folder, keys, notes or {}))
+        self.publish(table, Version(current.number + 1, _schema(merged), current.base, folder, keys, notes))
 
     def publish(self, table: str, version: Version) -> None:
         """Make a version the current one. This is the only step that readers can notice."""

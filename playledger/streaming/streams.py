@@ -1,9 +1,10 @@
 """What all streaming jobs share: the source, the sinks and deduplication."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playledger.reports import report_frame
@@ -12,7 +13,6 @@ from playledger.sources.tables import schema_of
 from playledger.sources.warehouse import Warehouse
 
 MAX_BATCH_BYTES = 64 << 30
-LANES = 256
 
 
 def landed_files(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -23,11 +23,18 @@ def landed_files(spark: SparkSession, folder: str, table: str, max_batch_bytes:
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, however far apart its copies arrive.
 
-    Streaming deduplication sends all copies of a key to one task. They are thinned out first in lanes, one
-    for each group of input tasks, so that at most `LANES` copies of even the hottest key get that far.
+    Streaming deduplication sends all copies of a key to one task, and has no partial step before the
+    shuffle. So each task first thins its own rows, which leaves the hottest key one copy per Arrow batch.
     """
-    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % LANES)
-    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+    keys = list(keys)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            first_rows = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+            yield batch.take(first_rows.combine_chunks())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(keys)
 
 
 def _writer(stream: DataFrame, warehouse: Warehouse, job: str, every: str | None) -> DataStreamWriter:

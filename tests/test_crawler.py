@@ -6,8 +6,8 @@ import urllib.parse
 import pytest
 
 from playledger.sources import crawler
-from playledger.sources.crawler import Answer, Service, crawl, fetch_over_http, walk_pages
-from playledger.sources.pages import crawl_outcomes, latest_answers
+from playledger.sources.crawler import Answer, Service, crawl, fetch_over_http, recorded_ranges, walk_pages
+from playledger.sources.pages import crawl_outcomes
 from tests.compare import rows_of
 from tests.rows import answers, body, frame, nested_game
 
@@ -77,7 +77,7 @@ def test_only_passing_failures_are_retried(monkeypatch, replies, status, text):
 def test_landed_crawls_are_not_fetched_again_and_hold_no_key(spark, tmp_path):
     link = f"{SERVICE.url}?{urllib.parse.urlencode(SERVICE.request(2).params)}"
     revealing = json.dumps({"next": link, "results": [nested_game(1)]})
-    recorded = latest_answers(frame(spark, "api_pages", answers(1, revealing, LAST, MORE) + answers(2, MORE)))
+    recorded = recorded_ranges(frame(spark, "api_pages", answers(1, revealing, LAST, MORE) + answers(2, MORE)), SERVICE)
     landing = str(tmp_path / "pages")
 
     landed = rows_of(crawl(recorded, SERVICE, landing, connect=crawler.replay))
@@ -89,6 +89,17 @@ def test_landed_crawls_are_not_fetched_again_and_hold_no_key(spark, tmp_path):
     assert rows_of(stops) == [(1, 2, "last"), (2, 2, "missing")]
 
 
+def test_ranges_join_up_to_the_pages_of_one_walk(spark, tmp_path):
+    ends = {1: [MORE] * 50, 2: [*[MORE] * 119, LAST, *[MORE] * 60], 3: [MORE] * 260}
+    pages = frame(spark, "api_pages", [page for run_id, bodies in ends.items() for page in answers(run_id, *bodies)])
+
+    landed = crawl(recorded_ranges(pages, SERVICE), SERVICE, str(tmp_path / "pages"), connect=crawler.replay)
+
+    walked = [(run_id, page_no + 1) for run_id, stop in {1: 51, 2: 120, 3: 250}.items() for page_no in range(stop)]
+    assert sorted(rows_of(crawler.up_to_stop(landed).select("run_id", "page_no"))) == walked
+    assert rows_of(crawl_outcomes(landed)) == rows_of(crawl_outcomes(pages))
+
+
 def test_the_last_attempt_at_a_page_counts_and_the_cap_ends_a_crawl(spark):
     retried = [*answers(1, None, status=500), answers(1, LAST)[0] | {"fetch_id": 1_999}]
     spoilt = [*answers(2, LAST), answers(2, None, status=None)[0] | {"fetch_id": 2_999}]

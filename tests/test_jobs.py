@@ -85,6 +85,27 @@ def test_a_failed_staging_check_keeps_the_earlier_marts_in_service(warehouse, ex
     assert sales.sales_in_service(warehouse) == sales.SalesInService(sound, rows=2, units=3.6)
 
 
+def test_exports_are_applied_in_order_and_resume_after_a_stop(warehouse, lookup, tmp_path):
+    def deliver(number: int, *lines: str) -> None:
+        folder = tmp_path / "exports" / f"export-{number}"
+        folder.mkdir(parents=True)
+        (folder / "sales.csv").write_text("\n".join([HEADER, *lines]))
+
+    arguments = (str(tmp_path / "exports"), lookup)
+    deliver(1, csv_line(), csv_line())
+    sales.apply_exports(warehouse, *arguments)
+    deliver(10, csv_line("Sky-P", "1"), csv_line("Sky", "P-1"))
+    deliver(9, csv_line(na_sales=2.0))
+    with pytest.raises(Stopped):
+        sales.apply_exports(StoppingWarehouse(warehouse, "raw_sales"), *arguments)
+    assert warehouse.read("raw_sales").count() == 2
+
+    assert sales.apply_exports(warehouse, *arguments).checks.failed
+    assert sales.apply_exports(warehouse, *arguments).models == {}
+    runs = [(1, 2, 1, 0, 1, 1, 1.8), (9, 1, 1, 0, 9, 1, 2.8), (10, 2, 2, 1, 9, 1, 2.8)]
+    assert_same_rows(rows_of(warehouse.read("sales_runs")), runs)
+
+
 def test_crawls_merge_by_id_and_only_newer_games_reach_the_fact(spark, warehouse):
     def refresh(*crawls):
         return catalog.refresh_catalog(warehouse, frame(spark, "api_pages", sum(crawls, [])))
@@ -106,7 +127,7 @@ def test_crawls_merge_by_id_and_only_newer_games_reach_the_fact(spark, warehouse
 
 
 @pytest.mark.parametrize("stop_before", ["raw_game_genres", "raw_games", "catalog_fact"])
-def test_loads_resume_from_the_warehouse_alone(spark, warehouse, stop_before):
+def test_loads_resume_from_the_warehouse_alone(spark, warehouse, tmp_path, stop_before):
     records = [
         record(1, 1, "Renamed", updated="2025-01-01T00:00:00Z"),
         record(2, 1, load_no=2, updated="2025-01-02T00:00:00Z", playtime=0, genres=[]),
@@ -116,15 +137,29 @@ def test_loads_resume_from_the_warehouse_alone(spark, warehouse, stop_before):
     warehouse.replace("raw_games", frame(spark, "raw_games", [game(1)]))
     catalog.update_fact(warehouse)
     with pytest.raises(Stopped):
-        catalog.apply_loads(StoppingWarehouse(warehouse, stop_before), feed)
+        catalog.apply_and_log_loads(StoppingWarehouse(warehouse, stop_before), feed)
 
-    finished = []
-    for _ in range(2):
-        catalog.apply_loads(Warehouse(spark, warehouse.location), feed, after_load=finished.append)
+    catalog.apply_and_log_loads(Warehouse(spark, warehouse.location), feed)
+    files = set(tmp_path.rglob("*"))
+    catalog.apply_and_log_loads(Warehouse(spark, warehouse.location), feed)
 
-    assert finished == [1, 2]
+    mark = datetime(2025, 1, 1)
+    assert set(tmp_path.rglob("*")) == files
+    assert rows_of(warehouse.read("catalog_loads")) == [(1, 1, 1, 1, 1, mark), (2, 2, 1, 2, 1, mark)]
     assert fact_names(warehouse) == ["Renamed"]
-    assert rows_of(catalog.catalog_status(warehouse)) == [(2, 1, 2, 1, datetime(2025, 1, 1))]
+    assert rows_of(catalog.catalog_status(warehouse)) == [(2, 1, 2, 1, mark)]
+
+
+def test_applied_loads_stay_applied_when_other_jobs_write_the_same_tables(spark, warehouse):
+    feed = frame(spark, "game_feed", [record(1, 1, "From the feed")])
+    crawled = nested_game(1, "From a crawl", updated="2025-01-01T00:00:00Z")
+
+    catalog.apply_loads(warehouse, feed)
+    catalog.refresh_catalog(warehouse, frame(spark, "api_pages", answers(1, body(crawled))))
+    build(warehouse, ["catalog_fact"], full_refresh=True)
+    catalog.apply_loads(warehouse, feed)
+
+    assert rows_of(warehouse.read("raw_games").select("name")) == [("From a crawl",)]
 
 
 def test_one_source_job_breaking_down_leaves_the_other_running(spark, warehouse, lookup, tmp_path):

@@ -23,7 +23,7 @@ def catalog_of(spark, rows):
 
 def unmatched_and_known(spark, data_dir) -> tuple[set[str], set[str]]:
     data = Dataset(spark, data_dir)
-    sold, known = ({row.game_name.lower() for row in rows.collect()} for rows in (data.sales_keys, data.catalog))
+    sold, known = ({row.game_name.lower() for row in rows.collect()} for rows in (data.sales, data.catalog))
     return sold - known, known
 
 
@@ -105,3 +105,11 @@ def test_the_model_tells_remakes_apart_and_rejects_lookalikes(spark):
     chosen = {row.game_name: row.catalog_name for row in matches.rows.where("accepted").collect()}
     assert sum(chosen.get(name) == title for name, title in meant.items()) >= 0.99 * len(meant)
     assert matches.held_out_accuracy > 0.9
+
+
+def test_a_roman_numeral_is_a_sequel_number_and_no_typo(spark):
+    sold = sales_of(spark, [sale("Sky Yard II"), sale("Deep Dive IV")])
+    known = catalog_of(spark, [game(1, "Sky Yard"), game(2, "Sky Yard III"), game(3, "Deep Dive 4")])
+    lists = (frame(spark, table, []) for table in ("raw_game_genres", "raw_game_platforms"))
+    matches = model.match_titles(sold, known, *lists).rows
+    assert rows_of(matches.select("game_name", "catalog_name")) == [("Deep Dive IV", "Deep Dive 4")]
