@@ -7,9 +7,8 @@ from playledger.audits import catalog, deliveries, exports, marks, names, sales
 from playledger.operators import checks
 from playledger.operators.rows import union_all
 from playledger.plans.build import build_unchecked
-from playledger.plans.dataset import Dataset
+from playledger.plans.dataset import MODEL_INPUTS, Dataset
 from playledger.plans.models import MODELS
-from playledger.plans.queries import ALL_INPUTS
 
 INPUT_RELATIONSHIPS = (
     checks.relationship("raw_game_genres", "id", "raw_games"),
@@ -20,7 +19,7 @@ INPUT_RELATIONSHIPS = (
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break a uniqueness check of any model."""
-    warehouse = Dataset(spark, data_dir).new_warehouse(*ALL_INPUTS)
+    warehouse = Dataset(spark, data_dir).new_warehouse(*MODEL_INPUTS)
     build_unchecked(warehouse)
     declared = [check for model in MODELS.values() for check in model.checks if check.kind == checks.UNIQUE]
     found = checks.violations(warehouse.read, declared)

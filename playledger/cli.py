@@ -1,4 +1,4 @@
-"""Run the warehouse's jobs and queries. The exit status is 1 if a data check fails."""
+"""Run the warehouse's jobs and queries. The exit status is 1 if a data check fails, and 2 if input is missing."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.files import FileSystem
 from playledger.jobs import catalog, sales
 from playledger.jobs.dashboard import refresh_dashboard
 from playledger.jobs.refresh import refresh_all
@@ -19,7 +20,7 @@ from playledger.plans.models import MODELS
 from playledger.session import get_session
 from playledger.sources import crawler
 from playledger.sources.tables import schema_of
-from playledger.sources.warehouse import Warehouse
+from playledger.sources.warehouse import MissingTable, Warehouse
 from playledger.streaming.catalog import maintain_enriched_fact, merge_raw_games, upsert_catalog_fact
 from playledger.streaming.monitoring import count_daily_updates, pass_on_new_versions, validate_records
 from playledger.streaming.sales import maintain_sales_totals
@@ -50,7 +51,7 @@ _PATH_OPTIONS = {
     "pages": "folder of crawled pages",
     "feed": "Parquet files of nested catalogue records",
     "landing": "folder in which Parquet files land",
-    "data": "folder of the input tables",
+    "data": "a warehouse, or a folder of input tables",
     "output": "new folder for the result; by default its first rows are shown",
 }
 
@@ -70,6 +71,14 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(get_session(), args.warehouse)
 
 
+def _export(args: argparse.Namespace) -> str:
+    """The export's folder. An empty one means a failed delivery, and loading it would empty the marts."""
+    files = FileSystem(get_session(), args.export)
+    if not files.exists(args.export) or not files.size(args.export):
+        raise FileNotFoundError(f"{args.export} holds no export")
+    return args.export
+
+
 def _pages(args: argparse.Namespace) -> DataFrame:
     return crawler.read_landed(get_session(), args.pages)
 
@@ -105,7 +114,7 @@ def _load_platforms(args: argparse.Namespace) -> None:
 
 def _load_sales(args: argparse.Namespace) -> None:
     """Replace the raw sales with an export, without building models."""
-    print(sales.load_sales(_warehouse(args), args.export))
+    print(sales.load_sales(_warehouse(args), _export(args)))
 
 
 def _load_catalog(args: argparse.Namespace) -> None:
@@ -122,7 +131,7 @@ def _load_feed(args: argparse.Namespace) -> None:
 
 def _refresh_sales(args: argparse.Namespace) -> None:
     """Load an export, then build and check the sales star."""
-    load, report = sales.refresh_sales(_warehouse(args), args.export, args.lookup)
+    load, report = sales.refresh_sales(_warehouse(args), _export(args), args.lookup)
     print(load)
     _conclude(report)
 
@@ -141,7 +150,7 @@ def _refresh_catalog(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     """Refresh both sources, then build the enriched fact."""
-    _conclude(refresh_all(_warehouse(args), args.export, args.lookup, _pages(args)))
+    _conclude(refresh_all(_warehouse(args), _export(args), args.lookup, _pages(args)))
 
 
 def _build(args: argparse.Namespace) -> None:
@@ -182,7 +191,7 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run one query on a folder of input tables."""
+    """Run one query on the raw tables of a warehouse, or on a folder of input tables."""
     _deliver(named_queries()[args.name](get_session(), args.data), args)
 
 
@@ -246,4 +255,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ChecksFailed as failed:
         log.error("Checks failed: %s", failed)
         return 1
+    except (FileNotFoundError, MissingTable) as missing:
+        log.error("%s", missing)
+        return 2
     return 0

@@ -18,77 +18,81 @@ from playledger.plans.dataset import Dataset
 from playledger.plans.enriched import LAST_SALES_YEAR
 from playledger.reports import report_frame
 from playledger.sources.pages import decode_records
-from playledger.sources.tables import RECORD_FIELDS, read_table
+from playledger.sources.tables import RECORD_FIELDS
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return Dataset(spark, data_dir).table(name)
 
 
 def fn_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names without their outer spaces."""
-    return read_table(spark, data_dir, "raw_sales").select("name", F.trim("name").alias("trimmed"))
+    return _table(spark, data_dir, "raw_sales").select("name", F.trim("name").alias("trimmed"))
 
 
 def fn_match_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names in the form in which the two sources are compared."""
-    return read_table(spark, data_dir, "raw_games").select("id", match_key("name").alias("match_key"))
+    return _table(spark, data_dir, "raw_games").select("id", match_key("name").alias("match_key"))
 
 
 def fn_blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishers, with blank ones made null."""
-    return read_table(spark, data_dir, "raw_sales").select("publisher", blank_to_null("publisher").alias("cleaned"))
+    return _table(spark, data_dir, "raw_sales").select("publisher", blank_to_null("publisher").alias("cleaned"))
 
 
 def fn_cast_integer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Press scores as integers, with halves rounded away from zero."""
-    return read_table(spark, data_dir, "raw_sales").select("critic_score", to_int("critic_score").alias("rounded"))
+    return _table(spark, data_dir, "raw_sales").select("critic_score", to_int("critic_score").alias("rounded"))
 
 
 def fn_try_cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player scores as numbers, with words such as 'tbd' made null."""
-    raw = read_table(spark, data_dir, "raw_sales")
+    raw = _table(spark, data_dir, "raw_sales")
     return raw.select("user_score", to_double_or_null("user_score").alias("number"))
 
 
 def fn_cast_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release dates, null where the text is no real date."""
-    return read_table(spark, data_dir, "raw_games").select("id", to_date("released").alias("release_date"))
+    return _table(spark, data_dir, "raw_games").select("id", to_date("released").alias("release_date"))
 
 
 def fn_cast_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update times in UTC, whatever offset they were written with."""
-    return read_table(spark, data_dir, "raw_games").select("id", to_utc("updated").alias("updated_at"))
+    return _table(spark, data_dir, "raw_games").select("id", to_utc("updated").alias("updated_at"))
 
 
 def fn_extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release years."""
-    return read_table(spark, data_dir, "raw_games").select("id", F.year(to_date("released")).alias("release_year"))
+    return _table(spark, data_dir, "raw_games").select("id", F.year(to_date("released")).alias("release_year"))
 
 
 def fn_row_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of the four regions, null if one is unknown."""
-    raw = read_table(spark, data_dir, "raw_sales")
+    raw = _table(spark, data_dir, "raw_sales")
     return raw.select("name", "platform", row_total(*sales.REGIONS.values()).alias("total"))
 
 
 def fn_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of the four regions, rounded as a decimal to two places."""
-    raw = read_table(spark, data_dir, "raw_sales")
+    raw = _table(spark, data_dir, "raw_sales")
     return raw.select("name", "platform", rounded_total(*sales.REGIONS.values()).alias("total"))
 
 
 def fn_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of each raw name and platform, nulls included."""
-    raw = read_table(spark, data_dir, "raw_sales")
+    raw = _table(spark, data_dir, "raw_sales")
     return raw.select("name", "platform", surrogate_key("name", "platform").alias("game_platform_id"))
 
 
 def json_explode_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of `results` in any answer, with the name that it holds."""
-    records = _all_results(read_table(spark, data_dir, "api_pages"))
+    records = _all_results(_table(spark, data_dir, "api_pages"))
     return records.select("fetch_id", "record_pos", json_values.scalar_at("record", "name", "string").alias("name"))
 
 
 def json_project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten scalar fields of each element of `results` in any answer."""
-    records = _all_results(read_table(spark, data_dir, "api_pages"))
+    records = _all_results(_table(spark, data_dir, "api_pages"))
     return decode_records(records).select("fetch_id", "record_pos", *RECORD_FIELDS)
 
 
@@ -99,18 +103,18 @@ def _all_results(pages: DataFrame) -> DataFrame:
 
 def struct_field_nullsafe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of each record's age class, null if it has none."""
-    feed = read_table(spark, data_dir, "game_feed")
+    feed = _table(spark, data_dir, "game_feed")
     return feed.select("record_id", field("esrb_rating", "name").alias("esrb_rating"))
 
 
 def array_pluck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of each record's genres."""
-    return read_table(spark, data_dir, "game_feed").select("record_id", pluck("genres", "name").alias("genres"))
+    return _table(spark, data_dir, "game_feed").select("record_id", pluck("genres", "name").alias("genres"))
 
 
 def array_pluck_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of each record's platform families, which lie two levels down."""
-    feed = read_table(spark, data_dir, "game_feed")
+    feed = _table(spark, data_dir, "game_feed")
     return feed.select("record_id", pluck("parent_platforms", "platform.name").alias("platforms"))
 
 
@@ -122,38 +126,38 @@ def unnest_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Some catalogue columns under their warehouse names."""
     names = {"game_slug": "slug", "user_rating": "rating", "max_user_rating": "rating_top"}
-    return rows.conform(read_table(spark, data_dir, "raw_games"), names)
+    return rows.conform(_table(spark, data_dir, "raw_games"), names)
 
 
 def filter_non_blank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales rows that name a game and a platform."""
-    return rows.drop_blank(read_table(spark, data_dir, "raw_sales"), "name", "platform")
+    return rows.drop_blank(_table(spark, data_dir, "raw_sales"), "name", "platform")
 
 
 def filter_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games with a known playtime."""
-    return rows.keep_positive(read_table(spark, data_dir, "raw_games"), "playtime")
+    return rows.keep_positive(_table(spark, data_dir, "raw_games"), "playtime")
 
 
 def filter_year_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales rows of the years that the exports cover."""
-    return rows.up_to(read_table(spark, data_dir, "raw_sales"), "year_of_release", LAST_SALES_YEAR)
+    return rows.up_to(_table(spark, data_dir, "raw_sales"), "year_of_release", LAST_SALES_YEAR)
 
 
 def null_outside_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Press scores, null where they are off the scale."""
-    games = read_table(spark, data_dir, "raw_games")
+    games = _table(spark, data_dir, "raw_games")
     return games.select("id", null_outside("metacritic", 0, MAX_PRESS_SCORE).alias("metacritic_score"))
 
 
 def null_above_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playtimes, null where they exceed a year."""
-    games = read_table(spark, data_dir, "raw_games")
+    games = _table(spark, data_dir, "raw_games")
     return games.select("id", null_outside("playtime", high=MAX_PLAYTIME_HOURS).alias("average_playtime_hours"))
 
 
 def _update_times(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table(spark, data_dir, table).select("id", to_utc("updated").alias("updated_at"))
+    return _table(spark, data_dir, table).select("id", to_utc("updated").alias("updated_at"))
 
 
 def agg_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,12 +168,12 @@ def agg_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's updates that are later than every stored one."""
     feed, stored = (_update_times(spark, data_dir, table) for table in ("game_feed", "raw_games"))
-    return merge.above_mark(feed, stored, "updated_at")
+    return merge.above_mark(feed, "updated_at", merge.mark_of(stored, "updated_at"))
 
 
 def dedupe_best_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last delivery of each game in the feed."""
-    records = read_table(spark, data_dir, "game_feed").select("id", "record_id", "name")
+    records = _table(spark, data_dir, "game_feed").select("id", "record_id", "name")
     return best_row(records, ["id"], [F.desc("record_id")])
 
 

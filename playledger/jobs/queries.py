@@ -7,13 +7,10 @@ from playledger.jobs import catalog
 from playledger.jobs.dashboard import refresh_dashboard
 from playledger.operators.rows import union_all
 from playledger.plans.build import build, build_unchecked
-from playledger.plans.dataset import Dataset
-from playledger.plans.queries import ALL_INPUTS, SALES_INPUTS
+from playledger.plans.dataset import CHILD_INPUTS, MODEL_INPUTS, SALES_INPUTS, Dataset
 from playledger.reports import report_frame
 from playledger.sources.tables import GAME_COLUMNS
 
-CHILD_INPUTS = ("raw_game_genres", "raw_game_platforms")
-
 
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the crawled pages into the raw tables, and return the games with their lists."""
@@ -74,7 +71,7 @@ def catalog_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, merge the feed, rebuild in full, and compare the sizes of the models."""
     data = Dataset(spark, data_dir)
-    warehouse = data.new_warehouse(*ALL_INPUTS)
+    warehouse = data.new_warehouse(*MODEL_INPUTS)
     before = {name: result.row_count for name, result in build(warehouse).models.items()}
     catalog.load_feed(warehouse, data.table("game_feed"), children=())
     rows = [

@@ -1,6 +1,7 @@
 """Judging a model on games that it has not seen."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,10 +37,11 @@ def accuracy(actual: Column, predicted: Column) -> Column:
     return F.avg(F.when(F.col("held_out"), (actual == predicted).cast("double")))
 
 
-def evaluated(rows: DataFrame, metric, actual: str, predicted: str) -> Predictions:
+def evaluated(rows: DataFrame, metric: Callable[[Column, Column], Column], actual: str, predicted: str) -> Predictions:
     """Compute and log a metric of the `predicted` column and of `baseline`, which is then dropped."""
-    scores = {name: metric(F.col(actual), F.col(column)) for name, column in (("model", predicted), ("baseline",) * 2)}
-    rows, observed = materialize_observed(rows, **scores)
+    rows, observed = materialize_observed(
+        rows, model=metric(F.col(actual), F.col(predicted)), baseline=metric(F.col(actual), F.col("baseline"))
+    )
     result = Predictions(rows.drop("baseline"), metric.__name__, observed["model"], observed["baseline"])
     log.info("Held-out %s of %s: %s; of its baseline: %s", result.metric, predicted, result.model, result.baseline)
     return result

@@ -7,7 +7,7 @@ from playledger.analytics.market import totals_by
 from playledger.functions.numbers import sum_hundredths
 from playledger.functions.text import blank_to_null, lower_case, match_key
 from playledger.operators.components import connected_components
-from playledger.operators.edit_distance import edit_distance_join
+from playledger.operators.edit_distance import single_edit_links
 from playledger.operators.joins import salted_join
 from playledger.scratch import materialize
 
@@ -26,8 +26,10 @@ def confusable_games(games: DataFrame, feed: DataFrame) -> DataFrame:
     names = materialize(carried.dropna().groupBy("name").agg(F.min("id").alias("first_id"), F.count("*").alias("ids")))
     links = salted_join(carried, names.where(F.col("ids") > 1), ["name"], spread_by="id")
 
-    owned = names.select(F.col("first_id").alias("id"), "name").unionByName(carried.select("id"), True)
-    ids = owned.groupBy("id").agg(F.count("name").alias("names"))
+    # Each name counts for its first id alone, so that the counts of a group's ids add up.
+    owned = names.select(F.col("first_id").alias("id"), "name")
+    owners = owned.unionByName(carried.select("id"), allowMissingColumns=True)
+    ids = owners.groupBy("id").agg(F.count("name").alias("names"))
     members = _with_group(ids, "id", connected_components(links, "id", "first_id"))
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("names").alias("name_count"))
     return salted_join(members, groups, ["group_id"], spread_by="id").select("id", *groups.columns)
@@ -37,9 +39,8 @@ def publisher_aliases(sales: DataFrame) -> DataFrame:
     """Each publisher with the most used of the spellings that single typos and case connect it to."""
     totals = totals_by(sales, "publisher_name").where(F.isnotnull("publisher_name"))
     publishers = materialize(totals.withColumn("text", lower_case("publisher_name")))
-    spellings = publishers.select("text").distinct()
-    links = edit_distance_join(spellings, spellings, max_edits=1)
-    members = _with_group(publishers, "text", connected_components(links, "left_text", "right_text"))
+    links = single_edit_links(publishers.select("text").distinct())
+    members = _with_group(publishers, "text", connected_components(links, "text", "other"))
     groups = members.groupBy("group_id").agg(
         F.min_by("publisher_name", F.struct(-F.col("sales_rows"), "publisher_name")).alias("canonical_name"),
         F.count("*").alias("group_size"),

@@ -25,7 +25,7 @@ from playledger.learning.holdout import is_held_out
 from playledger.matching.titles import MAX_TYPOS
 from playledger.operators.edit_distance import edit_distance_join
 from playledger.operators.joins import salted_join
-from playledger.operators.rows import first_that_fits, with_children
+from playledger.operators.rows import first_that_fits
 from playledger.plans.sales import GRAIN
 from playledger.scratch import materialize, materialize_observed
 from playledger.session import shuffle_partitions
@@ -69,8 +69,8 @@ def _described_sales(sales: DataFrame) -> DataFrame:
 
 
 def _described_games(catalog: DataFrame, genres: DataFrame, platforms: DataFrame) -> DataFrame:
-    listed = with_children(catalog, genres, "id", "genre", "genres")
-    listed = with_children(listed, platforms, "id", "platform", "platforms")
+    listed = catalog.join(genres.groupBy("id").agg(F.collect_set("genre").alias("genres")), "id", "left")
+    listed = listed.join(platforms.groupBy("id").agg(F.collect_set("platform").alias("platforms")), "id", "left")
     attributes = ["release_year", "metacritic_score", "user_rating", "esrb_rating", "genres", "platforms"]
     game = F.struct("game_id", F.col("game_name").alias("title"), *attributes)
     return materialize(listed.select(title_key("game_name").alias("text"), game.alias("game")))

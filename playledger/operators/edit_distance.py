@@ -8,7 +8,7 @@ so a crowded bucket is split by the same rule applied to the `rest` of its texts
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.operators.blocking import both_sides, candidate_pairs, each_side
@@ -36,6 +36,20 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int, same:
     return measured.where(F.col("distance") >= 0).distinct()
 
 
+def single_edit_links(texts: DataFrame) -> DataFrame:
+    """Links from a `text` to an `other` that connect just what chains of single edits connect.
+
+    Two texts are one edit apart if they read alike once a character or a gap of each is blanked out. Linking
+    all that read alike to the smallest of them connects them without pairing them up. They are at most one
+    for each character of the alphabet.
+    """
+    slot = F.col("slot")
+    position, width = F.shiftright(slot, 1) + 1, slot.bitwiseAND(1)
+    alike = Window.partitionBy(F.md5(F.overlay("text", F.lit(""), position, width)), position)
+    slots = texts.select("text", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))).alias("slot"))
+    return slots.select("text", F.min("text").over(alike).alias("other")).where(F.col("text") != F.col("other"))
+
+
 def _split_by_segments(max_edits: int, members: DataFrame) -> DataFrame:
     segments = range(max_edits + 1)
     # Some untouched segment has no more edits before it than segments, and likewise after it.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName
@@ -26,10 +26,15 @@ def high_water_mark(rows: DataFrame, column: str) -> DataFrame:
     return rows.agg(F.max(column).alias("mark"))
 
 
-def above_mark(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
-    """The source rows strictly above the target's high-water mark; all of them if it has none."""
-    mark = high_water_mark(target, column).scalar()
-    return source.where(mark.isNull() | (F.col(column) > mark))
+def mark_of(rows: DataFrame, column: str) -> Column:
+    """The `high_water_mark` as a constant, in which form a filter on it reaches the files."""
+    (text,) = high_water_mark(rows, column).select(F.col("mark").cast("string")).first()
+    return F.lit(text).cast(rows.schema[column].dataType)
+
+
+def above_mark(rows: DataFrame, column: str, mark: Column) -> DataFrame:
+    """The rows strictly above a mark; all of them if it is null."""
+    return rows.where(mark.isNull() | (F.col(column) > mark))
 
 
 def newer_than_stored(

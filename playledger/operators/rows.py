@@ -58,7 +58,11 @@ def opaque(rows: DataFrame) -> DataFrame:
 
 def first_that_fits(labels: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The first label whose condition holds."""
-    return reduce(lambda case, label: case.when(labels[label], label), labels, F).otherwise(otherwise)
+    (label, condition), *others = labels.items()
+    case = F.when(condition, label)
+    for label, condition in others:
+        case = case.when(condition, label)
+    return case.otherwise(otherwise)
 
 
 def dimension(rows: DataFrame, value: ColumnOrName, name: str, key: str | None = None) -> DataFrame:

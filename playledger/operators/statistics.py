@@ -27,6 +27,7 @@ def _weighted_sum(value: Column) -> Column:
 
 def pearson(histogram: DataFrame, series: str) -> DataFrame:
     """The `pair_count` and `correlation` of the doubles `x` and `y`; null if either is constant."""
+    histogram = materialize(histogram)
     x, y = F.col("x"), F.col("y")
     means = histogram.groupBy(series).agg(
         (_weighted_sum(x) / F.sum("weight")).alias("mean_x"), (_weighted_sum(y) / F.sum("weight")).alias("mean_y")
@@ -51,7 +52,7 @@ def spearman(histogram: DataFrame, series: str) -> DataFrame:
     # Ranks run on from one series and axis to the next, which shifts each by a constant that drops out.
     counted = OrderedRows.of(values, [series, "axis", "value"]).with_running_sums({"last": F.col("tied")}).rows
     ranks = materialize(counted.withColumn("rank", F.col("last") - (F.col("tied") - 1) / 2))
-    for axis, other in ("xy", "yx"):
+    for axis, other in (("x", "y"), ("y", "x")):
         of_axis = ranks.where(F.col("axis") == axis).select(series, F.col("value").alias(axis), "rank")
         ranked = salted_join(ranked, of_axis, [series, axis], other).drop(axis).withColumnRenamed("rank", axis)
     return pearson(ranked, series)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.concurrency import side_by_side
 from playledger.operators.checks import Check, count_failures
-from playledger.operators.merge import above_mark
 from playledger.plans.models import MODELS, Model, Storage, build_waves
 from playledger.reports import report_frame
 from playledger.scratch import cached, materialize
@@ -131,14 +130,13 @@ def build_model(
     warehouse: Warehouse, model: Model, full_refresh: bool = False, notes: Mapping[str, object] | None = None
 ) -> int | None:
     """Build one model from the warehouse as it is, unchecked. Returns its rows if all were written."""
+    if model.storage is Storage.INCREMENTAL and warehouse.exists(model.name) and not full_refresh:
+        warehouse.merge(model.name, materialize(model.increment(warehouse.read)), model.keys, notes=notes)
+        return None
     rows = model.plan(*map(warehouse.read, model.reads))
     if model.storage is Storage.VIEW:
         warehouse.publish_view(model.name, rows)
         return None
-    if model.storage is Storage.INCREMENTAL and warehouse.exists(model.name) and not full_refresh:
-        changed = materialize(above_mark(rows, warehouse.read(model.name), model.mark))
-        warehouse.merge(model.name, changed, model.keys, notes=notes)
-        return None
     return warehouse.replace(model.name, rows, notes)
 
 

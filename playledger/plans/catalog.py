@@ -9,6 +9,7 @@ from playledger.functions.dates import to_date, to_utc
 from playledger.functions.keys import surrogate_key
 from playledger.functions.numbers import finite, null_outside
 from playledger.functions.text import is_blank
+from playledger.operators.merge import above_mark, mark_of
 from playledger.operators.rows import computed_once, conform, drop_blank, keep_positive
 
 MAX_PRESS_SCORE = 100
@@ -85,3 +86,14 @@ def catalog_fact(stage: DataFrame) -> DataFrame:
     """One row per staged game, with its release year. Columns that staging carried stay at the end."""
     carried = [name for name in stage.columns if name not in FACT_COLUMNS]
     return stage.withColumn("release_year", F.year("release_date")).select(*FACT_COLUMNS, *carried)
+
+
+def fact_increment(games: DataFrame, fact: DataFrame) -> DataFrame:
+    """The fact rows of the raw games that were updated after a stored fact's high-water mark.
+
+    No offset amounts to a day, so such an update is written with the day before the mark or a later one.
+    Parquet can test that on the text, and skips the older files without reading them.
+    """
+    mark = mark_of(fact, "updated_at")
+    recent = above_mark(games, "updated", F.date_sub(mark.cast("date"), 1).cast("string"))
+    return above_mark(catalog_fact(stage_catalog(recent)), "updated_at", mark)

@@ -1,4 +1,4 @@
-"""The models over a folder of input tables, for asking questions without building a warehouse."""
+"""The models as plans over the input tables, for asking questions without building anything."""
 
 from functools import cached_property
 
@@ -6,28 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.plans import catalog, enriched, sales
 from playledger.scratch import new_folder
-from playledger.sources.tables import read_table, schema_of, table_path
+from playledger.sources.tables import TABLES, read_table, schema_of, table_path
 from playledger.sources.warehouse import Warehouse
 
-# In a warehouse, `platform_mapping` is the checked model. The lookup as loaded has a name of its own.
-_RAW_NAMES = {"platform_mapping": "raw_platforms"}
+SALES_INPUTS = ("raw_sales", "platform_mapping")
+MODEL_INPUTS = (*SALES_INPUTS, "raw_games")
+CHILD_INPUTS = ("raw_game_genres", "raw_game_platforms")
+
+
+def _raw_name(table: str) -> str:
+    """An input table's name in a warehouse, where `platform_mapping` is the checked model."""
+    return "raw_platforms" if table == "platform_mapping" else table
 
 
 class Dataset:
-    """Each property is an unstored plan, so Catalyst prunes it to what a question needs."""
+    """The input tables in a folder: the raw tables if it is a warehouse, and otherwise `<table>.parquet`.
+
+    They are only read. Each property is an unstored plan, so Catalyst prunes it to what a question needs.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
+        self._source = Warehouse(spark, data_dir)
 
     def table(self, name: str) -> DataFrame:
+        if self._source.exists(_raw_name(name)):
+            return self._source.read(_raw_name(name)).select(*TABLES[name])
         return read_table(self._spark, self._data_dir, name)
 
     def new_warehouse(self, *tables: str) -> Warehouse:
         """A warehouse in the shared scratch folder that starts from the named input tables, uncopied."""
         warehouse = Warehouse(self._spark, new_folder(self._spark, "warehouse"))
         for table in tables:
-            warehouse.attach(_RAW_NAMES.get(table, table), table_path(self._data_dir, table), schema_of(table))
+            if self._source.exists(_raw_name(table)):
+                warehouse.adopt(_raw_name(table), self._source)
+            else:
+                warehouse.attach(_raw_name(table), table_path(self._data_dir, table), schema_of(table))
         return warehouse
 
     def stored(self, name: str, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from playledger.operators.checks import Check, not_null, relationship, unique
+from playledger.operators.checks import Check, TableReader, not_null, relationship, unique
 from playledger.plans import catalog, enriched, sales
 
 
@@ -19,7 +19,10 @@ class Storage(Enum):
 
 @dataclass(frozen=True)
 class Model:
-    """`plan` is called with the tables in `reads`, once every model there or in `refers_to` has passed."""
+    """`plan` is called with the tables in `reads`, once every model there or in `refers_to` has passed.
+
+    Once an incremental model is stored, `increment` gives those rows of its plan that are above its mark.
+    """
 
     name: str
     plan: Callable[..., DataFrame]
@@ -28,7 +31,7 @@ class Model:
     keys: tuple[str, ...]
     filled: tuple[str, ...] = ()
     refers_to: tuple[str, ...] = ()
-    mark: str | None = None
+    increment: Callable[[TableReader], DataFrame] | None = None
     is_mart: bool = True
 
     @property
@@ -110,7 +113,7 @@ _IN_BUILD_ORDER = (
         storage=Storage.INCREMENTAL,
         keys=("game_id",),
         filled=("game_name", "updated_at"),
-        mark="updated_at",
+        increment=lambda read: catalog.fact_increment(read("raw_games"), read("catalog_fact")),
     ),
     Model(
         "enriched_fact",

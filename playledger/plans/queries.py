@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.plans import games, sales
 from playledger.plans.build import build, build_unchecked, check_warehouse, run_checks
 from playledger.plans.catalog import games_with_invalid_dates
-from playledger.plans.dataset import Dataset
+from playledger.plans.dataset import MODEL_INPUTS, SALES_INPUTS, Dataset
 from playledger.plans.enriched import ENRICHED_COLUMNS
 from playledger.plans.models import MODELS
 from playledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-SALES_INPUTS = ("raw_sales", "platform_mapping")
-ALL_INPUTS = (*SALES_INPUTS, "raw_games")
-
 
 def _built(spark: SparkSession, data_dir: str, model: str, *inputs: str) -> Warehouse:
     warehouse = Dataset(spark, data_dir).new_warehouse(*inputs)
@@ -62,7 +59,7 @@ def catalog_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sales joined to catalogue scores by name, and report the checks that they fail."""
-    warehouse = _built(spark, data_dir, "enriched_fact", *ALL_INPUTS)
+    warehouse = _built(spark, data_dir, "enriched_fact", *MODEL_INPUTS)
     run_checks(warehouse, [MODELS["enriched_fact"]])
     return warehouse.read("enriched_fact")
 
@@ -80,9 +77,9 @@ def game_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check all nine models in an empty warehouse, and report on each."""
-    return build(Dataset(spark, data_dir).new_warehouse(*ALL_INPUTS)).to_frame(spark)
+    return build(Dataset(spark, data_dir).new_warehouse(*MODEL_INPUTS)).to_frame(spark)
 
 
 def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models regardless of failures, then count the failures of every declared check."""
-    return check_warehouse(_built(spark, data_dir, "enriched_fact", *ALL_INPUTS)).to_frame(spark)
+    return check_warehouse(_built(spark, data_dir, "enriched_fact", *MODEL_INPUTS)).to_frame(spark)

@@ -42,17 +42,22 @@ def write_observed(rows: DataFrame, folder: str, **aggregates: Column) -> dict[s
     return observation.get
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage. Spark then also knows their true size."""
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return _read_back(rows, folder)
+
+
 def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """As `materialize`, and also what `write_observed` measures on the way."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
+    folder = new_folder(rows.sparkSession, "rows")
     observed = write_observed(rows, folder, **aggregates)
-    return spark.read.schema(rows.schema).parquet(folder), observed
+    return _read_back(rows, folder), observed
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. Spark then also knows their true size."""
-    return materialize_observed(rows)[0]
+def _read_back(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

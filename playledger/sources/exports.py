@@ -28,11 +28,11 @@ def lines_of_files(spark: SparkSession, folder: str) -> DataFrame:
     # Spark has no line numbers, but it reads each block of a file in order. Once that order is written
     # down, a line's number follows from its place in its block and the sizes of the blocks before.
     lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True).select(
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
+            F.rtrim("value", F.lit("\r")).alias("line_text"),
         )
     )
     blocks = lines.groupBy("file", "block").agg(

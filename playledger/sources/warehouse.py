@@ -11,7 +11,7 @@ it is replacing. Nothing is overwritten or deleted. If two jobs write a table at
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,10 @@ MAX_CHANGED_SHARE = 0.2
 _IS_ROW = "_is_row"
 
 
+class MissingTable(LookupError):
+    """A warehouse lacks a table that a job needs."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table: the rows in `base`, less those whose `keys` occur in `changes`, plus those."""
@@ -80,6 +84,10 @@ class Warehouse:
         files = FileSystem(self.spark, path).qualified(path)
         self.publish(table, Version(self._latest_number(table) + 1, schema, files))
 
+    def adopt(self, table: str, source: "Warehouse") -> None:
+        """Start from another warehouse's table as it is now, without copying or ever changing its files."""
+        self.publish(table, replace(source._required(table), number=self._latest_number(table) + 1))
+
     def replace(self, table: str, rows: DataFrame, notes: Mapping[str, object] | None = None) -> int:
         """Make these rows the whole table, and return their number."""
         return self._write_whole(table, self._latest_number(table) + 1, rows, notes)
@@ -162,7 +170,7 @@ class Warehouse:
     def _required(self, table: str) -> Version:
         current = self._current(table)
         if current is None:
-            raise LookupError(f"{self.location} has no table {table}")
+            raise MissingTable(f"{self.location} has no table {table}")
         return current
 
     def _latest_number(self, table: str) -> int:

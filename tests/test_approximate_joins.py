@@ -42,6 +42,14 @@ def test_edit_distance_join_misses_nothing_in_a_tiny_alphabet(spark, max_edits):
     assert_same_rows(rows_of(found), brute_force.close_pairs(lefts, rights, max_edits))
 
 
+def test_single_edit_links_connect_what_all_close_pairs_would(spark):
+    values = random_texts(12, 500, "abé🎲", range(8))
+    links = rows_of(edit_distance.single_edit_links(texts(spark, values)))
+    expected = brute_force.components(values, brute_force.close_pairs(values, values, 1))
+    assert brute_force.components(values, links) == expected
+    assert 1 < len(set(expected.values())) < len(values)
+
+
 def test_edit_distance_join_reads_long_texts_to_their_end(spark):
     (long,) = random_texts(3, 1, ascii_lowercase, range(2_000, 2_001))
     rights = [long[1:-1], long[:-1] + "!", long[:-3] + "!!!"]

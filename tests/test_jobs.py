@@ -126,6 +126,14 @@ def test_crawls_merge_by_id_and_only_newer_games_reach_the_fact(spark, warehouse
     assert fact_names(warehouse) == ["At the mark", "New"]
 
 
+def test_the_mark_compares_instants_whatever_day_their_text_shows(spark, warehouse):
+    updates = {"Just after": "2024-05-31T00:01:01-23:59", "Just before": "2024-06-01T23:58:59+23:59"}
+    records = [record(number, number, name, updated=text) for number, (name, text) in enumerate(updates.items(), 2)]
+    warehouse.replace("raw_games", frame(spark, "raw_games", [game(1, updated="2024-06-01T00:00:00Z")]))
+    catalog.apply_loads(warehouse, frame(spark, "game_feed", records), children=())
+    assert fact_names(warehouse) == ["Just after", "Sky Yard"]
+
+
 @pytest.mark.parametrize("stop_before", ["raw_game_genres", "raw_games", "catalog_fact"])
 def test_loads_resume_from_the_warehouse_alone(spark, warehouse, tmp_path, stop_before):
     records = [
@@ -191,3 +199,21 @@ def test_the_command_line_refreshes_checks_and_reports(spark, warehouse, export,
     assert "Pico One" in capsys.readouterr().out
     assert cli.main(["superseded", *where]) == 0
     assert capsys.readouterr().out.split() == warehouse.superseded_folders("dim_genre") != []
+
+
+def test_queries_read_a_warehouse_without_changing_it(spark, warehouse, export, lookup, tmp_path):
+    sales.load_sales(warehouse, export(csv_line()))
+    sales.load_platforms(warehouse, lookup)
+    files, queries = set(tmp_path.rglob("*")), cli.named_queries()
+
+    assert rows_of(queries["sales_by_manufacturer"](spark, warehouse.location)) == [("Pico", 1, 1, 1.8)]
+    assert queries["sales_fact"](spark, warehouse.location).count() == 1
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_the_command_line_refuses_missing_input(warehouse, export, tmp_path_factory):
+    where = ["--warehouse", warehouse.location]
+    assert cli.main(["load-sales", *where, "--export", export(csv_line("Sky\rYard"))]) == 0
+    assert cli.main(["load-sales", *where, "--export", str(tmp_path_factory.mktemp("empty"))]) == 2
+    assert cli.main(["dashboard", *where]) == 2
+    assert rows_of(warehouse.read("raw_sales").select("name")) == [("Sky\rYard",)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playledger.operators import checks
 from playledger.operators.history import validity_periods
 from playledger.operators.joins import salted_join
-from playledger.operators.merge import above_mark, newer_than_stored, upsert
+from playledger.operators.merge import above_mark, mark_of, newer_than_stored, upsert
 from playledger.operators.ordering import OrderedRows, with_rank
 from playledger.operators.rows import child_table, with_children
 from playledger.operators.statistics import fit_planes, pearson, spearman, with_median
@@ -51,7 +51,7 @@ def test_upsert_replaces_whole_rows_widens_and_can_be_repeated(spark):
 @pytest.mark.parametrize(("stored", "passed"), [([5], [6]), ([], [4, 5, 6, None]), ([None], [4, 5, 6, None])])
 def test_the_mark_is_strict_and_its_absence_lets_all_through(spark, stored, passed):
     source, target = (report_frame(spark, zip(values), "at int") for values in ([4, 5, 6, None], stored))
-    assert rows_of(above_mark(source, target, "at")) == list(zip(passed))
+    assert rows_of(above_mark(source, "at", mark_of(target, "at"))) == list(zip(passed))
 
 
 def test_null_is_the_oldest_version(spark):

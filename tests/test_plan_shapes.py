@@ -6,18 +6,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.analytics import queries as analytics
+from playledger.analytics.scores import score_histogram
 from playledger.functions.keys import surrogate_key
+from playledger.plans.catalog import catalog_fact, fact_increment, stage_catalog
 from playledger.plans.dataset import Dataset
 from playledger.plans.enriched import with_best_match
 from playledger.plans.sales import REVIEW_COLUMNS
 from playledger.sources import exports
 from playledger.sources import queries as sources
+from tests.rows import frame, game
+
+
+def paired_scores(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    return score_histogram(data.sales, data.catalog)
+
 
 READ_SALES_TWICE = [
     analytics.sales_genre_share,
-    analytics.score_sales_correlation,
     analytics.genre_crosswalk,
     analytics.platform_exclusivity,
+    paired_scores,
 ]
 
 
@@ -52,6 +61,11 @@ def test_catalogue_staging_needs_no_shuffle_and_narrows_its_scan(data, plan_of):
     assert "slug" not in plan
 
 
+def test_the_high_water_mark_reaches_the_files_of_the_raw_games(spark, data, plan_of):
+    fact = catalog_fact(stage_catalog(frame(spark, "raw_games", [game(1, updated="2024-06-01T00:00:00Z")])))
+    assert "GreaterThan(updated,2024-05-31)" in plan_of(fact_increment(data.table("raw_games"), fact))
+
+
 def test_export_lines_are_split_once_and_stay_where_they_are(data, plan_of):
     plan = plan_of(exports.accepted_rows(exports.parse_lines(exports.lines_of_archive(data.table("sales_csv")))))
     assert "Exchange" not in steps(plan)
@@ -64,7 +78,7 @@ def test_questions_about_units_do_not_read_the_reviews(data, plan_of):
     assert not any(column in read for column in REVIEW_COLUMNS)
 
 
-@pytest.mark.parametrize("query", [sources.api_records, *READ_SALES_TWICE])
+@pytest.mark.parametrize("query", [sources.api_records, analytics.score_sales_correlation, *READ_SALES_TWICE])
 def test_plans_use_neither_python_nor_cross_joins(spark, small_dir, at_scale, plan_of, query):
     found = " ".join(steps(plan_of(query(spark, small_dir))))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast", found)
