@@ -48,9 +48,9 @@ def loose_key(name: ColumnOrName) -> Column:
     return F.regexp_replace(lower_case(decomposed(name)), _NOT_ALPHANUMERIC, "")
 
 
-def loose_words(name: ColumnOrName) -> Column:
-    """As `loose_key`, but with one space between words."""
-    unaccented = F.regexp_replace(lower_case(decomposed(name)), r"[\p{M}'’]+", "")
+def plain_words(text: ColumnOrName) -> Column:
+    """The words of a `decomposed` text in lower case, without accents and with one space between them."""
+    unaccented = F.regexp_replace(lower_case(text), r"[\p{M}'’]+", "")
     return F.trim(F.regexp_replace(unaccented, _NOT_ALPHANUMERIC, " "))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName
-from playledger.functions.text import loose_words, lower_case, match_key
+from playledger.functions.text import decomposed, lower_case, match_key, plain_words
 
 # Words that mark another edition of a game when they end its title.
 EDITION_WORDS = (
@@ -55,12 +55,12 @@ def series_name(title: ColumnOrName) -> Column:
 
 def series_key(title: ColumnOrName) -> Column:
     """The form in which series are compared: 'The Sky-Yard II HD' gives 'sky yard'."""
-    return _or_whole_title(loose_words(series_name(title)), title)
+    return _or_whole_title(plain_words(series_name(decomposed(title))), title)
 
 
 def title_key(title: ColumnOrName) -> Column:
     """The form in which the titles of one game are compared: 'The Sky-Yard II HD' gives 'skyyard2'."""
-    words = F.split(loose_words(base_edition(title)), " ")
+    words = F.split(plain_words(base_edition(decomposed(title))), " ")
     return _or_whole_title(F.array_join(F.transform(words, _in_digits), ""), title)
 
 

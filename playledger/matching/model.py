@@ -24,7 +24,6 @@ from playledger.functions.titles import title_key
 from playledger.learning.holdout import is_held_out
 from playledger.matching.titles import MAX_TYPOS
 from playledger.operators.edit_distance import edit_distance_join
-from playledger.operators.joins import salted_join
 from playledger.operators.rows import first_that_fits
 from playledger.plans.sales import GRAIN
 from playledger.scratch import materialize, materialize_observed
@@ -58,7 +57,7 @@ def match_titles(sales: DataFrame, catalog: DataFrame, genres: DataFrame, platfo
     accuracy = _with_evidence(examples.where("held_out"), model).agg(F.avg(is_right.cast("double"))).first()[0]
     log.info("Held-out accuracy of the title classifier: %s", accuracy)
     weighed = _with_evidence(candidates.withColumn("clues", _clues()), model)
-    scored = materialize(weighed.select(*GRAIN, "game.game_id", "game.title", "resemblance", "evidence"))
+    scored = materialize(weighed.select(*GRAIN, "game.game_id", "game.title", "games", "resemblance", "evidence"))
     return TitleMatches(_likeliest(scored, _prior_odds(scored)), accuracy)
 
 
@@ -69,11 +68,19 @@ def _described_sales(sales: DataFrame) -> DataFrame:
 
 
 def _described_games(catalog: DataFrame, genres: DataFrame, platforms: DataFrame) -> DataFrame:
+    """Each `game` with its title key, and the number of `games` that it stands for.
+
+    Games of the same name, year and ten points of press score can hardly be told apart, and the most rated
+    stands for them all. However many games share a name, it thus gives a bounded number of candidates.
+    """
     listed = catalog.join(genres.groupBy("id").agg(F.collect_set("genre").alias("genres")), "id", "left")
     listed = listed.join(platforms.groupBy("id").agg(F.collect_set("platform").alias("platforms")), "id", "left")
     attributes = ["release_year", "metacritic_score", "user_rating", "esrb_rating", "genres", "platforms"]
     game = F.struct("game_id", F.col("game_name").alias("title"), *attributes)
-    return materialize(listed.select(title_key("game_name").alias("text"), game.alias("game")))
+    alike = listed.groupBy(match_key("game_name"), "release_year", F.floor(F.col("metacritic_score") / 10)).agg(
+        F.max_by(game, F.struct("ratings_count", "game_id")).alias("game"), F.count("*").alias("games")
+    )
+    return materialize(alike.select(title_key("game.title").alias("text"), "game", "games"))
 
 
 def _candidates(rows: DataFrame, games: DataFrame) -> DataFrame:
@@ -89,14 +96,14 @@ def _candidates(rows: DataFrame, games: DataFrame) -> DataFrame:
         {"same_name": match_key("game_name") == match_key("game.title"), "variant": F.isnull("typos")},
         otherwise="misspelt",
     )
-    pairs = salted_join(games, materialize(respelt), ["text"], spread_by="game.game_id")
-    return pairs.select(*GRAIN, "held_out", "sale", "game", resemblance.alias("resemblance"))
+    pairs = respelt.join(games, "text")
+    return pairs.select(*GRAIN, "held_out", "sale", "game", "games", resemblance.alias("resemblance"))
 
 
 def _examples(candidates: DataFrame) -> DataFrame:
     """As many matches as non-matches, each with its `clues`."""
     namesakes = candidates.where(F.col("resemblance") == "same_name").groupBy(*GRAIN, "held_out")
-    matches = namesakes.agg(F.first("sale").alias("sale"), F.first("game").alias("game"), F.count("*").alias("games"))
+    matches = namesakes.agg(*(F.first(side).alias(side) for side in ("sale", "game")), F.sum("games").alias("games"))
     # In an order given by a hash, a row's neighbour is an arbitrary other row.
     shuffled = F.xxhash64(*GRAIN)
     deck = Window.partitionBy(F.pmod(shuffled, shuffle_partitions(candidates.sparkSession))).orderBy(shuffled)
@@ -149,12 +156,17 @@ def _with_evidence(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
     return model.transform(pairs).withColumn("evidence", bounded)
 
 
+def _mean_ratio() -> Column:
+    """Aggregate: the likelihood ratio of the average game behind some candidates."""
+    return F.sum(F.exp("evidence") * F.col("games")) / F.sum("games")
+
+
 def _prior_odds(scored: DataFrame) -> dict[str, float]:
     """Per kind of resemblance, the odds that a sales row has its game among the candidates of that kind.
 
     The share of such rows is fitted by expectation maximisation, on a histogram of under 1,500 cells.
     """
-    per_row = scored.groupBy(*GRAIN, "resemblance").agg(F.round(F.ln(F.avg(F.exp("evidence"))), 1).alias("evidence"))
+    per_row = scored.groupBy(*GRAIN, "resemblance").agg(F.round(F.ln(_mean_ratio()), 1).alias("evidence"))
     odds = {}
     for resemblance, cells in per_row.groupBy("resemblance", "evidence").count().toPandas().groupby("resemblance"):
         ratios, counts = np.exp(cells["evidence"].to_numpy()), cells["count"].to_numpy()
@@ -169,11 +181,11 @@ def _prior_odds(scored: DataFrame) -> dict[str, float]:
 
 def _likeliest(scored: DataFrame, prior_odds: dict[str, float]) -> DataFrame:
     prior = F.coalesce(*(F.when(F.col("resemblance") == kind, odds) for kind, odds in prior_odds.items()), F.lit(1.0))
-    ratio, rivals = F.exp("evidence"), F.count("*")
+    ratio, rivals = F.exp("evidence"), F.sum("games")
     # Candidates of one kind share its prior, and all compete with the chance that none is meant.
     kinds = scored.groupBy(*GRAIN, "resemblance").agg(
         (prior * F.max(ratio) / rivals).alias("best_odds"),
-        (prior * F.avg(ratio)).alias("all_odds"),
+        (prior * _mean_ratio()).alias("all_odds"),
         F.max_by(F.struct("game_id", "title"), F.struct(ratio, "game_id")).alias("game"),
         rivals.alias("rivals"),
     )

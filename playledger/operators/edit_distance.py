@@ -15,6 +15,8 @@ from playledger.operators.blocking import both_sides, candidate_pairs, each_side
 
 # The length of a rest that one more split is expected to settle. Longer ones may need several.
 SETTLED_LENGTH = 32
+# Blanking out each position of a text costs the square of its length. Longer texts are joined instead.
+MAX_BLANKED_LENGTH = 100
 
 
 def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int, same: Column | None = None) -> DataFrame:
@@ -43,11 +45,13 @@ def single_edit_links(texts: DataFrame) -> DataFrame:
     all that read alike to the smallest of them connects them without pairing them up. They are at most one
     for each character of the alphabet.
     """
-    slot = F.col("slot")
+    slot, length = F.col("slot"), F.length("text")
     position, width = F.shiftright(slot, 1) + 1, slot.bitwiseAND(1)
     alike = Window.partitionBy(F.md5(F.overlay("text", F.lit(""), position, width)), position)
-    slots = texts.select("text", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))).alias("slot"))
-    return slots.select("text", F.min("text").over(alike).alias("other")).where(F.col("text") != F.col("other"))
+    short, long = texts.where(length <= MAX_BLANKED_LENGTH), texts.where(length >= MAX_BLANKED_LENGTH)
+    slots = short.select("text", F.explode(F.sequence(F.lit(0), 2 * length)).alias("slot"))
+    links = slots.select("text", F.min("text").over(alike).alias("other")).where(F.col("text") != F.col("other"))
+    return links if long.isEmpty() else links.union(edit_distance_join(long, long, 1).drop("distance"))
 
 
 def _split_by_segments(max_edits: int, members: DataFrame) -> DataFrame:

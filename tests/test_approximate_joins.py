@@ -44,6 +44,7 @@ def test_edit_distance_join_misses_nothing_in_a_tiny_alphabet(spark, max_edits):
 
 def test_single_edit_links_connect_what_all_close_pairs_would(spark):
     values = random_texts(12, 500, "abé🎲", range(8))
+    values |= {"z" * (edit_distance.MAX_BLANKED_LENGTH + more) for more in (-2, -1, 0, 1, 2, 9)}
     links = rows_of(edit_distance.single_edit_links(texts(spark, values)))
     expected = brute_force.components(values, brute_force.close_pairs(values, values, 1))
     assert brute_force.components(values, links) == expected
@@ -94,6 +95,12 @@ def test_a_shared_subtitle_does_not_pair_every_text_with_every_other(spark, comp
     assert compared_pairs[0].count() < len(lefts) * len(rights) / 4
 
 
+def test_a_bare_title_does_not_pair_all_its_variants_with_each_other(spark, compared_pairs):
+    lefts, rights = (random_texts(seed, 900, ascii_lowercase, range(6, 7), "untitled project {}") for seed in (13, 14))
+    assert_nearly_all_similar_pairs(spark, lefts | {"untitled project!"}, rights | {"untitled project a"})
+    assert compared_pairs[0].count() < len(lefts) * len(rights) / 4
+
+
 def test_near_copies_are_all_paired(spark):
     lefts, rights = (random_texts(seed, 150, ascii_lowercase, range(2, 3), "the nimble uplands {}") for seed in (9, 10))
     assert_nearly_all_similar_pairs(spark, lefts, rights)

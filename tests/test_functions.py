@@ -13,7 +13,7 @@ from playledger.functions.dates import hour_start, to_date, to_utc
 from playledger.functions.keys import NULL_TEXT, surrogate_key
 from playledger.functions.nested import pluck
 from playledger.functions.numbers import finite, null_outside, rounded_total, sum_amounts, to_double_or_null, to_int
-from playledger.functions.text import blank_to_null, loose_key, loose_words, match_key, trigrams
+from playledger.functions.text import blank_to_null, decomposed, loose_key, match_key, plain_words, trigrams
 from playledger.functions.titles import instalment, series_name
 from playledger.reports import report_frame
 
@@ -39,7 +39,7 @@ def test_match_key_ignores_the_locale(check):
 
 def test_loose_forms_drop_accents_and_punctuation(check):
     check(loose_key, "string", [("Éclair: II!", "eclairii"), ("ﬁnal Ⅳ ２", "finaliv2"), ("?!", ""), (None, None)])
-    check(loose_words, "string", [("Éclair's  Sky-Yard!", "eclairs sky yard")])
+    check(lambda name: plain_words(decomposed(name)), "string", [("Éclair's  Sky-Yard!", "eclairs sky yard")])
 
 
 def test_trigrams_count_code_points(check):

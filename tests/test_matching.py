@@ -113,3 +113,11 @@ def test_a_roman_numeral_is_a_sequel_number_and_no_typo(spark):
     lists = (frame(spark, table, []) for table in ("raw_game_genres", "raw_game_platforms"))
     matches = model.match_titles(sold, known, *lists).rows
     assert rows_of(matches.select("game_name", "catalog_name")) == [("Deep Dive IV", "Deep Dive 4")]
+
+
+def test_a_crowd_of_namesakes_is_counted_in_full_and_none_is_accepted(spark):
+    known = catalog_of(spark, [game(number, "Untitled", ratings_count=number) for number in range(500)])
+    lists = (frame(spark, table, []) for table in ("raw_game_genres", "raw_game_platforms"))
+    (match,) = model.match_titles(sales_of(spark, [sale("Untitled")]), known, *lists).rows.collect()
+    most_rated = known.where("id = 499").first().game_id
+    assert (match.catalog_game_id, match.candidate_count, match.accepted) == (most_rated, 500, False)
