@@ -13,6 +13,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playledger.llm.batches import bounds_of, over_texts, ship, struct_array
-from playledger.llm.chunk_cache import ChunkCache, load_tokenizer
+from playledger.llm.chunk_cache import ChunkCache, Memo, load_tokenizer
 from playledger.llm.columns import with_fields
 
 # Byte-level vocabularies write these bytes as the characters of the same number, and the others from U+0100 on.
@@ -94,9 +95,9 @@ class MergeTable:
             self._made_at[token], self._parts[token], self._merged_at[left, right] = rank, (left, right), rank
         self._tokens_ending = _tokens_by_ending(spellings)
 
-    def encode(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The ids of each distinct word, packed as 32-bit integers."""
-        tokens_ending, stay_apart = self._tokens_ending, self._stay_apart
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, packed as 32-bit integers."""
+        tokens_ending, stay_apart = self._tokens_ending, cache(self._stay_apart)
         encoded = {}
         # The last token of each prefix of the current path, and the length of the prefix before that token.
         path = [(-1, 0)]
@@ -115,7 +116,7 @@ class MergeTable:
                     pending.append((symbol, child, depth + 1, tail))
                 else:
                     encoded[child] = _tokens_along(path)
-        return encoded
+        return [encoded[word] for word in words]
 
     def _trie(self, words: Iterable[str]) -> dict:
         """Nested dictionaries by symbol. A word stands in its last node under the empty string."""
@@ -167,10 +168,10 @@ def _tokens_along(path: list[tuple[int, int]]) -> bytes:
 
 
 class _ChunkEncoder:
-    """Cuts chunks of text into special tokens and words, and encodes all the words with one trie."""
+    """Cuts chunks of text into special tokens and words, and encodes all the new words with one trie."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._merges = MergeTable(json.loads(tokenizer.to_str())["model"])
+        self._encode_words = Memo(MergeTable(json.loads(tokenizer.to_str())["model"]).encode)
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         added = tokenizer.get_added_tokens_decoder()
         if any(t.single_word or t.lstrip or t.rstrip or (t.normalized and self._normalizer) for t in added.values()):
@@ -182,7 +183,8 @@ class _ChunkEncoder:
     def __call__(self, chunks: list[str]) -> Iterator[bytes]:
         pieces = [self._pieces(chunk) for chunk in chunks]
         special = {number: array("i", [number]).tobytes() for number in self._special.values()}
-        encoded = self._merges.encode(set().union(*pieces) - special.keys()) | special
+        words = sorted(set().union(*pieces) - special.keys())
+        encoded = dict(zip(words, self._encode_words(words), strict=True)) | special
         return (b"".join(map(encoded.__getitem__, of_chunk)) for of_chunk in pieces)
 
     def _pieces(self, chunk: str) -> list[str | int]:

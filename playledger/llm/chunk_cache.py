@@ -12,9 +12,9 @@ from playledger.llm.batches import BY_SPACE, Words, raw_bytes
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# About 70 MB in each Python worker.
-MAX_CACHED_CHUNKS = 500_000
-MAX_CACHED_CHUNK_BYTES = 64
+# About 70 MB for each memo in a Python worker.
+MAX_REMEMBERED = 500_000
+MAX_REMEMBERED_LENGTH = 64
 
 
 def word_tokenizer_file(folder: str | None = None) -> str:
@@ -36,6 +36,26 @@ def ignores_spacing(tokenizer: Tokenizer) -> bool:
     return spaced == first + second
 
 
+class Memo:
+    """A function from many short texts to their packed ids, which remembers a bounded number of its results."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+        self._encode = encode
+        self._known: dict[str, bytes] = {}
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self._known) > MAX_REMEMBERED:
+            # Frequent texts tend to come first, so the older part is the one worth keeping.
+            self._known = dict(islice(self._known.items(), MAX_REMEMBERED * 2 // 3))
+        encoded = list(map(self._known.get, texts))
+        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        for place, ids in zip(missing, self._encode([texts[place] for place in missing]), strict=True):
+            encoded[place] = ids
+            if len(texts[place]) <= MAX_REMEMBERED_LENGTH:
+                self._known[texts[place]] = ids
+        return encoded
+
+
 class ChunkCache:
     """Turns texts into lists of ids, given a function from chunks of text to their ids as packed 32-bit integers.
 
@@ -43,26 +63,16 @@ class ChunkCache:
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], tokenizer: Tokenizer):
-        self._encode, self._splits = encode, ignores_spacing(tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._encode, self._splits = Memo(encode), ignores_spacing(tokenizer)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._splits:
             chunks = Words.of(texts, BY_SPACE)
-            packed, bounds = raw_bytes(self._look_up(chunks.vocabulary.to_pylist()).take(chunks.codes))
+            packed, bounds = raw_bytes(self._packed(chunks.vocabulary.cast(pa.large_string())).take(chunks.codes))
             bounds = bounds[chunks.bounds]
         else:
-            packed, bounds = raw_bytes(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
+            packed, bounds = raw_bytes(self._packed(texts))
         return pa.ListArray.from_arrays(bounds // 4, packed.view(np.int32))
 
-    def _look_up(self, chunks: list[bytes]) -> pa.Array:
-        if len(self._known) > MAX_CACHED_CHUNKS:
-            # Frequent chunks tend to come first, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), MAX_CACHED_CHUNKS // 2))
-        encoded = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode([chunks[place].decode() for place in missing]), strict=True):
-            encoded[place] = ids
-            if len(chunks[place]) <= MAX_CACHED_CHUNK_BYTES:
-                self._known[chunks[place]] = ids
-        return pa.array(encoded, pa.large_binary())
+    def _packed(self, chunks: pa.Array) -> pa.Array:
+        return pa.array(self._encode(chunks.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())

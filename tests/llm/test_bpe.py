@@ -35,7 +35,7 @@ def merges(library) -> MergeTable:
 @given(words=st.lists(st.text("aehlnost!.", min_size=1, max_size=24), max_size=30))
 def test_words_that_share_prefixes_encode_as_they_do_alone(library, merges, words):
     words += [word[:size] for word in words for size in range(1, len(word))]
-    expected = {word: array("i", (token.id for token in library.model.tokenize(word))).tobytes() for word in words}
+    expected = [array("i", (token.id for token in library.model.tokenize(word))).tobytes() for word in words]
     assert merges.encode(words) == expected
 
 
