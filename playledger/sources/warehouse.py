@@ -5,7 +5,8 @@ sees a half-written table, a stopped job leaves the table as it was, and a job c
 it is replacing. Nothing is overwritten or deleted. If two jobs write a table at once, the slower fails.
 
     <location>/<table>/versions/00000007.json
-    <location>/<table>/rows-<id>/*.parquet
+    <location>/<table>/rows-<id>/*.parquet                    a table that was written whole
+    <location>/<table>/rows-<id>/key_partition=<n>/*.parquet  the partitions that a merge has rewritten
 """
 
 import json
@@ -13,7 +14,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,9 +22,10 @@ from playledger.files import FileSystem
 from playledger.operators.merge import upsert
 from playledger.scratch import write_observed
 
-REWRITE_BELOW_BYTES = 8 << 20
-MAX_CHANGED_SHARE = 0.2
-_IS_ROW = "_is_row"
+PARTITION_BYTES = 256 << 20
+_PARTITION = "key_partition"
+# Hashing fills partitions evenly, so a few of them tell the size of the table.
+_PARTITIONS_MEASURED = 8
 
 
 class MissingTable(LookupError):
@@ -32,12 +34,11 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the rows in `base`, less those whose `keys` occur in `changes`, plus those."""
+    """One state of a table: the rows in `folders`, one per partition of the hash of `keys`, or None if it is empty."""
 
     number: int
     schema: str
-    base: str
-    changes: str | None = None
+    folders: Sequence[str | None]
     keys: Sequence[str] = ()
     notes: Mapping[str, object] = field(default_factory=dict)
 
@@ -45,11 +46,11 @@ class Version:
 class Warehouse:
     """The tables below one location, and the views that this session has published over them."""
 
-    def __init__(self, spark: SparkSession, location: str, rewrite_below_bytes: int = REWRITE_BELOW_BYTES):
+    def __init__(self, spark: SparkSession, location: str, partition_bytes: int = PARTITION_BYTES):
         self.spark = spark
         self._files = FileSystem(spark, location)
         self.location = self._files.qualified(location)
-        self._rewrite_below_bytes = rewrite_below_bytes
+        self._partition_bytes = partition_bytes
         self._views: dict[str, DataFrame] = {}
         self._numbers_seen: dict[str, int] = {}
 
@@ -67,11 +68,16 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A view, or a table as it is now. Later writes do not change the result."""
-        return self._views[name] if name in self._views else self._rows(self._required(name))
+        if name in self._views:
+            return self._views[name]
+        version = self._required(name)
+        return self._scan(version, range(len(version.folders)))
 
     def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
-        """The rows of a table that have one of the given keys, picked out as its files are scanned."""
-        return self._rows(self._required(table), keys)
+        """The rows of a table that have one of the given keys. If it is merged by those, only their partitions are read."""
+        version = self._required(table)
+        rows = self._scan(version, _partitions_with(version, keys))
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Name a plan, for `read` and for Spark SQL in this session, without storing its rows."""
@@ -79,10 +85,10 @@ class Warehouse:
         self._views[name] = rows
         return rows
 
-    def attach(self, table: str, path: str, schema: str) -> None:
+    def attach(self, table: str, path: str, schema: str, notes: Mapping[str, object] | None = None) -> None:
         """Make existing Parquet files a table without copying them. They are only ever read."""
         files = FileSystem(self.spark, path).qualified(path)
-        self.publish(table, Version(self._latest_number(table) + 1, schema, files))
+        self.publish(table, Version(self._latest_number(table) + 1, schema, [files], notes=notes or {}))
 
     def adopt(self, table: str, source: "Warehouse") -> None:
         """Start from another warehouse's table as it is now, without copying or ever changing its files."""
@@ -102,26 +108,21 @@ class Warehouse:
     ) -> None:
         """Upsert rows by non-null keys, creating or widening the table as needed; see `upsert`.
 
-        A small table is rewritten. A large one keeps its base files, and only the rows changed since
-        they were written are written again, until those have grown to a fifth of it.
+        Only the partitions that the batch touches are read and written again. When the partitions have outgrown
+        `partition_bytes`, their number is doubled until they fit, and that merge touches them all.
         """
         current = self._current(table)
         if current is None:
             self._write_whole(table, 1, rows, notes)
             return
-        notes = {**current.notes, **(notes or {})}
-        merged = upsert(self._rows(current), rows, keys, replacing)
-        if self._is_due_for_rewrite(current, keys):
-            self._write_whole(table, current.number + 1, merged, notes)
-            return
-        changes = rows.withColumn(_IS_ROW, F.lit(True))
-        if replacing is not None:
-            changes = changes.unionByName(replacing.select(*keys), allowMissingColumns=True)
-        if current.changes:
-            changes = upsert(self._changes(current), changes, keys)
-        folder = self._new_folder(table)
-        changes.write.parquet(folder)
-        self.publish(table, Version(current.number + 1, _schema(merged), current.base, folder, keys, notes))
+        count = self._partitions_needed(current)
+        changed = rows.select(*keys) if replacing is None else rows.select(*keys).union(replacing.select(*keys))
+        touched = _partitions_with(current, changed) if count == len(current.folders) else range(len(current.folders))
+        merged = upsert(self._scan(current, touched), rows, keys, replacing)
+        folders = dict(enumerate(current.folders)) | dict.fromkeys(touched)
+        folders |= self._write_partitions(table, merged, keys, count)
+        in_order, notes = [folders.get(number) for number in range(count)], {**current.notes, **(notes or {})}
+        self.publish(table, Version(current.number + 1, _schema(merged), in_order, list(keys), notes))
 
     def publish(self, table: str, version: Version) -> None:
         """Make a version the current one. This is the only step that readers can notice."""
@@ -132,36 +133,40 @@ class Warehouse:
         current = self._required(table)
         root = f"{self.location}/{table}"
         folders = [f"{root}/{name}" for name in self._files.names_in(root) if name.startswith("rows-")]
-        return [folder for folder in folders if folder not in (current.base, current.changes)]
+        used = {path for folder in filter(None, current.folders) for path in (folder, folder.rpartition("/")[0])}
+        return [folder for folder in folders if folder not in used]
+
+    def new_folder(self, table: str) -> str:
+        """An unused path for files that are to become a version of a table."""
+        return f"{self.location}/{table}/rows-{uuid.uuid4().hex}"
 
     def _write_whole(self, table: str, number: int, rows: DataFrame, notes: Mapping[str, object] | None) -> int:
-        folder = self._new_folder(table)
+        folder = self.new_folder(table)
         count = write_observed(rows, folder)["rows"]
-        self.publish(table, Version(number, _schema(rows), folder, notes=notes or {}))
+        self.publish(table, Version(number, _schema(rows), [folder], notes=notes or {}))
         return count
 
-    def _rows(self, version: Version, wanted: DataFrame | None = None) -> DataFrame:
-        def picked(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
-
-        base = picked(self.spark.read.schema(version.schema).parquet(version.base))
-        if not version.changes:
-            return base
-        changes = picked(self._changes(version))
-        return upsert(base, changes.where(_IS_ROW).drop(_IS_ROW), version.keys, replacing=changes)
-
-    def _changes(self, version: Version) -> DataFrame:
-        """Changed rows, and bare keys whose rows were replaced, perhaps by none."""
-        schema = StructType.fromDDL(version.schema).add(_IS_ROW, "boolean")
-        return self.spark.read.schema(schema).parquet(version.changes)
-
-    def _is_due_for_rewrite(self, version: Version, keys: Sequence[str]) -> bool:
-        base_bytes = FileSystem(self.spark, version.base).size(version.base)
-        if base_bytes < self._rewrite_below_bytes:
-            return True
-        if not version.changes:
-            return False
-        return list(version.keys) != list(keys) or self._files.size(version.changes) > MAX_CHANGED_SHARE * base_bytes
+    def _write_partitions(self, table: str, rows: DataFrame, keys: Sequence[str], count: int) -> dict[int, str]:
+        """Write rows by their partition, and return the folder of each partition that has any."""
+        folder = self.new_folder(table)
+        placed = rows.withColumn(_PARTITION, _partition_of(keys, count))
+        gathered = placed.hint("rebalance", _PARTITION) if count > 1 else placed
+        gathered.write.partitionBy(_PARTITION).parquet(folder)
+        names = (name for name in self._files.names_in(folder) if name.startswith(_PARTITION))
+        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+    def _scan(self, version: Version, partitions: Sequence[int]) -> DataFrame:
+        folders = (version.folders[number] for number in partitions)
+        return self.spark.read.schema(version.schema).parquet(*filter(None, folders))
+
+    def _partitions_needed(self, version: Version) -> int:
+        filled = list(filter(None, version.folders))
+        sizes = [FileSystem(self.spark, folder).size(folder) for folder in filled[:_PARTITIONS_MEASURED]]
+        table_bytes = sum(sizes) * len(filled) / max(len(sizes), 1)
+        count = len(version.folders)
+        while count * self._partition_bytes < table_bytes:
+            count *= 2
+        return count
 
     def _current(self, table: str) -> Version | None:
         number = self._latest_number(table)
@@ -187,8 +192,18 @@ class Warehouse:
     def _version_file(self, table: str, number: int) -> str:
         return f"{self.location}/{table}/versions/{number:08}.json"
 
-    def _new_folder(self, table: str) -> str:
-        return f"{self.location}/{table}/rows-{uuid.uuid4().hex}"
+
+def _partition_of(keys: Sequence[str], count: int) -> Column:
+    """Keys are hashed as text, so that a wider number type leaves them where they are."""
+    return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(count))
+
+
+def _partitions_with(version: Version, keys: DataFrame) -> Sequence[int]:
+    """The partitions in which any of the keys can be."""
+    count = len(version.folders)
+    if count == 1 or keys.columns != list(version.keys):
+        return range(count)
+    return [number for (number,) in keys.select(_partition_of(keys.columns, count)).distinct().collect()]
 
 
 def _schema(rows: DataFrame) -> str:

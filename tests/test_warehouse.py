@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from playledger.reports import report_frame
 from playledger.scratch import materialize, shared_folder
-from playledger.sources.warehouse import REWRITE_BELOW_BYTES, Warehouse
+from playledger.sources.warehouse import PARTITION_BYTES, Warehouse
 from tests.compare import rows_of
 from tests.stops import Stopped, StoppingWarehouse
 
@@ -51,12 +51,12 @@ def test_an_unknown_table_is_an_error(warehouse):
         warehouse.read("t")
 
 
-@pytest.mark.parametrize("rewrite_below_bytes", [0, REWRITE_BELOW_BYTES])
-def test_merges_replace_sets_of_rows_and_widen_the_table(spark, tmp_path, rewrite_below_bytes):
+@pytest.mark.parametrize("partition_bytes", [100_000, PARTITION_BYTES])
+def test_merges_replace_sets_of_rows_and_widen_the_table(spark, tmp_path, partition_bytes):
     def keys(*ids):
         return report_frame(spark, zip(ids), "id bigint")
 
-    warehouse = Warehouse(spark, str(tmp_path), rewrite_below_bytes)
+    warehouse = Warehouse(spark, str(tmp_path), partition_bytes)
     warehouse.merge("t", many_rows(spark), ["id"])
     warehouse.merge("t", report_frame(spark, [(1, "a"), (1, "b"), (2, "c")], SCHEMA), ["id"], keys(0, 1, 2, 3))
     wider = report_frame(spark, [(3, "d", 7), (-1, None, 8)], SCHEMA + ", score int")
@@ -69,15 +69,38 @@ def test_merges_replace_sets_of_rows_and_widen_the_table(spark, tmp_path, rewrit
     assert reopened.read("t").count() == 20_000
 
 
-def test_a_large_table_keeps_its_files_until_much_of_it_has_changed(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), rewrite_below_bytes=0)
+def test_a_one_row_merge_reads_and_rewrites_one_partition(spark, at_scale, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path), partition_bytes=120_000)
     warehouse.replace("t", many_rows(spark))
-    base_files = set(warehouse.read("t").inputFiles())
-    warehouse.merge("t", many_rows(spark).where("id < 10000"), ["id"])
-    assert base_files < set(warehouse.read("t").inputFiles())
-    warehouse.merge("t", many_rows(spark).where("id = 0"), ["id"])
-    assert base_files.isdisjoint(warehouse.read("t").inputFiles())
-    assert warehouse.read("t").count() == 20_000
+    warehouse.merge("t", report_frame(spark, [(1, "spreads the table")], SCHEMA), ["id"])
+    row = report_frame(spark, [(7, "new")], "id int, tag string")
+    before = set(warehouse.read("t").inputFiles())
+    (own,) = warehouse.read_matching("t", row.select("id")).inputFiles()
+    others = {path: path.read_bytes() for path in (Path(name.removeprefix("file:")) for name in before - {own})}
+    assert len(others) == 7
+
+    for path in others:
+        path.write_bytes(b"Damage made up for the test: reading this file would fail.")
+    warehouse.merge("t", row, ["id"])
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    merged = warehouse.read("t")
+    assert before - set(merged.inputFiles()) == {own} and len(merged.inputFiles()) == 8
+    assert (merged.count(), rows_of(merged.where("id = 7"))) == (20_000, [(7, "new")])
+    assert len(warehouse.superseded_folders("t")) == 1
+    merged.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_partitions_may_empty_and_a_table_may_change_its_key(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), partition_bytes=400_000)
+    warehouse.replace("t", many_rows(spark))
+    warehouse.merge("t", report_frame(spark, [(1, "a"), (2, "b")], SCHEMA), ["id"], replacing=many_rows(spark))
+    warehouse.merge("t", report_frame(spark, [(3, "a")], SCHEMA), ["tag"])
+    assert rows_of(warehouse.read("t")) == [(2, "b"), (3, "a")]
+    warehouse.merge("t", report_frame(spark, [], SCHEMA), ["tag"], replacing=warehouse.read("t"))
+    assert (warehouse.read("t").columns, warehouse.read("t").count()) == (["id", "tag"], 0)
 
 
 def test_attached_files_are_never_changed(spark, warehouse, tmp_path):
