@@ -17,6 +17,7 @@ from playledger.plans.catalog import MAX_PLAYTIME_HOURS, MAX_PRESS_SCORE
 from playledger.plans.dataset import Dataset
 from playledger.plans.enriched import LAST_SALES_YEAR
 from playledger.reports import report_frame
+from playledger.sources import exports
 from playledger.sources.pages import decode_records
 from playledger.sources.tables import RECORD_FIELDS
 
@@ -97,7 +98,7 @@ def json_project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_results(pages: DataFrame) -> DataFrame:
-    results = json_values.array_at(json_values.parse("body"), "results")
+    results = json_values.array_at(json_values.parse(pages.sparkSession, "body"), "results")
     return pages.select("fetch_id", F.posexplode(results).alias("record_pos", "record"))
 
 
@@ -225,9 +226,11 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales after being loaded twice, which leaves them once."""
+    """The raw sales after they have replaced the rows of the archived exports, of which none is left."""
     data = Dataset(spark, data_dir)
-    warehouse = data.new_warehouse("raw_sales")
+    warehouse = data.new_warehouse()
+    archived = exports.parse_lines(exports.lines_of_archive(data.table("sales_csv")))
+    warehouse.replace("raw_sales", exports.accepted_rows(archived))
     warehouse.replace("raw_sales", data.table("raw_sales"))
     return warehouse.read("raw_sales")
 

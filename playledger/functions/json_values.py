@@ -4,20 +4,31 @@ A value of the wrong JSON type reads as null and spoils nothing else. Plain cast
 "85" into a score and 4.7 into an id.
 """
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions import ColumnOrName
 from playledger.functions.nested import field
 
+_END_MARK = uuid.uuid4().hex
 
-def parse(text: ColumnOrName) -> Column:
-    """JSON text as a variant; null unless the whole text is one JSON value."""
-    # Spark stops reading after the first value. Inside brackets, text that follows it is an error.
-    wrapped = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].value", "variant")
+
+def parse(spark: SparkSession, text: ColumnOrName) -> Column:
+    """JSON text as a variant; null unless the whole text is one JSON value.
+
+    Of an object's repeated keys the last counts. Spark offers that only as a setting, which this turns on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark stops reading after the first value. Only if a mark behind the text is the second element was it all read.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+    def if_read_whole(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return F.transform(F.array(wrapped), if_read_whole)[0]
 
 
 def value_at(value: ColumnOrName, path: str) -> Column:

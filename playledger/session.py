@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Of a JSON object's repeated keys the last counts. By default they would fail the whole crawl.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs run the same plans for every load, and more of them than the default of 100 keeps compiled.

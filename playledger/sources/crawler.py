@@ -25,8 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playledger.files import FileSystem
+from playledger.operators.joins import lookup
 from playledger.session import shuffle_partitions
-from playledger.sources.pages import MAX_PAGES, PAGE_SIZE, latest_answers
+from playledger.sources.pages import MAX_PAGES, PAGE_SIZE, crawl_outcomes, latest_answers
 from playledger.sources.tables import schema_of
 
 # Tasks carry this module's code with them, so the library need not be installed on the executors.
@@ -36,7 +37,7 @@ PAGES_PER_RANGE = 50
 RETRY_PAUSES_SECONDS = (1, 4)
 
 _RANGE = ["run_id", "first_page"]
-_LANDED_SCHEMA = f"{schema_of('api_pages')}, leads_on boolean"
+_LANDED_SCHEMA = schema_of("api_pages")
 
 
 @dataclass(frozen=True)
@@ -113,17 +114,17 @@ def replay(page_range: pa.Table) -> Fetcher:
     return lambda request: answers.get(request.params["page"])
 
 
-def walk_pages(service: Service, fetch: Fetcher, first_page: int = 1) -> Iterator[tuple[int, Answer | None, bool]]:
-    """Ask for page after page until one leads to no other. Yields each number, answer and whether it leads on."""
+def walk_pages(service: Service, fetch: Fetcher, first_page: int = 1) -> Iterator[tuple[int, Answer | None]]:
+    """Ask for page after page until one leads to no other. Yields each number and answer."""
     for page_no in range(first_page, service.max_pages + 1):
         answer = fetch(service.request(page_no))
-        leads_on = page_no < service.max_pages and _leads_on(answer)
-        yield page_no, answer, leads_on
-        if not leads_on:
+        yield page_no, answer
+        if not _may_lead_on(answer):
             return
 
 
-def _leads_on(answer: Answer | None) -> bool:
+def _may_lead_on(answer: Answer | None) -> bool:
+    """A lenient look that only saves requests. Where a crawl ends is for `crawl_outcomes` to say."""
     if answer is None or answer.http_status is None or answer.http_status >= 400:
         return False
     try:
@@ -168,8 +169,8 @@ def crawl(
     def fetch_range(page_range: pa.Table) -> pa.Table:
         run_id, first_page = (page_range[name][0].as_py() for name in _RANGE)
         rows = []
-        for page_no, answer, leads_on in islice(walk_pages(service, connect(page_range), first_page), PAGES_PER_RANGE):
-            row = {"run_id": run_id, "page_no": page_no, "fetched_at": datetime.now(UTC), "leads_on": leads_on}
+        for page_no, answer in islice(walk_pages(service, connect(page_range), first_page), PAGES_PER_RANGE):
+            row = {"run_id": run_id, "page_no": page_no, "fetched_at": datetime.now(UTC)}
             if answer:
                 row |= {**vars(answer), "body": service.without_key(answer.body)}
             rows.append(row)
@@ -189,5 +190,5 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
 
 def up_to_stop(landed: DataFrame) -> DataFrame:
     """The landed requests that a crawl going page by page would have made too."""
-    stops = landed.where(~F.col("leads_on")).groupBy("run_id").agg(F.min("page_no").alias("stop_page"))
-    return landed.join(stops, "run_id").where(F.col("page_no") <= F.col("stop_page")).select(landed.columns)
+    stops = crawl_outcomes(landed).select("run_id", "stop_page")
+    return lookup(landed, stops, "run_id").where(F.col("page_no") <= F.col("stop_page")).select(landed.columns)

@@ -75,7 +75,7 @@ def _page_outcomes(pages: DataFrame, max_pages: int) -> DataFrame:
             "cap": F.col("page_no") == max_pages,
         }
     )
-    return computed_once(pages, page=json_values.parse("body")).select(
+    return computed_once(pages, page=json_values.parse(pages.sparkSession, "body")).select(
         "run_id", "page_no", "fetch_id", outcome.alias("outcome"), record_count.alias("record_count")
     )
 
@@ -83,7 +83,7 @@ def _page_outcomes(pages: DataFrame, max_pages: int) -> DataFrame:
 def json_records(pages: DataFrame, crawls: DataFrame) -> DataFrame:
     """One row per element of `results` on the accepted pages: run_id, page_no, record_pos and `record`."""
     accepted = crawls.select("run_id", F.explode("fetch_ids").alias("fetch_id"))
-    results = array_at(json_values.parse("body"), "results")
+    results = array_at(json_values.parse(pages.sparkSession, "body"), "results")
     return pages.join(accepted, ["run_id", "fetch_id"], "left_semi").select(
         "run_id", "page_no", F.posexplode(results).alias("record_pos", "record")
     )

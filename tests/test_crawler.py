@@ -110,3 +110,23 @@ def test_the_last_attempt_at_a_page_counts_and_the_cap_ends_a_crawl(spark):
         (2, 1, "http_error", False, 0, 0),
         (3, 250, "cap", True, 250, 250),
     ]
+
+
+def test_one_rule_says_what_is_json_and_where_a_crawl_stops(spark, tmp_path):
+    # Bodies damaged for the test, and one with a repeated key.
+    outcomes = {
+        '{"results":[{"id":2}],"next":null},"x":1': (1, "undecodable"),
+        '{"results":[{"id":3}],"next":"x"}}] <html>': (1, "undecodable"),
+        '{"results":[{"id":3}],"next":"x"}] <html>': (1, "undecodable"),
+        '{"results":[{"id":3}],"next":"x"},{}': (1, "undecodable"),
+        '{"results":[{"id":4,"rating":NaN}],"next":"x"}': (1, "undecodable"),
+        '{"results":[{"id":5,"id":6}],"next":null,"next":"x"}': (2, "last"),
+    }
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    pages = frame(plain, "api_pages", [page for run, text in enumerate(outcomes) for page in answers(run, text, LAST)])
+    expected = [(run, *outcome) for run, outcome in enumerate(outcomes.values())]
+    assert rows_of(crawl_outcomes(pages).select("run_id", "stop_page", "outcome")) == expected
+
+    landed = crawl(recorded_ranges(pages, SERVICE), SERVICE, str(tmp_path / "pages"), connect=crawler.replay)
+    assert rows_of(crawler.up_to_stop(landed).groupBy("run_id").max("page_no")) == [stop[:2] for stop in expected]
