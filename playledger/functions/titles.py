@@ -76,7 +76,10 @@ def _in_digits(word: Column) -> Column:
 
 
 def instalment(title: ColumnOrName) -> Column:
-    """A title's number in its series, up to 99, and else 1: 'Sky Yard II: Night Plus' gives 2."""
+    """A title's number in its series, up to 99: 'Sky Yard II: Night Plus' gives 2.
+
+    The bare name of the series and its editions are 1. Spin-offs and yearly editions have no number.
+    """
     ending = rf"(?i)\h([1-9]\d?|[ivx]+){_GAP}*+$"
     number = lower_case(F.regexp_extract(base_edition(_main_title(title)), ending, 1))
-    return F.ifnull(_in_digits(number).try_cast("int"), F.lit(1))
+    return F.ifnull(_in_digits(number).try_cast("int"), F.when(base_edition(title) == series_name(title), 1))

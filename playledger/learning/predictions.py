@@ -2,11 +2,11 @@
 
 Attributes are hashed into a fixed number of features, so a model's size does not grow with the data, and a
 null or unseen value simply adds nothing to a prediction. Regressions are fitted from one pass of moments.
+Age classes are predicted from grouped counts, so there may be any number of them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -25,9 +25,13 @@ from playledger.scratch import materialize, materialize_observed
 ATTRIBUTE_FEATURES = 2**10
 # An attribute's effect is shrunk as if this many further rows had shown none.
 SHRINKAGE_ROWS = 20
-CLASSIFIER_ITERATIONS = 10
-# Real schemes have under ten age classes. Any beyond the most common ones are stray text.
-MAX_AGE_CLASSES = 16
+# The groups of rows whose most common age class may be a better guess than that of the whole genre.
+AGE_GROUPS = {
+    "in_series": ("series",),
+    "at_publisher": ("genre_id", "publisher_id"),
+    "on_platform": ("genre_id", "platform_code"),
+    "in_year": ("genre_id", "release_year"),
+}
 
 _EXAMPLE = (*GRAIN, "held_out", "label", "features")
 
@@ -135,31 +139,38 @@ def estimate_critic_scores(sales: DataFrame, catalog: DataFrame) -> Predictions:
     return evaluated(result, root_mean_squared_error, "critic_score", "estimated_score")
 
 
+def _with_usual_labels(rows: DataFrame, examples: DataFrame, groups: Iterable[str]) -> DataFrame:
+    """Add the examples' most common label in each of some `AGE_GROUPS`, and in the genre or overall as `baseline`."""
+    for name, keys in {"baseline": ("genre_id",), **{name: AGE_GROUPS[name] for name in groups}}.items():
+        rows = lookup(rows, most_common(examples, keys, "label", name), *keys)
+    overall = examples.groupBy("label").count().agg(F.min_by("label", F.struct(-F.col("count"), "label")))
+    return rows.withColumn("baseline", F.coalesce("baseline", overall.scalar()))
+
+
+def _helpful_groups(examples: DataFrame) -> list[str]:
+    """The `AGE_GROUPS` that beat the baseline by two standard errors on a quarter of the games, the best first."""
+    is_trial = F.pmod(F.xxhash64("game_id"), F.lit(4)) == 0
+    trials = _with_usual_labels(examples.where(is_trial), examples.where(~is_trial), AGE_GROUPS)
+
+    def gain(name: str) -> Column:
+        return (F.col(name) == F.col("label")).cast("int") - (F.col("baseline") == F.col("label")).cast("int")
+
+    margins = trials.agg(*((F.sum(gain(name)) - 2 * F.sqrt(F.sum(F.abs(gain(name))))).alias(name) for name in AGE_GROUPS))
+    helpful = {name: margin for name, margin in margins.first().asDict().items() if margin and margin > 0}
+    return sorted(helpful, key=helpful.get, reverse=True)
+
+
 def predict_age_ratings(sales: DataFrame) -> Predictions:
-    """An age class for every row: that of its series, or where none is rated, from its genre, platform and year.
+    """An age class for every row, by a decision list: the most common class of the first helpful group that has one.
 
-    The baseline is the most common class of the row's genre.
+    The baseline, which also ends the list, is the most common class of the row's genre.
     """
-    attributes = ["genre_id", "platform_code", "release_year"]
-    rated = sales.select("game_id", "game_name", *attributes, blank_to_null("esrb_rating").alias("known_rating"))
+    attributes = ["game_id", *GRAIN, "genre_id", "publisher_id", "release_year"]
+    rated = sales.select(*attributes, blank_to_null("esrb_rating").alias("known_rating"))
     rows = materialize(_labelled(rated, F.col("known_rating")).withColumn("series", series_key("game_name")))
     examples = rows.where(F.isnotnull("label"))
-    counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_AGE_CLASSES).collect()
-    classes = F.lit([label for label, _ in counts]).cast("array<string>")
-    if len(counts) > 1:
-        featured = _with_features(rows, attributes, {})
-        numbered = featured.withColumn("class_no", F.array_position(classes, F.col("label")) - 1)
-        classifier = LogisticRegression(labelCol="class_no", regParam=0.01, maxIter=CLASSIFIER_ITERATIONS)
-        predicted = classifier.fit(numbered.where(F.col("class_no") >= 0)).transform(featured)
-    else:
-        predicted = rows.withColumn("prediction", F.lit(0))
-    for group in ("series", "genre_id"):
-        predicted = lookup(predicted, most_common(examples, [group], "label", f"usual_in_{group}"), group)
-    result = predicted.select(
-        *GRAIN,
-        "held_out",
-        "known_rating",
-        F.coalesce("usual_in_series", F.get(classes, F.col("prediction").cast("int"))).alias("predicted_rating"),
-        F.coalesce("usual_in_genre_id", F.get(classes, 0)).alias("baseline"),
+    groups = _helpful_groups(examples)
+    result = _with_usual_labels(rows, examples, groups).select(
+        *GRAIN, "held_out", "known_rating", F.coalesce(*groups, "baseline").alias("predicted_rating"), "baseline"
     )
     return evaluated(result, accuracy, "known_rating", "predicted_rating")

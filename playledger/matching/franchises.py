@@ -62,7 +62,8 @@ def franchise_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 def sequel_sales(sales: DataFrame) -> DataFrame:
     """Per number in a series, how sequels sell against the instalment directly before them, where both sold.
 
-    `typical_ratio` is the geometric mean of their units over their predecessors'. Editions count with their game.
+    `typical_ratio` is the geometric mean of their units over their predecessors'. Editions count with their game,
+    and titles without a place in the numbering are left out.
     """
     titles = sales.groupBy("game_name").agg(units())
     instalments = materialize(

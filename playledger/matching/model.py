@@ -24,6 +24,7 @@ from playledger.functions.titles import title_key
 from playledger.learning.holdout import is_held_out
 from playledger.matching.titles import MAX_TYPOS
 from playledger.operators.edit_distance import edit_distance_join
+from playledger.operators.joins import salted_join
 from playledger.operators.rows import first_that_fits
 from playledger.plans.sales import GRAIN
 from playledger.scratch import materialize, materialize_observed
@@ -70,14 +71,15 @@ def _described_sales(sales: DataFrame) -> DataFrame:
 def _described_games(catalog: DataFrame, genres: DataFrame, platforms: DataFrame) -> DataFrame:
     """Each `game` with its title key, and the number of `games` that it stands for.
 
-    Games of the same name, year and ten points of press score can hardly be told apart, and the most rated
-    stands for them all. However many games share a name, it thus gives a bounded number of candidates.
+    Games that are equal in name and in all that gives clues cannot be told apart, so the most rated stands for them.
     """
-    listed = catalog.join(genres.groupBy("id").agg(F.collect_set("genre").alias("genres")), "id", "left")
-    listed = listed.join(platforms.groupBy("id").agg(F.collect_set("platform").alias("platforms")), "id", "left")
+    listed = catalog
+    for child, value in ((genres, "genre"), (platforms, "platform")):
+        values = child.groupBy("id").agg(F.sort_array(F.collect_set(value)).alias(f"{value}s"))
+        listed = listed.join(values, "id", "left")
     attributes = ["release_year", "metacritic_score", "user_rating", "esrb_rating", "genres", "platforms"]
     game = F.struct("game_id", F.col("game_name").alias("title"), *attributes)
-    alike = listed.groupBy(match_key("game_name"), "release_year", F.floor(F.col("metacritic_score") / 10)).agg(
+    alike = listed.groupBy(match_key("game_name"), *attributes).agg(
         F.max_by(game, F.struct("ratings_count", "game_id")).alias("game"), F.count("*").alias("games")
     )
     return materialize(alike.select(title_key("game.title").alias("text"), "game", "games"))
@@ -96,7 +98,7 @@ def _candidates(rows: DataFrame, games: DataFrame) -> DataFrame:
         {"same_name": match_key("game_name") == match_key("game.title"), "variant": F.isnull("typos")},
         otherwise="misspelt",
     )
-    pairs = respelt.join(games, "text")
+    pairs = salted_join(games, respelt, ["text"], spread_by="game.game_id")
     return pairs.select(*GRAIN, "held_out", "sale", "game", "games", resemblance.alias("resemblance"))
 
 

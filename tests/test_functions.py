@@ -78,7 +78,9 @@ def test_titles_come_apart_into_series_and_number(check):
         "The Sky Yard 12 HD": ("Sky Yard", 12),
         "SKY YARD III: Night 7": ("SKY YARD", 3),
         "Sky Yard 2\t": ("Sky Yard", 2),
-        "Sky Yard 2006": ("Sky Yard", 1),
+        "Sky Yard HD": ("Sky Yard", 1),
+        "Sky Yard 2006": ("Sky Yard", None),
+        "Sky Yard: Origins": ("Sky Yard", None),
         "Sky Vivid": ("Sky Vivid", 1),
         "42": ("42", 1),
     }
@@ -120,18 +122,18 @@ def test_pluck_keeps_order_repeats_and_gaps(check):
     check(lambda value: pluck(value, "name"), "array<struct<name string>>", cases)
 
 
-def test_json_values_keep_their_types(check):
+def test_json_values_keep_their_types(spark, check):
     def integer(text):
-        return json_values.scalar_at(json_values.parse(text), "n", "bigint")
+        return json_values.scalar_at(json_values.parse(spark, text), "n", "bigint")
 
     cases = [('{"n": 5}', 5), ('{"n": 5.0}', None), ('{"n": "5"}', None), ('{"n": true}', None), ('{"n": 5} x', None)]
     check(integer, "string", cases)
 
 
-def test_only_json_strings_are_text(check):
+def test_only_json_strings_are_text(spark, check):
     values = [('"\\u00e9"', "é"), ('""', ""), ("5", None), ("1.5", None), ("true", None), ("[]", None), ("{}", None)]
     cases = [(f'{{"n": {written}}}', text) for written, text in values]
-    check(lambda text: json_values.scalar_at(json_values.parse(text), "n", "string"), "string", cases)
+    check(lambda text: json_values.scalar_at(json_values.parse(spark, text), "n", "string"), "string", cases)
 
 
 def test_csv_fields_survive_a_write_and_read(check):

@@ -77,7 +77,7 @@ def test_franchises_gather_sequels_editions_and_spin_offs(spark):
 
 def test_sequels_are_compared_with_the_instalment_directly_before(spark):
     units = {"Sky": 1.0, "Sky HD": 1.0, "Sky II: Night": 16.0, "Sky 4": 9.0, "Dive": 4.0, "Dive 2": 2.0, "DIVE 3": 2.0}
-    units |= {"Flop": 0.0, "Flop 2": 1.0, "Unknown": None, "Unknown 2": 1.0}
+    units |= {"Sky: Origins": 5.0, "Sky 2006": 5.0, "Flop": 0.0, "Flop 2": 1.0, "Unknown": None, "Unknown 2": 1.0}
     sold = [sale(name, na_sales=na, eu_sales=0.0, jp_sales=0.0, other_sales=0.0) for name, na in units.items()]
     found = franchises.sequel_sales(sales_of(spark, [*sold, sale(None)]))
     assert_same_rows(rows_of(found), [(2, 2, 18.0, 50.0, 2.0), (3, 1, 2.0, 0.0, 1.0)])
@@ -107,6 +107,20 @@ def test_the_model_tells_remakes_apart_and_rejects_lookalikes(spark):
     assert matches.held_out_accuracy > 0.9
 
 
+def test_namesakes_of_one_year_and_score_are_told_apart_by_platform_and_genre(spark):
+    kinds = [("P1", "Puzzle", "Pico", "Logic"), ("0640", "Racing", "Nano", "Cars")] * 200
+    sold = [sale(f"Game {number}", code, genre=genre) for number, (code, genre, _, _) in enumerate(kinds)]
+    known = [game(number, f"Game {number}") for number in range(399)]
+    known.append(game(399, "GAME 0", metacritic=81, ratings_count=9_999))
+    genres, platforms = (
+        frame(spark, f"raw_game_{value}s", [{"id": n, "list_pos": 0, value: kind[place]} for n, kind in enumerate(kinds)])
+        for value, place in (("genre", 3), ("platform", 2))
+    )
+    matches = model.match_titles(sales_of(spark, sold), catalog_of(spark, known), genres, platforms).rows
+    match = matches.where("game_name = 'Game 0'").first()
+    assert (match.catalog_name, match.candidate_count, match.accepted) == ("Game 0", 2, True)
+
+
 def test_a_roman_numeral_is_a_sequel_number_and_no_typo(spark):
     sold = sales_of(spark, [sale("Sky Yard II"), sale("Deep Dive IV")])
     known = catalog_of(spark, [game(1, "Sky Yard"), game(2, "Sky Yard III"), game(3, "Deep Dive 4")])
