@@ -1,4 +1,7 @@
-"""Run the warehouse's jobs and queries. The exit status is 1 if a data check fails, and 2 if input is missing."""
+"""Run the warehouse's jobs and queries.
+
+The exit status is 1 if a data check fails, and 2 if a table is missing or a delivery is unusable.
+"""
 
 import argparse
 import inspect
@@ -18,7 +21,8 @@ from playledger.jobs.refresh import refresh_all
 from playledger.plans.build import BuildReport, ChecksFailed, build, check_warehouse, open_for_sql
 from playledger.plans.models import MODELS
 from playledger.session import get_session
-from playledger.sources import crawler
+from playledger.sources import crawler, exports
+from playledger.sources.pages import crawl_outcomes
 from playledger.sources.tables import schema_of
 from playledger.sources.warehouse import MissingTable, Warehouse
 from playledger.streaming.catalog import maintain_enriched_fact, merge_raw_games, upsert_catalog_fact
@@ -56,6 +60,10 @@ _PATH_OPTIONS = {
 }
 
 
+class BadDelivery(Exception):
+    """A source delivered nothing that can be loaded."""
+
+
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every package's `queries` module."""
     modules = [import_module(f"playledger.{package}.queries") for package in QUERY_PACKAGES]
@@ -72,13 +80,21 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _export(args: argparse.Namespace) -> str:
-    """The export's folder. An empty one means a failed delivery, and loading it would empty the marts."""
+    """The export's folder. One without a loadable file is a failed delivery, and loading it would empty the marts."""
     files = FileSystem(get_session(), args.export)
     if not files.exists(args.export) or not files.size(args.export):
-        raise FileNotFoundError(f"{args.export} holds no export")
+        raise BadDelivery(f"{args.export} holds no export")
+    if exports.lines_of_files(get_session(), args.export).where(F.isnotnull("positions")).isEmpty():
+        raise BadDelivery(f"No file in {args.export} has a complete header")
     return args.export
 
 
+def _require_newest_crawl(crawls: DataFrame) -> None:
+    newest = crawls.orderBy(F.desc("run_id")).first()
+    if newest and not newest.succeeded:
+        raise BadDelivery(f"Crawl {newest.run_id} failed at page {newest.stop_page}: {newest.outcome}")
+
+
 def _pages(args: argparse.Namespace) -> DataFrame:
     return crawler.read_landed(get_session(), args.pages)
 
@@ -104,7 +120,11 @@ def _crawl(args: argparse.Namespace) -> None:
     run_id = args.run_id or time.time_ns() // 1_000
     run = get_session().range(1).select(F.lit(run_id).cast("bigint").alias("run_id"))
     service = crawler.Service(args.url, os.environ[KEY_VARIABLE])
-    crawler.crawl(crawler.page_ranges(run, service), service, args.pages, parallel_requests=args.parallel_requests)
+    ranges = crawler.page_ranges(run, service)
+    landed = crawler.crawl(ranges, service, args.pages, parallel_requests=args.parallel_requests)
+    outcome = crawl_outcomes(landed.where(F.col("run_id") == run_id)).drop("fetch_ids")
+    _show(outcome)
+    _require_newest_crawl(outcome)
 
 
 def _load_platforms(args: argparse.Namespace) -> None:
@@ -119,7 +139,8 @@ def _load_sales(args: argparse.Namespace) -> None:
 
 def _load_catalog(args: argparse.Namespace) -> None:
     """Merge crawled pages into the raw catalogue, without building models."""
-    print(catalog.load_pages(_warehouse(args), _pages(args), dict(args.extra_field)))
+    print(catalog.load_pages(_warehouse(args), _pages(args), dict(args.extra_field), infer_fields=args.infer_fields))
+    _require_newest_crawl(_warehouse(args).read("crawls"))
 
 
 def _load_feed(args: argparse.Namespace) -> None:
@@ -143,14 +164,16 @@ def _refresh_exports(args: argparse.Namespace) -> None:
 
 def _refresh_catalog(args: argparse.Namespace) -> None:
     """Load crawled pages, then update and check the ratings fact."""
-    load, report = catalog.refresh_catalog(_warehouse(args), _pages(args))
+    load, report = catalog.refresh_catalog(_warehouse(args), _pages(args), args.infer_fields)
     print(load)
     _conclude(report)
+    _require_newest_crawl(_warehouse(args).read("crawls"))
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Refresh both sources, then build the enriched fact."""
-    _conclude(refresh_all(_warehouse(args), _export(args), args.lookup, _pages(args)))
+    _conclude(refresh_all(_warehouse(args), _export(args), args.lookup, _pages(args), args.infer_fields))
+    _require_newest_crawl(_warehouse(args).read("crawls"))
 
 
 def _build(args: argparse.Namespace) -> None:
@@ -212,21 +235,25 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{path}", required=True, help=_PATH_OPTIONS[path])
         return options
 
+    def page_loader(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--infer-fields", action="store_true", help="keep new scalar fields of the records too")
+        return options
+
     options = command("crawl", _crawl, "pages")
     options.add_argument("--url", required=True, help="address of the service's listing of games")
     options.add_argument("--run-id", type=int, help="greater than that of any earlier crawl; by default the time")
     options.add_argument("--parallel-requests", type=int, help="the most requests to have under way at once")
     command("load-platforms", _load_platforms, "warehouse", "lookup")
     command("load-sales", _load_sales, "warehouse", "export")
-    options = command("load-catalog", _load_catalog, "warehouse", "pages")
+    options = page_loader(command("load-catalog", _load_catalog, "warehouse", "pages"))
     options.add_argument(
         "--extra-field", nargs=2, action="append", default=[], metavar=("NAME", "TYPE"), help="a further field to keep"
     )
     command("load-feed", _load_feed, "warehouse", "feed")
     command("refresh-sales", _refresh_sales, "warehouse", "export", "lookup")
     command("refresh-exports", _refresh_exports, "warehouse", "exports", "lookup")
-    command("refresh-catalog", _refresh_catalog, "warehouse", "pages")
-    command("refresh", _refresh, "warehouse", "export", "lookup", "pages")
+    page_loader(command("refresh-catalog", _refresh_catalog, "warehouse", "pages"))
+    page_loader(command("refresh", _refresh, "warehouse", "export", "lookup", "pages"))
     options = command("build", _build, "warehouse")
     options.add_argument("--select", nargs="+", choices=MODELS, default=list(MODELS))
     options.add_argument("--full-refresh", action="store_true", help="rebuild the ratings fact from scratch")
@@ -255,7 +282,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ChecksFailed as failed:
         log.error("Checks failed: %s", failed)
         return 1
-    except (FileNotFoundError, MissingTable) as missing:
-        log.error("%s", missing)
+    except (BadDelivery, MissingTable) as unusable:
+        log.error("%s", unusable)
         return 2
     return 0

@@ -17,8 +17,9 @@ from playledger.plans.build import BuildReport, build, build_unchecked
 from playledger.reports import report_frame
 from playledger.scratch import materialize, materialize_observed
 from playledger.sources.feed import winning_records
+from playledger.sources.inference import scalar_fields
 from playledger.sources.pages import crawl_outcomes, decode_records, json_records
-from playledger.sources.tables import GAME_COLUMNS
+from playledger.sources.tables import GAME_COLUMNS, TABLES
 from playledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,34 +83,60 @@ def load_pages(
     pages: DataFrame,
     extra_fields: Mapping[str, str] | None = None,
     children: Sequence[ChildTable] = CHILD_TABLES,
+    infer_fields: bool = False,
 ) -> CatalogLoad:
-    """Merge the records of all successful crawls into the raw tables.
+    """Merge the records of the successful crawls that have not been loaded yet into the raw tables.
 
-    A game's latest crawl wins, and within it the latest update. The table `crawls` tells how each crawl
-    ended. `extra_fields` names further record fields and their types, by which `raw_games` is widened.
+    A game's latest crawl wins, and within it the latest update. The table `crawls` tells how each crawl ended. It is
+    written last, so a job that was stopped finds the same crawls outstanding.
+
+    `extra_fields` names further record fields and their types, by which `raw_games` is widened. With `infer_fields`,
+    so is every further field that the records agree on a scalar type for.
     """
-    warehouse.replace("crawls", crawl_outcomes(pages))
-    crawls = warehouse.read("crawls")
-    records = materialize(decode_records(json_records(pages, crawls), extra_fields))
+    loaded = warehouse.read("crawls").select("run_id") if warehouse.exists("crawls") else None
+    if loaded is not None:
+        (oldest,) = pages.select("run_id").distinct().join(loaded, "run_id", "left_anti").agg(F.min("run_id")).first()
+        if oldest is None:
+            return CatalogLoad(0, 0)
+        # Loaded crawls stay in only if an older one has landed after them, which must not undo their records.
+        pages = pages.where(F.col("run_id") >= oldest)
+
+    def outstanding(rows: DataFrame) -> DataFrame:
+        return rows if loaded is None else rows.join(loaded, "run_id", "left_anti")
+
+    crawls = materialize(crawl_outcomes(pages))
+    delivered = json_records(pages, crawls)
+    inferred = _further_fields(warehouse, delivered) if infer_fields else {}
+    records = materialize(decode_records(delivered, {**inferred, **(extra_fields or {})}))
     newest_first = [F.desc("run_id"), to_utc("updated").desc(), F.desc("page_no"), F.desc("record_pos")]
-    winners = best_row(records.where(F.isnotnull("id")), ["id"], newest_first)
+    winners = outstanding(best_row(records.where(F.isnotnull("id")), ["id"], newest_first))
     load = CatalogLoad(
         *side_by_side(
             warehouse.spark,
             [
                 lambda: _merge_counted(warehouse, winners.drop("run_id", "page_no", "record_pos"), children),
-                records.where(F.isnull("id")).count,
-                crawls.where(~F.col("succeeded")).count,
+                outstanding(records.where(F.isnull("id"))).count,
+                outstanding(crawls.where(~F.col("succeeded"))).count,
             ],
         )
     )
+    warehouse.merge("crawls", outstanding(crawls), ["run_id"])
     log.log(logging.WARNING if load.failed_crawls else logging.INFO, "Loaded pages: %s", load)
     return load
 
 
-def refresh_catalog(warehouse: Warehouse, pages: DataFrame) -> tuple[CatalogLoad, BuildReport]:
+def _further_fields(warehouse: Warehouse, records: DataFrame) -> dict[str, str]:
+    """The records' undeclared scalar fields. One that `raw_games` already has keeps its stored type."""
+    taken = {*decode_records(records).columns, *TABLES["game_feed"]}
+    stored = dict(warehouse.read("raw_games").dtypes) if warehouse.exists("raw_games") else {}
+    return {name: stored.get(name, kind) for name, kind in scalar_fields(records).items() if name not in taken}
+
+
+def refresh_catalog(
+    warehouse: Warehouse, pages: DataFrame, infer_fields: bool = False
+) -> tuple[CatalogLoad, BuildReport]:
     """Load crawled pages, then stage the merged games and upsert those above the fact's mark, checked."""
-    return load_pages(warehouse, pages), build(warehouse, ["catalog_fact"])
+    return load_pages(warehouse, pages, infer_fields=infer_fields), build(warehouse, ["catalog_fact"])
 
 
 def load_feed(

@@ -9,13 +9,18 @@ from playledger.plans.build import BuildReport, build
 from playledger.sources.warehouse import Warehouse
 
 
-def refresh_all(warehouse: Warehouse, export_folder: str, lookup_file: str, pages: DataFrame) -> BuildReport:
+def refresh_all(
+    warehouse: Warehouse, export_folder: str, lookup_file: str, pages: DataFrame, infer_fields: bool = False
+) -> BuildReport:
     """Run both source jobs side by side, then build the enriched fact if all that it needs has passed.
 
     If one source job breaks down, the other still runs to its end before the error is raised.
     """
     (_, sales), (_, catalog) = side_by_side(
         warehouse.spark,
-        [lambda: refresh_sales(warehouse, export_folder, lookup_file), lambda: refresh_catalog(warehouse, pages)],
+        [
+            lambda: refresh_sales(warehouse, export_folder, lookup_file),
+            lambda: refresh_catalog(warehouse, pages, infer_fields),
+        ],
     )
     return build(warehouse, already_built={**sales.models, **catalog.models})

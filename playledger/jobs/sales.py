@@ -5,14 +5,18 @@ import math
 import re
 from dataclasses import dataclass
 
+from pyspark.sql import functions as F
+
 from playledger.analytics.market import totals_by
 from playledger.concurrency import side_by_side
 from playledger.files import FileSystem
 from playledger.operators.checks import unique
 from playledger.plans.build import BuildReport, build
 from playledger.reports import report_frame
+from playledger.scratch import write_observed
 from playledger.sources import exports
 from playledger.sources.lookup import read_platform_lookup
+from playledger.sources.tables import SALES_COLUMNS, schema_of
 from playledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,18 +45,21 @@ def load_sales(warehouse: Warehouse, export_folder: str) -> SalesLoad:
     """Replace `raw_sales` with an export, and `rejected_sales_lines` with what could not be loaded.
 
     An export is complete and has no reliable key, so it replaces the table rather than merging into it.
+    Each line is parsed once, in a write that puts loadable lines and all others into a folder each.
     """
-    parsed = exports.parse_lines(exports.lines_of_files(warehouse.spark, export_folder))
-    accepted = exports.accepted_rows(parsed)
-    notes = {"export": export_folder}
-    rows, rejected_lines = side_by_side(
-        warehouse.spark,
-        [
-            lambda: warehouse.replace("raw_sales", accepted, notes),
-            lambda: warehouse.replace("rejected_sales_lines", exports.rejected_lines(parsed), notes),
-        ],
-    )
-    load = SalesLoad(rows, len(accepted.columns), rejected_lines)
+    spark, notes = warehouse.spark, {"export": export_folder}
+    parsed = exports.parse_lines(exports.lines_of_files(spark, export_folder), keep_empty=True)
+    is_loaded = F.isnull("reason")
+    lines = parsed.withColumns({"is_loaded": is_loaded, "line_text": F.when(~is_loaded, F.col("line_text"))})
+    folder = warehouse.new_folder("raw_sales")
+    rows = write_observed(lines, folder, ["is_loaded"], loaded=F.count_if("is_loaded"))["loaded"]
+    stored = spark.read.schema(lines.schema).parquet(folder)
+    rejected_lines = warehouse.replace("rejected_sales_lines", exports.numbered_rejects(stored), notes)
+    if rows:
+        warehouse.attach("raw_sales", f"{folder}/is_loaded=true", schema_of("raw_sales"), notes)
+    else:
+        warehouse.replace("raw_sales", exports.accepted_rows(stored), notes)
+    load = SalesLoad(rows, len(SALES_COLUMNS), rejected_lines)
     log.info("Loaded %s: %s", export_folder, load)
     return load
 

@@ -1,9 +1,11 @@
-"""The models as plans over the input tables, for asking questions without building anything."""
+"""The facts that questions are asked of: the stored marts of a warehouse, or else plans over the input tables."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playledger.functions.keys import surrogate_key
 from playledger.plans import catalog, enriched, sales
 from playledger.scratch import new_folder
 from playledger.sources.tables import TABLES, read_table, schema_of, table_path
@@ -19,10 +21,22 @@ def _raw_name(table: str) -> str:
     return "raw_platforms" if table == "platform_mapping" else table
 
 
+def _with_column(fact: DataFrame, table: DataFrame) -> DataFrame:
+    """Add the second column of a table that is unique by its first.
+
+    The grouping proves that to Catalyst, which then drops the join from questions that do not use the column. The
+    rebalancing hides the grouping's partitioning, so that adaptive execution can still split a hot key of the fact.
+    """
+    key, column = table.columns
+    unique = table.groupBy(key).agg(F.min(column).alias(column)).hint("rebalance")
+    return fact.join(unique, key, "left").select(*fact.columns, column)
+
+
 class Dataset:
     """The input tables in a folder: the raw tables if it is a warehouse, and otherwise `<table>.parquet`.
 
-    They are only read. Each property is an unstored plan, so Catalyst prunes it to what a question needs.
+    They are only read. Each property is an unstored plan, so Catalyst prunes it to what a question needs. Where a
+    warehouse has built a fact, that is used, so an answer never shows an export that failed its checks.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -58,17 +72,25 @@ class Dataset:
     @cached_property
     def sales(self) -> DataFrame:
         """The sales fact with genre and publisher names."""
+        if self._source.exists("sales_fact"):
+            named = _with_column(self._source.read("sales_fact"), self._source.read("dim_genre"))
+            return _with_column(named, self._source.read("dim_publisher"))
         return sales.labelled_sales(sales.stage_sales(self.table("raw_sales")), self.table("platform_mapping"))
 
     @cached_property
     def unit_sales(self) -> DataFrame:
         """As `sales`, without the review columns."""
+        if self._source.exists("sales_fact"):
+            return self.sales.drop(*sales.REVIEW_COLUMNS)
         stage = self.staged_up_to("global_sales")
         return sales.labelled_sales(stage, self.table("platform_mapping")).drop(*sales.REVIEW_COLUMNS)
 
     @cached_property
     def catalog(self) -> DataFrame:
         """The ratings fact with each game's raw `id`, by which the child tables know it."""
+        if self._source.exists("catalog_fact") and self._source.exists("raw_games"):
+            ids = self.table("raw_games").select(surrogate_key("id").alias("game_id"), "id")
+            return _with_column(self._source.read("catalog_fact").select(*catalog.FACT_COLUMNS), ids)
         return catalog.catalog_fact(catalog.stage_catalog(self.table("raw_games"), keep=["id"]))
 
     @cached_property

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
@@ -34,11 +34,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_observed(rows: DataFrame, folder: str, **aggregates: Column) -> dict[str, Any]:
+def write_observed(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **aggregates: Column
+) -> dict[str, Any]:
     """Write Parquet files to a new folder. Returns the number of `rows` and any further aggregates."""
     observation = Observation()
     measured = (value.alias(name) for name, value in {"rows": F.count("*"), **aggregates}.items())
-    rows.observe(observation, *measured).write.parquet(folder)
+    rows.observe(observation, *measured).write.parquet(folder, partitionBy=list(partition_by) or None)
     return observation.get
 
 

@@ -1,8 +1,8 @@
 """Sales exports: CSV files, each with its own header, in which every line is one record.
 
-Both readers give *data lines*: the columns that name the line's file, `line_no`, `line_text`, the file's
-lower-cased `header` (null if unreadable) and the `positions` of the sales columns in it (null unless it
-names each exactly once).
+Both readers give *data lines*: the columns that name the line's file and its place there, `line_text`, the file's
+lower-cased `header` (null if unreadable) and the `positions` of the sales columns in it (null unless it names each
+exactly once). A byte-order mark before the header is ignored.
 """
 
 from collections.abc import Sequence
@@ -12,38 +12,47 @@ from pyspark.sql import functions as F
 
 from playledger.functions.csv_fields import are_numbers, null_if_token, split_fields
 from playledger.functions.text import lower_case
-from playledger.operators.joins import salted_join
+from playledger.operators.joins import lookup, salted_join
 from playledger.operators.rows import computed_once, first_that_fits
-from playledger.scratch import materialize
+from playledger.scratch import materialize, materialize_observed
 from playledger.sources.tables import SALES_COLUMNS
 
 ARCHIVE_FILE_KEY = ("snapshot_no", "file_id")
+# The headers of this many files take about 100 MB on each executor.
+MAX_BROADCAST_HEADERS = 200_000
 
 _NUMBER_COLUMNS = [name for name, data_type in SALES_COLUMNS.items() if data_type == "double"]
 _TEXT_COLUMNS = [name for name in SALES_COLUMNS if name not in _NUMBER_COLUMNS]
 
 
 def lines_of_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of all files below a folder, named by `file`. A large file is read by many tasks."""
-    # Spark has no line numbers, but it reads each block of a file in order. Once that order is written
-    # down, a line's number follows from its place in its block and the sizes of the blocks before.
-    lines = materialize(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.rtrim("value", F.lit("\r")).alias("line_text"),
-        )
-    )
-    blocks = lines.groupBy("file", "block").agg(
-        F.count("*").alias("lines"), F.min("serial").alias("first_serial")
+    """All lines of the files below a folder, straight from those files. A large file is read by many tasks.
+
+    Spark has no line numbers, so a line's place is its `file`, its `block` and a `serial` that rises within the block.
+    The headers are among the lines, but can never be loaded; `numbered_rejects` leaves them out.
+    """
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.rtrim("value", F.lit("\r")).alias("line_text"),
     )
+    first_lines = lines.where("block = 0").groupBy("file").agg(F.min_by("line_text", "serial").alias("line_text"))
+    headers, observed = materialize_observed(file_headers(first_lines.withColumn("line_no", F.lit(1)), ["file"]))
+    return lines.join(F.broadcast(headers) if observed["rows"] <= MAX_BROADCAST_HEADERS else headers, "file", "left")
+
+
+def numbered_rejects(parsed: DataFrame) -> DataFrame:
+    """The `rejected_lines` among stored, parsed `lines_of_files` that include the empty ones, each with its `line_no`.
+
+    A line's number follows from its place in its block and the sizes of the blocks before.
+    """
+    blocks = parsed.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
     lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) - F.col("lines")
-    offsets = materialize(blocks.select("file", "block", (lines_before - F.col("first_serial") + 1).alias("offset")))
-    numbered = lines.join(offsets, ["file", "block"]).select(
-        "file", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text"
-    )
-    return _under_their_headers(numbered, ["file"])
+    offsets = blocks.select("file", "block", (lines_before - F.col("first_serial") + 1).alias("offset"))
+    rejected = lookup(rejected_lines(parsed).where(F.col("line_text") != ""), offsets, "file", "block")
+    line_no = (F.col("serial") + F.col("offset")).alias("line_no")
+    return rejected.select("file", line_no, "reason", "line_text").where("line_no > 1")
 
 
 def lines_of_archive(archive: DataFrame) -> DataFrame:
@@ -53,7 +62,7 @@ def lines_of_archive(archive: DataFrame) -> DataFrame:
 
 def file_headers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """The `header` and `positions` of each file that has a first line."""
-    text = F.col("line_text")
+    text = F.ltrim("line_text", F.lit("\N{BYTE ORDER MARK}"))
     names = F.when(text != "", split_fields(lower_case(text)))
     headers = lines.where(F.col("line_no") == 1).select(*file_key, names.alias("header"))
     wanted = F.lit(list(SALES_COLUMNS))
@@ -68,9 +77,10 @@ def _under_their_headers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame
     return salted_join(lines.where(F.col("line_no") != 1), headers, file_key, spread_by="line_no", how="left")
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """The non-empty data lines with their `fields`; null for broken quoting."""
-    return computed_once(lines.where(F.col("line_text") != ""), fields=split_fields("line_text"))
+def with_fields(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The data lines, by default only the non-empty ones, with their `fields`; null for broken quoting."""
+    kept = lines if keep_empty else lines.where(F.col("line_text") != "")
+    return computed_once(kept, fields=split_fields("line_text"))
 
 
 def fits_header() -> Column:
@@ -78,8 +88,8 @@ def fits_header() -> Column:
     return F.coalesce(F.array_size("fields") == F.array_size("header"), F.lit(False))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty data lines with the typed sales columns, and the `reason` if they cannot be loaded.
+def parse_lines(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The lines of `with_fields` with the typed sales columns, and the `reason` if they cannot be loaded.
 
     The reasons are 'header' (its file lacks or repeats a column), 'shape' (broken quoting or a wrong
     number of fields) and 'number' (text in a numeric column).
@@ -90,7 +100,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         return F.transform(positions, lambda position: null_if_token(F.get("fields", position)))
 
     # Written out per column, this would generate a method too long for the JVM to compile.
-    split = computed_once(with_fields(lines), words=texts(_TEXT_COLUMNS), figures=texts(_NUMBER_COLUMNS))
+    split = computed_once(with_fields(lines, keep_empty), words=texts(_TEXT_COLUMNS), figures=texts(_NUMBER_COLUMNS))
     typed = computed_once(split, numbers=F.col("figures").try_cast("array<double>"))
     reasons = {"header": F.isnull("positions"), "shape": ~fits_header(), "number": ~are_numbers("figures", "numbers")}
     return typed.select(

@@ -8,6 +8,8 @@ from playledger.functions.csv_fields import is_integer, null_if_token, to_number
 from playledger.operators.rows import first_that_fits
 from playledger.sources import exports
 
+MAX_SCALAR_FIELDS = 1_000
+
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     """Files of one JSON record per line, with the schema that all records together imply."""
@@ -36,6 +38,16 @@ def json_field_types(records: DataFrame) -> DataFrame:
     )
 
 
+def scalar_fields(records: DataFrame) -> dict[str, str]:
+    """The type of each field that could be a column: its name is plain lower case, and its values are of one kind."""
+    is_scalar = F.col("inferred_type").isin("boolean", "bigint", "double", "string")
+    fields = json_field_types(records).where(is_scalar & F.col("field_name").rlike(r"\A[a-z][a-z0-9_]*\z"))
+    found = fields.select("field_name", "inferred_type").orderBy("field_name").take(MAX_SCALAR_FIELDS + 1)
+    if len(found) > MAX_SCALAR_FIELDS:
+        raise ValueError(f"The records have over {MAX_SCALAR_FIELDS} fields. Name those that are wanted.")
+    return dict(found)
+
+
 def csv_column_types(archive: DataFrame) -> DataFrame:
     """One row per archived export and column that a header names: its type, and whether it is new."""
     lines = exports.with_fields(exports.lines_of_archive(archive)).where(exports.fits_header())

@@ -5,4 +5,4 @@ SELECT
         if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
         FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
     ] END AS fields
-FROM sales_csv
+FROM (SELECT * REPLACE (if(line_no = 1, ltrim(line_text, chr(65279)), line_text) AS line_text) FROM sales_csv)

@@ -7,9 +7,13 @@ from pyspark.errors import AnalysisException
 
 from playledger import cli
 from playledger.jobs import catalog, sales
+from playledger.jobs.dashboard import refresh_dashboard
 from playledger.jobs.refresh import refresh_all
 from playledger.plans.build import ChecksFailed, build, check_warehouse, served
-from playledger.sources.tables import SALES_COLUMNS
+from playledger.plans.dataset import Dataset
+from playledger.sources import exports
+from playledger.sources.pages import crawl_outcomes
+from playledger.sources.tables import GAME_COLUMNS, SALES_COLUMNS
 from playledger.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import HEADER, LOOKUP_CSV, answers, arrow_table, body, csv_line, frame, game, nested_game, record, sale
@@ -56,6 +60,19 @@ def test_each_file_is_read_by_its_own_header(warehouse, export):
     assert rows_of(warehouse.read("raw_sales")) == [tuple(row[name] for name in SALES_COLUMNS) for row in expected]
 
 
+def test_archived_exports_may_start_with_a_byte_order_mark_too(spark):
+    texts = [f"\N{BYTE ORDER MARK}{HEADER}", csv_line()]
+    lines = [{"file_id": 1, "snapshot_no": 1, "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
+    parsed = exports.parse_lines(exports.lines_of_archive(frame(spark, "sales_csv", lines)))
+    assert rows_of(parsed.select("name", "reason")) == [("Sky Yard", None)]
+
+
+def test_empty_lines_count_and_a_repeated_header_is_rejected(warehouse, export):
+    assert sales.load_sales(warehouse, export("", HEADER, "", "broken")) == sales.SalesLoad(0, 16, rejected_lines=2)
+    assert rows_of(warehouse.read("rejected_sales_lines").select("line_no", "reason")) == [(3, "number"), (5, "shape")]
+    assert warehouse.read("raw_sales").isEmpty()
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(settings, warehouse, export):
     line_numbers = range(2, 1_000)
     folder = export(*(f"broken {number}" if number % 97 == 0 else csv_line() for number in line_numbers))
@@ -115,10 +132,10 @@ def test_crawls_merge_by_id_and_only_newer_games_reach_the_fact(spark, warehouse
     second = answers(2, body(newer, nested_game(2, playtime=0), nested_game(3, "At the mark")))
     failed = answers(3, body(nested_game(4), more=True), None, status=500)
 
-    refresh(first)
+    assert refresh(first)[0] == catalog.CatalogLoad(games=2, records_without_id=1)
     load, report = refresh(first, second, failed)
 
-    assert load == catalog.CatalogLoad(games=3, records_without_id=1, failed_crawls=1)
+    assert load == catalog.CatalogLoad(games=3, records_without_id=0, failed_crawls=1)
     assert (len(report.checks.failures), report.checks.failed) == (7, {})
     assert rows_of(warehouse.read("raw_game_genres")) == [(2, 0, "Logic"), (3, 0, "Logic")]
     assert fact_names(warehouse) == ["Kept", "New"]
@@ -126,6 +143,39 @@ def test_crawls_merge_by_id_and_only_newer_games_reach_the_fact(spark, warehouse
     assert fact_names(warehouse) == ["At the mark", "New"]
 
 
+def test_each_crawl_is_loaded_once_and_a_late_one_undoes_no_later_one(spark, warehouse, monkeypatch):
+    def crawled(run_id: int, *ids: int) -> list[dict]:
+        return answers(run_id, body(*(nested_game(game_id, f"Crawl {run_id}") for game_id in ids)))
+
+    def load(*crawls, into=warehouse) -> list[tuple]:
+        catalog.load_pages(into, frame(spark, "api_pages", sum(crawls, [])), children=())
+        return rows_of(warehouse.read("raw_games").select("id", "name"))
+
+    def noting_what_is_parsed(pages):
+        parsed.append(sorted(row.run_id for row in pages.collect()))
+        return crawl_outcomes(pages)
+
+    parsed = []
+    monkeypatch.setattr(catalog, "crawl_outcomes", noting_what_is_parsed)
+    first, late, third = crawled(1, 1), crawled(2, 2, 3), crawled(3, 2)
+    load(first)
+    catalog.load_feed(warehouse, frame(spark, "game_feed", [record(1, 1, "Feed")]), children=())
+    with pytest.raises(Stopped):
+        load(first, third, into=StoppingWarehouse(warehouse, "raw_games"))
+    assert load(first, third) == [(1, "Feed"), (2, "Crawl 3")]
+    assert load(first, late, third) == load(first, late, third) == [(1, "Feed"), (2, "Crawl 3"), (3, "Crawl 2")]
+    assert parsed == [[1], [3], [3], [2, 3]]
+
+
+def test_new_fields_widen_the_games_when_asked_to(spark, warehouse):
+    first = answers(1, body(nested_game(1, tba=True, weight=1.5, tags=[], mixed=1, load_no=3), nested_game(2, mixed="x")))
+    for crawls in (first, first + answers(2, body(nested_game(2, weight=2)))):
+        catalog.load_pages(warehouse, frame(spark, "api_pages", crawls), children=(), infer_fields=True)
+    widened = warehouse.read("raw_games").drop(*GAME_COLUMNS)
+    assert widened.dtypes == [("tba", "boolean"), ("weight", "double")]
+    assert rows_of(widened) == [(None, 2.0), (True, 1.5)]
+
+
 def test_the_mark_compares_instants_whatever_day_their_text_shows(spark, warehouse):
     updates = {"Just after": "2024-05-31T00:01:01-23:59", "Just before": "2024-06-01T23:58:59+23:59"}
     records = [record(number, number, name, updated=text) for number, (name, text) in enumerate(updates.items(), 2)]
@@ -211,6 +261,43 @@ def test_queries_read_a_warehouse_without_changing_it(spark, warehouse, export,
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_questions_are_answered_from_the_marts_in_service(spark, warehouse, export, lookup):
+    sales.refresh_sales(warehouse, export(csv_line()), lookup)
+    sales.refresh_sales(warehouse, export(csv_line("Sky-P", "1", na_sales=50), csv_line("Sky", "P-1")), lookup)
+    warehouse.replace("raw_games", frame(spark, "raw_games", [game(7, "Served")]))
+    catalog.update_fact(warehouse)
+    warehouse.replace("raw_games", frame(spark, "raw_games", [game(7, "Not built yet")]))
+
+    queries = cli.named_queries()
+    total = queries["sales_total"](spark, warehouse.location)
+    assert total.first().units == refresh_dashboard(warehouse).where("panel = 'total'").first().units == 1.8
+    assert all("/sales_fact/" in path for path in total.inputFiles())
+    assert rows_of(queries["sales_genre_share"](spark, warehouse.location)) == [("Puzzle", 1, 1.8, 100.0)]
+    assert rows_of(Dataset(spark, warehouse.location).catalog.select("id", "game_name")) == [(7, "Served")]
+
+
+def test_the_command_line_fails_on_a_bad_delivery(spark, warehouse, export, lookup, tmp_path, monkeypatch):
+    where, pages = ["--warehouse", warehouse.location], ["--pages", str(tmp_path / "pages")]
+    sales.refresh_sales(warehouse, export(csv_line()), lookup)
+    headless = Path(export())
+    (headless / "sales.csv").write_text(f"{csv_line()}\n{csv_line()}")
+    assert cli.main(["refresh-sales", *where, "--export", str(headless), "--lookup", lookup]) == 2
+    assert sales.sales_in_service(warehouse).rows == 1
+
+    def land(ranges, service, landing, **_):
+        status = {1: 200, 2: 401}[run_id := ranges.first().run_id]
+        frame(spark, "api_pages", answers(run_id, body(nested_game(1)), status=status)).write.parquet(landing, "append")
+        return spark.read.parquet(landing)
+
+    monkeypatch.setattr(cli.crawler, "crawl", land)
+    # A key made up for the test.
+    monkeypatch.setenv(cli.KEY_VARIABLE, "made-up")
+    crawl = ["crawl", *pages, "--url", "https://catalog.example/games", "--run-id"]
+    assert [cli.main([*crawl, run_id]) for run_id in "12"] == [0, 2]
+    assert cli.main(["refresh-catalog", *where, *pages]) == 2
+    assert fact_names(warehouse) == ["Sky Yard"]
+
+
 def test_the_command_line_refuses_missing_input(warehouse, export, tmp_path_factory):
     where = ["--warehouse", warehouse.location]
     assert cli.main(["load-sales", *where, "--export", export(csv_line("Sky\rYard"))]) == 0
