@@ -9,43 +9,40 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.rows import opaque
 from playledger.operators.statistics import fit_planes, with_median
-from playledger.plans.enriched import CATALOG_SCORES, covered_sales, with_match_name
+from playledger.plans.enriched import CATALOG_SCORES, LAST_SALES_YEAR, with_match_name
 from playledger.reports import report_frame
 
 SALES_SCORES = ("critic_score", "user_score")
 MIN_REGRESSION_ROWS = 30
 
 
-def score_histogram(sales: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How often each value `x` of each score occurs with each worldwide total `y`.
+def scores_and_totals(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The values `x` of each score and the worldwide totals `y` that they pair with.
 
-    Catalogue scores count once per row of the enriched fact. Its rows are never formed: each side is
-    counted per name first, so a name that many games share multiplies weights rather than rows.
+    A score of the sales stands in one row with its total. Catalogue scores count once per row of the enriched fact,
+    whose rows are never formed: scores and totals stand in rows of their own, under the `match_name` that pairs them.
     """
+    nothing = F.lit(None)
 
-    def counted(rows: DataFrame, beside: str, scores: Sequence[str], weight: str) -> DataFrame:
-        numbers = rows.select(beside, *(F.col(score).cast("double") for score in scores))
-        values = numbers.unpivot(beside, list(scores), "score_name", "x").where(F.isnotnull("x"))
-        return values.groupBy("score_name", "x", beside).agg(F.count("*").alias(weight))
-
-    sold = sales.select("game_name", "release_year", *SALES_SCORES, F.col("global_sales").alias("y"))
-    sold = opaque(sold.where(F.isnotnull("y")))
-    totals = with_match_name(covered_sales(sold)).groupBy("match_name", "y").agg(F.count("*").alias("sales_rows"))
-    across_sources = (
-        counted(with_match_name(catalog), "match_name", CATALOG_SCORES, "games")
-        .join(totals, "match_name")
-        .groupBy("score_name", "x", "y")
-        .agg(F.sum(F.col("games") * F.col("sales_rows")).alias("weight"))
-    )
-    return counted(sold, "y", SALES_SCORES, "weight").unionByName(across_sources)
+    def entry(score: str, name: Column, x: Column, y: Column) -> Column:
+        return F.struct(F.lit(score), name, x, y).cast("struct<score_name string, match_name string, x double, y double>")
+
+    name, total = F.col("match_name"), F.col("global_sales")
+    covered = F.when(F.col("release_year") <= LAST_SALES_YEAR, name)
+    of_sale = [entry(score, nothing, F.col(score), total) for score in SALES_SCORES]
+    of_sale += [entry(score, covered, nothing, total) for score in CATALOG_SCORES]
+    of_game = [entry(score, name, F.col(score), nothing) for score in CATALOG_SCORES]
+    sold = with_match_name(sales.where(total.isNotNull())).select(F.inline(F.array(*of_sale)))
+    rated = with_match_name(catalog).select(F.inline(F.array(*of_game)))
+    values = sold.dropna("all", subset=["match_name", "x"]).union(rated.dropna(subset=["match_name", "x"]))
+    return values.withColumn("weight", F.lit(1))
 
 
-def correlations(sales: DataFrame, catalog: DataFrame, method: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def correlations(sales: DataFrame, catalog: DataFrame, method: Callable[..., DataFrame]) -> DataFrame:
     """Each score's correlation with units sold, by `statistics.pearson` or `statistics.spearman`."""
     names = report_frame(sales.sparkSession, zip(SALES_SCORES + CATALOG_SCORES), "score_name string")
-    found = method(score_histogram(sales, catalog), "score_name")
+    found = method(scores_and_totals(sales, catalog), "score_name", "match_name")
     return names.join(found, "score_name", "left").fillna({"pair_count": 0})
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import salted_join
+from playledger.operators.joins import lookup, salted_join
 from playledger.operators.ordering import OrderedRows
 from playledger.scratch import materialize
 
@@ -25,37 +25,62 @@ def _weighted_sum(value: Column) -> Column:
     return F.sum(F.col("weight") * value)
 
 
-def pearson(histogram: DataFrame, series: str) -> DataFrame:
-    """The `pair_count` and `correlation` of the doubles `x` and `y`; null if either is constant."""
-    histogram = materialize(histogram)
-    x, y = F.col("x"), F.col("y")
-    means = histogram.groupBy(series).agg(
-        (_weighted_sum(x) / F.sum("weight")).alias("mean_x"), (_weighted_sum(y) / F.sum("weight")).alias("mean_y")
+def pearson(histogram: DataFrame, series: str, group: str | None = None) -> DataFrame:
+    """The `pair_count` and `correlation` of the doubles `x` and `y`; null if either is constant.
+
+    A row whose `group` is set holds just one of the two, once, and pairs with every row of its group that holds the
+    other. Those pairs are never formed: each group is reduced to the moments of its two sides.
+    """
+    is_pair = F.isnull(group) if group else F.lit(True)
+    cell = F.struct(*(F.when(is_pair, F.col(axis)) for axis in "xy"), F.col(group) if group else F.lit(0))
+    moments = (
+        F.struct(F.avg(axis).alias("mean"), F.var_pop(axis).alias("variance"), *_extremes(axis)).alias(axis)
+        for axis in "xy"
     )
-    dx, dy = x - F.col("mean_x"), y - F.col("mean_y")
-    coefficient = F.try_divide(_weighted_sum(dx * dy), F.sqrt(_weighted_sum(dx * dx) * _weighted_sum(dy * dy)))
-    return (
-        histogram.join(means, series)
-        .groupBy(series)
-        .agg(F.sum("weight").alias("pair_count"), F.when(_varies("x") & _varies("y"), coefficient).alias("correlation"))
+    weight = F.coalesce(F.sum(F.when(is_pair, F.col("weight"))), F.count("x") * F.count("y")).alias("weight")
+    grouped = histogram.groupBy(series, cell.alias("cell")).agg(weight, *moments)
+    cells = materialize(grouped.where("weight > 0").drop("cell"))
+    means = cells.groupBy(series).agg(
+        *((_weighted_sum(F.col(f"{axis}.mean")) / F.sum("weight")).alias(f"mean_{axis}") for axis in "xy")
     )
+    dx, dy = F.col("x.mean") - F.col("mean_x"), F.col("y.mean") - F.col("mean_y")
+    squares = _weighted_sum(dx * dx + F.col("x.variance")) * _weighted_sum(dy * dy + F.col("y.variance"))
+    both_vary = (F.min("x.low") < F.max("x.high")) & (F.min("y.low") < F.max("y.high"))
+    coefficient = F.when(both_vary, F.try_divide(_weighted_sum(dx * dy), F.sqrt(squares)))
+    totals = F.sum("weight").alias("pair_count"), coefficient.alias("correlation")
+    return lookup(cells, means, series).groupBy(series).agg(*totals)
+
 
+def _extremes(column: str) -> tuple[Column, Column]:
+    return F.min(column).alias("low"), F.max(column).alias("high")
 
-def spearman(histogram: DataFrame, series: str) -> DataFrame:
+
+def spearman(histogram: DataFrame, series: str, group: str | None = None) -> DataFrame:
     """As `pearson`, over the ranks of `x` and `y`. Equal values share the mean of their ranks."""
     ranked = materialize(histogram)
     values = (
-        ranked.unpivot([series, "weight"], ["x", "y"], "axis", "value")
+        (_weighted_by_partners(ranked, series, group) if group else ranked)
+        .unpivot([series, "weight"], ["x", "y"], "axis", "value")
+        .where(F.isnotnull("value"))
         .groupBy(series, "axis", "value")
         .agg(F.sum("weight").alias("tied"))
     )
     # Ranks run on from one series and axis to the next, which shifts each by a constant that drops out.
     counted = OrderedRows.of(values, [series, "axis", "value"]).with_running_sums({"last": F.col("tied")}).rows
     ranks = materialize(counted.withColumn("rank", F.col("last") - (F.col("tied") - 1) / 2))
-    for axis, other in (("x", "y"), ("y", "x")):
+    ranked = ranked.withColumn("_spread", F.xxhash64(*ranked.columns))
+    for axis in "xy":
         of_axis = ranks.where(F.col("axis") == axis).select(series, F.col("value").alias(axis), "rank")
-        ranked = salted_join(ranked, of_axis, [series, axis], other).drop(axis).withColumnRenamed("rank", axis)
-    return pearson(ranked, series)
+        ranked = salted_join(ranked, of_axis, [series, axis], "_spread", "left").drop(axis).withColumnRenamed("rank", axis)
+    return pearson(ranked, series, group)
+
+
+def _weighted_by_partners(rows: DataFrame, series: str, group: str) -> DataFrame:
+    """Weigh each row of a group by the number of pairs that it is in."""
+    sides = rows.dropna(subset=group).groupBy(series, group).agg(F.count("x").alias("xs"), F.count("y").alias("ys"))
+    partners = F.when(F.isnull("x"), F.col("xs")).otherwise(F.col("ys"))
+    in_groups = lookup(rows.dropna(subset=group), sides, series, group).withColumn("weight", partners)
+    return rows.where(F.isnull(group)).unionByName(in_groups.drop("xs", "ys"))
 
 
 def with_median(histogram: DataFrame, group: str, value: str, median: str) -> DataFrame:

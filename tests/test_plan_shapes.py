@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.analytics import queries as analytics
-from playledger.analytics.scores import score_histogram
+from playledger.analytics.scores import scores_and_totals
 from playledger.functions.keys import surrogate_key
 from playledger.plans.catalog import catalog_fact, fact_increment, stage_catalog
 from playledger.plans.dataset import Dataset
@@ -14,12 +14,12 @@ from playledger.plans.enriched import with_best_match
 from playledger.plans.sales import REVIEW_COLUMNS
 from playledger.sources import exports
 from playledger.sources import queries as sources
-from tests.rows import frame, game
+from tests.rows import HEADER, csv_line, frame, game
 
 
 def paired_scores(spark, data_dir):
     data = Dataset(spark, data_dir)
-    return score_histogram(data.sales, data.catalog)
+    return scores_and_totals(data.sales, data.catalog)
 
 
 READ_SALES_TWICE = [
@@ -72,6 +72,13 @@ def test_export_lines_are_split_once_and_stay_where_they_are(data, plan_of):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_export_files_are_parsed_once_without_a_copy_or_a_shuffle(spark, at_scale, tmp_path, plan_of):
+    (tmp_path / "sales.csv").write_text(f"{HEADER}\n{csv_line()}")
+    plan = plan_of(exports.parse_lines(exports.lines_of_files(spark, str(tmp_path))))
+    assert "Exchange" not in steps(plan)
+    assert len(re.findall(r"^\(\d+\) Scan text", plan, re.MULTILINE)) == plan.count("regexp_extract_all") == 1
+
+
 def test_questions_about_units_do_not_read_the_reviews(data, plan_of):
     (read,) = re.findall(r"ReadSchema: struct<name:.*", plan_of(data.unit_sales))
     assert "na_sales" in read
