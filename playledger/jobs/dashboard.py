@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.analytics import market
-from playledger.functions.numbers import percent
+from playledger.functions.numbers import percent, sum_amounts
 from playledger.operators.joins import lookup
 from playledger.operators.rows import union_all
+from playledger.plans.sales import REGIONS
+from playledger.scratch import materialize
 from playledger.sources.warehouse import Warehouse
 
 
@@ -16,17 +18,20 @@ def dashboard_panels(fact: DataFrame, dim_genre: DataFrame) -> DataFrame:
     def panel(name: str, rows: DataFrame, label: Column, *more: str) -> DataFrame:
         return rows.select(F.lit(name).alias("panel"), label.alias("label"), "units", *more)
 
-    total = fact.agg(market.units())
-    genres = lookup(market.totals_by(fact, "genre_id"), dim_genre, "genre_id")
+    # Cells have the fact's measures, and serve every panel but that of the games.
+    sums = (sum_amounts(measure).alias(measure) for measure in (*REGIONS.values(), "global_sales"))
+    cells = materialize(fact.groupBy("genre_id", "manufacturer").agg(*sums))
+    total = cells.agg(market.units())
+    genres = lookup(market.totals_by(cells, "genre_id"), dim_genre, "genre_id")
     worldwide = union_all(
         [
             panel("total", total, F.lit("all")),
             panel("top_game", market.top_games(fact), F.col("game_name")),
             panel("genre", genres, F.col("genre_name")),
-            panel("manufacturer", market.totals_by(fact, "manufacturer"), F.col("manufacturer")),
+            panel("manufacturer", market.totals_by(cells, "manufacturer"), F.col("manufacturer")),
         ]
     )
-    regions = panel("region", market.by_region(fact), F.col("region"), "share_pct")
+    regions = panel("region", market.by_region(cells), F.col("region"), "share_pct")
     return worldwide.withColumn("share_pct", percent("units", total.scalar())).unionByName(regions)
 
 

@@ -2,16 +2,17 @@
 
 import logging
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass, field
-from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.concurrency import side_by_side
+from playledger.concurrency import Result
 from playledger.operators.checks import Check, count_failures
-from playledger.plans.models import MODELS, Model, Storage, build_waves
+from playledger.plans.models import MODELS, Model, Storage, with_upstream
 from playledger.reports import report_frame
 from playledger.scratch import cached, materialize
 from playledger.sources.warehouse import Warehouse
@@ -90,40 +91,54 @@ def build(
     A model that fails its checks keeps its new rows. Those behind it are skipped and keep their earlier
     ones. `full_refresh` rebuilds the incremental fact from scratch. `notes` go with each table written.
     """
-    results = dict(already_built or {})
-
-    def build_and_count(model: Model) -> int:
-        written = build_model(warehouse, model, full_refresh, notes)
+    already_built = already_built or {}
+
+    def build_and_check(model: Model, upstream: list[ModelResult]) -> ModelResult:
+        if model.name in already_built:
+            return already_built[model.name]
+        if any(result.status != PASSED for result in upstream):
+            return ModelResult()
+        row_count = build_model(warehouse, model, full_refresh, notes)
         if model.storage is Storage.VIEW:
             # Its checks and each dependent model read a view, which should not be staged every time.
-            return caches.enter_context(cached(warehouse.read(model.name)))
-        return warehouse.read(model.name).count() if written is None else written
+            row_count = caches.enter_context(cached(warehouse.read(model.name)))
+        elif row_count is None:
+            row_count = warehouse.read(model.name).count()
+        return ModelResult(row_count, run_checks(warehouse, [model]))
 
     with ExitStack() as caches:
-        for wave in build_waves(select):
-            due = [model for model in wave if model.name not in results]
-            sound = [model for model in due if all(results[name].status == PASSED for name in model.needs)]
-            row_counts = side_by_side(warehouse.spark, [partial(build_and_count, model) for model in sound])
-            failures = run_checks(warehouse, sound).failures
-            results |= {model.name: ModelResult() for model in due}
-            for model, row_count in zip(sound, row_counts, strict=True):
-                own_failures = {check: failures[check] for check in model.checks}
-                results[model.name] = ModelResult(row_count, CheckReport(own_failures))
-    return BuildReport(results)
+        return BuildReport({**already_built, **_each_when_ready(warehouse.spark, with_upstream(select), build_and_check)})
 
 
 def build_unchecked(
     warehouse: Warehouse, select: Iterable[str] = tuple(MODELS), notes: Mapping[str, object] | None = None
 ) -> None:
     """Build the selected models with all they need, whatever their checks would say."""
-    waves = build_waves(select)
-    readers = Counter(name for wave in waves for model in wave for name in model.reads)
+    models = with_upstream(select)
+    readers = Counter(name for model in models for name in model.reads)
+
+    def build_and_cache(model: Model, _: list[None]) -> None:
+        build_model(warehouse, model, notes=notes)
+        if model.storage is Storage.VIEW and readers[model.name] > 1:
+            caches.enter_context(cached(warehouse.read(model.name)))
+
     with ExitStack() as caches:
-        for wave in waves:
-            side_by_side(warehouse.spark, [partial(build_model, warehouse, model, notes=notes) for model in wave])
-            for model in wave:
-                if model.storage is Storage.VIEW and readers[model.name] > 1:
-                    caches.enter_context(cached(warehouse.read(model.name)))
+        _each_when_ready(warehouse.spark, models, build_and_cache)
+
+
+def _each_when_ready(
+    spark: SparkSession, models: list[Model], step: Callable[[Model, list[Result]], Result]
+) -> dict[str, Result]:
+    """Run a step for each model, given the results of those that it needs and as soon as they are there."""
+    running = {}
+
+    def run(model: Model) -> Result:
+        return step(model, [running[name].result() for name in model.needs])
+
+    with ThreadPoolExecutor(len(MODELS)) as pool:
+        for model in models:
+            running[model.name] = pool.submit(inheritable_thread_target(spark)(run), model)
+    return {name: future.result() for name, future in running.items()}
 
 
 def build_model(

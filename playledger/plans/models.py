@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from enum import Enum
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -129,15 +128,10 @@ _IN_BUILD_ORDER = (
 MODELS = {model.name: model for model in _IN_BUILD_ORDER}
 
 
-def build_waves(names: Iterable[str]) -> list[list[Model]]:
-    """The named models and everything upstream of them, in groups that only need earlier groups."""
+def with_upstream(names: Iterable[str]) -> list[Model]:
+    """The named models and everything upstream of them, each after all that it needs."""
     wanted = {MODELS[name].name for name in names}
     for model in reversed(_IN_BUILD_ORDER):
         if model.name in wanted:
             wanted |= model.needs
-    models = sorted((model for model in _IN_BUILD_ORDER if model.name in wanted), key=_depth)
-    return [list(wave) for _, wave in groupby(models, _depth)]
-
-
-def _depth(model: Model) -> int:
-    return max((_depth(MODELS[name]) + 1 for name in model.needs), default=0)
+    return [model for model in _IN_BUILD_ORDER if model.name in wanted]
