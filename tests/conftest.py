@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,9 @@ from playledger.session import get_session
 from playledger.sources.warehouse import Warehouse
 from tests.odd_rows import write_odd_tables
 
+# Test queries are too short to repay the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,7 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
+            "spark.driver.extraJavaOptions": f"-Duser.language=tr -Duser.country=TR {QUICK_COMPILER}",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
@@ -52,6 +56,8 @@ def at_scale(settings) -> None:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,3 +82,12 @@ def odd_dir(small_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="module")
+def start_for_each_name(request) -> Iterator[Callable[[Callable[[str], object]], dict[str, Future]]]:
+    """Call a function, a few at a time, with each `name` for which a test of this module is going to run."""
+    selected = (item for item in request.session.items if item.module is request.module and "name" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield lambda function: {name: pool.submit(function, name) for name in names}
