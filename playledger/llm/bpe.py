@@ -10,9 +10,7 @@ cuts it into words, as the tokenizer's file prescribes.
 
 import json
 import math
-import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
@@ -23,14 +21,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playledger.llm.batches import bounds_of, over_texts, ship, struct_array
-from playledger.llm.chunk_cache import ChunkCache, Memo, load_tokenizer
+from playledger.llm.chunk_cache import ENCODING_SLICE_BYTES, SYMBOL_OF_BYTE, ChunkCache, load_tokenizer, packed
 from playledger.llm.columns import with_fields
 
-# Byte-level vocabularies write these bytes as the characters of the same number, and the others from U+0100 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
-    chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)))
-}
+_BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
 # Where word ends are marked, a word's last symbol is another symbol, this much higher.
 _WORD_END_SHIFT = 0x200
 _ENCODED = "token_ids array<int>, n_tokens bigint"
@@ -44,7 +38,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
     itself. The file must describe a byte-level BPE model, or `ValueError` is raised.
     """
     tokenizer = load_tokenizer(tokenizer_file)
-    encode = ChunkCache(_ChunkEncoder(tokenizer), tokenizer)
+    encode = ChunkCache(MergeTable(json.loads(tokenizer.to_str())["model"]).encode, tokenizer)
     decode = _Decoder(tokenizer) if with_decoded else None
 
     def encoded(texts: pa.Array) -> pa.Array:
@@ -53,7 +47,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
         return struct_array(**fields, decoded=decode(ids)) if decode else struct_array(**fields)
 
     returns = f"{_ENCODED}, decoded string" if with_decoded else _ENCODED
-    return with_fields(docs, over_texts(docs.sparkSession, encoded, returns))
+    return with_fields(docs, over_texts(docs.sparkSession, encoded, returns, ENCODING_SLICE_BYTES))
 
 
 def decode_tokens(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -159,44 +153,11 @@ def _tokens_by_ending(spellings: dict[int, str]) -> dict[str, tuple[tuple[int, i
 
 
 def _tokens_along(path: list[tuple[int, int]]) -> bytes:
-    ids, depth = array("i"), len(path) - 1
+    ids, depth = [], len(path) - 1
     while depth:
         token, depth = path[depth]
         ids.append(token)
-    ids.reverse()
-    return ids.tobytes()
-
-
-class _ChunkEncoder:
-    """Cuts chunks of text into special tokens and words, and encodes all the new words with one trie."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._encode_words = Memo(MergeTable(json.loads(tokenizer.to_str())["model"]).encode)
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        added = tokenizer.get_added_tokens_decoder()
-        if any(t.single_word or t.lstrip or t.rstrip or (t.normalized and self._normalizer) for t in added.values()):
-            raise ValueError("Added tokens must be matched literally.")
-        self._special = {token.content: number for number, token in added.items()}
-        longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
-        self._special_pattern = re.compile(f"({longest_first or '(?!)'})")
-
-    def __call__(self, chunks: list[str]) -> Iterator[bytes]:
-        pieces = [self._pieces(chunk) for chunk in chunks]
-        special = {number: array("i", [number]).tobytes() for number in self._special.values()}
-        words = sorted(set().union(*pieces) - special.keys())
-        encoded = dict(zip(words, self._encode_words(words), strict=True)) | special
-        return (b"".join(map(encoded.__getitem__, of_chunk)) for of_chunk in pieces)
-
-    def _pieces(self, chunk: str) -> list[str | int]:
-        """The words of a chunk, with the ids of special tokens between them."""
-        pieces = []
-        for part in self._special_pattern.split(chunk):
-            if part in self._special:
-                pieces.append(self._special[part])
-            elif part:
-                normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                pieces += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
-        return pieces
+    return packed(ids[::-1])
 
 
 class _Decoder:

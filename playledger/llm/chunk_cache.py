@@ -1,20 +1,34 @@
 """Encoding each distinct stretch of text once, however often it occurs."""
 
 import os
-from collections.abc import Callable, Iterable
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from playledger.llm.batches import BY_SPACE, Words, raw_bytes
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# About 70 MB for each memo in a Python worker.
-MAX_REMEMBERED = 500_000
-MAX_REMEMBERED_LENGTH = 64
+MEMO_BYTES = 24 << 20
+# Each slice costs a pass over the memos, so they are larger here than elsewhere.
+ENCODING_SLICE_BYTES = 4 << 20
+
+# Byte-level vocabularies write these bytes as the characters of the same number, and the others from U+0100 on.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+SYMBOL_OF_BYTE = {byte: chr(byte) for byte in _VISIBLE_BYTES} | {
+    byte: chr(0x100 + place) for place, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)))
+}
+
+# Most chunks of Latin-script prose: one word in lower case, and perhaps punctuation behind it.
+_PLAIN_CHUNK = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?]*)")
+
+Encode = Callable[[list[str]], Iterable[bytes]]
 
 
 def word_tokenizer_file(folder: str | None = None) -> str:
@@ -30,49 +44,90 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates words for this tokenizer, and leaves no trace in the ids."""
-    spaced, first, second = (tokenizer.encode(t, add_special_tokens=False).ids for t in (" a \t\n\v\f\rb ", "a", "b"))
-    return spaced == first + second
+def packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class Memo:
-    """A function from many short texts to their packed ids, which remembers a bounded number of its results."""
+    """A function from many texts to their packed ids, which remembers up to `MEMO_BYTES` of its results."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode: Encode):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self._known) > MAX_REMEMBERED:
+        self._texts, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def __call__(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        # The known texts stream past a hash table of the wanted ones, which is small enough to stay in the cache.
+        found = pc.index_in(self._texts, texts)
+        places = np.full(len(texts), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = texts.filter(places < 0)
+        places[places < 0] = len(found) + np.arange(len(new))
+        new_ids = pa.array(self._encode(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        self._texts, self._ids = pa.concat_arrays([self._texts, new]), pa.concat_arrays([self._ids, new_ids])
+        ids = self._ids.take(places)
+        while self._texts.nbytes + self._ids.nbytes > MEMO_BYTES:
             # Frequent texts tend to come first, so the older part is the one worth keeping.
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED * 2 // 3))
-        encoded = list(map(self._known.get, texts))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode([texts[place] for place in missing]), strict=True):
-            encoded[place] = ids
-            if len(texts[place]) <= MAX_REMEMBERED_LENGTH:
-                self._known[texts[place]] = ids
-        return encoded
+            older = slice(len(self._texts) * 3 // 4)
+            self._texts, self._ids = self._texts[older], self._ids[older]
+        return ids
 
 
 class ChunkCache:
-    """Turns texts into lists of ids, given a function from chunks of text to their ids as packed 32-bit integers.
+    """Turns texts into lists of ids, given a function from the tokenizer's words to their `packed` ids.
 
-    If the tokenizer ignores spacing, a chunk is what stands between white space. Otherwise it is a whole text.
+    If white space leaves no trace in the words, a chunk is what stands between it, and otherwise a whole text. Each
+    new chunk is cut into special tokens and words by the tokenizer's own rules, and each new word is encoded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], tokenizer: Tokenizer):
-        self._encode, self._splits = Memo(encode), ignores_spacing(tokenizer)
+    def __init__(self, encode_words: Encode, tokenizer: Tokenizer):
+        self._words, self._chunks = Memo(encode_words), Memo(self._encode_chunks)
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        added = tokenizer.get_added_tokens_decoder()
+        is_loose = (t.single_word or t.lstrip or t.rstrip or (t.normalized and self._normalizer) for t in added.values())
+        if any(is_loose) or self._pre_tokenizer is None:
+            raise ValueError("The tokenizer must cut text into words, and match its added tokens literally.")
+        self._special = {token.content: number for number, token in added.items()}
+        longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
+        self._special_pattern = re.compile(f"({longest_first or '(?!)'})")
+
+        self._ignores_spacing = self._pieces(" a \t\n\v\f\rb ") == self._pieces("a") + self._pieces("b")
+        probes = [*self._special, *(f"A{chr(code) * 2}{tail}" for code in range(256) for tail in ("", "b", ".,;:!?"))]
+        self._cuts_plainly = all(
+            list(filter(None, plain)) == self._pieces(probe) for probe in probes if (plain := _plain_pieces(probe))
+        )
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._splits:
+        if self._ignores_spacing:
             chunks = Words.of(texts, BY_SPACE)
-            packed, bounds = raw_bytes(self._packed(chunks.vocabulary.cast(pa.large_string())).take(chunks.codes))
+            ids, bounds = raw_bytes(self._chunks(chunks.vocabulary.cast(pa.large_string())).take(chunks.codes))
             bounds = bounds[chunks.bounds]
         else:
-            packed, bounds = raw_bytes(self._packed(texts))
-        return pa.ListArray.from_arrays(bounds // 4, packed.view(np.int32))
-
-    def _packed(self, chunks: pa.Array) -> pa.Array:
-        return pa.array(self._encode(chunks.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+            ids, bounds = raw_bytes(self._chunks(texts.cast(pa.large_string())))
+        return pa.ListArray.from_arrays(bounds // 4, ids.view(np.int32))
+
+    def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
+        pieces = [self._cuts_plainly and _plain_pieces(chunk) or self._pieces(chunk) for chunk in chunks]
+        encoded = {"": b""} | {number: packed([number]) for number in self._special.values()}
+        words = list(set().union(*pieces).difference(encoded))
+        ids = self._words(pa.array(words, pa.large_string()))
+        encoded.update(zip(words, ids.to_numpy(zero_copy_only=False), strict=True))
+        return (b"".join(map(encoded.__getitem__, of_chunk)) for of_chunk in pieces)
+
+    def _pieces(self, chunk: str) -> list[str | int]:
+        """The words of a chunk, with the ids of special tokens between them."""
+        pieces = []
+        for part in self._special_pattern.split(chunk):
+            if part in self._special:
+                pieces.append(self._special[part])
+            elif part:
+                normal = self._normalizer.normalize_str(part) if self._normalizer else part
+                pieces += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
+        return pieces
+
+
+def _plain_pieces(chunk: str) -> Sequence[str] | None:
+    """A quick cut for plain chunks. It is used only for tokenizers that cut every one of the probes the same way."""
+    plain = _PLAIN_CHUNK.fullmatch(chunk.lower())
+    if plain is None or chunk.isascii():
+        return plain and plain.groups()
+    return plain[1].encode().decode("latin-1").translate(SYMBOL_OF_BYTE), plain[2]

@@ -6,9 +6,7 @@ small, and the statistics and page indexes of the sorted columns let a reader sk
 it is complete.
 """
 
-import os
 import zlib
-from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,16 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from playledger.functions import ColumnOrName
 from playledger.llm.batches import bounds_of, ship, slices
-from playledger.llm.chunk_cache import ChunkCache, load_tokenizer
+from playledger.llm.chunk_cache import ENCODING_SLICE_BYTES, ChunkCache, load_tokenizer, packed
 from playledger.llm.columns import text_or_empty
 
 # A document's tokens are those from `shard_start` up to `shard_end` of its shard.
 _TOKEN_COLUMNS = "shard_start bigint, shard_end bigint, n_tokens bigint, token_ids array<int>"
-_CHUNKS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -124,7 +121,7 @@ def write_tokens(
         .withColumn("shard", F.spark_partition_id())
     )
     tokenizer = load_tokenizer(tokenizer_file)
-    encoder = ship(docs.sparkSession, ChunkCache(partial(_encode_chunks, tokenizer), tokenizer))
+    encoder = ship(docs.sparkSession, ChunkCache(partial(_encode_words, tokenizer.model), tokenizer))
     schema = StructType([*ordered.drop("text").schema, *token_columns])
     encoded = ordered.mapInArrow(lambda batches: _encode_shard(batches, encoder.value, end_id), schema)
     encoded.write.options(**layout.options()).parquet(f"{folder}/tokens")
@@ -153,19 +150,15 @@ def ids_crc32(token_ids: ColumnOrName) -> Column:
     return checksums(token_ids)
 
 
-def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> Iterator[bytes]:
-    # A task has one core; the library would otherwise start a thread for each core of the machine.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-        for encoding in tokenizer.encode_batch_fast(chunks[first : first + _CHUNKS_PER_CALL], add_special_tokens=False):
-            yield array("i", encoding.ids).tobytes()
+def _encode_words(model: Model, words: list[str]) -> Iterator[bytes]:
+    return (packed([token.id for token in model.tokenize(word)]) for word in words)
 
 
 def _encode_shard(batches: Iterator[pa.RecordBatch], encode: ChunkCache, end_id: int) -> Iterator[pa.RecordBatch]:
     written = 0
     for batch in batches:
         others = batch.drop_columns("text")
-        for texts in slices(batch["text"]):
+        for texts in slices(batch["text"], ENCODING_SLICE_BYTES):
             lists = encode(texts)
             sizes = lists.value_lengths().to_numpy().astype(np.int64) + 1
             bounds = bounds_of(sizes)
