@@ -117,13 +117,19 @@ def _from_base64(run: Layer) -> Iterator[Layer]:
         for reading in (*_unescaped(run, "", _LINE_BREAK, lambda _: b""), *lines):
             yield from _from_base64(reading)
         return
+    # Letters or a path may stand right before the value, so it can start at any of four offsets.
+    for skip in range(4):
+        yield _decoded_base64(_part(run, skip, len(run.data)))
+
+
+def _decoded_base64(run: Layer) -> Layer:
     digits = run.data.rstrip(b"=").translate(_TO_STANDARD_ALPHABET)
     data = binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)] + b"==")
 
     def locate(start: int, end: int) -> tuple[int, int]:
         return start * 4 // 3, len(run.data) if end == len(data) else -(-end * 4 // 3)
 
-    yield Layer(data, "base64", run, locate)
+    return Layer(data, "base64", run, locate)
 
 
 def _decompressed(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:

@@ -53,6 +53,7 @@ def test_plain_secrets_equal_the_regular_expressions(spark):
 
 def test_hidden_secrets_are_traced_to_their_span(spark):
     escaped = "".join(f"\\u{ord(letter):04x}" for letter in KEY)
+    in_lines = base64.encodebytes(gzip.compress(f"{ODD_TEXTS[-1][:900]} {KEY}".encode())).decode().strip()
     cases = [
         (percent(KEY), ["url"]),
         (percent(percent(KEY)), ["url", "url"]),
@@ -63,7 +64,7 @@ def test_hidden_secrets_are_traced_to_their_span(spark):
         (percent(b64(gzip.compress(escaped.encode()))), ["url", "base64", "gzip", "unicode"]),
         (b64(zlib.compress(bz2.compress(KEY.encode()))), ["base64", "zlib", "bzip2"]),
         (base64.urlsafe_b64encode(lzma.compress(f"{KEY} ".encode() * 9)).decode(), ["base64", "xz"]),
-        (base64.encodebytes(gzip.compress(f"{ODD_TEXTS[-1][:900]} {KEY}".encode())).decode().strip(), ["base64", "gzip"]),
+        (in_lines, ["base64", "gzip"]),
     ]
     rows = by_id(find_secrets(documents(spark, [f"ñ😀 {hidden} end" for hidden, _ in cases])))
     assert [row.secrets for row in rows] == [[("access", 3, 3 + len(hidden), path)] for hidden, path in cases]
@@ -74,6 +75,7 @@ def test_only_the_secret_is_masked_and_every_copy_of_it(spark):
         f'password = "{percent("made-up-value")}" ok': 'password = "[SECRET]" ok',
         f"{b64(KEY)} é {b64(KEY)}": "[SECRET] é [SECRET]",
         b64(f"12 bytes in {KEY}Z and after"): f"{b64('12 bytes in ')}[SECRET]{b64(' and after')}",
+        f"example.org/go/{b64(KEY)}": "example.org/go/[SECRET]",
         "token=0123456789abcdef-tail, more": "token=[SECRET], more",
         "100% plain \\ text & a_rather_long_identifier_name": "100% plain \\ text & a_rather_long_identifier_name",
         "": "",
