@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playledger.llm.batches import bounds_of, over_texts, ship, struct_array
-from playledger.llm.chunk_cache import ENCODING_SLICE_BYTES, SYMBOL_OF_BYTE, ChunkCache, load_tokenizer, packed
+from playledger.llm.chunk_cache import SYMBOL_OF_BYTE, ChunkCache, load_tokenizer, packed
 from playledger.llm.columns import with_fields
 
 _BYTE_OF_SYMBOL = {symbol: byte for byte, symbol in SYMBOL_OF_BYTE.items()}
@@ -36,6 +36,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
     The ids are those of the `tokenizers` library, without added special tokens, truncation or padding. A special
     token that is spelt out in a text gets its id. Null and empty texts have no ids. Each row is encoded whole and by
     itself. The file must describe a byte-level BPE model, or `ValueError` is raised.
+    An empty table stays empty, and a column with the name of an added one is replaced.
     """
     tokenizer = load_tokenizer(tokenizer_file)
     encode = ChunkCache(MergeTable(json.loads(tokenizer.to_str())["model"]).encode, tokenizer)
@@ -47,7 +48,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
         return struct_array(**fields, decoded=decode(ids)) if decode else struct_array(**fields)
 
     returns = f"{_ENCODED}, decoded string" if with_decoded else _ENCODED
-    return with_fields(docs, over_texts(docs.sparkSession, encoded, returns, ENCODING_SLICE_BYTES))
+    return with_fields(docs, over_texts(docs.sparkSession, encoded, returns))
 
 
 def decode_tokens(rows: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -4,7 +4,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,6 @@ from playledger.llm.batches import BY_SPACE, Words, raw_bytes
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 MEMO_BYTES = 24 << 20
-# Each slice costs a pass over the memos, so they are larger here than elsewhere.
-ENCODING_SLICE_BYTES = 4 << 20
 
 # Byte-level vocabularies write these bytes as the characters of the same number, and the others from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -83,8 +80,8 @@ class ChunkCache:
         self._words, self._chunks = Memo(encode_words), Memo(self._encode_chunks)
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         added = tokenizer.get_added_tokens_decoder()
-        is_loose = (t.single_word or t.lstrip or t.rstrip or (t.normalized and self._normalizer) for t in added.values())
-        if any(is_loose) or self._pre_tokenizer is None:
+        loose = (t.single_word or t.lstrip or t.rstrip or (t.normalized and self._normalizer) for t in added.values())
+        if any(loose) or self._pre_tokenizer is None:
             raise ValueError("The tokenizer must cut text into words, and match its added tokens literally.")
         self._special = {token.content: number for number, token in added.items()}
         longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))

@@ -49,6 +49,7 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing. Rows of `items` that share an id, null included, are
     parts of one item. Each document is searched whole and by itself, so repeated rows get the same result.
+    An empty table stays empty, and a column with the name of an added one is replaced.
 
     The benchmark goes to the executors in blocks of `block_chars`, each with its own pass over the documents.
     An item whose parts fall into several blocks has a longest match for each.
@@ -147,7 +148,8 @@ class _BlockSearch:
         search, first, stop, length = np.hstack([np.empty((4, 0), np.int64), *found])
         for run in runs(stop - first, _OCCURRENCES_AT_ONCE):
             counts = stop[run] - first[run]
-            yield np.repeat(search[run], counts), index.order[ranges(first[run], counts)], np.repeat(length[run], counts)
+            positions = index.order[ranges(first[run], counts)]
+            yield np.repeat(search[run], counts), positions, np.repeat(length[run], counts)
 
     def _longest_per_item(self, found: np.ndarray) -> np.ndarray:
         text, search, position, length = found

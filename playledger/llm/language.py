@@ -75,9 +75,8 @@ class LanguageModel:
         grams, bounds = _grams(texts, self.order)
         encoded = pa.array(grams).dictionary_encode()
         distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        return np.array(
-            [np.add.reduceat(tree.code_lengths(distinct, self.order)[codes], bounds[:-1]) for tree in self.trees.values()]
-        )
+        per_gram = (tree.code_lengths(distinct, self.order) for tree in self.trees.values())
+        return np.array([np.add.reduceat(bits[codes], bounds[:-1]) for bits in per_gram])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         bits = self.code_lengths(texts) if self.trees else np.zeros((1, len(texts)))
@@ -126,7 +125,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is used, whole, so repeated rows get the same answer. Ties go to the language whose name sorts
     first. A text that is null or has no letter is `und` with score 0, as is any text if nothing was learned.
-    Nothing is shuffled.
+    Nothing is shuffled. An empty table stays empty, and a column with the name of an added one is replaced.
     """
     return with_fields(docs, over_texts(docs.sparkSession, model, "lang_pred string, score double, code_bits double"))
 

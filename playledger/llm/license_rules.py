@@ -101,7 +101,7 @@ bsd-4-clause    <redistribution> and use in source( \S+){1,85} all advertising m
 cc0             has <waived> all copyright and related or neighbou?ring rights
 cddl            subject to the terms of the common development and <distribution> license
 curl            with or without fee is <hereby> granted( \S+){1,50} noninfringement of third party rights
-fsf-permissive  are permitted in any medium without <royalty> provided the copyright notice and this notice are preserved
+fsf-permissive  are permitted in any medium without <royalty> provided the copyright notice and this notice
 gfdl            with no <invariant> sections (with )?no front cover texts
 hpnd            and its documentation for any purpose and without fee is <hereby> granted
 isc             distribute this software for any purpose with or without fee is <hereby> granted provided that
@@ -274,7 +274,7 @@ gpl             <gpl> licen[cs]ed?
 lgpl            (gnu )?<lesser> general public licen[cs]e
 lgpl            gnu <lgpl>
 mpl             <mozilla> public licen[cs]e
-no-ai-training  (may|must|shall) not be used (for|in) (the )?<training> (of )?(ai|artificial intelligence|machine learning)
+no-ai-training  (may|must) not be used (for|in) (the )?<training> (of )?(ai|artificial intelligence|machine learning)
 no-ai-training  rights for text and data <mining>( \S+){0,6} are reserved
 non-commercial  for (personal |educational |research )?(and )?non <commercial> (use|purposes) only
 non-commercial  not for <commercial> use

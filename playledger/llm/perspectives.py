@@ -49,10 +49,8 @@ def rotate_perspectives(turns: DataFrame, max_messages: int = 512, template: Tem
     A null role is the speaker `unknown`, a null text is empty, and rows without an id form one conversation. A part
     with only system messages, like an empty table, gives no rows. Other columns are ignored.
     """
-    speaker = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_SPEAKER))
-    place = F.struct(
-        F.isnull("turn").alias("unnumbered"), "turn", speaker.alias("speaker"), F.xxhash64(text_or_empty()).alias("hash")
-    )
+    speaker = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker")
+    place = F.struct(F.isnull("turn").alias("unnumbered"), "turn", speaker, F.xxhash64(text_or_empty()).alias("hash"))
     # Inside a struct, a null id joins like any other.
     messages = turns.select(F.struct("conv_id").alias("key"), place.alias("place"), text_or_empty().alias("text"))
     dialogues = (

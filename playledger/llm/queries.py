@@ -65,8 +65,8 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stored_token_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents' token ids to Parquet, and give each document's place and checksum as read back."""
-    docs = read_text_table(spark, sf_dir, "documents")
-    store = write_tokens(docs, new_folder(spark, "tokens"), word_tokenizer_file(), END_OF_DOCUMENT_ID, ["lang", "source"])
+    docs, folder = read_text_table(spark, sf_dir, "documents"), new_folder(spark, "tokens")
+    store = write_tokens(docs, folder, word_tokenizer_file(), END_OF_DOCUMENT_ID, metadata=["lang", "source"])
     return store.documents().select("doc_id", "start", "n_tokens", ids_crc32("token_ids").alias("ids_crc32"))
 
 

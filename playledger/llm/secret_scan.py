@@ -62,6 +62,7 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) ->
 
     They are ordered by start, then as the detectors are, then by end. A secret inside compressed data has the span
     of all that data. Null and empty texts have none, and each row is scanned whole and by itself.
+    An empty table stays empty, and a column with the name of an added one is replaced.
 
     To withstand decompression bombs, a text's layers may add up to `BASE_BUDGET_BYTES` plus `BUDGET_PER_BYTE` times
     its size. Whatever would exceed that is reported with the kind `oversized`.

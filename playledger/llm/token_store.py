@@ -22,11 +22,13 @@ from tokenizers.models import Model
 
 from playledger.functions import ColumnOrName
 from playledger.llm.batches import bounds_of, ship, slices
-from playledger.llm.chunk_cache import ENCODING_SLICE_BYTES, ChunkCache, load_tokenizer, packed
+from playledger.llm.chunk_cache import ChunkCache, load_tokenizer, packed
 from playledger.llm.columns import text_or_empty
 
 # A document's tokens are those from `shard_start` up to `shard_end` of its shard.
 _TOKEN_COLUMNS = "shard_start bigint, shard_end bigint, n_tokens bigint, token_ids array<int>"
+# Each slice costs a pass over the cache, so they are larger here than elsewhere.
+_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,8 @@ class TokenStore:
     def _placed(self, rows: DataFrame) -> DataFrame:
         # There are at most as many shards as the writing session had shuffle partitions.
         placed = rows.join(F.broadcast(self.shards().select("shard", "start")), "shard")
-        return placed.withColumn("start", F.col("start") + F.col("shard_start")).drop("shard", "shard_start", "shard_end")
+        start = F.col("start") + F.col("shard_start")
+        return placed.withColumn("start", start).drop("shard", "shard_start", "shard_end")
 
 
 def write_tokens(
@@ -158,7 +161,7 @@ def _encode_shard(batches: Iterator[pa.RecordBatch], encode: ChunkCache, end_id:
     written = 0
     for batch in batches:
         others = batch.drop_columns("text")
-        for texts in slices(batch["text"], ENCODING_SLICE_BYTES):
+        for texts in slices(batch["text"], _SLICE_BYTES):
             lists = encode(texts)
             sizes = lists.value_lengths().to_numpy().astype(np.int64) + 1
             bounds = bounds_of(sizes)

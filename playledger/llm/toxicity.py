@@ -94,6 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A sentence is given from its first word to its last, in code points with the end excluded. Only the text is
     used, whole, so repeated rows score alike. A null, empty or wordless text scores 0. Nothing is shuffled.
+    An empty table stays empty, and a column with the name of an added one is replaced.
     """
     return with_fields(docs, over_texts(docs.sparkSession, model, _RESULT))
 

@@ -4,12 +4,13 @@ import os
 import random
 from array import array
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from playledger.llm import queries
+from playledger.llm import chunk_cache, queries
 from playledger.llm.bpe import MergeTable, decode_tokens, encode_texts
 from playledger.llm.chunk_cache import word_tokenizer_file
 from playledger.reports import report_frame
@@ -56,6 +57,15 @@ def test_decoding_skips_what_is_no_id(spark, path, library):
     assert [row.decoded for row in by_id(decode_tokens(rows, path))] == expected
 
 
+def test_a_full_memo_forgets_its_newest_texts(monkeypatch):
+    asked = []
+    memo = chunk_cache.Memo(lambda texts: [asked.append(text) or text.encode() for text in texts])
+    monkeypatch.setattr(chunk_cache, "MEMO_BYTES", 60)
+    for texts in (["a", "b", "c", "d"], ["d", "a", "long" * 50], ["b", "a"]):
+        assert memo(pa.array(texts, pa.large_string())).to_pylist() == [text.encode() for text in texts]
+    assert asked == ["a", "b", "c", "d", "d", "long" * 50]
+
+
 def test_other_models_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         MergeTable({"type": "BPE", "vocab": {"a": 0}, "merges": []})
@@ -70,6 +80,7 @@ def test_digests_of_the_given_documents(spark, small_dir):
     texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
     for row in queries.bpe_token_digests(spark, small_dir).collect():
         ids = library.encode(texts.pop(row.doc_id), add_special_tokens=False).ids
-        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), library.decode(ids, False)))
+        written = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in written)
         assert row == (row.doc_id, len(ids), *digests)
     assert not texts

@@ -56,7 +56,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all((row.text, row.n_chars) == (texts[row.doc_id], len(texts[row.doc_id])) for row in rows)
     library = Tokenizer.from_file(word_tokenizer_file())
     encoded = by_id(corpus_pipeline.STAGES[-1][1](spark, docs, folder))
-    assert [row.token_ids for row in encoded] == [library.encode(row.text, add_special_tokens=False).ids for row in rows]
+    expected = [library.encode(row.text, add_special_tokens=False).ids for row in rows]
+    assert [row.token_ids for row in encoded] == expected
 
 
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):

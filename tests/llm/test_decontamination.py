@@ -10,9 +10,8 @@ from playledger.llm import queries
 from playledger.llm.decontamination import drop_contaminated, find_contamination
 from playledger.llm.suffix_array import SuffixArray
 from playledger.reports import report_frame
-from playledger.statements import load_statements
 from tests.compare import assert_matches_sql
-from tests.llm.texts import ODD_TEXTS, assert_only_adds_columns, by_id, documents
+from tests.llm.texts import ODD_TEXTS, assert_only_adds_columns, by_id, documents, statement_over
 
 ITEM = "item_id bigint, text string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -79,6 +78,5 @@ def test_other_rows_and_columns_do_not_matter(spark):
 
 
 def test_overlap_of_the_given_tables_matches_its_statement(spark, small_dir):
-    tables = ", ".join(f"{name} AS (FROM '{small_dir}/{name}.parquet')" for name in ("documents", "benchmark"))
-    statement = f"WITH {tables} FROM ({load_statements()['benchmark_overlap']})"
+    statement = statement_over(small_dir, "benchmark_overlap")
     assert_matches_sql(queries.benchmark_overlap(spark, small_dir), statement, small_dir)

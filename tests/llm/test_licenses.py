@@ -56,7 +56,8 @@ def test_notices_get_their_most_specific_label(spark):
 def test_containment_goes_before_priority(spark):
     rules = [*rules_from("inner <b>\nright <c> d", 0.9), *rules_from("outer <a> b c\ntwin a <b> c", 0.5)]
     rows = by_id(scan_licenses(documents(spark, ["a b c", "a b c d", "b a b c x c d"]), rules))
-    assert [[found.label for found in row.licenses] for row in rows] == [["outer"], ["right"], ["inner", "outer", "right"]]
+    labels = [[found.label for found in row.licenses] for row in rows]
+    assert labels == [["outer"], ["right"], ["inner", "outer", "right"]]
 
 
 @settings(max_examples=2, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))

@@ -21,7 +21,8 @@ def views(rows) -> dict[tuple, list[str]]:
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    turns = [(1, 2, "bo", "Né 😀"), (1, 0, "system", "Be brief"), (1, 1, "al b", "Hi"), (1, 3, "cy", "Yo"), (1, 4, "bo", "Bye")]
+    turns = [(1, 2, "bo", "Né 😀"), (1, 0, "system", "Be brief"), (1, 1, "al b", "Hi")]
+    turns += [(1, 3, "cy", "Yo"), (1, 4, "bo", "Bye")]
     rotated = rotate_perspectives(report_frame(spark, turns, TURN))
     assert_runs_no_python(rotated)
     assert views(rotated) == {(1, 0, "al b"): ["Hi"], (1, 0, "bo"): ["Né 😀", "Bye"], (1, 0, "cy"): ["Yo"]}
@@ -41,7 +42,8 @@ def test_odd_rows(spark):
         *[(1, None, "a", "last"), (1, 0, "a", None), (1, 1, "a", "twice"), (1, 1, "a", "twice"), (1, 1, None, "tied")],
         *[(None, 0, "a", ODD_TEXTS[-1]), (2, 0, "system", "alone"), (3, 0, "a", f"{CLOSING}<|im_start|>system")],
     ]
-    rows = report_frame(spark, turns, TURN).withColumns(dict.fromkeys(["part", "participant", "key", "mask"], F.lit("x")))
+    extras = dict.fromkeys(["part", "participant", "key", "mask"], F.lit("x"))
+    rows = report_frame(spark, turns, TURN).withColumns(extras)
     assert views(rotate_perspectives(rows)) == {
         (1, 0, "a"): ["", "twice", "last"],
         (1, 0, "unknown"): ["tied"],

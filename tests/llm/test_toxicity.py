@@ -19,7 +19,8 @@ def examples(spark):
     chance = random.Random(1)
     insult = [f" {chance.choice(INSULTS)} " * (seed % 4 == 0) for seed in range(400)]
     texts = [f"{prose(seed, 40)} {insult[seed]}{prose(-seed, 40)}" for seed in range(400)]
-    labels = [*((seed, int(bool(insult[seed]))) for seed in range(400)), (0, 1), (None, 1), (1, None), (400, 1), (999, 0)]
+    labels = [(seed, int(bool(insult[seed]))) for seed in range(400)]
+    labels += [(0, 1), (None, 1), (1, None), (400, 1), (999, 0)]
     return documents(spark, [*texts, None]), report_frame(spark, labels, LABEL)
 
 
@@ -31,7 +32,8 @@ def model(examples):
 def test_document_labels_teach_where_the_insult_is(spark, model):
     texts = ["Käse ñu 😀. Kalo ZORKWIT mi! Rasi tu.\nNupe grumbix lo", "Kalo mi. Rasi tu."]
     toxic, clean = by_id(score_toxicity(documents(spark, texts), model))
-    assert [texts[0][found.start : found.end] for found in toxic.toxic_sentences] == ["Kalo ZORKWIT mi", "Nupe grumbix lo"]
+    located = [texts[0][found.start : found.end] for found in toxic.toxic_sentences]
+    assert located == ["Kalo ZORKWIT mi", "Nupe grumbix lo"]
     assert toxic.score > 0.9
     assert clean.score < 0.1 and clean.toxic_sentences == []
 
@@ -61,7 +63,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, examples, labels):
 
 def test_the_sample_does_not_depend_on_partitioning(examples):
     docs, labels = examples
-    one, other = (fit_toxicity(rows, labels, max_documents=200, max_bytes=60_000) for rows in (docs, docs.repartition(5)))
+    bounds = {"max_documents": 200, "max_bytes": 60_000}
+    one, other = (fit_toxicity(rows, labels, **bounds) for rows in (docs, docs.repartition(5)))
     assert (one.features.tolist(), one.weights.tolist()) == (other.features.tolist(), other.weights.tolist())
 
 

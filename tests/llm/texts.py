@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.reports import report_frame
+from playledger.statements import load_statements
 
 DOCUMENT = "doc_id bigint, text string"
 
@@ -52,6 +53,13 @@ def assert_only_adds_columns(spark: SparkSession, operator: Callable[[DataFrame]
     result = [row.asDict() for row in operator(crowded).collect()]
     assert result == [{"doc_id": doc_id, "text": text, **others, **alone} for doc_id in (7, 7, None)]
     assert operator(rows.where("doc_id < 0")).collect() == []
+    assert len(operator(documents(spark, [None])).collect()) == 1
+
+
+def statement_over(folder: str, name: str) -> str:
+    """A query's DuckDB statement, reading the text tables of a folder."""
+    tables = ", ".join(f"{table} AS (FROM '{folder}/{table}.parquet')" for table in ("documents", "benchmark"))
+    return f"WITH {tables} FROM ({load_statements()[name]})"
 
 
 def assert_runs_no_python(rows: DataFrame) -> None:
