@@ -44,8 +44,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`. Null and empty texts have none."""
-    return encode_texts(docs, word_tokenizer_file()).drop("text")
+    """Replace each text by its `token_ids`, with a digest of what they decode to. Null and empty texts have none."""
+    encoded = encode_texts(docs, word_tokenizer_file(), with_decoded=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("text", "decoded")
 
 
 STAGES = [
