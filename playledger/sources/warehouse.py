@@ -16,7 +16,6 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playledger.files import FileSystem
 from playledger.operators.merge import upsert
@@ -56,10 +55,10 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of the stored tables."""
-        return [name for name in self._files.names_in(self.location) if self._latest_number(name)]
+        return [name for name in self._files.names_in(self.location) if self.version_number(name)]
 
     def exists(self, name: str) -> bool:
-        return name in self._views or self._latest_number(name) > 0
+        return name in self._views or self.version_number(name) > 0
 
     def notes(self, table: str) -> Mapping[str, object]:
         """What a table's writers have noted since it was last replaced, such as the latest load applied."""
@@ -74,7 +73,7 @@ class Warehouse:
         return self._scan(version, range(len(version.folders)))
 
     def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
-        """The rows of a table that have one of the given keys. If it is merged by those, only their partitions are read."""
+        """The rows with one of the given keys. If the table is merged by those, only their partitions are read."""
         version = self._required(table)
         rows = self._scan(version, _partitions_with(version, keys))
         return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
@@ -88,15 +87,15 @@ class Warehouse:
     def attach(self, table: str, path: str, schema: str, notes: Mapping[str, object] | None = None) -> None:
         """Make existing Parquet files a table without copying them. They are only ever read."""
         files = FileSystem(self.spark, path).qualified(path)
-        self.publish(table, Version(self._latest_number(table) + 1, schema, [files], notes=notes or {}))
+        self.publish(table, Version(self.version_number(table) + 1, schema, [files], notes=notes or {}))
 
     def adopt(self, table: str, source: "Warehouse") -> None:
         """Start from another warehouse's table as it is now, without copying or ever changing its files."""
-        self.publish(table, replace(source._required(table), number=self._latest_number(table) + 1))
+        self.publish(table, replace(source._required(table), number=self.version_number(table) + 1))
 
     def replace(self, table: str, rows: DataFrame, notes: Mapping[str, object] | None = None) -> int:
         """Make these rows the whole table, and return their number."""
-        return self._write_whole(table, self._latest_number(table) + 1, rows, notes)
+        return self._write_whole(table, self.version_number(table) + 1, rows, notes)
 
     def merge(
         self,
@@ -169,7 +168,7 @@ class Warehouse:
         return count
 
     def _current(self, table: str) -> Version | None:
-        number = self._latest_number(table)
+        number = self.version_number(table)
         return Version(**json.loads(self._files.read_text(self._version_file(table, number)))) if number else None
 
     def _required(self, table: str) -> Version:
@@ -178,7 +177,7 @@ class Warehouse:
             raise MissingTable(f"{self.location} has no table {table}")
         return current
 
-    def _latest_number(self, table: str) -> int:
+    def version_number(self, table: str) -> int:
         """The number of the current version, or 0. A stream adds one per batch, so they are listed only once."""
         number = self._numbers_seen.get(table)
         if number is None:
