@@ -4,7 +4,7 @@
 `plans.enriched.with_best_match`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ def scores_and_totals(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     nothing = F.lit(None)
 
     def entry(score: str, name: Column, x: Column, y: Column) -> Column:
-        return F.struct(F.lit(score), name, x, y).cast("struct<score_name string, match_name string, x double, y double>")
+        fields = F.struct(F.lit(score), name, x, y)
+        return fields.cast("struct<score_name string, match_name string, x double, y double>")
 
     name, total = F.col("match_name"), F.col("global_sales")
     covered = F.when(F.col("release_year") <= LAST_SALES_YEAR, name)

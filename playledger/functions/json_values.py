@@ -26,7 +26,8 @@ def parse(spark: SparkSession, text: ColumnOrName) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
     def if_read_whole(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", "variant"))
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
 
     return F.transform(F.array(wrapped), if_read_whole)[0]
 

@@ -61,7 +61,6 @@ def _overlaps(cells: DataFrame, factor_pairs: list[tuple[str, str]]) -> DataFram
 def _by_elimination(cells: DataFrame, levels: DataFrame) -> DataFrame:
     dense = levels.where(~_is_publisher()).collect()
     size = len(dense)
-    place = {row.level: index for index, row in enumerate(dense)}
     overlaps = _overlaps(cells, [("genre", "platform"), ("publisher", "genre"), ("publisher", "platform")])
 
     def of_other(values: np.ndarray) -> DataFrame:
@@ -71,13 +70,16 @@ def _by_elimination(cells: DataFrame, levels: DataFrame) -> DataFrame:
 
     # The last column is the right-hand side.
     system = np.column_stack([np.diag([row.diagonal for row in dense]), [row.target for row in dense]])
-    for genre, platform, weight in overlaps.where(~_is_publisher()).collect():
-        system[place[genre], place[platform]] = system[place[platform], place[genre]] = weight
+    places = of_other(np.arange(size, dtype=float))
+    numbered = overlaps.join(places, "other")
+    pairs = numbered.join(places.toDF("level", "place"), "level").select("place", "value", "weight").toArrow()
+    genre, platform = (pairs[name].to_numpy().astype(int) for name in ("place", "value"))
+    system[genre, platform] = system[platform, genre] = pairs["weight"].to_numpy()
     links = overlaps.where(_is_publisher())
-    profiles = links.join(of_other(np.arange(size, dtype=float)), "other").groupBy("level")
+    profiles = numbered.where(_is_publisher()).groupBy("level")
     profiles = profiles.agg(F.collect_list(F.struct("value", "weight")).alias("links")).join(levels, "level")
-    for index, amount in _explained_by_publishers(profiles, size).collect():
-        system.flat[index] -= amount
+    taken = _explained_by_publishers(profiles, size).toArrow()
+    system.flat[taken[0].to_numpy()] -= taken[1].to_numpy()
 
     effects = of_other(np.linalg.solve(system[:, :size], system[:, size]))
     explained = links.join(effects, "other").groupBy("level").agg(F.sum(F.col("weight") * F.col("value")).alias("part"))

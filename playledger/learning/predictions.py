@@ -152,11 +152,12 @@ def _helpful_groups(examples: DataFrame) -> list[str]:
     is_trial = F.pmod(F.xxhash64("game_id"), F.lit(4)) == 0
     trials = _with_usual_labels(examples.where(is_trial), examples.where(~is_trial), AGE_GROUPS)
 
-    def gain(name: str) -> Column:
-        return (F.col(name) == F.col("label")).cast("int") - (F.col("baseline") == F.col("label")).cast("int")
+    def margin(name: str) -> Column:
+        gain = (F.col(name) == F.col("label")).cast("int") - (F.col("baseline") == F.col("label")).cast("int")
+        return (F.sum(gain) - 2 * F.sqrt(F.sum(F.abs(gain)))).alias(name)
 
-    margins = trials.agg(*((F.sum(gain(name)) - 2 * F.sqrt(F.sum(F.abs(gain(name))))).alias(name) for name in AGE_GROUPS))
-    helpful = {name: margin for name, margin in margins.first().asDict().items() if margin and margin > 0}
+    margins = trials.agg(*map(margin, AGE_GROUPS)).first().asDict()
+    helpful = {name: value for name, value in margins.items() if value and value > 0}
     return sorted(helpful, key=helpful.get, reverse=True)
 
 

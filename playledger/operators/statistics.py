@@ -71,7 +71,8 @@ def spearman(histogram: DataFrame, series: str, group: str | None = None) -> Dat
     ranked = ranked.withColumn("_spread", F.xxhash64(*ranked.columns))
     for axis in "xy":
         of_axis = ranks.where(F.col("axis") == axis).select(series, F.col("value").alias(axis), "rank")
-        ranked = salted_join(ranked, of_axis, [series, axis], "_spread", "left").drop(axis).withColumnRenamed("rank", axis)
+        ranked = salted_join(ranked, of_axis, [series, axis], "_spread", "left")
+        ranked = ranked.drop(axis).withColumnRenamed("rank", axis)
     return pearson(ranked, series, group)
 
 

@@ -107,7 +107,8 @@ def build(
         return ModelResult(row_count, run_checks(warehouse, [model]))
 
     with ExitStack() as caches:
-        return BuildReport({**already_built, **_each_when_ready(warehouse.spark, with_upstream(select), build_and_check)})
+        results = _each_when_ready(warehouse.spark, with_upstream(select), build_and_check)
+    return BuildReport({**already_built, **results})
 
 
 def build_unchecked(

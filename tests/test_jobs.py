@@ -62,7 +62,7 @@ def test_each_file_is_read_by_its_own_header(warehouse, export):
 
 def test_archived_exports_may_start_with_a_byte_order_mark_too(spark):
     texts = [f"\N{BYTE ORDER MARK}{HEADER}", csv_line()]
-    lines = [{"file_id": 1, "snapshot_no": 1, "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
+    lines = [{"file_id": 1, "snapshot_no": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
     parsed = exports.parse_lines(exports.lines_of_archive(frame(spark, "sales_csv", lines)))
     assert rows_of(parsed.select("name", "reason")) == [("Sky Yard", None)]
 
@@ -168,7 +168,8 @@ def test_each_crawl_is_loaded_once_and_a_late_one_undoes_no_later_one(spark, war
 
 
 def test_new_fields_widen_the_games_when_asked_to(spark, warehouse):
-    first = answers(1, body(nested_game(1, tba=True, weight=1.5, tags=[], mixed=1, load_no=3), nested_game(2, mixed="x")))
+    wide = nested_game(1, tba=True, weight=1.5, tags=[], mixed=1, load_no=3)
+    first = answers(1, body(wide, nested_game(2, mixed="x")))
     for crawls in (first, first + answers(2, body(nested_game(2, weight=2)))):
         catalog.load_pages(warehouse, frame(spark, "api_pages", crawls), children=(), infer_fields=True)
     widened = warehouse.read("raw_games").drop(*GAME_COLUMNS)

@@ -113,8 +113,8 @@ def test_namesakes_of_one_year_and_score_are_told_apart_by_platform_and_genre(sp
     known = [game(number, f"Game {number}") for number in range(399)]
     known.append(game(399, "GAME 0", metacritic=81, ratings_count=9_999))
     genres, platforms = (
-        frame(spark, f"raw_game_{value}s", [{"id": n, "list_pos": 0, value: kind[place]} for n, kind in enumerate(kinds)])
-        for value, place in (("genre", 3), ("platform", 2))
+        frame(spark, f"raw_game_{value}s", [{"id": n, "list_pos": 0, value: kind[at]} for n, kind in enumerate(kinds)])
+        for value, at in (("genre", 3), ("platform", 2))
     )
     matches = model.match_titles(sales_of(spark, sold), catalog_of(spark, known), genres, platforms).rows
     match = matches.where("game_name = 'Game 0'").first()

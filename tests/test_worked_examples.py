@@ -29,7 +29,7 @@ def write_tables(folder, tables: dict[str, list[dict]]) -> str:
 
 
 # Two games tie, as do two publishers and two platforms. One year sold nothing, and one row lacks nearly everything.
-SALES_FIELDS = "name", "platform", "year_of_release", "genre", "publisher", "rating", "na_sales", "eu_sales", "global_sales"
+SALES_FIELDS = "name platform year_of_release genre publisher rating na_sales eu_sales global_sales".split()
 SALES = [
     ("Sky", "P1", 2000, "Puzzle", "Lantern", "ALL", 2, 1, 3),
     ("Sky ", "0640", 2000, "Action", "Lantern", "ALL", 1, 2, 3),
@@ -123,7 +123,11 @@ EXPECTED = {
         (2001, "Action", 1, 6.0, "Moth", 100.0, 10_000.0),
     ],
     "publisher_cohorts": [(2000, 2000, 1, 6.0, 100.0), (2000, 2002, 1, 0.0, 100.0), (2001, 2001, 1, 6.0, 100.0)],
-    "platform_exclusivity": [("P1", 3, 9.0, 2, 6.0, 200 / 3), ("0640", 1, 3.0, 0, 0.0, 0.0), ("640", 1, 0.0, 1, 0.0, None)],
+    "platform_exclusivity": [
+        ("P1", 3, 9.0, 2, 6.0, 200 / 3),
+        ("0640", 1, 3.0, 0, 0.0, 0.0),
+        ("640", 1, 0.0, 1, 0.0, None),
+    ],
     "game_master": [
         (key("sky"), "sky", 2000, "Action", "Lantern", "Loft", "ALL", 2, 6.0, key("2"), 80, 4.0, 150, 7),
         (key("dive"), "Dive", 2001, "Action", "Moth", "Loft", "TEEN", 1, 6.0, key("3"), None, 1.0, 50, 7),
@@ -139,7 +143,11 @@ EXPECTED = {
     "sales_duplicate_groups": [("Dive", "P1", 2, 2, 5.0, 1.0, False)],
     "sales_total_mismatches": [("Dive", "P1", 5.0, 6.0)],
     "split_game_ids": [("Sky", sorted([key("Sky"), key("Sky ")]), 2)],
-    "catalog_rejects": [(3, "score_out_of_range", "101", False), (4, "blank_name", " ", True), (4, "no_playtime", "0", True)],
+    "catalog_rejects": [
+        (3, "score_out_of_range", "101", False),
+        (4, "blank_name", " ", True),
+        (4, "no_playtime", "0", True),
+    ],
     "name_match_coverage": [
         (2000, 2, 2, 2, 6.0, 6.0, 100.0),
         (2001, 1, 1, 0, 6.0, 6.0, 100.0),
@@ -196,7 +204,7 @@ def test_correlations_with_a_third_of_both_sources_on_one_name(spark, at_scale,
     chance = random.Random(7)
     names = ["Untitled" if number % 3 == 0 else f"Game {number // 4}" for number in range(300)]
     one_region = {"eu_sales": 0, "jp_sales": 0, "other_sales": 0}
-    sold = [sale(name, f"P{at}", na_sales=(at + chance.randrange(99)) // 9, **one_region) for at, name in enumerate(names)]
+    sold = [sale(name, f"P{n}", na_sales=(n + chance.randrange(99)) // 9, **one_region) for n, name in enumerate(names)]
     known = [game(at, name, metacritic=chance.choice([None, at // 3, 50])) for at, name in enumerate(names[30:])]
     pairs = pd.DataFrame(sold).merge(pd.DataFrame(known), on="name")[["metacritic", "na_sales"]].dropna()
     wanted = (pairs.rank() if "rank" in query else pairs).corr().iloc[0, 1]
