@@ -20,23 +20,26 @@ from playledger.llm.columns import with_fields
 
 TOKENS = 256
 BITS_COMPARED = 4
+PARITY_BITS = 2048
 
 _TOKEN_BYTES = 2
 _LONGS_PER_BIT = TOKENS // 64
 _MULTIPLIERS = np.array([xxhash.xxh32_intdigest(b"", seed) | 1 for seed in range(TOKENS)], np.uint32)
-_SKETCH = "n_shingles bigint, fingerprint binary, signature binary, bits array<bigint>"
+_SKETCH = "n_shingles bigint, fingerprint binary, signature binary, bits array<bigint>, parity array<bigint>"
 # The shingles of a slice are read once per token, so they should fit the processor's cache.
 _SLICE_BYTES = 1 << 19
 
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Each row's `doc_id` and `n_shingles`, with three summaries of its set.
+    """Each row's `doc_id`, `text` and `n_shingles`, with summaries of its set.
 
-    `fingerprint` is a 128-bit hash of the set. `signature` has `TOKENS` minwise tokens, each of which two sets share
-    with the probability of their Jaccard similarity. `bits` has the lowest bits of the tokens, packed for counting.
+    - `fingerprint`: a 128-bit hash of the set
+    - `signature`: `TOKENS` minwise tokens, each of which two sets share with the probability of their similarity
+    - `bits`: the lowest bits of those tokens, packed for counting
+    - `parity`: a bitmap in which each shingle flips one bit
     """
     sketch = over_texts(docs.sparkSession, partial(_sketch, shingle_words=shingle_words), _SKETCH, _SLICE_BYTES)
-    return with_fields(docs.select("doc_id", "text"), sketch).drop("text")
+    return with_fields(docs.select("doc_id", "text"), sketch)
 
 
 def token_at(signature: Column, place: Column) -> Column:
@@ -53,6 +56,15 @@ def agreeing_tokens(bits: Column, other_bits: Column) -> Column:
     return TOKENS - reduce(operator.add, (F.bit_count(differences(first)) for first in range(_LONGS_PER_BIT)))
 
 
+def least_difference(parity: Column, other_parity: Column) -> Column:
+    """A lower bound on the shingles that only one of two sets has (the bitmap filter of Sandes et al., 2020).
+
+    It is nearly exact for small differences, where the minwise tokens cannot tell a near miss from a match.
+    """
+    differing = (F.bit_count(parity[place].bitwiseXOR(other_parity[place])) for place in range(PARITY_BITS // 64))
+    return reduce(operator.add, differing)
+
+
 def are_similar(text: Column, other_text: Column, shingle_words: int, threshold: float) -> Column:
     """Whether the full sets of two texts, as words and not as hashes, have at least this Jaccard similarity."""
     least = Fraction(str(threshold))
@@ -98,10 +110,24 @@ def _sketch(texts: pa.Array, shingle_words: int) -> pa.Array:
     permuted, tokens = np.empty_like(shingles), np.zeros((len(texts), TOKENS), "<u2")
     for place, multiplier in enumerate(_MULTIPLIERS):
         tokens[has_words, place] = np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), firsts)
-    bits = np.hstack([np.packbits(tokens >> bit & 1, axis=1) for bit in range(BITS_COMPARED)]).view("<i8")
+    sizes = np.fromiter(map(len, sets), np.int64)
+    flipped = np.repeat(np.arange(len(texts)) * PARITY_BITS, sizes) + np.concatenate(sets).view(np.int64) % PARITY_BITS
     return struct_array(
-        n_shingles=pa.array(map(len, sets), pa.int64()),
+        n_shingles=sizes,
         fingerprint=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
         signature=pa.array(map(np.ndarray.tobytes, tokens), pa.binary()),
-        bits=pa.ListArray.from_arrays(np.arange(len(texts) + 1) * bits.shape[1], bits.ravel()),
+        bits=_packed(np.hstack([tokens >> bit & 1 for bit in range(BITS_COMPARED)])),
+        parity=_packed(_odd_counts(flipped, len(texts) * PARITY_BITS).reshape(len(texts), -1)),
     )
+
+
+def _odd_counts(places: np.ndarray, size: int) -> np.ndarray:
+    counts = np.zeros(size, np.uint8)
+    np.add.at(counts, places, np.uint8(1))
+    return counts & 1
+
+
+def _packed(bits: np.ndarray) -> pa.ListArray:
+    """Each row of bits as a list of longs."""
+    longs = np.packbits(bits, axis=1).view("<i8")
+    return pa.ListArray.from_arrays(np.arange(len(longs) + 1) * longs.shape[1], longs.ravel())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playledger.concurrency import side_by_side
 from playledger.llm.chosen_path import Forest
-from playledger.llm.minhash import agreeing_tokens, are_similar, sketches
+from playledger.llm.minhash import agreeing_tokens, are_similar, least_difference, sketches
 from playledger.llm.subsets import IdSet
 from playledger.operators.components import connected_components
 from playledger.operators.joins import lookup, salted_join
@@ -51,7 +51,7 @@ def group_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFra
     nothing. Rows that share an id are one document, which is linked through any of their texts. A row without an id
     has no component and is kept. Other columns are ignored, and an empty table gives an empty result.
     """
-    sketched = materialize(sketches(docs, search.shingle_words))
+    sketched = materialize(sketches(docs, search.shingle_words).drop("text", "bits", "parity"))
     linkable = sketched.where((F.col("n_shingles") > 0) & F.isnotnull("doc_id"))
     sets = materialize(best_row(linkable, ["fingerprint"], ["doc_id"]))
     copies = lookup(
@@ -92,15 +92,11 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, search: Search) -> DataFrame
     forest = Forest.for_recall(search.threshold, search.recall, search.max_depth)
     depth = min(LEVELS_PER_STEP, search.max_depth)
     meeting = _in_shared_nodes(forest.descend(forest.roots(sets), depth).select("node", "doc_id"))
-    ids = IdSet.of(meeting)
-    sets, texts, followers = side_by_side(
-        docs.sparkSession,
-        [
-            lambda: materialize(ids.keep(sets)),
-            lambda: materialize(ids.keep(docs.select("doc_id", "text")).distinct()),
-            lambda: materialize(_central_partners(meeting)),
-        ],
+    involved = sketches(IdSet.of(meeting).keep(docs.select("doc_id", "text")).distinct(), search.shingle_words)
+    involved, followers = side_by_side(
+        docs.sparkSession, [lambda: materialize(involved), lambda: materialize(_central_partners(meeting))]
     )
+    texts, sets = involved.where("n_shingles > 0").select("doc_id", "text"), involved.drop("text", "fingerprint")
     links = [_confirmed(followers, texts, search)]
     labelled = lookup(meeting, links[0].toDF("label", "doc_id"), "doc_id")
     members = labelled.select("doc_id", F.coalesce("label", "doc_id").alias("label"), F.explode("nodes").alias("node"))
@@ -168,18 +164,20 @@ def _places(members: DataFrame, small_node: float, tile_size: int) -> DataFrame:
 
 def _candidates(placed: DataFrame, forest: Forest, search: Search) -> DataFrame:
     """The pairs of a probe and a member with another label whose sizes and sketches allow them to be similar."""
-    rows = placed.select("doc_id", "label", "n_shingles", "bits", "small_nodes", F.inline("places"))
+    rows = placed.select("doc_id", "label", "n_shingles", "bits", "parity", "small_nodes", F.inline("places"))
     probes = rows.where("is_probe").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     members = rows.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
-    sizes = "probe.n_shingles", "member.n_shingles"
+    both_sizes = F.col("probe.n_shingles") + F.col("member.n_shingles")
+    allowed_difference = F.ceil(both_sizes * ((1 - search.threshold) / (1 + search.threshold)))
     # Similar sets share many nodes. They are reported from one only.
     first_shared = F.array_min(F.array_intersect("probe.small_nodes", "member.small_nodes"))
     return (
         probes.alias("probe")
         .join(members.alias("member"), ["node", "tile"])
         .where("probe.label != member.label AND (probe.doc_id < member.doc_id OR NOT member.is_probe)")
-        .where(F.least(*sizes) + 1 > search.threshold * F.greatest(*sizes))
+        .where(F.abs(F.col("probe.n_shingles") - F.col("member.n_shingles")) <= allowed_difference)
         .where(agreeing_tokens(F.col("probe.bits"), F.col("member.bits")) >= forest.min_agreeing)
+        .where(least_difference(F.col("probe.parity"), F.col("member.parity")) <= allowed_difference)
         .where(F.coalesce(first_shared, "node") == F.col("node"))
         .select("probe.doc_id", F.col("member.doc_id").alias("other_id"))
         .distinct()
