@@ -10,7 +10,6 @@
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from playledger.llm.subsets import IdSet
 from playledger.operators.components import connected_components
 from playledger.operators.joins import lookup, salted_join
 from playledger.operators.ranking import best_row
+from playledger.operators.rows import union_all
 from playledger.scratch import materialize, materialize_observed
 
 # Node sizes are known only after a shuffle, so the trees grow this many levels between two looks at them.
@@ -60,7 +60,9 @@ def group_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFra
         "fingerprint",
     )
     links = _similar_sets(docs, sets, search).unionByName(copies.drop("fingerprint"))
-    groups = _with_root(sketched.select("doc_id", "n_shingles"), links, "component_id")
+    roots = connected_components(links, "doc_id", "other_id").toDF("doc_id", "component_id")
+    groups = lookup(sketched.select("doc_id", "n_shingles"), roots, "doc_id")
+    groups = groups.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -82,11 +84,6 @@ def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
     return single.union(first.select("row.*"))
 
 
-def _with_root(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    roots = connected_components(links, "doc_id", "other_id").toDF("doc_id", name)
-    return lookup(rows, roots, "doc_id").withColumn(name, F.coalesce(name, "doc_id"))
-
-
 def _similar_sets(docs: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
     """Confirmed links (doc_id, other_id) that connect the same sets as all similar pairs would."""
     forest = Forest.for_recall(search.threshold, search.recall, search.max_depth)
@@ -98,8 +95,8 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, search: Search) -> DataFrame
     )
     texts, sets = involved.where("n_shingles > 0").select("doc_id", "text"), involved.drop("text", "fingerprint")
     links = [_confirmed(followers, texts, search)]
-    labelled = lookup(meeting, links[0].toDF("label", "doc_id"), "doc_id")
-    members = labelled.select("doc_id", F.coalesce("label", "doc_id").alias("label"), F.explode("nodes").alias("node"))
+    labelled = _relabelled(meeting.withColumn("label", F.col("doc_id")), links[0])
+    members = labelled.select("doc_id", "label", F.explode("nodes").alias("node"))
     while True:
         small_node = search.small_node if depth < search.max_depth else float("inf")
         placed, observed = materialize_observed(
@@ -107,16 +104,21 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, search: Search) -> DataFrame
             crowded=F.count_if(F.size("small_nodes") < F.size("places")),
         )
         links.append(_confirmed(materialize(_candidates(placed, forest, search)), texts, search))
-        all_links = reduce(DataFrame.unionByName, links)
         if not observed["crowded"]:
-            return all_links
+            return union_all(links).select("doc_id", "other_id")
         levels = min(LEVELS_PER_STEP, search.max_depth - depth)
-        labelled = _with_root(placed.select("doc_id", "signature", "places"), all_links, "label")
+        labelled = _relabelled(placed, links[-1])
         crowded = labelled.select("doc_id", "label", "signature", F.inline("places")).where(~F.col("is_small"))
         members = forest.descend(crowded, levels).select("doc_id", "label", "node")
         depth += levels
 
 
+def _relabelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Let each set take the label that a link `offers` it. Sets with equal labels are thus always connected."""
+    offered = links.select("offers.*").dropna().groupBy("doc_id").agg(F.min("label").alias("offered"))
+    return lookup(rows, offered, "doc_id").withColumn("label", F.coalesce("offered", "label"))
+
+
 def _in_shared_nodes(members: DataFrame) -> DataFrame:
     """Each set that meets another: the `nodes` where it does, and the sum of their sizes as its `centrality`."""
     shared = members.groupBy("node").count().where("count > 1")
@@ -134,6 +136,7 @@ def _central_partners(meeting: DataFrame) -> DataFrame:
         .groupBy("other_id")
         .agg(F.min("leader").doc_id.alias("doc_id"))
         .where("doc_id != other_id")
+        .withColumn("offers", F.struct(F.col("other_id").alias("doc_id"), F.col("doc_id").alias("label")))
     )
 
 
@@ -171,6 +174,10 @@ def _candidates(placed: DataFrame, forest: Forest, search: Search) -> DataFrame:
     allowed_difference = F.ceil(both_sizes * ((1 - search.threshold) / (1 + search.threshold)))
     # Similar sets share many nodes. They are reported from one only.
     first_shared = F.array_min(F.array_intersect("probe.small_nodes", "member.small_nodes"))
+    # The node's most common label passes from the end that has it to the other.
+    offers = F.when(~F.col("probe.is_small"), F.struct("member.doc_id", "probe.label")).when(
+        ~F.col("member.is_probe"), F.struct("probe.doc_id", "member.label")
+    )
     return (
         probes.alias("probe")
         .join(members.alias("member"), ["node", "tile"])
@@ -179,12 +186,14 @@ def _candidates(placed: DataFrame, forest: Forest, search: Search) -> DataFrame:
         .where(agreeing_tokens(F.col("probe.bits"), F.col("member.bits")) >= forest.min_agreeing)
         .where(least_difference(F.col("probe.parity"), F.col("member.parity")) <= allowed_difference)
         .where(F.coalesce(first_shared, "node") == F.col("node"))
-        .select("probe.doc_id", F.col("member.doc_id").alias("other_id"))
+        .select("probe.doc_id", F.col("member.doc_id").alias("other_id"), offers.alias("offers"))
         .distinct()
     )
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    if pairs.isEmpty():
+        return pairs
     with_texts = salted_join(pairs, texts, ["doc_id"], "other_id").join(texts.toDF("other_id", "other_text"), "other_id")
     similar = are_similar(F.col("text"), F.col("other_text"), search.shingle_words, search.threshold)
-    return materialize(with_texts.where(similar).select("doc_id", "other_id"))
+    return materialize(with_texts.where(similar).select(pairs.columns))
