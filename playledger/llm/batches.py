@@ -11,7 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm.columns import text_or_empty
+from playledger.llm.columns import NOT_ALPHANUMERIC, text_or_empty
 
 SLICE_BYTES = 1 << 21
 
@@ -107,7 +107,7 @@ def _folding(separators: str, lower_case: bool) -> bytes:
 # Ways to cut text into words. Each maps its separators to a space, and two of them A-Z to a-z.
 BY_SPACE = _folding(string.whitespace, lower_case=False)
 LOWER_BY_SPACE = _folding(string.whitespace, lower_case=True)
-LOWER_BY_PUNCTUATION = _folding("".join(c for c in map(chr, range(128)) if not c.isalnum()), lower_case=True)
+LOWER_BY_PUNCTUATION = _folding(NOT_ALPHANUMERIC, lower_case=True)
 
 
 @dataclass(frozen=True)

@@ -6,15 +6,24 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+NOT_ALPHANUMERIC = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+
 
 def text_or_empty() -> Column:
     """The `text` column, with null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def any_of(characters: str) -> str:
+    """A pattern for one of some ASCII characters. Java tests a list like this with one lookup, but ranges in turn."""
+    return "[" + "".join(f"\\x{ord(character):02X}" for character in characters) + "]"
+
+
 def split_at(text: Column, separators: str) -> Column:
-    """The non-empty stretches of a text between the matches of a pattern."""
-    return F.array_remove(F.split(text, separators), "")
+    """The non-empty stretches of a text between spaces and other ASCII `separators`."""
+    # Splitting at a single character needs no regular expression, and the other separators are far rarer.
+    spaced = F.regexp_replace(text, any_of(separators.replace(" ", "")), " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

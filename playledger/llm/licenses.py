@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.text import lower_case
-from playledger.llm.columns import constant, let, split_at, text_or_empty, with_fields
+from playledger.llm.columns import NOT_ALPHANUMERIC, constant, let, split_at, text_or_empty, with_fields
 from playledger.llm.license_rules import RULES, Rule
 
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RULE_TYPE = "array<struct<label string, keyword string, pattern string, score double, is_base boolean, rank int>>"
 # No word contains this, so it can mark where a match starts.
 _MARK = "<"
@@ -30,6 +29,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Null and empty texts have no words and no detections. Each row is scanned whole and by itself, in time close to
     linear in its length, so repeated rows get the same result. Nothing is shuffled.
+    An empty table stays empty, and a column with the name of an added one is replaced.
     """
     by_priority = sorted(rules, key=lambda rule: -rule.score)
     table = constant(
@@ -53,7 +53,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         )
         return F.struct(F.size(words).cast("long").alias("n_words"), licenses.alias("licenses"))
 
-    return with_fields(docs, let(split_at(lower_case(text_or_empty()), _BETWEEN_WORDS), scan))
+    return with_fields(docs, let(split_at(lower_case(text_or_empty()), NOT_ALPHANUMERIC), scan))
 
 
 def _matches(line: Column, rule: Column) -> Column:

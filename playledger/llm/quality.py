@@ -1,18 +1,19 @@
 """Quality filtering by a likelihood ratio of hashed n-grams (as in Xie et al., "Data Selection for Language
 Models via Importance Resampling", 2023), next to a few fixed rules. Everything here is a Spark expression.
 
-Tokens and pairs of tokens are hashed into buckets; a run of punctuation is a token of its own. One multinomial over
-the buckets describes trusted text, another the raw corpus. A document's mean log ratio of the two is near zero if it
-reads like both, and well below zero if it is made of what only the raw corpus has.
+Words, pairs of words and runs of punctuation are hashed into buckets. One multinomial over the buckets describes
+trusted text, another the raw corpus. A document's mean log ratio of the two is near zero if it reads like both, and
+well below zero if it is made of what only the raw corpus has.
 """
 
+import string
 from collections.abc import Sequence
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.llm.columns import constant, filter_by_text, let, split_at, text_or_empty, with_fields
+from playledger.llm.columns import any_of, constant, filter_by_text, let, split_at, text_or_empty, with_fields
 from playledger.llm.subsets import sample_by_id
 
 MIN_WORDS = 10
@@ -22,10 +23,7 @@ MIN_LOG_RATIO = -0.3
 
 # Weights are whole millionths of a nat, so that a verdict does not depend on the order of additions.
 _UNITS_PER_NAT = 1_000_000
-_SPACES = r"[\x20\x09-\x0D]+"
-_NOT_A_SPACE = r"[^\x20\x09-\x0D]"
-_SYMBOL = "[#*$%&|<>]"
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+_SYMBOLS = "#*$%&|<>"
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> DataFrame:
@@ -40,12 +38,14 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 1 << 15, sm
     Every n-gram of both is counted. The raw counts are scaled to the size of the target, and both get `smoothing`
     more, so a bucket with little evidence stays near zero. Without any target words, all are zero.
     """
-    features = F.explode(_features(text_or_empty()))
-    in_target, in_raw = (
-        texts.select(features.alias("feature")).groupBy(_bucket(F.col("feature"), buckets).alias("bucket")).count()
-        for texts in (target, raw)
-    )
-    counts = in_target.toDF("bucket", "target").join(in_raw.toDF("bucket", "raw"), "bucket", "full").fillna(0)
+    features = let(_hashes(_words()), lambda hashes: _features(hashes, _punctuation())).alias("features")
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        # A plain `explode` would add a filter that computes the features again.
+        each = rows.select(features).select(F.explode_outer("features").alias("feature")).dropna()
+        return each.groupBy(_bucket(F.col("feature"), buckets)).count().toDF("bucket", name)
+
+    counts = counted(target, "target").join(counted(raw, "raw"), "bucket", "full").fillna(0)
     all_buckets = Window.partitionBy()
     scale = F.sum("target").over(all_buckets) / F.greatest(F.sum("raw").over(all_buckets), F.lit(1))
     log_ratio = F.log((F.col("target") + smoothing) / (F.col("raw") * scale + smoothing))
@@ -60,37 +60,38 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: flo
     - `n_dup_lines`: lines with a word that equal an earlier line
     - `n_repeat_words`: words inside a run of five that the text has more than once
     - `base_failed`: there are under 10 words, or over a fifth of them are such repeats
-    - `log_ratio`: the mean of `log_ratios` over the tokens and their pairs, in nats
+    - `log_ratio`: the mean of `log_ratios` over the words, their pairs and the runs of punctuation, in nats
     - `kept`: the base rules pass, and `log_ratio` is at least `min_log_ratio`
 
     A null or empty text has zero for every measure and is not kept. Each row is judged by its own whole text, so
     repeated rows get the same verdict. Nothing is shuffled.
+    An empty table stays empty, and a column with the name of an added one is replaced.
     """
     weights = constant(list(log_ratios), "array<bigint>")
-    text = text_or_empty()
 
     def mean_weight(features: Column) -> Column:
         total = F.aggregate(features, F.lit(0).cast("long"), lambda s, f: s + weights[_bucket(f, len(log_ratios))])
         return total / F.greatest(F.size(features), F.lit(1)) / _UNITS_PER_NAT
 
-    def measures(words: Column) -> Column:
+    def measures(words: Column, hashes: Column, punctuation: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": _duplicate_lines(text),
-            "n_repeat_words": _repeated_words(words),
+            "n_symbols": F.regexp_count(F.array_join(punctuation, ""), F.lit(any_of(_SYMBOLS))),
+            "n_dup_lines": _duplicate_lines(),
+            "n_repeat_words": let(_ngrams(hashes, REPEAT_WINDOW), _repeated_words),
         }
-        log_ratio = let(_features(text), mean_weight).alias("log_ratio")
+        log_ratio = let(_features(hashes, punctuation), mean_weight).alias("log_ratio")
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), log_ratio)
 
-    measured = with_fields(docs, let(split_at(text, _SPACES), measures))
+    def from_words(words: Column) -> Column:
+        return let(_hashes(words), lambda hashes: let(_punctuation(), lambda runs: measures(words, hashes, runs)))
+
+    measured = with_fields(docs, let(_words(), from_words))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
-    return with_fields(
-        measured,
-        F.struct(base_failed.alias("base_failed"), (~base_failed & (F.col("log_ratio") >= min_log_ratio)).alias("kept")),
-    )
+    kept = ~base_failed & (F.col("log_ratio") >= min_log_ratio)
+    return with_fields(measured, F.struct(base_failed.alias("base_failed"), kept.alias("kept")))
 
 
 def drop_low_quality(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
@@ -98,31 +99,43 @@ def drop_low_quality(docs: DataFrame, log_ratios: Sequence[int], min_log_ratio:
     return filter_by_text(docs, lambda texts: judge_quality(texts, log_ratios, min_log_ratio).where("kept"))
 
 
-def _features(text: Column) -> Column:
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(_hashes(tokens), lambda singles: F.concat(singles, _joined(singles, 1)))
+def _words() -> Column:
+    return split_at(text_or_empty(), string.whitespace)
+
+
+def _punctuation() -> Column:
+    return F.regexp_extract_all(text_or_empty(), F.lit(f"{any_of(string.punctuation)}+"), 0)
 
 
 def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _joined(hashes: Column, gap: int) -> Column:
-    """The hash of each element together with the one `gap` places on."""
-    count = F.greatest(F.size(hashes) - gap, F.lit(0))
-    return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, 1 + gap, count), lambda a, b: F.xxhash64(a, b))
+def _ngrams(hashes: Column, length: int) -> Column:
+    """A hash of each run of words. Shifting and combining the words' own is far cheaper than hashing again."""
+
+    def combined(first: Column) -> Column:
+        later = (F.shiftleft(hashes[first + step], step) for step in range(1, length))
+        return reduce(lambda so_far, shifted: so_far.bitwiseXOR(shifted), later, hashes[first])
+
+    last = F.size(hashes) - length
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), combined)).otherwise(F.array())
+
+
+def _features(hashes: Column, punctuation: Column) -> Column:
+    return F.concat(hashes, _ngrams(hashes, 2), _hashes(punctuation))
 
 
 def _bucket(feature: Column, buckets: int) -> Column:
     return F.pmod(feature, F.lit(buckets))
 
 
-def _duplicate_lines(text: Column) -> Column:
-    with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(_NOT_A_SPACE))
+def _duplicate_lines() -> Column:
+    with_words = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(r"\S"))
     return let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column) -> Column:
+def _repeated_words(windows: Column) -> Column:
     """Count by sorting the windows' 64-bit hashes, which puts equal windows next to each other."""
 
     def starts_of_repeats(by_hash: Column) -> Column:
@@ -135,13 +148,6 @@ def _repeated_words(words: Column) -> Column:
         own = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(own, F.lit(0), lambda s, n: s + n)
 
-    def from_windows(windows: Column) -> Column:
-        by_hash = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(by_hash, starts_of_repeats), words_covered)).otherwise(0)
-
-    windows, length = _hashes(words), 1
-    while length < REPEAT_WINDOW:
-        gap = min(length, REPEAT_WINDOW - length)
-        windows, length = let(windows, partial(_joined, gap=gap)), length + gap
-    return let(windows, from_windows)
+    by_hash = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
+    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.when(has_repeats, let(let(by_hash, starts_of_repeats), words_covered)).otherwise(0)

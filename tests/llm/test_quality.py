@@ -39,10 +39,10 @@ def test_measures_equal_a_plain_count(spark):
     assert all(row.kept != row.base_failed for row in rows)
 
 
-def test_the_log_ratio_is_the_mean_over_tokens_and_pairs(spark):
-    target, raw = documents(spark, ["a a", None]), documents(spark, ["a a", "b!", ""])
+def test_the_log_ratio_is_the_mean_over_words_pairs_and_punctuation(spark):
+    target, raw = documents(spark, ["a a", None]), documents(spark, ["a a", "(b!", ""])
     log_ratios = fit_log_ratios(target, raw, smoothing=1)
-    # Scaled to the target, the raw counts of "a", "a a", "b", "!" and "b !" are 1 and four times a half.
+    # Scaled to the target, the raw counts of "a", "a a", "(b!", "(" and "!" are 1 and four times a half.
     expected = [(2 * math.log(3 / 2) + math.log(2 / 1.5)) / 3, math.log(1 / 1.5), 0]
     assert [row.log_ratio for row in by_id(judge_quality(raw, log_ratios))] == pytest.approx(expected, abs=1e-6)
 
