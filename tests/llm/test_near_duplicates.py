@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from playledger.llm import queries, subsets
 from playledger.llm.chosen_path import Forest
-from playledger.llm.minhash import sketches
+from playledger.llm.minhash import least_difference, sketches
 from playledger.llm.near_duplicates import Search, drop_near_duplicates, group_near_duplicates
 from playledger.reports import report_frame
-from tests.llm.texts import DOCUMENT, ODD_TEXTS, by_id, documents, prose
+from tests.compare import assert_matches_sql
+from tests.llm.texts import DOCUMENT, ODD_TEXTS, by_id, documents, prose, statement_over
 
 
 def plain_groups(texts: dict[int, str | None]) -> list[tuple]:
@@ -55,7 +56,18 @@ def test_groups_equal_brute_force_where_nodes_are_crowded(spark, at_scale, monke
 
 
 def test_groups_of_the_given_documents_equal_brute_force(spark, medium_dir, corpus):
-    assert by_id(queries.near_duplicate_groups(spark, medium_dir)) == plain_groups(corpus)
+    groups = queries.near_duplicate_groups(spark, medium_dir)
+    assert by_id(groups) == plain_groups(corpus)
+    assert_matches_sql(groups, statement_over(medium_dir, "near_duplicate_groups"), medium_dir)
+
+
+def test_the_parity_bitmaps_never_overstate_a_difference(spark):
+    lengths = [0, 105, 106, 140, 600, 9_000]
+    sketched = sketches(documents(spark, (numbered("w", 0, length) for length in lengths)).repartition(6), 5)
+    base = F.lit(sketched.where("doc_id = 1").first().parity).cast("array<bigint>")
+    bounds = [row[1] for row in by_id(sketched.select("doc_id", least_difference(base, F.col("parity"))))]
+    assert all(bound <= exact for bound, exact in zip(bounds, [101, 0, 1, 35, 495, 8_895], strict=True))
+    assert bounds[3] > 30
 
 
 @pytest.mark.parametrize(("depth", "recall"), [(4, 0.6), (8, 0.95)])
@@ -69,7 +81,8 @@ def test_pairs_at_the_threshold_meet_as_often_as_planned(spark, depth, recall):
 
 
 def test_one_row_stays_of_each_group_whatever_its_columns(spark):
-    rows = [(3, "a b"), (3, "a b"), (4, "A B"), (5, "x"), (5, "longer y"), (6, "x"), (None, "a b"), (7, None), (8, None)]
+    rows = [(3, "a b"), (3, "a b"), (4, "A B"), (5, "x"), (5, "longer y"), (6, "x")]
+    rows += [(None, "a b"), (7, None), (8, None)]
     extras = dict.fromkeys(["kept", "count", "row", "node", "a.b"], "untouched")
     docs = report_frame(spark, rows, DOCUMENT).select(*(F.lit(v).alias(name) for name, v in extras.items()), "*")
     kept = [(3, "a b"), (5, "longer y"), (None, "a b"), (7, None), (8, None)]
