@@ -129,10 +129,11 @@ class Warehouse:
 
     def superseded_folders(self, table: str) -> list[str]:
         """The folders that the current version does not use, for a retention policy to dispose of."""
-        current = self._required(table)
-        root = f"{self.location}/{table}"
-        folders = [f"{root}/{name}" for name in self._files.names_in(root) if name.startswith("rows-")]
-        used = {path for folder in filter(None, current.folders) for path in (folder, folder.rpartition("/")[0])}
+        used = set(filter(None, self._required(table).folders))
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        folders = []
+        for folder in self._subfolders(f"{self.location}/{table}", "rows-"):
+            folders += self._subfolders(folder, _PARTITION) if folder in partly_used else [folder]
         return [folder for folder in folders if folder not in used]
 
     def new_folder(self, table: str) -> str:
@@ -151,8 +152,10 @@ class Warehouse:
         placed = rows.withColumn(_PARTITION, _partition_of(keys, count))
         gathered = placed.hint("rebalance", _PARTITION) if count > 1 else placed
         gathered.write.partitionBy(_PARTITION).parquet(folder)
-        names = (name for name in self._files.names_in(folder) if name.startswith(_PARTITION))
-        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+        return {int(path.rpartition("=")[2]): path for path in self._subfolders(folder, _PARTITION)}
+
+    def _subfolders(self, folder: str, prefix: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names_in(folder) if name.startswith(prefix)]
 
     def _scan(self, version: Version, partitions: Sequence[int]) -> DataFrame:
         folders = (version.folders[number] for number in partitions)

@@ -56,7 +56,7 @@ def test_models_cope_without_training_rows(sales, fitters, target, fallback):
     assert set(predicted(fit(sales.where(is_held_out())))) == {fallback}
 
 
-def test_any_number_of_age_classes_is_learned_and_a_misleading_series_is_ignored(sales):
+def test_any_number_of_age_classes_is_learned_and_no_worse_than_by_genre(sales):
     genre = F.pmod(F.xxhash64("game_id"), F.lit(24)).cast("string")
     result = predictions.predict_age_ratings(sales.withColumns({"genre_id": genre, "esrb_rating": genre}))
     assert result.model == result.baseline == 1

@@ -45,7 +45,7 @@ def deliver(spark, odd_dir, tmp_path):
         if stop_before:
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 run(StoppingWarehouse(warehouse, stop_before))
-        run(Warehouse(spark, warehouse.location, partition_bytes=3_000))
+        run(Warehouse(spark, warehouse.location, partition_bytes=20_000))
 
     return deliver
 

@@ -88,7 +88,8 @@ def test_a_one_row_merge_reads_and_rewrites_one_partition(spark, at_scale, tmp_p
     merged = warehouse.read("t")
     assert before - set(merged.inputFiles()) == {own} and len(merged.inputFiles()) == 8
     assert (merged.count(), rows_of(merged.where("id = 7"))) == (20_000, [(7, "new")])
-    assert len(warehouse.superseded_folders("t")) == 1
+    superseded = {Path(folder.removeprefix("file:")) for folder in warehouse.superseded_folders("t")}
+    assert len(superseded) == 2 and Path(own.removeprefix("file:")).parent in superseded
     merged.explain()
     assert "Exchange" not in capsys.readouterr().out
 
