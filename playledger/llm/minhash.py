@@ -61,8 +61,9 @@ def least_difference(parity: Column, other_parity: Column) -> Column:
 
     It is nearly exact for small differences, where the minwise tokens cannot tell a near miss from a match.
     """
-    differing = (F.bit_count(parity[place].bitwiseXOR(other_parity[place])) for place in range(PARITY_BITS // 64))
-    return reduce(operator.add, differing)
+    # Written out long by long, this would generate a method too large for the JVM to compile.
+    differing = F.zip_with(parity, other_parity, lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    return F.aggregate(differing, F.lit(0), lambda total, count: total + count)
 
 
 def are_similar(text: Column, other_text: Column, shingle_words: int, threshold: float) -> Column:

@@ -147,21 +147,21 @@ def _places(members: DataFrame, small_node: float, tile_size: int) -> DataFrame:
     label, in a crowded one a single member inside it.
     """
     any_member = F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("member")
+    most_common = F.max(F.struct("n", F.xxhash64("node", "label"), "label", "member"))
     nodes = (
         members.groupBy("node", "label")
         .agg(F.count("*").alias("n"), any_member)
         .groupBy("node")
-        .agg(F.sum("n").alias("size"), F.max(F.struct("n", F.xxhash64("node", "label"), "label", "member")).alias("most"))
+        .agg(F.sum("n").alias("size"), most_common.alias("most"))
         .where("size > most.n")
     )
     is_small = F.col("size") - F.col("most.n") <= small_node
-    is_probe = F.when(is_small, F.col("label") != F.col("most.label")).otherwise(F.col("doc_id") == F.col("most.member"))
+    is_outside = F.col("label") != F.col("most.label")
+    is_probe = F.when(is_small, is_outside).otherwise(F.col("doc_id") == F.col("most.member"))
     tiles = F.ceil(F.col("size") / tile_size)
     place = F.struct("node", is_small.alias("is_small"), is_probe.alias("is_probe"), tiles.alias("tiles"))
-    return (
-        lookup(members, nodes, "node", how="inner")
-        .groupBy("doc_id", "label")
-        .agg(F.collect_list(place).alias("places"), F.collect_list(F.when(is_small, F.col("node"))).alias("small_nodes"))
+    return lookup(members, nodes, "node", how="inner").groupBy("doc_id", "label").agg(
+        F.collect_list(place).alias("places"), F.collect_list(F.when(is_small, F.col("node"))).alias("small_nodes")
     )
 
 
@@ -184,16 +184,20 @@ def _candidates(placed: DataFrame, forest: Forest, search: Search) -> DataFrame:
         .where("probe.label != member.label AND (probe.doc_id < member.doc_id OR NOT member.is_probe)")
         .where(F.abs(F.col("probe.n_shingles") - F.col("member.n_shingles")) <= allowed_difference)
         .where(agreeing_tokens(F.col("probe.bits"), F.col("member.bits")) >= forest.min_agreeing)
-        .where(least_difference(F.col("probe.parity"), F.col("member.parity")) <= allowed_difference)
         .where(F.coalesce(first_shared, "node") == F.col("node"))
+        .where(least_difference(F.col("probe.parity"), F.col("member.parity")) <= allowed_difference)
         .select("probe.doc_id", F.col("member.doc_id").alias("other_id"), offers.alias("offers"))
         .distinct()
     )
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    if pairs.isEmpty():
+    """The stored pairs whose whole texts are similar. Only the texts that are in a pair are shuffled."""
+    size = pairs.count()
+    if not size:
         return pairs
-    with_texts = salted_join(pairs, texts, ["doc_id"], "other_id").join(texts.toDF("other_id", "other_text"), "other_id")
+    ones, others = (IdSet(pairs.select(end), size).keep(texts) for end in ("doc_id", "other_id"))
+    with_text = salted_join(pairs, ones, ["doc_id"], spread_by="other_id")
+    with_texts = with_text.join(others.toDF("other_id", "other_text"), "other_id")
     similar = are_similar(F.col("text"), F.col("other_text"), search.shingle_words, search.threshold)
     return materialize(with_texts.where(similar).select(pairs.columns))

@@ -31,10 +31,14 @@ class IdSet:
     @classmethod
     def of(cls, rows: DataFrame) -> "IdSet":
         ids, observed = materialize_observed(rows.select("doc_id"))
-        return cls(F.broadcast(ids) if observed["rows"] <= MAX_BROADCAST_IDS else ids, observed["rows"])
+        return cls(ids, observed["rows"])
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        return docs.join(self.ids, docs.doc_id == self.ids.doc_id, "left_semi")
+        return self._join(docs, "left_semi")
 
     def drop(self, docs: DataFrame) -> DataFrame:
-        return docs.join(self.ids, docs.doc_id == self.ids.doc_id, "left_anti")
+        return self._join(docs, "left_anti")
+
+    def _join(self, docs: DataFrame, how: str) -> DataFrame:
+        ids = self.ids.toDF("id")
+        return docs.join(F.broadcast(ids) if self.size <= MAX_BROADCAST_IDS else ids, docs.doc_id == ids.id, how)
