@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playledger.llm.columns import NOT_ALPHANUMERIC, text_or_empty
 
 SLICE_BYTES = 1 << 21
+BATCH_BYTES = 1 << 22
 
 
 class _ByValue:
@@ -34,13 +35,18 @@ def ship(spark: SparkSession, model: object) -> Broadcast:
 def over_texts(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """Apply a function to the `text` column, a slice of whole texts at a time. Null arrives as empty."""
+    """Apply a function to the `text` column, a slice of whole texts at a time. Null arrives as empty.
+
+    This lowers the session's size of Arrow batches, of which each task holds several copies outside the JVM's heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", max(BATCH_BYTES, slice_bytes))
     shipped = ship(spark, compute)
 
     @F.arrow_udf(returns)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(shipped.value, slices(batch, slice_bytes))
+            pa.default_memory_pool().release_unused()
 
     return per_text(text_or_empty())
 
