@@ -22,11 +22,15 @@ from playledger.llm.encoded_layers import Layer, inner_layers
 
 
 class Detector(NamedTuple):
-    """A kind of secret. The pattern's last group is the secret, and counts if it has `min_length` characters."""
+    """A kind of secret. The pattern's last group is the secret, and counts if it has `min_length` characters.
+
+    Its span is that group, or with `whole_match` all that the pattern matches, such as the name that it is assigned to.
+    """
 
     kind: str
     pattern: re.Pattern[bytes]
     min_length: int
+    whole_match: bool = False
 
 
 class Secret(NamedTuple):
@@ -91,11 +95,11 @@ def _findings(data: bytes, detectors: Sequence[Detector]) -> Iterator[tuple[str,
     worklist, seen = deque([Layer(data)]), set()
     while worklist:
         layer = worklist.popleft()
-        for kind, pattern, min_length in detectors:
+        for kind, pattern, min_length, whole_match in detectors:
             for match in pattern.finditer(layer.data):
                 start, end = match.span(pattern.groups)
                 if end - start >= min_length:
-                    yield kind, layer, start, end
+                    yield kind, layer, *(match.span() if whole_match else (start, end))
         for inner in inner_layers(layer, lambda: budget):
             # The same bytes from the same place: decoding went in a circle, or in another order.
             identity = hashlib.blake2b(inner.data).digest(), inner.origin

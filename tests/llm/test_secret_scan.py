@@ -21,9 +21,9 @@ PLAIN_RULES = [
 ]
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, whole_match: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -107,7 +107,15 @@ def test_other_rows_and_columns_do_not_matter(spark):
 
 def test_spans_of_the_given_documents(spark, medium_dir, corpus):
     for row in queries.secret_spans(spark, medium_dir).collect():
-        spans = plain_spans(corpus[row.doc_id])
+        spans = plain_spans(corpus[row.doc_id], whole_match=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert row == (row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_the_reported_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    texts = ['é token = "0123456789abcdef" ok', "password: too-short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:27,hex:11:27", "", ""]
+    expected = [(n, 0, n, hashlib.sha256(spans.encode()).hexdigest(), spans) for n, spans in zip([1, 0, 0], listed)]
+    assert [row[1:] for row in by_id(queries.secret_spans(spark, str(tmp_path)))] == expected
