@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-No join here forces a broadcast. Spark broadcasts a side whose measured size is under
+No join here forces the broadcast of a side. Spark broadcasts a side whose measured size is under
 `spark.sql.autoBroadcastJoinThreshold`, and shuffles it otherwise.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.text import match_key
+from playledger.operators.key_filter import split_by_keys
 from playledger.operators.rows import opaque
 from playledger.session import shuffle_partitions
 
@@ -83,11 +84,10 @@ def match_on_name(
 ) -> DataFrame:
     """Each pair of rows whose names are equal but for case and outer spaces.
 
-    Any number of right rows may share a name; `right_key` tells them apart.
+    Any number of right rows may share a name; `right_key` tells them apart. Most left rows without a namesake
+    are dropped before they are shuffled.
     """
-    return salted_join(
-        right.withColumn("_name", match_key(right_name)),
-        left.withColumn("_name", match_key(left_name)),
-        ["_name"],
-        spread_by=right_key,
-    ).drop("_name")
+    left, right = left.withColumn("_name", match_key(left_name)), right.withColumn("_name", match_key(right_name))
+    if not is_broadcast_by_spark(left) and not is_broadcast_by_spark(right):
+        left, _ = split_by_keys(left, right, ["_name"])
+    return salted_join(right, left, ["_name"], spread_by=right_key).drop("_name")

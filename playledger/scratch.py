@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from playledger.files import FileSystem
 
+# Much of a table is hex keys, which Snappy cannot shorten.
+COMPRESSION = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -40,14 +43,15 @@ def write_observed(
     """Write Parquet files to a new folder. Returns the number of `rows` and any further aggregates."""
     observation = Observation()
     measured = (value.alias(name) for name, value in {"rows": F.count("*"), **aggregates}.items())
-    rows.observe(observation, *measured).write.parquet(folder, partitionBy=list(partition_by) or None)
+    observed = rows.observe(observation, *measured)
+    observed.write.parquet(folder, partitionBy=list(partition_by) or None, compression=COMPRESSION)
     return observation.get
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Spark then also knows their true size."""
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=COMPRESSION)
     return _read_back(rows, folder)
 
 

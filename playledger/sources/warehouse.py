@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.files import FileSystem
+from playledger.operators.joins import is_broadcast_by_spark
+from playledger.operators.key_filter import split_by_keys
 from playledger.operators.merge import upsert
-from playledger.scratch import write_observed
+from playledger.scratch import COMPRESSION, write_observed
 
 PARTITION_BYTES = 256 << 20
+MIN_FILE_BYTES = 4 << 20
 _PARTITION = "key_partition"
 # Hashing fills partitions evenly, so a few of them tell the size of the table.
 _PARTITIONS_MEASURED = 8
@@ -76,6 +79,8 @@ class Warehouse:
         """The rows with one of the given keys. If the table is merged by those, only their partitions are read."""
         version = self._required(table)
         rows = self._scan(version, _partitions_with(version, keys))
+        if not is_broadcast_by_spark(keys):
+            rows, _ = split_by_keys(rows, keys, keys.columns)
         return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
@@ -108,7 +113,8 @@ class Warehouse:
         """Upsert rows by non-null keys, creating or widening the table as needed; see `upsert`.
 
         Only the partitions that the batch touches are read and written again. When the partitions have outgrown
-        `partition_bytes`, their number is doubled until they fit, and that merge touches them all.
+        `partition_bytes`, their number is doubled until they fit, and that merge touches them all. Stored rows
+        that the batch leaves alone are only shuffled if their partition would otherwise have too many files.
         """
         current = self._current(table)
         if current is None:
@@ -117,7 +123,16 @@ class Warehouse:
         count = self._partitions_needed(current)
         changed = rows.select(*keys) if replacing is None else rows.select(*keys).union(replacing.select(*keys))
         touched = _partitions_with(current, changed) if count == len(current.folders) else range(len(current.folders))
-        merged = upsert(self._scan(current, touched), rows, keys, replacing)
+        stored, replaced = self._scan(current, touched), (rows if replacing is None else replacing).select(*keys)
+        if is_broadcast_by_spark(replaced):
+            in_place, renewed = upsert(stored, rows.limit(0), keys, replaced), rows
+        else:
+            affected, in_place = split_by_keys(stored, replaced, keys)
+            renewed = upsert(affected, rows, keys, replaced)
+        if self._needs_gathering(current, keys, count, len(touched), len(stored.inputFiles())):
+            merged = _gathered(in_place.unionByName(renewed, allowMissingColumns=True), keys, count)
+        else:
+            merged = in_place.unionByName(_gathered(renewed, keys, count), allowMissingColumns=True)
         folders = dict(enumerate(current.folders)) | dict.fromkeys(touched)
         folders |= self._write_partitions(table, merged, keys, count)
         in_order, notes = [folders.get(number) for number in range(count)], {**current.notes, **(notes or {})}
@@ -150,10 +165,17 @@ class Warehouse:
         """Write rows by their partition, and return the folder of each partition that has any."""
         folder = self.new_folder(table)
         placed = rows.withColumn(_PARTITION, _partition_of(keys, count))
-        gathered = placed.hint("rebalance", _PARTITION) if count > 1 else placed
-        gathered.write.partitionBy(_PARTITION).parquet(folder)
+        placed.write.partitionBy(_PARTITION).parquet(folder, compression=COMPRESSION)
         return {int(path.rpartition("=")[2]): path for path in self._subfolders(folder, _PARTITION)}
 
+    def _needs_gathering(self, version: Version, keys: Sequence[str], count: int, touched: int, files: int) -> bool:
+        """Whether a merge compacts what it writes: if that is one partition, or would be spread over small files."""
+        if touched <= 1 and count == len(version.folders):
+            return True
+        # Under other keys, every file that is read holds rows of every new partition.
+        files_per_partition = files / touched if list(keys) == list(version.keys) else files
+        return files_per_partition * MIN_FILE_BYTES > self._partition_bytes
+
     def _subfolders(self, folder: str, prefix: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._files.names_in(folder) if name.startswith(prefix)]
 
@@ -200,6 +222,13 @@ def _partition_of(keys: Sequence[str], count: int) -> Column:
     return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(count))
 
 
+def _gathered(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """The same rows, with those of each partition brought together so that they make few files."""
+    if count == 1:
+        return rows
+    return rows.withColumn(_PARTITION, _partition_of(keys, count)).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
 def _partitions_with(version: Version, keys: DataFrame) -> Sequence[int]:
     """The partitions in which any of the keys can be."""
     count = len(version.folders)

@@ -13,7 +13,7 @@ from playledger.jobs.catalog import merge_games
 from playledger.operators.merge import newer_than_stored
 from playledger.operators.ranking import best_row
 from playledger.plans.catalog import catalog_fact, stage_catalog
-from playledger.plans.enriched import covered_sales, matched_pairs, with_match_name
+from playledger.plans.enriched import matched_pairs
 from playledger.scratch import cached
 from playledger.sources.feed import identified_records, record_version, winning_records
 from playledger.sources.warehouse import Warehouse
@@ -65,28 +65,19 @@ def maintain_enriched_fact(records: DataFrame, warehouse: Warehouse, every: str
     """As `upsert_catalog_fact`, and keep `enriched_fact` in step with it against the stored `sales_fact`.
 
     A changed game's pairs are replaced as a set, so a rename ends the pairs of its old name. For that the
-    table holds the `catalog_game_id` of each pair, and is rebuilt once if it does not yet.
+    table holds the `catalog_game_id` of each pair, and is rebuilt once if it does not yet. Each batch scans
+    the sales fact, and shuffles little more of it than the rows of its own names.
     """
     if not warehouse.exists("enriched_fact") or "catalog_game_id" not in warehouse.read("enriched_fact").columns:
         warehouse.replace("enriched_fact", matched_pairs(warehouse.read("sales_fact"), warehouse.read("catalog_fact")))
 
     def apply(batch: DataFrame, _: int) -> None:
-        _index_sales_by_name(warehouse)
         games = _fact_news(warehouse, batch)
         with cached(games):
-            namesakes = warehouse.read_matching("sales_by_name", with_match_name(games).select("match_name"))
-            pairs = matched_pairs(namesakes, games)
+            pairs = matched_pairs(warehouse.read("sales_fact"), games)
             changed = games.select(F.col("game_id").alias("catalog_game_id"))
-            warehouse.merge("enriched_fact", pairs, ["catalog_game_id"], replacing=changed)
+            with cached(pairs):
+                warehouse.merge("enriched_fact", pairs, ["catalog_game_id"], replacing=changed)
             warehouse.merge("catalog_fact", games, ["game_id"])
 
     return [apply_batches(records, warehouse, "enriched_fact", apply, every)]
-
-
-def _index_sales_by_name(warehouse: Warehouse) -> None:
-    """Keep a copy of the sales fact partitioned by name, so that a batch reads only the partitions of its names."""
-    source = {"sales_fact": warehouse.version_number("sales_fact")}
-    if warehouse.notes("sales_by_name") != source:
-        named = with_match_name(covered_sales(warehouse.read("sales_fact")))
-        warehouse.replace("sales_by_name", named)
-        warehouse.merge("sales_by_name", named.limit(0), ["match_name"], notes=source)
