@@ -16,6 +16,7 @@ from playledger.operators.ranking import top_n, top_per_group
 from playledger.operators.rows import opaque
 from playledger.operators.totals import with_share
 from playledger.plans.sales import REGIONS
+from playledger.session import shuffle_partitions
 
 NICHE_GENRES = ("Puzzle", "Adventure", "Strategy")
 CUBE_DIMENSIONS = ("release_year", "genre_name", "manufacturer")
@@ -165,13 +166,34 @@ def cube(sales: DataFrame) -> DataFrame:
     sales = opaque(sales.select("game_name", *CUBE_DIMENSIONS, *measures))
     cells = sales.groupBy(*CUBE_DIMENSIONS).agg(_row_count(), *sums)
     totals = _in_every_rollup(cells).groupBy("group").agg(F.sum("sales_rows").alias("sales_rows"), *sums)
-    # With a game's rows in one task, its eight groups are made distinct there. `DataFrame.cube` would
-    # shuffle every name eight times.
-    games = _in_every_rollup(sales.select("game_name", *CUBE_DIMENSIONS).repartition("game_name"))
-    game_counts = games.select("game_name", "group").distinct().groupBy("group").agg(_row_count("game_count"))
+    # Counting one marked row per game and group needs no set of names, which would hold each name eight times.
+    marks = F.array(*(F.sum(F.bit_get("firsts", F.lit(bit))) for bit in range(2 ** len(CUBE_DIMENSIONS))))
+    marked = _with_firsts(sales.select("game_name", *CUBE_DIMENSIONS))
+    games = marked.groupBy(*CUBE_DIMENSIONS).agg(marks.alias("marks"))
+    game_counts = _in_every_rollup(games).groupBy("group").agg(F.sum(F.get("marks", "rolled_up")).alias("game_count"))
     return totals.join(game_counts, "group").select("group.*", "sales_rows", "game_count", *measures)
 
 
+def _with_firsts(sales: DataFrame) -> DataFrame:
+    """Add `firsts`, in which bit number `rolled_up` is set for one row of each game in each such group.
+
+    Every subset of three dimensions begins one of their rotations, so three orders of a game's rows serve all eight.
+    """
+    count = len(CUBE_DIMENSIONS)
+    # A task sorts its rows once per order, so it gets that many times fewer.
+    tasks = count * shuffle_partitions(sales.sparkSession)
+    marked = sales.repartition(tasks, "game_name").withColumn("firsts", F.lit(0))
+    for turn in range(count):
+        order = [*CUBE_DIMENSIONS[turn:], *CUBE_DIMENSIONS[:turn]]
+        of_game, firsts = Window.partitionBy("game_name").orderBy(*order), F.col("firsts")
+        for kept in range(1, count) if turn else range(count + 1):
+            rolled_up = sum(2 ** (count - 1 - CUBE_DIMENSIONS.index(name)) for name in order[kept:])
+            group = F.struct("game_name", *order[:kept])
+            firsts += F.when(F.lag(group).over(of_game) == group, 0).otherwise(2**rolled_up)
+        marked = marked.withColumn("firsts", firsts)
+    return marked
+
+
 def _in_every_rollup(rows: DataFrame) -> DataFrame:
     """Each row once for every `group` of the cube that it belongs to."""
     rolled_up = F.col("rolled_up")
