@@ -10,6 +10,7 @@ from playledger.operators.components import connected_components
 from playledger.reports import report_frame
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
+from tests.shuffles import shuffled_bytes
 
 
 def random_texts(seed: int, count: int, letters: str, lengths: range, pattern: str = "{}") -> set[str]:
@@ -101,6 +102,13 @@ def test_a_bare_title_does_not_pair_all_its_variants_with_each_other(spark, comp
     assert compared_pairs[0].count() < len(lefts) * len(rights) / 4
 
 
+def test_texts_are_not_shuffled_once_per_band(spark):
+    lefts = random_texts(15, 100, ascii_lowercase, range(1_000, 1_001))
+    found = similarity.similarity_join(texts(spark, lefts), texts(spark, {text + " hd" for text in lefts}), 0.7)
+    assert 0 < shuffled_bytes(found) < 10 * 200 * 1_000
+    assert sorted(row[:2] for row in found.collect()) == [(text, text + " hd") for text in sorted(lefts)]
+
+
 def test_near_copies_are_all_paired(spark):
     lefts, rights = (random_texts(seed, 150, ascii_lowercase, range(2, 3), "the nimble uplands {}") for seed in (9, 10))
     assert_nearly_all_similar_pairs(spark, lefts, rights)
