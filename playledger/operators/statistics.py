@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import lookup, salted_join
+from playledger.operators.key_filter import split_by_keys
 from playledger.operators.ordering import OrderedRows
-from playledger.scratch import materialize
+from playledger.scratch import materialize, materialize_observed
+from playledger.session import shuffle_partitions
 
 # Two inputs count as collinear when they are this close to a squared correlation of 1.
 COLLINEARITY = 1e-12
+# Each row may be a group of its own, which its task holds in memory.
+GROUPED_ROWS_PER_TASK = 1_000_000
 
 
 def _varies(column: str) -> Column:
@@ -31,6 +35,22 @@ def pearson(histogram: DataFrame, series: str, group: str | None = None) -> Data
     A row whose `group` is set holds just one of the two, once, and pairs with every row of its group that holds the
     other. Those pairs are never formed: each group is reduced to the moments of its two sides.
     """
+    return _correlation(_without_most_unpaired(histogram, group) if group else histogram, series, group)
+
+
+def _without_most_unpaired(histogram: DataFrame, group: str) -> DataFrame:
+    """Leave out most groups that have no `x` and so form no pair, and deal the rows of the others out to tasks.
+
+    These rows take a few bytes each in a file, so a task that is sized by bytes would get many millions.
+    """
+    rows, counts = materialize_observed(histogram, grouped=F.count(group))
+    with_x = rows.dropna(subset=[group, "x"])
+    possible, _ = split_by_keys(rows.where(F.isnotnull(group) & F.isnull("x")), with_x, [group])
+    tasks = max(shuffle_partitions(rows.sparkSession), counts["grouped"] // GROUPED_ROWS_PER_TASK)
+    return rows.where(F.isnull(group)).unionByName(with_x.unionByName(possible).repartition(tasks, *rows.columns))
+
+
+def _correlation(histogram: DataFrame, series: str, group: str | None) -> DataFrame:
     is_pair = F.isnull(group) if group else F.lit(True)
     cell = F.struct(*(F.when(is_pair, F.col(axis)) for axis in "xy"), F.col(group) if group else F.lit(0))
     moments = (
@@ -57,10 +77,12 @@ def _extremes(column: str) -> tuple[Column, Column]:
 
 def spearman(histogram: DataFrame, series: str, group: str | None = None) -> DataFrame:
     """As `pearson`, over the ranks of `x` and `y`. Equal values share the mean of their ranks."""
+    if group:
+        # This also brings each group's rows together, so that a task later holds the moments of its own groups only.
+        histogram = _weighted_by_partners(_without_most_unpaired(histogram, group), series, group)
     ranked = materialize(histogram)
     values = (
-        (_weighted_by_partners(ranked, series, group) if group else ranked)
-        .unpivot([series, "weight"], ["x", "y"], "axis", "value")
+        ranked.unpivot([series, "weight"], ["x", "y"], "axis", "value")
         .where(F.isnotnull("value"))
         .groupBy(series, "axis", "value")
         .agg(F.sum("weight").alias("tied"))
@@ -73,15 +95,15 @@ def spearman(histogram: DataFrame, series: str, group: str | None = None) -> Dat
         of_axis = ranks.where(F.col("axis") == axis).select(series, F.col("value").alias(axis), "rank")
         ranked = salted_join(ranked, of_axis, [series, axis], "_spread", "left")
         ranked = ranked.drop(axis).withColumnRenamed("rank", axis)
-    return pearson(ranked, series, group)
+    return _correlation(ranked, series, group)
 
 
 def _weighted_by_partners(rows: DataFrame, series: str, group: str) -> DataFrame:
-    """Weigh each row of a group by the number of pairs that it is in."""
+    """Weigh each row of a group by the number of pairs that it is in, and drop those that are in none."""
     sides = rows.dropna(subset=group).groupBy(series, group).agg(F.count("x").alias("xs"), F.count("y").alias("ys"))
     partners = F.when(F.isnull("x"), F.col("xs")).otherwise(F.col("ys"))
     in_groups = lookup(rows.dropna(subset=group), sides, series, group).withColumn("weight", partners)
-    return rows.where(F.isnull(group)).unionByName(in_groups.drop("xs", "ys"))
+    return rows.where(F.isnull(group)).unionByName(in_groups.where(~F.col("weight").eqNullSafe(0)).drop("xs", "ys"))
 
 
 def with_median(histogram: DataFrame, group: str, value: str, median: str) -> DataFrame:
