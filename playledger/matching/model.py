@@ -25,6 +25,7 @@ from playledger.learning.holdout import is_held_out
 from playledger.matching.titles import MAX_TYPOS
 from playledger.operators.edit_distance import edit_distance_join
 from playledger.operators.joins import salted_join
+from playledger.operators.key_filter import split_by_keys
 from playledger.operators.rows import first_that_fits
 from playledger.plans.sales import GRAIN
 from playledger.scratch import materialize, materialize_observed
@@ -34,6 +35,7 @@ log = logging.getLogger(__name__)
 
 MIN_EXAMPLES = 50
 MAX_EVIDENCE = 20
+RESEMBLANCES = ("same_name", "variant", "misspelt")
 
 
 @dataclass(frozen=True)
@@ -93,23 +95,29 @@ def _candidates(rows: DataFrame, games: DataFrame) -> DataFrame:
     known = materialize(games.select("text").distinct())
     unknown = materialize(rows.select("text").distinct().join(known, "text", "left_anti"))
     respellings = edit_distance_join(unknown, known, MAX_TYPOS, same=digits("text")).toDF("text", "meant", "typos")
-    respelt = rows.join(respellings, "text", "left").withColumn("text", F.coalesce("meant", "text"))
+    # Games are listed under their misspellings too, so that the far more numerous sales rows are joined only once.
+    respelt = salted_join(games.withColumnRenamed("text", "meant"), materialize(respellings), ["meant"], "game.game_id")
+    listed = games.unionByName(materialize(respelt.drop("meant")), allowMissingColumns=True)
+    possible, _ = split_by_keys(rows, listed, ["text"])
     resemblance = first_that_fits(
         {"same_name": match_key("game_name") == match_key("game.title"), "variant": F.isnull("typos")},
         otherwise="misspelt",
     )
-    pairs = salted_join(games, respelt, ["text"], spread_by="game.game_id")
+    pairs = salted_join(listed, possible, ["text"], spread_by="game.game_id")
     return pairs.select(*GRAIN, "held_out", "sale", "game", "games", resemblance.alias("resemblance"))
 
 
 def _examples(candidates: DataFrame) -> DataFrame:
     """As many matches as non-matches, each with its `clues`."""
-    namesakes = candidates.where(F.col("resemblance") == "same_name").groupBy(*GRAIN, "held_out")
-    matches = namesakes.agg(*(F.first(side).alias(side) for side in ("sale", "game")), F.sum("games").alias("games"))
+    namesakes = candidates.where(F.col("resemblance") == "same_name")
+    ambiguous = materialize(namesakes.groupBy(*GRAIN).agg(F.sum("games").alias("rivals")).where("rivals > 1"))
+    doubtful, certain = split_by_keys(namesakes.where(F.col("games") == 1), ambiguous, GRAIN)
+    matches = certain.unionByName(doubtful.join(ambiguous, list(GRAIN), "left_anti"))
     # In an order given by a hash, a row's neighbour is an arbitrary other row.
-    shuffled = F.xxhash64(*GRAIN)
+    shuffled, nameless = F.col("shuffled"), F.col("game").dropFields("game_id", "title").alias("game")
+    matches = matches.select(F.xxhash64(*GRAIN).alias("shuffled"), "held_out", "sale", nameless)
     deck = Window.partitionBy(F.pmod(shuffled, shuffle_partitions(candidates.sparkSession))).orderBy(shuffled)
-    both = matches.where(F.col("games") == 1).withColumn("stranger", F.lead("game").over(deck))
+    both = matches.withColumn("stranger", F.lead("game").over(deck))
     labelled = both.where(F.isnotnull("stranger")).select(
         "held_out", "sale", F.posexplode(F.array("stranger", "game")).alias("label", "game")
     )
@@ -158,9 +166,9 @@ def _with_evidence(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
     return model.transform(pairs).withColumn("evidence", bounded)
 
 
-def _mean_ratio() -> Column:
-    """Aggregate: the likelihood ratio of the average game behind some candidates."""
-    return F.sum(F.exp("evidence") * F.col("games")) / F.sum("games")
+def _mean_ratio(games: Column) -> Column:
+    """Aggregate: the likelihood ratio of the average game behind candidates that each stand for so many `games`."""
+    return F.sum(F.exp("evidence") * games) / F.sum(games)
 
 
 def _prior_odds(scored: DataFrame) -> dict[str, float]:
@@ -168,7 +176,8 @@ def _prior_odds(scored: DataFrame) -> dict[str, float]:
 
     The share of such rows is fitted by expectation maximisation, on a histogram of under 1,500 cells.
     """
-    per_row = scored.groupBy(*GRAIN, "resemblance").agg(F.round(F.ln(_mean_ratio()), 1).alias("evidence"))
+    evidence = F.round(F.ln(_mean_ratio(F.col("games"))), 1)
+    per_row = scored.groupBy(*GRAIN, "resemblance").agg(evidence.alias("evidence"))
     odds = {}
     for resemblance, cells in per_row.groupBy("resemblance", "evidence").count().toPandas().groupby("resemblance"):
         ratios, counts = np.exp(cells["evidence"].to_numpy()), cells["count"].to_numpy()
@@ -182,22 +191,29 @@ def _prior_odds(scored: DataFrame) -> dict[str, float]:
 
 
 def _likeliest(scored: DataFrame, prior_odds: dict[str, float]) -> DataFrame:
-    prior = F.coalesce(*(F.when(F.col("resemblance") == kind, odds) for kind, odds in prior_odds.items()), F.lit(1.0))
-    ratio, rivals = F.exp("evidence"), F.sum("games")
+    def of_kind(kind: str) -> Column:
+        """Aggregate: the best candidate of one kind and the odds of all of them, or null if there is none."""
+        is_kind, prior = F.col("resemblance") == kind, prior_odds.get(kind, 1.0)
+        games = F.when(is_kind, F.col("games"))
+        game = F.max(F.when(is_kind, F.struct(F.exp("evidence").alias("ratio"), "game_id", "title")))
+        summary = F.struct(
+            (prior * game.ratio / F.sum(games)).alias("best_odds"),
+            F.lit(kind).alias("resemblance"),
+            game.alias("game"),
+            (prior * _mean_ratio(games)).alias("all_odds"),
+        )
+        return F.when(game.isNotNull(), summary).alias(kind)
+
     # Candidates of one kind share its prior, and all compete with the chance that none is meant.
-    kinds = scored.groupBy(*GRAIN, "resemblance").agg(
-        (prior * F.max(ratio) / rivals).alias("best_odds"),
-        (prior * _mean_ratio()).alias("all_odds"),
-        F.max_by(F.struct("game_id", "title"), F.struct(ratio, "game_id")).alias("game"),
-        rivals.alias("rivals"),
-    )
-    best = F.max(F.struct("best_odds", "resemblance", "game"))
-    probability = best.best_odds / (1 + F.sum("all_odds"))
-    return kinds.groupBy(*GRAIN).agg(
+    kinds = scored.groupBy(*GRAIN).agg(*map(of_kind, RESEMBLANCES), F.sum("games").alias("candidate_count"))
+    best = F.greatest(*RESEMBLANCES)
+    probability = best.best_odds / (1 + sum(F.ifnull(f"{kind}.all_odds", F.lit(0.0)) for kind in RESEMBLANCES))
+    return kinds.select(
+        *GRAIN,
         best.game.game_id.alias("catalog_game_id"),
         best.game.title.alias("catalog_name"),
         best.resemblance.alias("resemblance"),
-        F.sum("rivals").alias("candidate_count"),
+        "candidate_count",
         probability.alias("probability"),
         (probability >= 0.5).alias("accepted"),
     )

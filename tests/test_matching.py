@@ -11,6 +11,7 @@ from playledger.plans.sales import labelled_sales, stage_sales
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import PLATFORMS, frame, game, sale
+from tests.shuffles import shuffled_rows
 
 
 def sales_of(spark, rows):
@@ -135,3 +136,13 @@ def test_a_crowd_of_namesakes_is_counted_in_full_and_none_is_accepted(spark):
     (match,) = model.match_titles(sales_of(spark, [sale("Untitled")]), known, *lists).rows.collect()
     most_rated = known.where("id = 499").first().game_id
     assert (match.catalog_game_id, match.candidate_count, match.accepted) == (most_rated, 500, False)
+
+
+def test_sales_rows_without_a_candidate_are_not_shuffled_to_the_games(spark, at_scale):
+    sold = [sale("Sky Yard"), sale("Sky Yarn"), *(sale("Deep Dive", f"P{number}") for number in range(3_000))]
+    lists = (frame(spark, table, []) for table in ("raw_game_genres", "raw_game_platforms"))
+    games = model._described_games(catalog_of(spark, [game(1)]), *lists)
+    candidates = model._candidates(model._described_sales(sales_of(spark, sold)), games)
+    assert 0 < shuffled_rows(candidates) < 100
+    found = sorted((row.game_name, row.resemblance) for row in candidates.collect())
+    assert found == [("Sky Yard", "same_name"), ("Sky Yarn", "misspelt")]
