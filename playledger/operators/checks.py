@@ -1,7 +1,8 @@
 """Data checks: uniqueness, missing values and foreign keys.
 
 Any number of checks costs one scan of each table and one shuffle. Every row emits the values that
-the checks on its table look at, and equal values are counted before they move.
+the checks on its table look at, and equal values are counted before they move. Counting failures
+takes a second pass over those keys that turn out not to be unique.
 """
 
 from collections.abc import Callable, Sequence
@@ -53,17 +54,24 @@ def violations(read: TableReader, checks: Sequence[Check]) -> DataFrame:
 
     Columns: check_no (the check's index), table_name, column_name, check_name, bad_value, row_count.
     """
-    tables = dict.fromkeys(name for check in checks for name in (check.table, check.parent_table) if name)
-    counted = (
-        union_all(_checked_values(read(table), table, checks) for table in tables)
-        .groupBy("check_no", "value")
-        .agg(F.count("*").alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
-    )
+    return _violations(read, checks, by_hash=False)
+
+
+def _violations(read: TableReader, checks: Sequence[Check], by_hash: bool) -> DataFrame:
+    """With `by_hash`, uniqueness is judged by hashes. That misses no repeat, but names none and may add some."""
 
     def described_by(texts: list[str]) -> Column:
         return F.get(F.lit(texts), "check_no")
 
     kind = described_by([check.kind for check in checks])
+    tables = dict.fromkeys(name for check in checks for name in (check.table, check.parent_table) if name)
+    value, is_hashed = F.col("value"), (kind == UNIQUE) & F.lit(by_hash)
+    counted = (
+        union_all(_checked_values(read(table), table, checks) for table in tables)
+        .withColumns({"digest": F.when(is_hashed, F.xxhash64(value)), "value": F.when(~is_hashed, value)})
+        .groupBy("check_no", "value", "digest")
+        .agg(F.count("*").alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
+    )
     is_broken = F.when(kind == UNIQUE, F.col("row_count") > 1).otherwise(~F.col("in_parent"))
     return counted.where(is_broken).select(
         "check_no",
@@ -95,11 +103,20 @@ def _checked_values(rows: DataFrame, table: str, checks: Sequence[Check]) -> Dat
 
 
 def count_failures(read: TableReader, checks: Sequence[Check]) -> dict[Check, int]:
-    """Run checks and return the failures of each, 0 if it passes."""
+    """Run checks and return the failures of each, 0 if it passes.
+
+    Keys are shuffled as hashes, since distinct hashes prove them unique. Where a hash repeats, the values decide.
+    """
+    found = _count_failures(read, checks, by_hash=True)
+    suspect = [check for check in checks if check.kind == UNIQUE and found[check]]
+    return found | _count_failures(read, suspect, by_hash=False)
+
+
+def _count_failures(read: TableReader, checks: Sequence[Check], by_hash: bool) -> dict[Check, int]:
     if not checks:
         return {}
     failures = F.when(F.col("check_name") == UNIQUE, 1).otherwise(F.col("row_count"))
-    found = dict(violations(read, checks).groupBy("check_no").agg(F.sum(failures)).collect())
+    found = dict(_violations(read, checks, by_hash).groupBy("check_no").agg(F.sum(failures)).collect())
     return {check: found.get(check_no, 0) for check_no, check in enumerate(checks)}
 
 
