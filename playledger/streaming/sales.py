@@ -1,5 +1,7 @@
 """Dashboard totals, kept current while the rows of a large export arrive."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,24 +33,25 @@ def maintain_sales_totals(raw_sales: DataFrame, warehouse: Warehouse, every: str
         arrived = lookup(named_rows(batch), warehouse.read("raw_platforms"), "platform_code").withColumns(
             {"genre_name": blank_to_null("genre"), "units": worldwide_units()}
         )
-        before = _counted_so_far(warehouse, arrived)
-        after = best_selling_rows(before.unionByName(arrived))
-        with cached(before), cached(after):
+        keys = arrived.select(*GRAIN).distinct()
+        with ExitStack() as caches:
+            before = arrived.limit(0)
+            if warehouse.exists("counted_sales"):
+                caches.enter_context(cached(keys))
+                before = warehouse.read_matching("counted_sales", keys)
+            caches.enter_context(cached(before))
+            after = best_selling_rows(before.unionByName(arrived))
+            caches.enter_context(cached(after))
             # A stop between the two writes replays the batch. The note keeps it from being added twice.
             if warehouse.notes("sales_totals").get("batch_no") != batch_no:
                 totals = adjusted_totals(warehouse.read("sales_totals"), before, after)
                 warehouse.replace("sales_totals", totals, {"batch_no": batch_no})
-            warehouse.merge("counted_sales", after, GRAIN)
+            # Most of a batch is new. Only the rows that counted before have to be looked for in the table.
+            warehouse.merge("counted_sales", after, GRAIN, replacing=before)
 
     return [apply_batches(up_to_column(raw_sales, "global_sales"), warehouse, "sales_totals", apply, every)]
 
 
-def _counted_so_far(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
-    if warehouse.exists("counted_sales"):
-        return warehouse.read_matching("counted_sales", arrived.select(*GRAIN).distinct())
-    return arrived.limit(0)
-
-
 def adjusted_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Totals without the rows that counted before, and with those that count after."""
 

@@ -21,6 +21,8 @@ from playledger.sources.warehouse import Warehouse
 from playledger.streaming import catalog, monitoring, sales
 from playledger.streaming.streams import landed_files, wait_for
 from tests.compare import assert_same_rows, rows_of
+from tests.rows import PLATFORMS, arrow_table, frame, sale
+from tests.shuffles import shuffled_rows
 from tests.stops import StoppingWarehouse
 
 RAW_CATALOG = ("raw_games", "raw_game_genres", "raw_game_platforms")
@@ -92,6 +94,21 @@ def test_better_sales_rows_take_back_earlier_ones(data, deliver):
     assert_same(warehouse.read("sales_totals"), totals_by(data.sales, *sales.GROUP))
 
 
+def test_a_batch_of_sales_does_not_shuffle_all_that_were_counted(spark, at_scale, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    warehouse.replace("raw_platforms", frame(spark, "platform_mapping", PLATFORMS))
+    later = [sale("Game 0", genre="Racing", global_sales=9.0), sale("Game 1", global_sales=0.1), sale("New")]
+    for number, rows in enumerate([[sale(f"Game {number}") for number in range(3_000)], later]):
+        pq.write_table(arrow_table("raw_sales", rows), landing / f"{number}.parquet")
+        wait_for(sales.maintain_sales_totals(landed_files(spark, str(landing), "raw_sales"), warehouse))
+    expected = [("Pico", "Puzzle", 3_000, 5_400.0), ("Pico", "Racing", 1, 1.8)]
+    assert_same_rows(rows_of(warehouse.read("sales_totals")), expected)
+    assert warehouse.read("counted_sales").count() == 3_001
+    keys = frame(spark, "raw_sales", later).select("name", "platform").toDF(*sales.GRAIN)
+    assert 0 < shuffled_rows(warehouse.read_matching("counted_sales", keys)) < 100
+
+
 def test_each_version_is_passed_on_once(data, deliver):
     warehouse = data.new_warehouse()
     deliver("game_feed", monitoring.pass_on_new_versions, warehouse)
