@@ -14,7 +14,7 @@ from playledger.concurrency import Result
 from playledger.operators.checks import Check, count_failures
 from playledger.plans.models import MODELS, Model, Storage, with_upstream
 from playledger.reports import report_frame
-from playledger.scratch import cached, materialize
+from playledger.scratch import COMPRESSION, cached, materialize
 from playledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -153,7 +153,8 @@ def build_model(
     if model.storage is Storage.VIEW:
         warehouse.publish_view(model.name, rows)
         return None
-    return warehouse.replace(model.name, rows, notes)
+    # Merges size partitions by bytes, so a denser codec would make each of them rewrite more rows.
+    return warehouse.replace(model.name, rows, notes, COMPRESSION if model.storage is Storage.TABLE else None)
 
 
 def served(warehouse: Warehouse, name: str) -> DataFrame:

@@ -38,13 +38,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_observed(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **aggregates: Column
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), codec: str | None = None, **aggregates: Column
 ) -> dict[str, Any]:
     """Write Parquet files to a new folder. Returns the number of `rows` and any further aggregates."""
     observation = Observation()
     measured = (value.alias(name) for name, value in {"rows": F.count("*"), **aggregates}.items())
     observed = rows.observe(observation, *measured)
-    observed.write.parquet(folder, partitionBy=list(partition_by) or None, compression=COMPRESSION)
+    observed.write.parquet(folder, partitionBy=list(partition_by) or None, compression=codec)
     return observation.get
 
 
@@ -58,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """As `materialize`, and also what `write_observed` measures on the way."""
     folder = new_folder(rows.sparkSession, "rows")
-    observed = write_observed(rows, folder, **aggregates)
+    observed = write_observed(rows, folder, codec=COMPRESSION, **aggregates)
     return _read_back(rows, folder), observed
 
 

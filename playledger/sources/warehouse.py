@@ -21,7 +21,7 @@ from playledger.files import FileSystem
 from playledger.operators.joins import is_broadcast_by_spark
 from playledger.operators.key_filter import split_by_keys
 from playledger.operators.merge import upsert
-from playledger.scratch import COMPRESSION, write_observed
+from playledger.scratch import write_observed
 
 PARTITION_BYTES = 256 << 20
 MIN_FILE_BYTES = 4 << 20
@@ -98,9 +98,11 @@ class Warehouse:
         """Start from another warehouse's table as it is now, without copying or ever changing its files."""
         self.publish(table, replace(source._required(table), number=self.version_number(table) + 1))
 
-    def replace(self, table: str, rows: DataFrame, notes: Mapping[str, object] | None = None) -> int:
-        """Make these rows the whole table, and return their number."""
-        return self._write_whole(table, self.version_number(table) + 1, rows, notes)
+    def replace(
+        self, table: str, rows: DataFrame, notes: Mapping[str, object] | None = None, codec: str | None = None
+    ) -> int:
+        """Make these rows the whole table, and return their number. The `codec` defaults to the session's."""
+        return self._write_whole(table, self.version_number(table) + 1, rows, notes, codec)
 
     def merge(
         self,
@@ -155,9 +157,11 @@ class Warehouse:
         """An unused path for files that are to become a version of a table."""
         return f"{self.location}/{table}/rows-{uuid.uuid4().hex}"
 
-    def _write_whole(self, table: str, number: int, rows: DataFrame, notes: Mapping[str, object] | None) -> int:
+    def _write_whole(
+        self, table: str, number: int, rows: DataFrame, notes: Mapping[str, object] | None, codec: str | None = None
+    ) -> int:
         folder = self.new_folder(table)
-        count = write_observed(rows, folder)["rows"]
+        count = write_observed(rows, folder, codec=codec)["rows"]
         self.publish(table, Version(number, _schema(rows), [folder], notes=notes or {}))
         return count
 
@@ -165,7 +169,7 @@ class Warehouse:
         """Write rows by their partition, and return the folder of each partition that has any."""
         folder = self.new_folder(table)
         placed = rows.withColumn(_PARTITION, _partition_of(keys, count))
-        placed.write.partitionBy(_PARTITION).parquet(folder, compression=COMPRESSION)
+        placed.write.partitionBy(_PARTITION).parquet(folder)
         return {int(path.rpartition("=")[2]): path for path in self._subfolders(folder, _PARTITION)}
 
     def _needs_gathering(self, version: Version, keys: Sequence[str], count: int, touched: int, files: int) -> bool:
