@@ -8,6 +8,7 @@ the evidence of its candidates.
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ from playledger.learning.holdout import is_held_out
 from playledger.matching.titles import MAX_TYPOS
 from playledger.operators.edit_distance import edit_distance_join
 from playledger.operators.joins import salted_join
-from playledger.operators.key_filter import split_by_keys
+from playledger.operators.key_filter import split_by_keys, split_by_repeats
 from playledger.operators.rows import first_that_fits
 from playledger.plans.sales import GRAIN
 from playledger.scratch import materialize, materialize_observed
@@ -37,6 +38,8 @@ MIN_EXAMPLES = 50
 MAX_EVIDENCE = 20
 RESEMBLANCES = ("same_name", "variant", "misspelt")
 
+Aggregate = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class TitleMatches:
@@ -53,14 +56,18 @@ def match_titles(sales: DataFrame, catalog: DataFrame, genres: DataFrame, platfo
     """
     rows, games = _described_sales(sales), _described_games(catalog, genres, platforms)
     candidates = materialize(_candidates(rows, games))
-    examples, counts = materialize_observed(_examples(candidates), training=F.count_if(~F.col("held_out")))
+    contested, sole = split_by_repeats(candidates, GRAIN)
+    examples, counts = materialize_observed(_examples(candidates, contested), training=F.count_if(~F.col("held_out")))
     model = _train(examples) if counts["training"] >= MIN_EXAMPLES else None
 
     is_right = (F.col("evidence") > 0) == (F.col("label") == 1)
     accuracy = _with_evidence(examples.where("held_out"), model).agg(F.avg(is_right.cast("double"))).first()[0]
     log.info("Held-out accuracy of the title classifier: %s", accuracy)
-    weighed = _with_evidence(candidates.withColumn("clues", _clues()), model)
-    scored = materialize(weighed.select(*GRAIN, "game.game_id", "game.title", "games", "resemblance", "evidence"))
+    marked = contested.withColumn("contested", F.lit(True)).unionByName(sole.withColumn("contested", F.lit(False)))
+    weighed = _with_evidence(marked.withColumn("clues", _clues()), model)
+    scored = materialize(
+        weighed.select(*GRAIN, "contested", "game.game_id", "game.title", "games", "resemblance", "evidence")
+    )
     return TitleMatches(_likeliest(scored, _prior_odds(scored)), accuracy)
 
 
@@ -81,10 +88,14 @@ def _described_games(catalog: DataFrame, genres: DataFrame, platforms: DataFrame
         listed = listed.join(values, "id", "left")
     attributes = ["release_year", "metacritic_score", "user_rating", "esrb_rating", "genres", "platforms"]
     game = F.struct("game_id", F.col("game_name").alias("title"), *attributes)
-    alike = listed.groupBy(match_key("game_name"), *attributes).agg(
+    looks = [match_key("game_name"), *attributes]
+    listed = materialize(listed.select("game_id", "game_name", "ratings_count", *attributes))
+    shared, alone = split_by_repeats(listed, looks)
+    alike = shared.groupBy(*looks).agg(
         F.max_by(game, F.struct("ratings_count", "game_id")).alias("game"), F.count("*").alias("games")
     )
-    return materialize(alike.select(title_key("game.title").alias("text"), "game", "games"))
+    distinct = alike.select("game", "games").union(alone.select(game, F.lit(1)))
+    return materialize(distinct.select(title_key("game.title").alias("text"), "game", "games"))
 
 
 def _candidates(rows: DataFrame, games: DataFrame) -> DataFrame:
@@ -94,9 +105,11 @@ def _candidates(rows: DataFrame, games: DataFrame) -> DataFrame:
     """
     known = materialize(games.select("text").distinct())
     unknown = materialize(rows.select("text").distinct().join(known, "text", "left_anti"))
-    respellings = edit_distance_join(unknown, known, MAX_TYPOS, same=digits("text")).toDF("text", "meant", "typos")
+    close = edit_distance_join(unknown, known, MAX_TYPOS, same=digits("text"))
+    respellings = materialize(close.toDF("text", "meant", "typos"))
+    misspelt, _ = split_by_keys(games.withColumnRenamed("text", "meant"), respellings, ["meant"])
     # Games are listed under their misspellings too, so that the far more numerous sales rows are joined only once.
-    respelt = salted_join(games.withColumnRenamed("text", "meant"), materialize(respellings), ["meant"], "game.game_id")
+    respelt = salted_join(misspelt, respellings, ["meant"], "game.game_id")
     listed = games.unionByName(materialize(respelt.drop("meant")), allowMissingColumns=True)
     possible, _ = split_by_keys(rows, listed, ["text"])
     resemblance = first_that_fits(
@@ -107,11 +120,12 @@ def _candidates(rows: DataFrame, games: DataFrame) -> DataFrame:
     return pairs.select(*GRAIN, "held_out", "sale", "game", "games", resemblance.alias("resemblance"))
 
 
-def _examples(candidates: DataFrame) -> DataFrame:
-    """As many matches as non-matches, each with its `clues`."""
-    namesakes = candidates.where(F.col("resemblance") == "same_name")
-    ambiguous = materialize(namesakes.groupBy(*GRAIN).agg(F.sum("games").alias("rivals")).where("rivals > 1"))
-    doubtful, certain = split_by_keys(namesakes.where(F.col("games") == 1), ambiguous, GRAIN)
+def _examples(candidates: DataFrame, contested: DataFrame) -> DataFrame:
+    """As many matches as non-matches, each with its `clues`. Only `contested` candidates can have a rival."""
+    is_namesake = F.col("resemblance") == "same_name"
+    rivals = contested.where(is_namesake).groupBy(*GRAIN).agg(F.sum("games").alias("rivals"))
+    ambiguous = materialize(rivals.where("rivals > 1"))
+    doubtful, certain = split_by_keys(candidates.where(is_namesake & (F.col("games") == 1)), ambiguous, GRAIN)
     matches = certain.unionByName(doubtful.join(ambiguous, list(GRAIN), "left_anti"))
     # In an order given by a hash, a row's neighbour is an arbitrary other row.
     shuffled, nameless = F.col("shuffled"), F.col("game").dropFields("game_id", "title").alias("game")
@@ -166,9 +180,25 @@ def _with_evidence(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
     return model.transform(pairs).withColumn("evidence", bounded)
 
 
-def _mean_ratio(games: Column) -> Column:
+def _summarized(
+    scored: DataFrame, keys: Sequence[str], summary: Callable[[Aggregate, Aggregate], list[Column]]
+) -> DataFrame:
+    """Group candidates by keys that include their sales row. `summary` builds its columns from a sum and a maximum.
+
+    The sole candidate of a sales row is its own sum and maximum, so it is not shuffled.
+    """
+
+    def itself(value: Column) -> Column:
+        return value
+
+    contested = F.col("contested")
+    grouped = scored.where(contested).groupBy(*keys).agg(*summary(F.sum, F.max))
+    return grouped.unionByName(scored.where(~contested).select(*keys, *summary(itself, itself)))
+
+
+def _mean_ratio(games: Column, total: Aggregate) -> Column:
     """Aggregate: the likelihood ratio of the average game behind candidates that each stand for so many `games`."""
-    return F.sum(F.exp("evidence") * games) / F.sum(games)
+    return total(F.exp("evidence") * games) / total(games)
 
 
 def _prior_odds(scored: DataFrame) -> dict[str, float]:
@@ -176,8 +206,11 @@ def _prior_odds(scored: DataFrame) -> dict[str, float]:
 
     The share of such rows is fitted by expectation maximisation, on a histogram of under 1,500 cells.
     """
-    evidence = F.round(F.ln(_mean_ratio(F.col("games"))), 1)
-    per_row = scored.groupBy(*GRAIN, "resemblance").agg(evidence.alias("evidence"))
+
+    def evidence(total: Aggregate, _: Aggregate) -> list[Column]:
+        return [F.round(F.ln(_mean_ratio(F.col("games"), total)), 1).alias("evidence")]
+
+    per_row = _summarized(scored, [*GRAIN, "resemblance"], evidence)
     odds = {}
     for resemblance, cells in per_row.groupBy("resemblance", "evidence").count().toPandas().groupby("resemblance"):
         ratios, counts = np.exp(cells["evidence"].to_numpy()), cells["count"].to_numpy()
@@ -191,21 +224,25 @@ def _prior_odds(scored: DataFrame) -> dict[str, float]:
 
 
 def _likeliest(scored: DataFrame, prior_odds: dict[str, float]) -> DataFrame:
-    def of_kind(kind: str) -> Column:
+    def of_kind(kind: str, total: Aggregate, highest: Aggregate) -> Column:
         """Aggregate: the best candidate of one kind and the odds of all of them, or null if there is none."""
         is_kind, prior = F.col("resemblance") == kind, prior_odds.get(kind, 1.0)
         games = F.when(is_kind, F.col("games"))
-        game = F.max(F.when(is_kind, F.struct(F.exp("evidence").alias("ratio"), "game_id", "title")))
+        game = highest(F.when(is_kind, F.struct(F.exp("evidence").alias("ratio"), "game_id", "title")))
         summary = F.struct(
-            (prior * game.ratio / F.sum(games)).alias("best_odds"),
+            (prior * game.ratio / total(games)).alias("best_odds"),
             F.lit(kind).alias("resemblance"),
             game.alias("game"),
-            (prior * _mean_ratio(games)).alias("all_odds"),
+            (prior * _mean_ratio(games, total)).alias("all_odds"),
         )
         return F.when(game.isNotNull(), summary).alias(kind)
 
+    def of_each_kind(total: Aggregate, highest: Aggregate) -> list[Column]:
+        count = total(F.col("games")).alias("candidate_count")
+        return [*(of_kind(kind, total, highest) for kind in RESEMBLANCES), count]
+
     # Candidates of one kind share its prior, and all compete with the chance that none is meant.
-    kinds = scored.groupBy(*GRAIN).agg(*map(of_kind, RESEMBLANCES), F.sum("games").alias("candidate_count"))
+    kinds = _summarized(scored, GRAIN, of_each_kind)
     best = F.greatest(*RESEMBLANCES)
     probability = best.best_odds / (1 + sum(F.ifnull(f"{kind}.all_odds", F.lit(0.0)) for kind in RESEMBLANCES))
     return kinds.select(

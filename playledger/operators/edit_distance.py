@@ -4,6 +4,9 @@ Cut a text into k + 1 segments, and k edits leave one of them untouched and near
 "Pass-Join", 2011). So left texts are bucketed by their segments, and right texts by the few substrings
 that could be one. Two texts that meet on their untouched segment are still within k edits without it,
 so a crowded bucket is split by the same rule applied to the `rest` of its texts.
+
+Each split multiplies what is shuffled, and the more texts there are, the more buckets are crowded. So texts carry
+a `sketch` that rules out most pairs far more cheaply than measuring them, and few buckets are worth a split.
 """
 
 from functools import partial
@@ -18,6 +21,8 @@ SETTLED_LENGTH = 32
 # Blanking out each position of a text costs the square of its length. Longer texts are joined instead.
 MAX_BLANKED_LENGTH = 100
 
+Placement = tuple[int, int, int]
+
 
 def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int, same: Column | None = None) -> DataFrame:
     """Every `left_text` and `right_text` within `max_edits` of each other, once, with their `distance`.
@@ -27,15 +32,19 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int, same:
     """
     unsplit = both_sides(left.select("text"), right.select("text")).withColumns(
         {
-            "bucket": F.xxhash64(F.lit(0) if same is None else same),
+            "sketch": _sketch("text"),
+            "bucket": F.hash(F.lit(0) if same is None else same),
             "rest": F.col("text"),
             "left_length": F.lit(None).cast("int"),
         }
     )
     split = partial(_split_by_segments, max_edits)
-    pairs = candidate_pairs(split(unsplit), split)
+    in_place, displaced = _placements(max_edits)
+    member_count = left.count() * len(in_place) + right.count() * len(displaced)
+    may_be_close = F.bit_count(F.col("left_sketch").bitwiseXOR(F.col("right_sketch"))) <= 2 * max_edits
+    pairs = candidate_pairs(split(unsplit), split, ("text", "sketch"), member_count, may_be_close)
     measured = pairs.withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
-    return measured.where(F.col("distance") >= 0).distinct()
+    return measured.where(F.col("distance") >= 0).select("left_text", "right_text", "distance").distinct()
 
 
 def single_edit_links(texts: DataFrame) -> DataFrame:
@@ -54,7 +63,25 @@ def single_edit_links(texts: DataFrame) -> DataFrame:
     return links if long.isEmpty() else links.union(edit_distance_join(long, long, 1).drop("distance"))
 
 
-def _split_by_segments(max_edits: int, members: DataFrame) -> DataFrame:
+def _sketch(text: str) -> Column:
+    """64 bits, of which an edit changes at most two.
+
+    Each character flips one of the lower half by its code and one of the upper half by its position. So a substitution
+    changes two lower bits or none, and an insertion or deletion one of each half.
+    """
+
+    def bit(number: Column, lowest: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(32)) + lowest)
+
+    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    flips = F.transform(characters, lambda character, position: bit(F.ascii(character), 0).bitwiseOR(bit(position, 32)))
+    blank = F.lit(0).cast("long")
+    # If it could be null, Catalyst would compute it a second time just to filter on that.
+    return F.coalesce(F.aggregate(flips, blank, lambda sketch, flip: sketch.bitwiseXOR(flip)), blank)
+
+
+def _placements(max_edits: int) -> tuple[list[Placement], list[Placement]]:
+    """Where the segments of a left text are, and where a right text may have them."""
     segments = range(max_edits + 1)
     # Some untouched segment has no more edits before it than segments, and likewise after it.
     displaced = [
@@ -63,12 +90,16 @@ def _split_by_segments(max_edits: int, members: DataFrame) -> DataFrame:
         for before in range(-segment, segment + 1)
         for after in range(segment - max_edits, max_edits - segment + 1)
     ]
-    in_place = [(segment, 0, 0) for segment in segments]
+    return [(segment, 0, 0) for segment in segments], displaced
+
+
+def _split_by_segments(max_edits: int, members: DataFrame) -> DataFrame:
+    in_place, displaced = _placements(max_edits)
     left, right = each_side(members)
-    return both_sides(_by_segment(left, in_place, len(segments)), _by_segment(right, displaced, len(segments)))
+    return both_sides(_by_segment(left, in_place, len(in_place)), _by_segment(right, displaced, len(in_place)))
 
 
-def _by_segment(members: DataFrame, placements: list[tuple[int, int, int]], segment_count: int) -> DataFrame:
+def _by_segment(members: DataFrame, placements: list[Placement], segment_count: int) -> DataFrame:
     """Each member once per placement: a segment, and how far the text before and after it has grown."""
     placement, rest = F.col("placement"), F.col("rest")
     segment, grown_before, grown_after = placement[0], placement[1], placement[2]
@@ -83,7 +114,8 @@ def _by_segment(members: DataFrame, placements: list[tuple[int, int, int]], segm
         .where(fits & (F.isnull("left_length") | (F.col("left_length") == left_length)))
         .select(
             "text",
-            F.xxhash64("bucket", left_length, segment, F.substring(rest, head + 1, size)).alias("bucket"),
+            "sketch",
+            F.hash("bucket", left_length, segment, F.substring(rest, head + 1, size)).alias("bucket"),
             F.overlay(rest, F.lit(""), head + 1, size).alias("rest"),
             remaining.alias("left_length"),
             split_cost.alias("split_cost"),

@@ -10,7 +10,7 @@ from playledger.operators.components import connected_components
 from playledger.reports import report_frame
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
-from tests.shuffles import shuffled_bytes
+from tests.shuffles import shuffled_bytes, shuffled_rows
 
 
 def random_texts(seed: int, count: int, letters: str, lengths: range, pattern: str = "{}") -> set[str]:
@@ -43,6 +43,22 @@ def test_edit_distance_join_misses_nothing_in_a_tiny_alphabet(spark, max_edits):
     assert_same_rows(rows_of(found), brute_force.close_pairs(lefts, rights, max_edits))
 
 
+def test_edit_distance_join_misses_nothing_in_buckets_that_are_split(spark, monkeypatch):
+    monkeypatch.setattr(blocking, "SCREENED_PAIRS_PER_MEMBER", blocking.PAIRS_PER_MEMBER)
+    lefts, rights = (random_texts(seed, 700, "a\n🎲", range(9)) for seed in (1, 2))
+    found = edit_distance.edit_distance_join(texts(spark, lefts), texts(spark, rights), 2)
+    assert_same_rows(rows_of(found), brute_force.close_pairs(lefts, rights, 2))
+
+
+def test_a_popular_word_does_not_multiply_what_is_shuffled(spark):
+    lefts, rights = (random_texts(seed, 300, ascii_lowercase, range(12, 13), "sunny {}") for seed in (20, 21))
+    planted = {text[:-3] + "!" + text[-2:]: text for text in sorted(lefts)[::30]}
+    rights |= planted.keys()
+    found = edit_distance.edit_distance_join(texts(spark, lefts), texts(spark, rights), 2)
+    assert 0 < shuffled_rows(found) < 1.05 * (3 * len(lefts) + 19 * len(rights))
+    assert_same_rows(rows_of(found), [(text, typo, 1) for typo, text in planted.items()])
+
+
 def test_single_edit_links_connect_what_all_close_pairs_would(spark):
     values = random_texts(12, 500, "abé🎲", range(8))
     values |= {"z" * (edit_distance.MAX_BLANKED_LENGTH + more) for more in (-2, -1, 0, 1, 2, 9)}

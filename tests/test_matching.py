@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 from playledger.matching import franchises, model, queries
+from playledger.operators.joins import salted_join
 from playledger.plans.catalog import catalog_fact, stage_catalog
 from playledger.plans.dataset import Dataset
 from playledger.plans.sales import labelled_sales, stage_sales
@@ -146,3 +147,36 @@ def test_sales_rows_without_a_candidate_are_not_shuffled_to_the_games(spark, at_
     assert 0 < shuffled_rows(candidates) < 100
     found = sorted((row.game_name, row.resemblance) for row in candidates.collect())
     assert found == [("Sky Yard", "same_name"), ("Sky Yarn", "misspelt")]
+
+
+def test_sales_rows_with_a_sole_candidate_are_not_shuffled_to_choose_it(spark):
+    sold = sales_of(spark, [sale(f"Game {number}") for number in range(300)])
+    known = [game(number, f"Game {number}") for number in range(300)] + [game(300, "GAME 0", metacritic=10)]
+    lists = (frame(spark, table, []) for table in ("raw_game_genres", "raw_game_platforms"))
+    matches = model.match_titles(sold, catalog_of(spark, known), *lists).rows
+    assert 0 < shuffled_rows(matches) < 10
+    assert Counter(row.candidate_count for row in matches.collect()) == {1: 299, 2: 1}
+
+
+def test_games_that_nobody_misspelt_are_not_shuffled_to_the_misspellings(spark, at_scale, monkeypatch):
+    joins = []
+
+    def watched_join(*args, **options):
+        joins.append(salted_join(*args, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(model, "salted_join", watched_join)
+    known = catalog_of(spark, [game(0), *(game(number, f"Game {number}") for number in range(1, 300))])
+    lists = (frame(spark, table, []) for table in ("raw_game_genres", "raw_game_platforms"))
+    rows = model._described_sales(sales_of(spark, [sale("Sky Yarn")]))
+    model._candidates(rows, model._described_games(known, *lists))
+    assert 0 < shuffled_rows(joins[0]) < 10
+    assert rows_of(joins[0].select("text", "game.title")) == [("skyyarn", "Sky Yard")]
+
+
+def test_staging_in_place_gives_the_same_rows_and_shuffles_only_rivals(spark):
+    rivals = [sale(" Game 1 ", global_sales=99.0), sale("Game 2"), sale("Game 3", global_sales=None), sale(None)]
+    raw = frame(spark, "raw_sales", [*(sale(f"Game {number}") for number in range(300)), *rivals])
+    staged = stage_sales(raw, in_place=True)
+    assert 0 < shuffled_rows(staged) < 10
+    assert_same_rows(rows_of(staged), rows_of(stage_sales(raw)))
